@@ -1,0 +1,35 @@
+"""Strong components of the small leftover pieces of a graph."""
+
+from collections import defaultdict
+
+import pyarrow as pa
+
+
+def merge_cycles(edges: pa.Table) -> pa.Table:
+    """(vertex_id, root) for (src, dst) edges, the root being one member of the component.
+
+    Kosaraju's method: taken by falling depth-first finishing time, each unclaimed vertex reaches
+    backwards exactly its own component.
+    """
+    targets, sources = defaultdict(list), defaultdict(list)
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist(), strict=True):
+        targets[src].append(dst)
+        sources[dst].append(src)
+
+    finished, seen, path = [], set(), [(None, iter(list(targets)))]
+    while path:
+        following = next((vertex for vertex in path[-1][1] if vertex not in seen), None)
+        if following is None:
+            finished.append(path.pop()[0])
+        else:
+            seen.add(following)
+            path.append((following, iter(targets[following])))
+
+    roots = {}
+    for root in reversed(finished[:-1]):
+        waiting = [root]
+        while waiting:
+            if (vertex := waiting.pop()) not in roots:
+                roots[vertex] = root
+                waiting += sources[vertex]
+    return pa.table({"vertex_id": list(roots), "root": list(roots.values())})

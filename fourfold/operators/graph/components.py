@@ -2,6 +2,7 @@
 
 Each level finds vertices that certainly belong together, merges them, and goes on with the much
 smaller graph that remains. Long chains and rings thus take a few levels, not a pass per link.
+Leftover pieces that are counted to be small are finished side by side within tasks.
 
 Vertices are renamed by `xxhash64`, which maps 64-bit ids one to one. Ids that rise along a chain
 would make the least label crawl; hashed names are in random order.
@@ -9,15 +10,20 @@ would make the least label crawl; hashed names are in random order.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fourfold.operators.graph.core import Graph, graph_from_edges
+from fourfold.kernels.cycles import merge_cycles
+from fourfold.operators.graph.core import Graph, with_both_ends
 from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out, own
+from fourfold.operators.graph.structure import degrees
 from fourfold.plans.joins import lookup
 from fourfold.plans.lineage import Snapshot, checkpoint
 
-# One level: each vertex's `merged` name, and the edges still to resolve (None when all is known).
+MAX_LINKS_PER_PIECE = 200_000
+
+# One level: each vertex's `merged` name, and the (piece, src, dst) links still to resolve, if any.
+# No cycle of those links spans two pieces.
 _Level = Callable[[Links, int], tuple[Snapshot, DataFrame | None]]
 
 
@@ -25,7 +31,8 @@ def connected_components(graph: Graph) -> DataFrame:
     """(vertex_id, component, component_size), ignoring direction; a component is its least id."""
     ends = graph.edges.selectExpr("explode(array(src, dst)) AS vertex_id")
     ids = graph.vertices.select("vertex_id").union(ends).distinct()
-    return _describe(_contract(ids, graph.edges, _merge_neighbors)).drop("root")
+    roots = _contract(ids, graph.edges, F.xxhash64, _merge_neighbors)
+    return lookup(roots.frame, _summaries(roots), "root", rows=roots.rows).drop("root")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -33,39 +40,62 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     `is_trap` marks the groups that have an edge inside and none that leaves.
     """
-    roots = _contract(graph_from_edges(edges).vertices, edges, _merge_cycles)
+    vertices = checkpoint(
+        degrees(edges), hub="coalesce(max_by(xxhash64(vertex_id), least(in_degree, out_degree)), 0)"
+    )
+
+    def rename(vertex: str) -> Column:
+        # The best-linked vertex gets the least name, so the largest component collapses first.
+        return F.xxhash64(vertex).bitwiseXOR(vertices.totals["hub"] ^ -(2**63))
+
+    roots = _contract(vertices.frame.select("vertex_id"), edges, rename, _merge_cycles)
     traps = (
-        _with_both_ends(edges, roots, "root")
+        with_both_ends(edges, roots, "root")
         .groupBy(F.expr("src_root AS root"))
         .agg(F.expr("bool_and(src_root = dst_root) AS is_trap"))
     )
-    marked = lookup(_describe(roots), traps, "root", "left", rows=roots.rows, keys_from=roots.frame)
-    return marked.drop("root").fillna(False, "is_trap")
+    groups = _summaries(roots).join(traps, "root", "left").fillna(False, "is_trap")
+    return lookup(roots.frame, groups, "root", rows=roots.rows).drop("root")
 
 
-def _contract(ids: DataFrame, edges: DataFrame, level: _Level) -> Snapshot:
+def _contract(
+    ids: DataFrame, edges: DataFrame, rename: Callable[[str], Column], level: _Level
+) -> Snapshot:
     """(vertex_id, root) for `ids`, where two vertices share a root if any level merged them."""
-    levels = []
-    remaining = edges.where("src != dst").selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")
-    while remaining is not None:
-        with laid_out(remaining, state_width=3, both_ways=True) as links:
-            if not links.n_vertices:
-                break
-            merges, remaining = level(links, len(levels))
-            levels.append(merges)
-
-    # Names are resolved from the last and smallest level outwards, so most joins are small.
-    roots, n_roots = None, 0
-    for merges in reversed(levels):
-        roots, n_roots = _resolve(merges.frame, roots, n_roots), merges.rows
-    return checkpoint(_resolve(ids.withColumn("merged", F.xxhash64("vertex_id")), roots, n_roots))
-
-
-def _resolve(merges: DataFrame, roots: DataFrame | None, n_roots: int) -> DataFrame:
-    if roots is None:
-        return merges.selectExpr("vertex_id", "merged AS root")
+    named = edges.where("src != dst").select(rename("src").alias("src"), rename("dst").alias("dst"))
+    roots = _find_roots(named, level, depth=0)
+    return checkpoint(_follow(ids.withColumn("merged", rename("vertex_id")), roots))
+
+
+def _find_roots(edges: DataFrame, level: _Level, depth: int) -> Snapshot:
+    """(vertex_id, root) for the ends of `edges`: one level's merges, followed by all later ones."""
+    with laid_out(edges, state_width=3, both_ways=True) as links:
+        merges, remaining = level(links, depth)
+        if remaining is None:
+            return Snapshot(merges.frame.selectExpr("vertex_id", "merged AS root"), merges.rows)
+        small, large = _split_by_piece_size(checkpoint(remaining.distinct()))
+    later = small.applyInArrow(merge_cycles, "vertex_id bigint, root bigint")
+    if large is not None:
+        later = later.union(_find_roots(large, level, depth + 1).frame)
+    return Snapshot(_follow(merges.frame, checkpoint(later)), merges.rows)
+
+
+def _split_by_piece_size(links: Snapshot) -> tuple[GroupedData, DataFrame | None]:
+    """The small pieces, packed into groups of about one piece's limit, and any large ones."""
+    group = F.pmod("piece", F.lit(links.rows // MAX_LINKS_PER_PIECE + 1))
+    if links.rows <= MAX_LINKS_PER_PIECE:
+        return links.frame.groupBy(group), None
+    sizes = links.frame.groupBy("piece").agg(F.count("*").alias("n_links"))
+    too_large = checkpoint(sizes.where(F.col("n_links") > MAX_LINKS_PER_PIECE))
+    marked = lookup(links.frame, too_large.frame, "piece", "left", rows=too_large.rows)
+    large = marked.where("n_links IS NOT NULL") if too_large.rows else None
+    return marked.where("n_links IS NULL").groupBy(group), large
+
+
+def _follow(merges: DataFrame, roots: Snapshot) -> DataFrame:
+    """Give each vertex the root of its `merged` name; a name without one is a root itself."""
     names = merges.select("vertex_id", "merged")
-    found = lookup(names, roots.toDF("merged", "root"), "merged", "left", rows=n_roots)
+    found = lookup(names, roots.frame.toDF("merged", "root"), "merged", "left", rows=roots.rows)
     return found.selectExpr("vertex_id", "coalesce(root, merged) AS root")
 
 
@@ -77,22 +107,21 @@ def _merge_neighbors(links: Links, _depth: int) -> tuple[Snapshot, DataFrame | N
     merges = checkpoint(names, n_changed="count_if(changed)")
     if not merges.totals["n_changed"]:
         return merges, None
-    return merges, _between_merged(_with_both_ends(links.rows.where("src < dst"), merges, "merged"))
+    return merges, _between_merged(with_both_ends(links.rows, merges, "merged"), piece="0L")
 
 
-def _merge_cycles(links: Links, depth: int) -> tuple[Snapshot, DataFrame | None]:
+def _merge_cycles(links: Links, depth: int) -> tuple[Snapshot, DataFrame]:
     """Merge each vertex into its least known `ancestor` if that is also its least `descendant`.
 
-    Once both labels have settled they are equal throughout a component, so an edge whose ends
-    disagree lies on no cycle and is dropped. A level that runs out of passes only merges, and the
-    next one gets twice as many.
+    Once both labels have settled they are equal throughout a component, so they cut the graph into
+    independent pieces. A level that runs out of passes only merges, and the next gets many more.
     """
     least_ancestor = "min(if(forward > 0 OR src = dst, ancestor, NULL))"
     least_descendant = "min(if(backward > 0 OR src = dst, descendant, NULL))"
     changed = f"{least_ancestor} < {own('ancestor')} OR {least_descendant} < {own('descendant')}"
     labels = links.vertices().selectExpr("*", "vertex_id AS ancestor", "vertex_id AS descendant")
-    merges = None
-    for _ in range(4 << depth):
+    edges, merges = links.rows.where("forward > 0"), None
+    for _ in range(3**depth):
         if merges is not None:
             labels = _jump(merges)
         for _ in range(PASSES_PER_CHECKPOINT):
@@ -104,38 +133,28 @@ def _merge_cycles(links: Links, depth: int) -> tuple[Snapshot, DataFrame | None]
             n_changed="count_if(changed)",
         )
         if not merges.totals["n_changed"]:
-            break
-    edges = links.rows.where("forward > 0")
-    ends = _with_both_ends(edges, merges, "merged", "ancestor", "descendant")
-    if not merges.totals["n_changed"]:
-        ends = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-    return merges, _between_merged(ends)
+            ends = with_both_ends(edges, merges, "merged", "ancestor", "descendant")
+            inside = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
+            return merges, _between_merged(inside, piece="xxhash64(src_ancestor, src_descendant)")
+    return merges, _between_merged(with_both_ends(edges, merges, "merged"), piece="0L")
 
 
 def _jump(labels: Snapshot) -> DataFrame:
     """Skip ahead: an ancestor's ancestor is an ancestor too, and likewise for descendants."""
     jumped = labels.frame.select("vertex_id", "ancestor", "descendant")
     for label in ("ancestor", "descendant"):
-        further = labels.frame.selectExpr(f"vertex_id AS {label}", f"{label} AS next_{label}")
-        jumped = lookup(jumped, further, label, rows=labels.rows, keys_from=labels.frame)
-    return jumped.selectExpr("vertex_id", "next_ancestor AS ancestor", "next_descendant AS descendant")
-
-
-def _with_both_ends(edges: DataFrame, vertices: Snapshot, *columns: str) -> DataFrame:
-    joined = edges.select("src", "dst")
-    for end in ("src", "dst"):
-        renamed = [f"{name} AS {end}_{name}" for name in columns]
-        table = vertices.frame.selectExpr(f"vertex_id AS {end}", *renamed)
-        joined = lookup(joined, table, end, rows=vertices.rows, keys_from=edges)
-    return joined
+        further = labels.frame.selectExpr(f"vertex_id AS {label}", f"{label} AS further")
+        found = lookup(jumped, further, label, rows=labels.rows, keys_from=labels.frame)
+        jumped = found.drop(label).withColumnRenamed("further", label)
+    return jumped
 
 
-def _between_merged(ends: DataFrame) -> DataFrame:
-    return ends.where("src_merged != dst_merged").selectExpr("src_merged AS src", "dst_merged AS dst")
+def _between_merged(ends: DataFrame, piece: str) -> DataFrame:
+    apart = ends.where("src_merged != dst_merged")
+    return apart.selectExpr(f"{piece} AS piece", "src_merged AS src", "dst_merged AS dst")
 
 
-def _describe(roots: Snapshot) -> DataFrame:
-    components = roots.frame.groupBy("root").agg(
+def _summaries(roots: Snapshot) -> DataFrame:
+    return roots.frame.groupBy("root").agg(
         F.min("vertex_id").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(roots.frame, components, "root", rows=roots.rows)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.plans.joins import lookup
+from fourfold.plans.lineage import Snapshot
 
 
 @dataclass(frozen=True)
@@ -74,16 +75,28 @@ def outer_join_vertices(graph: Graph, table: DataFrame, defaults: Mapping[str, A
     return Graph(graph.vertices.join(table, "vertex_id", "left").withColumns(filled), graph.edges)
 
 
-def triplets(graph: Graph, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
-    """Every edge with the attributes of its `ends`, named `src_<attribute>`, `dst_<attribute>`."""
+def triplets(
+    graph: Graph, ends: Sequence[str] = ("src", "dst"), n_vertices: int | None = None
+) -> DataFrame:
+    """Every edge with the attributes of its `ends`, named `src_<attribute>`, `dst_<attribute>`.
+
+    `n_vertices`, if known for vertices that hold only numbers, lets more of them be broadcast.
+    """
     joined = graph.edges
     for end in ends:
         names = [end if name == "vertex_id" else f"{end}_{name}" for name in graph.vertices.columns]
-        joined = lookup(joined, graph.vertices.toDF(*names), end, "left", keys_from=graph.edges)
+        table = graph.vertices.toDF(*names)
+        joined = lookup(joined, table, end, "left", rows=n_vertices, keys_from=graph.edges)
     attributes = [name for name in joined.columns if name not in graph.edges.columns]
     return joined.select(*graph.edges.columns, *attributes)
 
 
+def with_both_ends(edges: DataFrame, state: Snapshot, *columns: str) -> DataFrame:
+    """The `triplets` of bare (src, dst) edges with some columns of a saved vertex state."""
+    graph = Graph(state.frame.select("vertex_id", *columns), edges.select("src", "dst"))
+    return triplets(graph, n_vertices=state.rows)
+
+
 def aggregate_messages(
     graph: Graph, *aggregates: Column, ends: Sequence[str] = ("src",)
 ) -> DataFrame:

@@ -51,10 +51,16 @@ class Links:
         copies = self.hot_sources.copy(by_source)
         return self.rows.join(copies.hint("merge"), ["src", self.hot_sources.salt])
 
-    def gather(self, state: DataFrame, **aggregates: str) -> DataFrame:
-        """One pass: the next state, as SQL aggregates over what each vertex is sent."""
+    def gather(self, state: DataFrame, senders: str | None = None, **aggregates: str) -> DataFrame:
+        """One pass: the next state, as SQL aggregates over what each vertex is sent.
+
+        With the SQL condition `senders`, the other vertices send only to themselves.
+        """
+        sent = self.send(state)
+        if senders:
+            sent = sent.where(f"src = dst OR {senders}")
         named = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-        return self.send(state).groupBy(F.expr("dst AS vertex_id")).agg(*named)
+        return sent.groupBy(F.expr("dst AS vertex_id")).agg(*named)
 
 
 @contextmanager

@@ -45,26 +45,31 @@ def pagerank(
         return checkpoint(advance(links, starting_ranks(links, start), iterations, reset)).frame
 
 
-def converged_pagerank(edges: DataFrame, tolerance: float = 1e-3, reset: float = RESET) -> DataFrame:
+def converged_pagerank(
+    edges: DataFrame, tolerance: float = 1e-3, reset: float = RESET
+) -> DataFrame:
     """(vertex_id, pagerank, rank_share), each provably within `tolerance` of its exact value.
 
-    The error solves the same linear system as the ranks, with an iteration's changes in place of
-    `reset`. So once no rank changes by more than e * reset, each is within a fraction e of exact.
-    A share, the ratio of two such values, is within 2e / (1 - e).
+    Call what a stretch of iterations makes of all-zero ranks a vertex's `base`. The exact ranks
+    are the bases carried on for ever, and the error is the last stretch's change carried on in the
+    same way. So if no rank changed by more than e times its base, each is within a fraction e of
+    exact, and each share within 2e / (1 - e). Unlike a limit on absolute changes, this test does
+    not tighten as the hubs grow.
     """
-    largest_change = reset * tolerance / (2 + tolerance)
-    step = {"pagerank": _next_rank("pagerank", reset), "earlier": own("pagerank")}
-    with laid_out(edges, state_width=3) as links:
-        ranks, change = starting_ranks(links), math.inf
-        while change > largest_change:
-            saved = checkpoint(
-                _repeat(links, ranks, PASSES_PER_CHECKPOINT, step),
-                change="coalesce(max(abs(pagerank - earlier)), 0D)",
+    step = {"pagerank": _next_rank("pagerank", reset)}
+    with laid_out(edges, state_width=4) as links:
+        state, change = starting_ranks(links).withColumn("base", F.lit(0.0)), math.inf
+        kept = {"base": _next_rank("base", reset), "earlier": own("earlier")}
+        while change > tolerance / (2 + tolerance):
+            marked = state.withColumn("earlier", F.col("pagerank"))
+            ranks = checkpoint(
+                _repeat(links, marked, PASSES_PER_CHECKPOINT, step | kept),
+                change="coalesce(max(abs(pagerank - earlier) / base), 0D)",
                 total="coalesce(sum(pagerank), 1D)",
             )
-            ranks, change = saved.frame, saved.totals["change"]
-    share = F.col("pagerank") / saved.totals["total"]
-    return ranks.select("vertex_id", "pagerank", share.alias("rank_share"))
+            state, change, kept["base"] = ranks.frame, ranks.totals["change"], own("base")
+    share = F.col("pagerank") / ranks.totals["total"]
+    return ranks.frame.select("vertex_id", "pagerank", share.alias("rank_share"))
 
 
 def pagerank_progress(edges: DataFrame, iterations: int, reset: float = RESET) -> DataFrame:

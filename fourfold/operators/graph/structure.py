@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.graph.core import Graph, count_links, triplets
-from fourfold.plans.joins import lookup
+from fourfold.operators.graph.core import Graph, count_links, triplets, with_both_ends
 from fourfold.plans.lineage import checkpoint, materialize
 from fourfold.plans.sizing import partitions_for
 
@@ -116,17 +115,13 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         .groupBy("vertex_id")
         .agg(F.count_if("is_proper").alias("n_neighbors"))
     )
-    links = pairs.frame.where("src != dst")
-    for end in ("src", "dst"):
-        degree = vertices.frame.toDF(end, f"{end}_degree")
-        links = lookup(links, degree, end, rows=vertices.rows, keys_from=pairs.frame)
-    upward = links.selectExpr(
-        "if(src_degree <= dst_degree, src, dst) AS src",
-        "if(src_degree <= dst_degree, dst, src) AS dst",
+    upward = with_both_ends(pairs.frame.where("src != dst"), vertices, "n_neighbors").selectExpr(
+        "if(src_n_neighbors <= dst_n_neighbors, src, dst) AS src",
+        "if(src_n_neighbors <= dst_n_neighbors, dst, src) AS dst",
     )
     tasks = partitions_for(edges.sparkSession, pairs.rows, MIN_LINKS_PER_TASK)
     upward = materialize(upward.repartition(tasks, "src"))
-    higher = upward.groupBy(F.col("src").alias("vertex_id")).agg(F.collect_list("dst").alias("higher"))
+    higher = upward.groupBy(F.expr("src AS vertex_id")).agg(F.collect_list("dst").alias("higher"))
     corners = (
         triplets(Graph(higher, upward))
         .selectExpr("src", "dst", "explode(array_intersect(src_higher, dst_higher)) AS apex")

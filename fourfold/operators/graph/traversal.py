@@ -1,37 +1,62 @@
 """Values that spread from vertex to vertex: shortest paths and community labels."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, laid_out, own
+from fourfold.operators.graph.core import Graph, triplets
+from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out, own
+from fourfold.plans.actions import summary_frame
 from fourfold.plans.joins import lookup
-from fourfold.plans.lineage import checkpoint
+from fourfold.plans.lineage import Snapshot, checkpoint
+
+_PATHS_SCHEMA = "vertex_id bigint, hops bigint, via bigint"
 
 
 def shortest_hops(edges: DataFrame, start: int | None) -> DataFrame:
     """(vertex_id, hops, via) for the shortest directed paths from `start`; null if unreachable.
 
-    `via` is the least vertex that is one hop nearer and has an edge to this one.
+    `via` is the least vertex that is one hop nearer and has an edge to this one. Whenever most
+    vertices have been reached, the search goes on over only the links into the rest, so a long
+    thin tail does not cost a pass over the whole graph per hop.
     """
-    with laid_out(edges, state_width=2) as links:
-        paths = links.vertices().select(
-            "vertex_id",
-            F.when(F.col("vertex_id") == F.lit(start), 0).cast("bigint").alias("hops"),
-            F.lit(None).cast("bigint").alias("via"),
-        )
-        depth = deepest = 0
-        while deepest == depth:
-            # When a vertex is first reached, all its reached sources are equally far out.
-            for _ in range(PASSES_PER_CHECKPOINT):
-                paths = links.gather(
-                    paths,
-                    hops=f"coalesce({own('hops')}, min(hops) + 1)",
-                    via=f"nvl2({own('hops')}, {own('via')}, min(nvl2(hops, src, NULL)))",
-                )
-            saved = checkpoint(paths, deepest="max(hops)")
-            paths, deepest = saved.frame, saved.totals["deepest"]
-            depth += PASSES_PER_CHECKPOINT
-    return paths
+    frontier = summary_frame(edges.sparkSession, [(start, 0, None)], _PATHS_SCHEMA)
+    settled = []
+    while True:
+        with laid_out(edges, state_width=3) as links:
+            paths = _search(links, frontier)
+            found = paths.frame.select("vertex_id", "hops", "via")
+            if not paths.totals["n_frontier"]:
+                return reduce(DataFrame.union, settled, found)
+            graph = Graph(paths.frame.drop("via"), links.rows.select("src", "dst"))
+            # Its link to itself keeps a frontier vertex in the next layout even if it leads nowhere.
+            ahead = triplets(graph, ["dst"], paths.rows).where(
+                "dst_hops IS NULL OR (dst_is_frontier AND src = dst)"
+            )
+            edges = checkpoint(ahead.select("src", "dst")).frame
+        frontier = paths.frame.where("is_frontier").select(*found.columns)
+        behind = paths.frame.where("hops IS NOT NULL AND NOT is_frontier")
+        settled.append(behind.select(*found.columns))
+
+
+def _search(links: Links, frontier: DataFrame) -> Snapshot:
+    """Search outwards until nothing new is reached, or under a quarter of the vertices is left."""
+    state = links.vertices().join(frontier, "vertex_id", "left")
+    state = state.selectExpr("*", "hops IS NOT NULL AS is_frontier")
+    while True:
+        for _ in range(PASSES_PER_CHECKPOINT):
+            state = links.gather(
+                state,
+                senders="is_frontier",
+                hops=f"coalesce({own('hops')}, min(hops) + 1)",
+                via=f"nvl2({own('hops')}, {own('via')}, min(if(is_frontier, src, NULL)))",
+                is_frontier=f"{own('hops')} IS NULL AND min(hops) IS NOT NULL",
+            )
+        saved = checkpoint(state, n_frontier="count_if(is_frontier)", n_left="count_if(hops IS NULL)")
+        if not saved.totals["n_frontier"] or 4 * saved.totals["n_left"] < saved.rows:
+            return saved
+        state = saved.frame
 
 
 def label_communities(edges: DataFrame, passes: int) -> DataFrame:

@@ -7,7 +7,6 @@ multiply. MLlib scales by variance alone, which makes their penalty ever worse c
 """
 
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -64,31 +63,31 @@ def _measure(
     """
     model = Snapshot(point.frame.select("feature", "weight"), point.rows)
     loss = "greatest(-label * margin, 0D) + log1p(exp(-abs(margin)))"
-    terms = (
+    sums = (
         entry_margins(examples, model, "example_id")
         .selectExpr("*", "1 / (1 + exp(label * margin)) AS miss")
-        .selectExpr(
-            "feature",
-            f"-label * miss * value / {n_examples}D AS pull",
-            f"miss * (1 - miss) * value * value / {n_examples}D AS bend",
-            f"if(entry_no = 0, ({loss}) / {n_examples}D, 0D) AS loss",
+        .groupBy("feature")
+        .agg(
+            F.expr(f"sum(-label * miss * value) / {n_examples}D AS pull"),
+            F.expr(f"sum(miss * (1 - miss) * value * value) / {n_examples}D AS bend"),
+            F.expr(f"sum(if(entry_no = 0, {loss}, 0D)) / {n_examples}D AS loss"),
         )
     )
-    gradient = f"sum(pull) + {2 * penalty!r}D * max(weight)"
-    columns = {name: f"max({name})" for name in point.frame.columns if name != "feature"}
-    columns |= {"gradient": gradient, "curvature": f"sum(bend) + {2 * penalty!r}D", "loss": "sum(loss)"}
+    measured = sums.join(point.frame.hint("shuffle_hash"), "feature", "left").selectExpr(
+        "* EXCEPT (pull, bend)",
+        f"pull + {2 * penalty!r}D * weight AS gradient",
+        f"bend + {2 * penalty!r}D AS curvature",
+    )
     if n_pairs:
-        columns["y_0"] = f"max(y_0) + {gradient}"
-    both = terms.unionByName(point.frame, allowMissingColumns=True)
-    measured = both.groupBy("feature").agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
+        measured = measured.withColumn("y_0", F.expr("y_0 + gradient"))
 
-    pairs = range(n_pairs)
+    pairs, triangle = range(n_pairs), list(zip(*np.tril_indices(n_pairs), strict=True))
     saved = checkpoint(
         measured,
         objective=f"sum(loss) + {penalty!r}D * sum(weight * weight)",
         slope="sum(gradient * gradient)",
-        s_y=_sums([f"s_{i} * y_{j}" for i, j in product(pairs, pairs)]),
-        y_y=_sums([f"y_{i} * y_{j} / curvature" for i, j in product(pairs, pairs)]),
+        s_y=_sums([f"s_{i} * y_{j}" for i, j in triangle]),
+        y_y=_sums([f"y_{i} * y_{j} / curvature" for i, j in triangle]),
         s_g=_sums([f"s_{i} * gradient" for i in pairs]),
         y_g=_sums([f"y_{i} * gradient / curvature" for i in pairs]),
     )
@@ -98,10 +97,13 @@ def _measure(
 def _move(point: Snapshot, length: float) -> tuple[Snapshot, int]:
     """The point `length` along the quasi-Newton direction, and how many pairs its history has."""
     n_pairs = len(point.totals["s_g"])
-    s_y, y_y = (np.reshape(point.totals[name], (n_pairs, n_pairs)) for name in ("s_y", "y_y"))
+    s_y, y_y = np.zeros((2, n_pairs, n_pairs))
+    triangle = np.tril_indices(n_pairs)
+    s_y[triangle] = point.totals["s_y"]
+    y_y[triangle] = y_y.T[triangle] = point.totals["y_y"]
     # The two loops of L-BFGS are two triangular systems in the inner products.
-    alpha = np.linalg.solve(np.tril(s_y), point.totals["s_g"])
-    beta = np.linalg.solve(np.tril(s_y).T, np.diag(s_y) * alpha + y_y @ alpha - point.totals["y_g"])
+    alpha = np.linalg.solve(s_y, point.totals["s_g"])
+    beta = np.linalg.solve(s_y.T, np.diag(s_y) * alpha + y_y @ alpha - point.totals["y_g"])
     direction = f"(gradient - {_combine('y', alpha)}) / curvature + {_combine('s', beta)}"
     kept = range(min(n_pairs, HISTORY - 1))
     moved = point.frame.selectExpr(

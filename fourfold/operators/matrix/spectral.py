@@ -1,14 +1,13 @@
 """Eigenvectors, singular values and traces of a dense matrix, from products with a few vectors."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.operators.matrix.tiles import TiledMatrix, tile
-from fourfold.operators.matrix.vectors import Vectors, constant_vector, linear_map, random_signs
+from fourfold.operators.matrix.tiles import TiledMatrix
+from fourfold.operators.matrix.vectors import constant_vector, linear_map, random_signs
 from fourfold.plans.actions import summary_frame
 
 SKETCH_VECTORS = 32
@@ -19,28 +18,16 @@ SEED = 1024
 _RANK_CUTOFF = 1e-9
 
 
-def dominant_eigenvector(blocks: DataFrame, block_side: int, iterations: int) -> DataFrame:
-    """Power iteration from all ones: (i, x, eigenvalue) for the rows that cross a block.
-
-    Only the last two lengths matter, so the steps are not measured. Each is divided by the norm
-    of the matrix instead, which keeps the numbers in range and lets the steps share one plan.
-    """
-    matrix = tile(blocks, block_side)
-    norm = math.sqrt(matrix.sum_of_squares) or 1.0
-    vector = constant_vector(matrix, 1.0)
+def dominant_eigenvector(matrix: TiledMatrix, iterations: int) -> DataFrame:
+    """Power iteration from all ones: (i, x, eigenvalue) for the rows that cross a block."""
+    vector, length = constant_vector(matrix, 1.0), 0.0
     with linear_map(matrix, vector) as multiply:
-        for _ in range(iterations - 1):
-            vector = _scaled(multiply(vector), 1 / norm)
-        vector = vector.saved()
-        last_two = vector.followed_by(multiply(vector)).saved()
-    before, after = np.sqrt(np.diag(last_two.inner_products())).tolist()
-    eigenvalue = after / before if after and iterations > 1 else after
-    components = last_two.frame.selectExpr(
-        "segment", f"posexplode(slice(cells, {matrix.side + 1}, {matrix.side}))"
-    ).selectExpr(f"segment * {matrix.side} + pos AS i", f"i DIV {block_side} AS bi", "col")
-    return components.join(blocks.select("bi").distinct(), "bi").select(
-        "i", (F.col("col") / (after or 1.0)).alias("x"), F.lit(eigenvalue).alias("eigenvalue")
-    )
+        for _ in range(iterations):
+            vector, length = multiply(vector).normalized()
+    components = vector.frame.selectExpr("segment", "posexplode(cells) AS (place, x)")
+    by_row = components.selectExpr(f"segment * {matrix.side} + place AS i", "x")
+    every_row = matrix.row_numbers().join(by_row, "i", "left").fillna(0.0, "x")
+    return every_row.withColumn("eigenvalue", F.lit(length))
 
 
 def estimate_trace_of_cube(matrix: TiledMatrix) -> DataFrame:
@@ -121,8 +108,3 @@ def _orthonormalizer(products: np.ndarray) -> np.ndarray:
     weights, directions = np.linalg.eigh(products / np.outer(lengths, lengths))
     is_real = weights > _RANK_CUTOFF
     return (directions[:, is_real] / np.sqrt(weights[is_real])).T / lengths
-
-
-def _scaled(vectors: Vectors, factor: float) -> Vectors:
-    cells = F.expr(f"transform(cells, cell -> cell * {factor!r}D)")
-    return replace(vectors, frame=vectors.frame.withColumn("cells", cells))

@@ -36,6 +36,14 @@ class Vectors:
     def saved(self) -> "Vectors":
         return replace(self, frame=checkpoint(self.frame).frame)
 
+    def normalized(self) -> tuple["Vectors", float]:
+        """A single vector, saved and scaled to length 1 unless it is zero, and its former length."""
+        squares = "aggregate(cells, 0D, (total, cell) -> total + cell * cell) AS squares"
+        saved = checkpoint(self.frame.selectExpr("*", squares), length="sqrt(sum(squares))")
+        length = saved.totals["length"] or 0.0
+        cells = f"transform(cells, cell -> cell / {length or 1.0!r}D) AS cells"
+        return replace(self, frame=saved.frame.selectExpr("segment", cells)), length
+
     def followed_by(self, other: "Vectors") -> "Vectors":
         """These vectors and then the other's, as one set."""
         both = self.frame.join(other.frame.withColumnRenamed("cells", "more"), "segment", "full")

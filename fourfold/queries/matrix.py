@@ -76,7 +76,7 @@ def sparse_matrix_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_matrix_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dense matrix times itself as blocks, and list their cells."""
-    matrix = tiles.tile(stored_blocks(spark, data_dir), BLOCK_SIDE)
+    matrix = _tiled(spark, data_dir)
     square = scratch_output(spark, "square").write_table("blocks", tiles.dense_product(matrix, matrix))
     return blocks.to_entries(square, BLOCK_SIDE).select("i", "j", "v")
 
@@ -94,15 +94,18 @@ def embedding_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_eigenvector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense matrix's dominant eigenvector and eigenvalue after ten power iterations."""
-    return spectral.dominant_eigenvector(stored_blocks(spark, data_dir), BLOCK_SIDE, iterations=10)
+    return spectral.dominant_eigenvector(_tiled(spark, data_dir), iterations=10)
 
 
 def approx_trace_of_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the trace of the dense matrix's third power."""
-    return spectral.estimate_trace_of_cube(tiles.tile(stored_blocks(spark, data_dir), BLOCK_SIDE))
+    return spectral.estimate_trace_of_cube(_tiled(spark, data_dir))
 
 
 def approx_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the dense matrix's five largest singular values."""
-    matrix = tiles.tile(stored_blocks(spark, data_dir), BLOCK_SIDE)
-    return spectral.largest_singular_values(matrix, count=5)
+    return spectral.largest_singular_values(_tiled(spark, data_dir), count=5)
+
+
+def _tiled(spark: SparkSession, data_dir: str) -> tiles.TiledMatrix:
+    return tiles.tile(stored_blocks(spark, data_dir), BLOCK_SIDE)

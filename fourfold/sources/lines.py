@@ -52,11 +52,10 @@ def parse_vertex_lines(lines: DataFrame) -> DataFrame:
 
     Trailing empty words are dropped; other empty words and repeats stay.
     """
-    fields = lines.withColumns(
-        {
-            "vertex_id": _integer_field(_VERTEX_LINE, 1),
-            "words": F.rtrim(F.regexp_extract("line", _VERTEX_LINE, 2), F.lit(",")),
-        }
+    fields = _with_fields(
+        lines,
+        _integer_field(_VERTEX_LINE, 1).alias("vertex_id"),
+        F.rtrim(F.regexp_extract("line", _VERTEX_LINE, 2), F.lit(",")).alias("words"),
     )
     is_good = F.col("vertex_id").isNotNull()
     words = F.when(F.col("words") == "", F.array()).otherwise(F.split("words", ","))
@@ -96,7 +95,9 @@ def _accept(parsed: DataFrame, path: str, strict: bool, *columns: str) -> DataFr
 
 
 def _parse_ends(lines: DataFrame, pattern: str) -> DataFrame:
-    ends = lines.withColumns({"src": _integer_field(pattern, 1), "dst": _integer_field(pattern, 2)})
+    ends = _with_fields(
+        lines, _integer_field(pattern, 1).alias("src"), _integer_field(pattern, 2).alias("dst")
+    )
     src, dst = F.col("src"), F.col("dst")
     is_good = src.isNotNull() & dst.isNotNull()
     return ends.withColumns(
@@ -104,9 +105,14 @@ def _parse_ends(lines: DataFrame, pattern: str) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame, *fields: Column) -> DataFrame:
+    """Add columns through a one-row generator, or every later filter would match the line anew."""
+    return lines.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 def _integer_field(pattern: str, group: int) -> Column:
     """A field as a number; null if the line does not match or the number overflows."""
-    return F.regexp_extract("line", pattern, group).try_cast("bigint")
+    return F.nullif(F.regexp_extract("line", pattern, group), F.lit("")).try_cast("bigint")
 
 
 def _status(is_good: Column) -> Column:

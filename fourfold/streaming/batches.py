@@ -30,8 +30,8 @@ def for_each_batch(
         else:
             commit(rows, Store(rows.sparkSession, store.folder.path), tag)
 
-    checkpoint = f"{store.folder.path}/_stream"
-    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer = stream.writeStream.option("checkpointLocation", f"{store.folder.path}/_stream")
+    return writer.outputMode("update").foreachBatch(apply)
 
 
 def drain(writer: DataStreamWriter) -> None:

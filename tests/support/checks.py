@@ -1,6 +1,5 @@
 """Comparing results, and looking at plans and written files."""
 
-import inspect
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,15 +10,6 @@ import pyarrow.parquet as pq
 from fourfold.sources.tables import SCHEMAS, table_path
 
 
-def queries_of(module):
-    """The public functions that a query module defines."""
-    return [
-        function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def run_sql(data_dir, sql):
     """The Arrow table that DuckDB gives for `sql` over a folder's tables."""
     with duckdb.connect() as connection:

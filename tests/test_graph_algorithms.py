@@ -68,7 +68,9 @@ def test_hops_from_top_vertex(spark, data_dir):
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_components_of_deep_graphs(spark, shape):
+def test_components_of_deep_graphs(spark, shape, monkeypatch):
+    # So low a limit makes these graphs take several levels, as a large one would.
+    monkeypatch.setattr(components, "MAX_LINKS_PER_PIECE", 50)
     edges = spark.createDataFrame(SHAPES[shape], SCHEMA)
     connected = components.connected_components(graph_from_edges(edges))
     assert_same_rows(tuples(connected), _connected(SHAPES[shape]))

@@ -102,18 +102,17 @@ def test_estimates_for_hard_spectra(spark, spectrum):
 
 
 def test_a_block_of_zeros_has_zero_spectrum(spark):
-    zeros = blocks.usable_blocks(
-        spark.createDataFrame([(1, 0, [0.0] * 4)], "bi long, bj long, cells array<float>"), 2
-    )
-    assert sorted(tuples(spectral.dominant_eigenvector(zeros, 2, 10))) == [(2, 0, 0), (3, 0, 0)]
-    assert tuples(spectral.estimate_trace_of_cube(tiles.tile(zeros, 2))) == [(0, 0)]
-    values = spectral.largest_singular_values(tiles.tile(zeros, 2), 5)
+    rows = spark.createDataFrame([(1, 0, [0.0] * 4)], "bi long, bj long, cells array<float>")
+    zeros = tiles.tile(blocks.usable_blocks(rows, 2), 2)
+    assert sorted(tuples(spectral.dominant_eigenvector(zeros, 10))) == [(2, 0, 0), (3, 0, 0)]
+    assert tuples(spectral.estimate_trace_of_cube(zeros)) == [(0, 0)]
+    values = spectral.largest_singular_values(zeros, 5)
     assert tuples(values) == [(place, 0, 0) for place in range(1, 6)]
 
 
 def test_power_iteration_survives_cells_of_very_different_size(spark):
     dense = np.array([[1e-20, 0, 0], [0, 0, 1e20], [0, 0, 0]])
-    found = spectral.dominant_eigenvector(_blocks_of(spark, dense, side=3), 3, 10)
+    found = spectral.dominant_eigenvector(tiles.tile(_blocks_of(spark, dense, side=3), 3), 10)
     assert_same_rows(tuples(found), [(0, 1.0, 1e-20), (1, 0.0, 1e-20), (2, 0.0, 1e-20)], tiny=0)
 
 

@@ -16,7 +16,8 @@ from fourfold.queries import (
     text,
     text_sql,
 )
-from tests.support.checks import assert_same_rows, plan_of, queries_of, run_sql, tuples
+from fourfold.queries.catalog import queries_of
+from tests.support.checks import assert_same_rows, plan_of, run_sql, tuples
 
 MODULES = {
     text: text_sql,
@@ -27,10 +28,10 @@ MODULES = {
     primitives: primitives_sql,
 }
 CASES = [
-    pytest.param(query, getattr(statements, query.__name__.upper()), id=query.__name__)
+    pytest.param(query, getattr(statements, name.upper()), id=name)
     for module, statements in MODULES.items()
-    for query in queries_of(module)
-    if hasattr(statements, query.__name__.upper())
+    for name, query in queries_of(module).items()
+    if hasattr(statements, name.upper())
 ]
 
 
