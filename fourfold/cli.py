@@ -1,96 +1,171 @@
-"""The command line: `python -m fourfold <command> ...`."""
+"""The command line: `python -m fourfold <command> ...`.
+
+A command is a job function. Its parameters without defaults are positional arguments, the others
+are options, and its docstring is the help text.
+"""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import typing
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from fourfold.jobs import anagrams, graph_reports, matrix, ranking, training
+from fourfold.jobs import anagrams, examples, graph_loading, graph_reports, matrix, ranking, training, updates
+from fourfold.operators.graph.core import complete_edges
 from fourfold.queries.catalog import all_queries
 from fourfold.session import build_session
+from fourfold.sources.lines import read_lines
 from fourfold.sources.outputs import Output, RejectedInput
+from fourfold.sources.records import read_records
+from fourfold.sources.store import Store
+from fourfold.sources.tables import SCHEMAS
+from fourfold.streaming import anagrams as anagram_streams
+from fourfold.streaming import graph as graph_streams
+from fourfold.streaming import learning as learning_streams
+from fourfold.streaming import matrix as matrix_streams
+from fourfold.streaming.batches import drain
+
+Reader = Callable[[SparkSession, str], DataFrame]
+
+
+@dataclass(frozen=True)
+class Command:
+    """A job, and how to read each of its DataFrame parameters from a path."""
+
+    job: Callable
+    readers: Mapping[str, Reader] = field(default_factory=dict)
 
+    def declare(self, parser: argparse.ArgumentParser) -> None:
+        signature = inspect.signature(self.job)
+        for name, parameter in signature.parameters.items():
+            kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+            flag, convert = f"--{name.replace('_', '-')}", kind if kind in (int, float) else str
+            if kind is bool:
+                parser.add_argument(flag, action="store_true")
+            elif parameter.default is not parameter.empty:
+                parser.add_argument(flag, type=convert, default=parameter.default, help="(%(default)s)")
+            elif kind is not SparkSession:
+                parser.add_argument(name, type=convert)
+            if kind is Output:
+                parser.add_argument("--strict", action="store_true")
+        if signature.return_annotation is DataStreamWriter:
+            parser.add_argument("--follow", action="store_true", help="keep waiting for new files")
+
+    def run(self, spark: SparkSession, given: Mapping[str, Any]) -> None:
+        arguments = {}
+        for name, parameter in inspect.signature(self.job).parameters.items():
+            if parameter.annotation is SparkSession:
+                arguments[name] = spark
+            elif parameter.annotation is Output:
+                arguments[name] = Output(spark, given[name], given["strict"])
+            elif parameter.annotation is Store:
+                arguments[name] = Store(spark, given[name])
+            elif parameter.annotation is DataFrame:
+                arguments[name] = self.readers[name](spark, given[name])
+            else:
+                arguments[name] = given[name]
+        result = self.job(**arguments)
+        if given.get("follow"):
+            result.start().awaitTermination()
+        elif isinstance(result, DataStreamWriter):
+            drain(result)
 
-def run_query(
-    spark: SparkSession, name: str, data_dir: str, output_path: str | None = None
-) -> DataFrame:
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> None:
     """Run a ready-made query on a folder of tables, and show or write its result."""
+    if name not in all_queries():
+        raise SystemExit(f"no query is called {name}; see `fourfold list`")
     result = all_queries()[name](spark, data_dir)
-    if output_path is not None:
-        return Output(spark, output_path).write_table(name, result)
-    result.show()
-    return result
+    if output_path is None:
+        result.show()
+    else:
+        Output(spark, output_path).write_table(name, result)
+
+
+def _table(like: str) -> Reader:
+    return lambda spark, path: spark.read.schema(SCHEMAS[like]).parquet(path)
+
+
+def _arriving(like: str) -> Reader:
+    return lambda spark, path: spark.readStream.schema(SCHEMAS[like]).parquet(path)
+
+
+def _edge_table(spark: SparkSession, path: str) -> DataFrame:
+    return complete_edges(_table("graph_edges")(spark, path))
+
+
+_EXAMPLES = {"examples": _table("sparse_examples")}
+_WEIGHTS = {"weights": _table("model_weights")}
+_LOG = {"log": _table("weight_updates")}
+_NEW_EXAMPLES = {"examples": _arriving("sparse_examples")}
+_NEW_UPDATES = {"log": _arriving("weight_updates")}
+_NEW_EDGES = {"edge_rows": _arriving("graph_edges")}
+
+COMMANDS = {
+    "anagrams": Command(anagrams.sort_anagrams),
+    "index-words": Command(anagrams.merge_into_index, {"texts": read_lines}),
+    "pagerank": Command(ranking.rank_edge_list),
+    "larger-source-edges": Command(graph_reports.report_larger_source_edges),
+    "top-out-degree": Command(graph_reports.report_top_out_degree),
+    "neighbor-average": Command(graph_reports.report_neighbor_average),
+    "load-links": Command(graph_loading.load_links, {"lines": read_lines}),
+    "load-edges": Command(graph_loading.load_edges, {"lines": read_lines}),
+    "load-vertices": Command(graph_loading.load_vertices, {"lines": read_lines}),
+    "build-graph": Command(graph_loading.build_graph, {"vertex_lines": read_lines, "edge_lines": read_lines}),
+    "store-vertices": Command(graph_loading.store_vertices, {"vertices": _table("graph_vertices")}),
+    "merge-vertices": Command(graph_loading.merge_vertices, {"lines": _table("vertex_lines")}),
+    "store-ranks": Command(ranking.store_ranks, {"edges": _edge_table}),
+    "refresh-ranks": Command(ranking.refresh_ranks, {"edge_lines": read_lines}),
+    "train-sync": Command(training.train_synchronously),
+    "train-async": Command(training.train_asynchronously),
+    "train-further": Command(training.continue_training, _EXAMPLES | _WEIGHTS),
+    "train-ridge": Command(training.train_ridge, _EXAMPLES),
+    "train-lasso": Command(training.train_lasso, _EXAMPLES),
+    "load-records": Command(examples.load_records, {"records": read_records}),
+    "validate": Command(examples.validate, _EXAMPLES),
+    "score": Command(examples.score, _EXAMPLES | _WEIGHTS),
+    "store-model": Command(updates.store_model, _WEIGHTS),
+    "apply-updates": Command(updates.apply_update_log, _LOG),
+    "replay-training": Command(updates.replay_training, _EXAMPLES | _WEIGHTS | _LOG),
+    "random-trace": Command(matrix.report_random_trace),
+    "stored-trace": Command(matrix.report_stored_trace, {"rows": _table("matrix_blocks")}),
+    "stream-anagrams": Command(anagram_streams.maintain_groups, {"lines": _arriving("corpus_lines")}),
+    "stream-degrees": Command(graph_streams.maintain_degrees, {"lines": _arriving("link_lines")}),
+    "stream-vertices": Command(graph_streams.maintain_vertices, {"lines": _arriving("vertex_lines")}),
+    "stream-daily-edges": Command(graph_streams.maintain_daily_edges, _NEW_EDGES),
+    "stream-neighbors": Command(
+        graph_streams.maintain_neighbor_totals, _NEW_EDGES | {"vertices": _table("graph_vertices")}
+    ),
+    "stream-updates": Command(learning_streams.maintain_model, _NEW_UPDATES | _WEIGHTS),
+    "stream-errors": Command(learning_streams.monitor_errors, _NEW_EXAMPLES | _WEIGHTS),
+    "stream-training": Command(learning_streams.train_online, _NEW_EXAMPLES),
+    "stream-traces": Command(matrix_streams.maintain_contributions, {"rows": _arriving("matrix_blocks")}),
+    "query": Command(run_query),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fourfold")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, job: Callable, *paths: str, **options: type) -> argparse.ArgumentParser:
-        """A command that passes its arguments to `job`; options left out keep their defaults."""
-        about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(
-            name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
-        )
-        command.set_defaults(job=job)
-        for path in paths:
-            command.add_argument(path)
-        for option, kind in options.items():
-            flag, default = f"--{option.replace('_', '-')}", parameters[option].default
-            if kind is bool:
-                command.add_argument(flag, action="store_true")
-            elif default is inspect.Parameter.empty:
-                command.add_argument(flag, type=kind, required=True)
-            else:
-                command.add_argument(flag, type=kind, help=f"default: {default}")
-        return command
-
-    graph_paths = "vertex_path", "edge_path", "output_path"
-    add("anagrams", anagrams.sort_anagrams, "input_path", "output_path")
-    add("pagerank", ranking.rank_edge_list, "edge_path", "output_path", iterations=int, strict=bool)
-    add("larger-source-edges", graph_reports.report_larger_source_edges, *graph_paths, strict=bool)
-    add("top-out-degree", graph_reports.report_top_out_degree, *graph_paths, strict=bool)
-    add("neighbor-average", graph_reports.report_neighbor_average, *graph_paths, strict=bool)
-    add(
-        "train-sync",
-        training.train_synchronously,
-        "shard_path",
-        "output_path",
-        iterations=int,
-        batch_size=int,
-        rate=float,
-        small_every=int,
-        full_every=int,
-        strict=bool,
-    )
-    add(
-        "train-async",
-        training.train_asynchronously,
-        "shard_path",
-        "output_path",
-        merges=int,
-        rate=float,
-        strict=bool,
-    )
-    add("random-trace", matrix.report_random_trace, "output_path", n=int, block_size=int, seed=int)
-
-    query = add("query", run_query, output_path=str)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("data_dir")
-    commands.add_parser("list", help="Describe the ready-made queries.").set_defaults(job=None)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, command in COMMANDS.items():
+        about = inspect.getdoc(command.job)
+        command.declare(commands.add_parser(name, help=about.splitlines()[0], description=about))
+    commands.add_parser("list", help="Describe the ready-made queries.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A job that fails makes the process exit with a non-zero status."""
-    arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
-    if job is None:
+    given = vars(build_parser().parse_args(argv))
+    if given["command"] == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     try:
-        job(build_session(), **arguments)
+        COMMANDS[given["command"]].run(build_session(), given)
     except RejectedInput as error:
         raise SystemExit(str(error)) from error

@@ -25,7 +25,7 @@ def sort_anagrams(spark: SparkSession, input_path: str, output_path: str) -> Dat
     return write_groups(counts, Output(spark, output_path), "final")
 
 
-def merge_into_index(texts: DataFrame, column: str, store: Store, batch: str) -> DataFrame:
+def merge_into_index(texts: DataFrame, store: Store, batch: str, column: str = "line") -> DataFrame:
     """Add the words of one batch of text to the stored index and return (word, anagram_key, n).
 
     Only the new text is read. A `batch` name that was merged before changes nothing.

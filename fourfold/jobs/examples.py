@@ -18,16 +18,16 @@ from fourfold.sources.outputs import Output
 from fourfold.sources.records import faulty_records, valid_records
 
 
-def screen_records(scanned: DataFrame, output: Output) -> DataFrame:
+def screen_records(records: DataFrame, output: Output) -> DataFrame:
     """Run a record scan once, quarantine its faults, and return its valid examples."""
-    decoded = materialize(scanned)
+    decoded = materialize(records)
     output.quarantine("records", faulty_records(decoded))
     return valid_records(decoded)
 
 
-def load_records(scanned: DataFrame, output: Output) -> DataFrame:
+def load_records(records: DataFrame, output: Output) -> DataFrame:
     """Write the valid examples of a record scan to the table `examples`, split by shard."""
-    return output.write_table("examples", screen_records(scanned, output), split_by=["shard"])
+    return output.write_table("examples", screen_records(records, output), split_by=["shard"])
 
 
 def validate(examples: DataFrame, output: Output) -> DataFrame:

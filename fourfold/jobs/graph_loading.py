@@ -60,6 +60,11 @@ def build_graph(vertex_lines: DataFrame, edge_lines: DataFrame, output: Output)
     return Graph(output.write_table("vertices", graph.vertices), edges)
 
 
+def store_vertices(vertices: DataFrame, store: Store) -> None:
+    """Start a store's vertex table, unless it has been started already."""
+    store.commit("initial", replace={VERTICES: vertices})
+
+
 def merge_vertices(lines: DataFrame, store: Store, batch: str) -> DataFrame:
     """Upsert one batch of vertex lines into the store; an id's greatest `line_id` wins.
 

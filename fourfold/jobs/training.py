@@ -20,8 +20,10 @@ from fourfold.operators.learning.examples import (
     training_shards,
     valid_examples,
 )
+from fourfold.operators.learning.lasso import fit_lasso
 from fourfold.operators.learning.metrics import error_rate
 from fourfold.operators.learning.model import blank_model, load_model, with_weights
+from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.operators.learning.scoring import LEARNING_RATE, sparse_margins
 from fourfold.operators.learning.splits import ShardSplit, split_shards
 from fourfold.operators.learning.synchronous import stable_rate, sync_step
@@ -121,13 +123,18 @@ def continue_training(examples: DataFrame, weights: DataFrame, steps: int, outpu
     return output.write_table("weights", progress.read(WEIGHTS))
 
 
-def fit_to_convergence(
-    examples: DataFrame, fit: Callable[[DataFrame], DataFrame], output: Output
-) -> DataFrame:
-    """Fit a penalized model on the training shards, and write its hold-out error to `report`.
+def train_ridge(examples: DataFrame, penalty: float, output: Output) -> DataFrame:
+    """Fit the model with a squared penalty, and write its hold-out error to `report`."""
+    return _fit_and_report(examples, partial(fit_ridge, penalty=penalty), output)
 
-    The penalty pulls towards 0, so here a feature that training never saw weighs 0 and not 1.
-    """
+
+def train_lasso(examples: DataFrame, penalty: float, output: Output) -> DataFrame:
+    """Fit the model with an absolute penalty, and write its hold-out error to `report`."""
+    return _fit_and_report(examples, partial(fit_lasso, penalty=penalty), output)
+
+
+def _fit_and_report(examples: DataFrame, fit: Callable[[DataFrame], DataFrame], output: Output) -> DataFrame:
+    """A penalty pulls towards 0, so here a feature that training never saw weighs 0 and not 1."""
     valid = valid_examples(examples)
     weights = output.write_table("weights", fit(training_shards(valid)))
     holdout = holdout_shard(valid).select("example_id", "label", *ENTRY_LISTS)

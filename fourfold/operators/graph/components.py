@@ -17,7 +17,7 @@ from fourfold.kernels.cycles import merge_cycles
 from fourfold.operators.graph.core import Graph, with_both_ends
 from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out, own
 from fourfold.operators.graph.structure import degrees
-from fourfold.plans.joins import lookup
+from fourfold.plans.joins import lookup, lookup_each
 from fourfold.plans.lineage import Snapshot, checkpoint
 
 MAX_LINKS_PER_PIECE = 200_000
@@ -141,12 +141,10 @@ def _merge_cycles(links: Links, depth: int) -> tuple[Snapshot, DataFrame]:
 
 def _jump(labels: Snapshot) -> DataFrame:
     """Skip ahead: an ancestor's ancestor is an ancestor too, and likewise for descendants."""
-    jumped = labels.frame.select("vertex_id", "ancestor", "descendant")
-    for label in ("ancestor", "descendant"):
-        further = labels.frame.selectExpr(f"vertex_id AS {label}", f"{label} AS further")
-        found = lookup(jumped, further, label, rows=labels.rows, keys_from=labels.frame)
-        jumped = found.drop(label).withColumnRenamed("further", label)
-    return jumped
+    names = "ancestor", "descendant"
+    further = {x: labels.frame.selectExpr(f"vertex_id AS {x}", f"{x} AS next_{x}") for x in names}
+    jumped = lookup_each(labels.frame.select("vertex_id", *names), further, rows=labels.rows)
+    return jumped.selectExpr("vertex_id", "next_ancestor AS ancestor", "next_descendant AS descendant")
 
 
 def _between_merged(ends: DataFrame, piece: str) -> DataFrame:

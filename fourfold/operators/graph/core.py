@@ -1,13 +1,13 @@
 """The property graph, and the joins and aggregations that graph queries are made of."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.plans.joins import lookup
+from fourfold.plans.joins import lookup_each
 from fourfold.plans.lineage import Snapshot
 
 
@@ -16,16 +16,26 @@ class Graph:
     """Vertices (a unique `vertex_id` and any attributes) and edges (`src`, `dst` and any more).
 
     Repeated edges and self-loops count. An edge may name an id that has no vertex row; that end's
-    attributes are null.
+    attributes are null. `raw_edges`, if set, are the rows that `edges` were aggregated from.
     """
 
     vertices: DataFrame
     edges: DataFrame
+    raw_edges: DataFrame | None = None
 
     def with_attributes(self, **attributes: Column) -> "Graph":
         """The same graph with only these attributes, so that joins carry nothing larger."""
         named = [value.alias(name) for name, value in attributes.items()]
-        return Graph(self.vertices.select("vertex_id", *named), self.edges)
+        return replace(self, vertices=self.vertices.select("vertex_id", *named))
+
+    def collapsed(self) -> "Graph":
+        """The same graph with one row per distinct link, which counts its `n_edges`."""
+        return Graph(self.vertices, count_links(self.edges), raw_edges=self.edges)
+
+    def simple(self) -> "Graph":
+        """The same graph without repeated edges and self-loops."""
+        proper = self.edges.where("src != dst").select("src", "dst")
+        return Graph(self.vertices, proper.distinct(), raw_edges=proper)
 
 
 def complete_edges(rows: DataFrame) -> DataFrame:
@@ -38,11 +48,6 @@ def count_links(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count("*").alias("n_edges"))
 
 
-def proper_links(edges: DataFrame) -> DataFrame:
-    """The distinct (src, dst) whose ends differ."""
-    return edges.where("src != dst").select("src", "dst").distinct()
-
-
 def graph_from_edges(edges: DataFrame) -> Graph:
     """The graph whose vertices are the ids on the edges."""
     return Graph(edges.selectExpr("explode(array(src, dst)) AS vertex_id").distinct(), edges)
@@ -82,11 +87,12 @@ def triplets(
 
     `n_vertices`, if known for vertices that hold only numbers, lets more of them be broadcast.
     """
-    joined = graph.edges
-    for end in ends:
-        names = [end if name == "vertex_id" else f"{end}_{name}" for name in graph.vertices.columns]
-        table = graph.vertices.toDF(*names)
-        joined = lookup(joined, table, end, "left", rows=n_vertices, keys_from=graph.edges)
+    columns = graph.vertices.columns
+    tables = {
+        end: graph.vertices.toDF(*(end if name == "vertex_id" else f"{end}_{name}" for name in columns))
+        for end in ends
+    }
+    joined = lookup_each(graph.edges, tables, "left", rows=n_vertices, keys_from=graph.raw_edges)
     attributes = [name for name in joined.columns if name not in graph.edges.columns]
     return joined.select(*graph.edges.columns, *attributes)
 

@@ -91,7 +91,7 @@ def laid_out(edges: DataFrame, state_width: int, both_ways: bool = False) -> Ite
             return
         arranged = links.frame.repartition(tasks, "dst")
     else:
-        hot = find_hot_keys(links.frame, "src")
+        hot = find_hot_keys(links.frame, "src")["src"]
         keys = ["src", hot.salt] if hot.slices else ["src"]
         sliced = hot.split(links.frame) if hot.slices else links.frame
         arranged = sliced.repartition(shuffle_partitions(spark), *keys).sortWithinPartitions(*keys)

@@ -7,7 +7,7 @@ with the far more numerous paths.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.operators.graph.core import Graph, aggregate_messages, count_links
+from fourfold.operators.graph.core import Graph, aggregate_messages
 from fourfold.operators.graph.words import held_words
 from fourfold.plans.lineage import materialize
 
@@ -27,7 +27,7 @@ def neighborhood_vocabulary(graph: Graph) -> DataFrame:
     """Per destination: `n_in` edges and an estimate of the distinct words their sources hold."""
     vocabularies = held_words(graph.vertices).groupBy("vertex_id").agg(_sketch("word"))
     return aggregate_messages(
-        Graph(vocabularies, count_links(graph.edges)),
+        Graph(vocabularies, graph.edges).collapsed(),
         F.sum("n_edges").alias("n_in"),
         _union_size().alias("approx_words"),
     )

@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.functions.text import joined_words, word_count, word_set
-from fourfold.operators.graph.core import (
-    Graph,
-    aggregate_messages,
-    count_links,
-    out_degrees,
-    proper_links,
-    triplets,
-)
+from fourfold.operators.graph.core import Graph, aggregate_messages, out_degrees, triplets
 from fourfold.plans.ordering import top_per_group
 
 
@@ -80,7 +73,7 @@ def incoming_word_stats(graph: Graph) -> DataFrame:
 
 def word_overlap(graph: Graph) -> DataFrame:
     """For each link between different vertices, the Jaccard similarity of the words they hold."""
-    pairs = triplets(_with_word_sets(Graph(graph.vertices, proper_links(graph.edges))))
+    pairs = triplets(_with_word_sets(graph.simple()))
     n_held = word_count(_words_of("src")) + word_count(_words_of("dst"))
     return (
         pairs.withColumn("n_shared", word_count(_shared_words()))
@@ -92,7 +85,7 @@ def word_overlap(graph: Graph) -> DataFrame:
 
 def neighborhood_top_word(graph: Graph) -> DataFrame:
     """The word held by most of the other vertices that link to a vertex; ties go to the least."""
-    linked = _with_word_sets(Graph(graph.vertices, proper_links(graph.edges)))
+    linked = _with_word_sets(graph.simple())
     votes = (
         triplets(linked, ends=("src",))
         .selectExpr("dst AS vertex_id", "explode(src_words) AS word")
@@ -111,7 +104,7 @@ def word_popularity(graph: Graph) -> DataFrame:
     holders = held_words(graph.vertices.join(in_degrees, "vertex_id", "left")).selectExpr(
         "word", "1L AS n_vertices", "coalesce(count, 0) AS n_in_edges", "0L AS n_inner_edges"
     )
-    links = triplets(_with_word_sets(Graph(graph.vertices, count_links(graph.edges))))
+    links = triplets(_with_word_sets(graph.collapsed()))
     inner = links.select(F.explode(_shared_words()).alias("word"), "n_edges").selectExpr(
         "word", "0L AS n_vertices", "0L AS n_in_edges", "n_edges AS n_inner_edges"
     )

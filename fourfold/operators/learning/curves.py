@@ -50,6 +50,12 @@ def schedule(
             next_read += small_size
 
 
+def error_rate(split: ShardSplit, model: Snapshot, n: int, offset: int = 0) -> DataFrame:
+    """(n, n_errors, error_pct) over `n` hold-out reads from read `offset`; no row without a hold-out."""
+    points = [(Evaluation(0, "small", offset, n), model)] if split.holdout else []
+    return learning_curve(split, points).drop("iteration", "kind")
+
+
 def learning_curve(split: ShardSplit, points: Sequence[tuple[Evaluation, Snapshot]]) -> DataFrame:
     """One row of `CURVE_SCHEMA` per evaluation and the model it is made with, in one pass."""
     if not points:

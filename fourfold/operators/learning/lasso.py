@@ -13,6 +13,8 @@ from fourfold.plans.lineage import checkpoint, scratch_path
 from fourfold.plans.ordering import number_rows
 from fourfold.plans.sizing import partitions_for
 
+# The solver stops once twenty iterations together gain less than this share of the objective.
+MIN_PROGRESS = 1e-3
 MAX_ITERATIONS = 1000
 MIN_EXAMPLES_PER_TASK = 5_000
 
@@ -45,20 +47,30 @@ def fit_lasso(examples: DataFrame, penalty: float) -> DataFrame:
     if n_slots:
         vectors = _as_vectors(lookup(cells, slots.all(), "feature", "left", rows=n_slots), n_slots)
         # `_as_vectors` adds one example; this rescaling keeps the minimum where it was.
-        estimator = LogisticRegression(
-            regParam=penalty * n_examples / (n_examples + 1),
-            elasticNetParam=1.0,
-            fitIntercept=False,
-            standardization=False,
-            family="binomial",
-            maxIter=MAX_ITERATIONS,
-        )
-        weights = estimator.fit(vectors).coefficients.toArray().tolist()
+        weights = _fit(vectors, penalty * n_examples / (n_examples + 1))
     fitted = summary_frame(spark, list(enumerate(weights)), "position bigint, weight double")
     every = features.join(slots.all().join(fitted, "position"), "feature", "left")
     return every.selectExpr("feature", "n_examples", "coalesce(weight, 0D) AS weight")
 
 
+def _fit(vectors: DataFrame, penalty: float) -> list[float]:
+    estimator = LogisticRegression(
+        regParam=penalty,
+        elasticNetParam=1.0,
+        fitIntercept=False,
+        standardization=False,
+        family="binomial",
+        maxIter=MAX_ITERATIONS,
+        tol=MIN_PROGRESS,
+    )
+    fitted = estimator.fit(vectors)
+    # Progress is measured against the starting objective, which is too coarse for a far lower minimum.
+    history = fitted.summary.objectiveHistory
+    if history[-1] < history[0] / 2:
+        fitted = estimator.setTol(MIN_PROGRESS * history[-1]).fit(vectors)
+    return fitted.coefficients.toArray().tolist()
+
+
 def _as_vectors(cells: DataFrame, size: int) -> DataFrame:
     """MLlib's (label, features) for cells whose `position` is their slot, or null for none.
 

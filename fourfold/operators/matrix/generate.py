@@ -27,25 +27,27 @@ def random_product_traces(spark: SparkSession, n: int, side: int, seed: int = DE
     """(bi, bj, trace) of block (bi, bj) times block (bj, bi) of `random_matrix`.
 
     Each cell is generated once, next to its opposite, and consumed at once, so the matrix is never
-    stored or shuffled. Of two mirror blocks, a checkerboard picks the one that does the work,
-    which gives every task the same share.
+    stored or shuffled. Mirror blocks have equal traces, and the upper one does the work for both.
     """
-    workers = _block_grid(spark, n, side).where("bi = bj OR (bi < bj) = ((bi + bj) % 2 = 0)")
-    cells = workers.selectExpr(
-        "*", f"explode(sequence(bi * {side}, bi * {side} + n_rows - 1)) AS i"
-    ).selectExpr("*", f"explode(sequence(bj * {side}, bj * {side} + n_cols - 1)) AS j")
+    grid = _block_grid(spark, n, side)
+    upper = grid.where("bi <= bj").repartition(_tasks(spark, n), "bi", "bj")
+    rows = upper.selectExpr("*", f"explode(sequence(bi * {side}, bi * {side} + n_rows - 1)) AS i")
+    cells = rows.selectExpr("*", f"explode(sequence(bj * {side}, bj * {side} + n_cols - 1)) AS j")
     i, j = F.col("i"), F.col("j")
     traces = cells.groupBy("bi", "bj").agg(F.sum(uniform(seed, i, j) * uniform(seed, j, i)).alias("trace"))
     both_ways = traces.selectExpr("*", "explode(array_distinct(array(bi, bj))) AS first")
     return both_ways.selectExpr("first AS bi", "bi + bj - first AS bj", "trace")
 
 
+def _tasks(spark: SparkSession, n: int) -> int:
+    return partitions_for(spark, n * n, MIN_CELLS_PER_TASK)
+
+
 def _block_grid(spark: SparkSession, n: int, side: int) -> DataFrame:
     if n < 0 or side < 1:
         raise ValueError(f"cannot cut a matrix of side {n} into blocks of side {side}")
     per_side = math.ceil(n / side)
-    tasks = partitions_for(spark, n * n, MIN_CELLS_PER_TASK)
-    return spark.range(per_side * per_side, numPartitions=tasks).selectExpr(
+    return spark.range(per_side * per_side, numPartitions=_tasks(spark, n)).selectExpr(
         f"id DIV {per_side} AS bi",
         f"id % {per_side} AS bj",
         f"int(least({side}, {n}L - {side} * bi)) AS n_rows",

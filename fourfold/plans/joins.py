@@ -1,12 +1,12 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the large side."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
 from fourfold.plans.sizing import broadcasts_by_itself, fits_broadcast, shuffle_partitions
 
@@ -25,17 +25,16 @@ class HotKeys:
     def split(self, frame: DataFrame) -> DataFrame:
         """Put each row in one slice of its key.
 
-        The slice follows from the row's numbers and its input partition. A retried task therefore
+        The slice follows from the row's integers and its input partition. A retried task therefore
         makes the same choices, and even a mass of identical rows is spread.
         """
-        numbers = [f"`{f.name}`" for f in frame.schema if isinstance(f.dataType, NumericType)]
-        mixed = ", ".join([*numbers, "spark_partition_id()"])
+        integers = [f"`{field.name}`" for field in frame.schema if isinstance(field.dataType, IntegralType)]
+        mixed = ", ".join([*integers, "spark_partition_id()"])
         return frame.withColumn(self.salt, F.expr(f"pmod(hash({mixed}), {self._slice_count()})"))
 
     def copy(self, frame: DataFrame) -> DataFrame:
         """Repeat each row once for every slice of its key."""
-        every_slice = F.expr(f"explode(sequence(0, {self._slice_count()} - 1))")
-        return frame.withColumn(self.salt, every_slice)
+        return frame.withColumn(self.salt, F.expr(f"explode(sequence(0, {self._slice_count()} - 1))"))
 
     def _slice_count(self) -> str:
         if not self.slices:
@@ -51,45 +50,73 @@ def slices_for(spark: SparkSession, share: float) -> int:
     return math.ceil(share * SLICES_PER_PARTITION * shuffle_partitions(spark))
 
 
-def find_hot_keys(frame: DataFrame, key: str) -> HotKeys:
-    """Find the values of `key` that would overload a partition, with one fixed-size sketch.
+def find_hot_keys(frame: DataFrame, *keys: str) -> dict[str, HotKeys]:
+    """Find the values of each key that would overload a partition, in one pass of fixed-size sketches.
 
-    A key outside the heaviest `MAX_HOT_KEYS` holds under a thousandth of the rows; it is joined
+    A value outside the heaviest `MAX_HOT_KEYS` holds under a thousandth of the rows; it is joined
     unsplit, and adaptive execution divides its partition if that is still too large.
     """
-    heaviest = f"approx_top_k(xxhash64(`{key}`), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    total, top = frame.selectExpr("count(*)", heaviest).first()
-    slices = {value: slices_for(frame.sparkSession, count / total) for value, count in top}
-    return HotKeys(key, {value: count for value, count in slices.items() if count > 1})
+    if not keys:
+        return {}
+    sketches = [f"approx_top_k(xxhash64(`{key}`), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})" for key in keys]
+    total, *heaviest = frame.selectExpr("count(*)", *sketches).first()
+    per_slice = max(1, total // slices_for(frame.sparkSession, 1.0))
+    return {
+        key: HotKeys(key, {value: math.ceil(rows / per_slice) for value, rows in top if rows > per_slice})
+        for key, top in zip(keys, heaviest, strict=True)
+    }
 
 
 def lookup(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", *, rows: int | None = None
+) -> DataFrame:
+    """Inner or left join of `facts` to a `table` that has one row per `key`.
+
+    A table whose size passes a check is broadcast. Any other is shuffled, with the hot keys of
+    `facts` cut into slices and only their table rows copied. `rows` is a known upper bound on the
+    rows of a table of numbers; without it, the check is Spark's own, on the estimated size.
+    """
+    return lookup_each(facts, {key: table}, how, rows=rows)
+
+
+def lookup_each(
     facts: DataFrame,
-    table: DataFrame,
-    key: str,
+    tables: Mapping[str, DataFrame],
     how: str = "inner",
     *,
     rows: int | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join of `facts` to a `table` that has one row per `key`.
+    """A `lookup` per key and table, which share one search for hot keys.
 
-    A table whose size passes a check is broadcast. Any other is shuffled, with the hot keys of
-    `facts` cut into slices and only their table rows copied.
-
-    `rows` is a known upper bound on the rows of a table of numbers. `keys_from` is a frame with
-    the same keys as `facts` that is cheaper to scan for hot ones.
+    `keys_from` is a frame with the keys of `facts` that is cheaper to search.
+    """
+    joined, too_large = facts, {}
+    for key, table in tables.items():
+        if rows is None and broadcasts_by_itself(table):
+            joined = joined.join(table, key, how)
+        elif rows is None:
+            too_large[key] = table
+        elif fits_broadcast(table.sparkSession, rows * len(table.columns)):
+            joined = joined.join(F.broadcast(table), key, how)
+        else:
+            # A counted size overrules an optimistic estimate.
+            too_large[key] = table.hint("merge")
+
+    for key, hot in find_hot_keys(facts if keys_from is None else keys_from, *too_large).items():
+        if hot.slices:
+            joined = hot.split(joined).join(hot.copy(too_large[key]), [key, hot.salt], how).drop(hot.salt)
+        else:
+            joined = joined.join(too_large[key], key, how)
+    return joined
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str], n_values: int) -> DataFrame:
+    """Ahead of a join, drop a large table's rows that match none of `wanted`, so they are not shuffled.
+
+    `n_values` is the counted size of the wanted keys. If they are too many to broadcast, the table
+    comes back whole.
     """
-    if rows is None:
-        if broadcasts_by_itself(table):
-            return facts.join(table, key, how)
-    elif fits_broadcast(table.sparkSession, rows * len(table.columns)):
-        return facts.join(F.broadcast(table), key, how)
-
-    hot = find_hot_keys(facts if keys_from is None else keys_from, key)
-    # A counted size overrules an optimistic estimate.
-    if rows is not None:
-        table = table.hint("merge")
-    if not hot.slices:
-        return facts.join(table, key, how)
-    return hot.split(facts).join(hot.copy(table), [key, hot.salt], how).drop(hot.salt)
+    if not fits_broadcast(table.sparkSession, n_values):
+        return table
+    return table.join(F.broadcast(wanted.select(*on)), list(on), "semi")

@@ -54,8 +54,7 @@ def build_property_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_vertex_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the vertex lines into the stored vertices, and tell what happened to each vertex."""
     store = scratch_store(spark, "vertices")
-    stored = read_table(spark, data_dir, "graph_vertices")
-    store.commit("initial", replace={graph_loading.VERTICES: stored})
+    graph_loading.store_vertices(read_table(spark, data_dir, "graph_vertices"), store)
     lines = read_table(spark, data_dir, "vertex_lines")
     merged = graph_loading.merge_vertices(lines, store, "new-lines")
     return words.with_spelled_words(merged).select("vertex_id", "action", "n_words", "words")

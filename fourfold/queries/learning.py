@@ -1,7 +1,5 @@
 """Queries on sparse examples and logistic models."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from fourfold.operators.learning.examples import (
     holdout_shard,
     training_shards,
 )
-from fourfold.operators.learning.lasso import fit_lasso
-from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.plans.lineage import scratch_path
 from fourfold.queries.inputs import (
     record_files,
@@ -197,15 +193,13 @@ def sync_async_time_to_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model with a squared penalty of 0.0005, within 1% of the best objective."""
     rows = read_table(spark, data_dir, "sparse_examples")
-    fit = partial(fit_ridge, penalty=0.0005)
-    return training.fit_to_convergence(rows, fit, scratch_output(spark, "ridge"))
+    return training.train_ridge(rows, 0.0005, scratch_output(spark, "ridge"))
 
 
 def sparse_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model with an absolute penalty of 0.001; most weights are exactly zero."""
     rows = read_table(spark, data_dir, "sparse_examples")
-    fit = partial(fit_lasso, penalty=0.001)
-    return training.fit_to_convergence(rows, fit, scratch_output(spark, "lasso"))
+    return training.train_lasso(rows, 0.001, scratch_output(spark, "lasso"))
 
 
 def _margins(rows: DataFrame, data_dir: str) -> DataFrame:

@@ -204,8 +204,9 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model's error percentage on the whole hold-out."""
-    return metrics.error_rate(predict(spark, data_dir))
+    """The stored model's error percentage over one reading of the whole hold-out."""
+    split = split_shards(holdout_shard(stored_examples(spark, data_dir)))
+    return curves.error_rate(split, stored_model(spark, data_dir), n=len(split.holdout))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

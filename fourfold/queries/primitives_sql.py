@@ -90,8 +90,8 @@ FROM margins WHERE shard = 22
 """
 
 ERROR_RATE = f"""
-SELECT count(*) AS n, count(*) FILTER (is_error) AS n_errors, 100 * n_errors / nullif(n, 0) AS error_pct
-FROM ({PREDICT})
+SELECT count(*) AS n, count(*) FILTER (is_error) AS n_errors, 100 * n_errors / n AS error_pct
+FROM ({PREDICT}) HAVING n > 0
 """
 
 LEARNING_CURVE = f"""

@@ -25,8 +25,8 @@ def anagram_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_anagram_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the documents, merge the corpus in, and show each word's count before and after."""
     index = scratch_store(spark, "word-index")
-    before = merge_into_index(spread_table(spark, data_dir, "documents"), "text", index, "documents")
-    after = merge_into_index(_corpus(spark, data_dir), "line", index, "corpus")
+    before = merge_into_index(spread_table(spark, data_dir, "documents"), index, "documents", column="text")
+    after = merge_into_index(_corpus(spark, data_dir), index, "corpus")
     both = after.join(before.withColumnRenamed("n", "n_before"), ["word", "anagram_key"], "left")
     return both.selectExpr("word", "anagram_key", "coalesce(n_before, 0) AS n_before", "n AS n_after")
 

@@ -35,11 +35,14 @@ class Folder:
         return self._system.makeQualified(self._location).toString()
 
     def create(self) -> None:
+        """Make this folder; fails if the path is taken."""
+        if self.exists():
+            raise FileExistsError(self.path)
         self._system.mkdirs(self._location)
 
     def create_until_exit(self) -> None:
         """Make this new folder, and have it removed when the application ends."""
-        self.create()
+        self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
     def touch(self) -> None:

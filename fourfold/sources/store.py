@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from fourfold.plans.actions import summary_frame, together
 from fourfold.sources.folders import Folder
 
-MAX_PENDING_UPSERTS = 8
+MAX_PENDING_UPSERTS = 30
 
 _MARKER = "_COMMITTED"
 _NUMBER_DIGITS = 9
@@ -85,7 +85,7 @@ class Store:
         parts = {f"{table.name}.whole": table.conform(rows) for table, rows in (replace or {}).items()}
         for table, rows in (upsert or {}).items():
             rows = table.conform(rows)
-            if table.key and len(list(self._parts(table))) > MAX_PENDING_UPSERTS:
+            if len(list(self._parts(table))) > MAX_PENDING_UPSERTS:
                 parts[f"{table.name}.whole"] = table.fold(rows.union(self.read(table)))
             else:
                 parts[f"{table.name}.changes"] = rows

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fourfold.operators.anagrams import tokenize, with_anagram_key
+from fourfold.plans.joins import narrowed
 from fourfold.plans.lineage import checkpoint
+from fourfold.plans.sizing import BYTES_PER_VALUE
 from fourfold.sources.store import Store, Table
 from fourfold.streaming.batches import for_each_batch
 
@@ -32,10 +34,15 @@ def maintain_groups(lines: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def _add_lines(lines: DataFrame, store: Store, tag: str) -> None:
-    counts = tokenize(lines, "line").groupBy("word")
-    counts = counts.agg(F.count("*").alias("n"), F.min("line_id").alias("line_id"))
-    known = store.read(KNOWN_WORDS).withColumn("is_known", F.lit(True))
-    words = checkpoint(with_anagram_key(counts).join(known, "word", "left")).frame
+    by_word = tokenize(lines, "line").groupBy("word")
+    counts = checkpoint(
+        by_word.agg(F.count("*").alias("n"), F.min("line_id").alias("line_id")),
+        n_bytes="coalesce(sum(octet_length(word)), 0)",
+    )
+    n_values = 2 * counts.rows + counts.totals["n_bytes"] // BYTES_PER_VALUE
+    known = narrowed(store.read(KNOWN_WORDS), counts.frame, ["word"], n_values)
+    marked = counts.frame.join(known.withColumn("is_known", F.lit(True)), "word", "left")
+    words = checkpoint(with_anagram_key(marked)).frame
     groups = words.groupBy("anagram_key").agg(
         F.sum("n").alias("group_size"),
         F.expr("count_if(is_known IS NULL) AS n_words"),

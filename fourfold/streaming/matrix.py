@@ -10,13 +10,13 @@ from fourfold.streaming.batches import for_each_batch
 CONTRIBUTIONS = Table("contributions", "bi bigint, bj bigint, contribution double")
 
 
-def maintain_contributions(block_rows: DataFrame, side: int, store: Store) -> DataStreamWriter:
+def maintain_contributions(rows: DataFrame, side: int, store: Store) -> DataStreamWriter:
     """Append each pair of mirror blocks to `CONTRIBUTIONS` once both have arrived.
 
     A block waits for its mirror in Spark's state store. A copy that comes after the pair is
     complete makes Spark emit the pair again, so pairs that the table has are left out.
     """
-    return for_each_batch(unordered_pairs(usable_blocks(block_rows, side)), store, _add_pairs)
+    return for_each_batch(unordered_pairs(usable_blocks(rows, side)), store, _add_pairs)
 
 
 def _add_pairs(pairs: DataFrame, store: Store, tag: str) -> None:

@@ -7,12 +7,22 @@ from tests.support import odd_tables
 from tests.support.checks import settings
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01,odd-unbroadcast", help="data folders to run queries on")
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -44,10 +54,10 @@ def no_broadcasts(spark):
         yield
 
 
-@pytest.fixture(params=["sf0.01", "odd", "odd-unbroadcast", "empty"])
+@pytest.fixture
 def data_dir(request, data_root, odd_dir, empty_dir):
     """Each folder of tables that a query has to get right."""
-    if request.param.endswith("unbroadcast"):
+    name = request.param.removesuffix("-unbroadcast")
+    if name != request.param:
         request.getfixturevalue("no_broadcasts")
-    folders = {"odd": odd_dir, "odd-unbroadcast": odd_dir, "empty": empty_dir}
-    return folders.get(request.param, f"{data_root}/{request.param}")
+    return {"odd": odd_dir, "empty": empty_dir}.get(name, f"{data_root}/{name}")

@@ -1,13 +1,15 @@
 """What the batch jobs write, and how they behave when run again, stopped or given bad input."""
 
+import inspect
 import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.cli import main
+from fourfold.cli import COMMANDS, main
 from fourfold.jobs import examples, graph_loading, ranking, training, updates
 from fourfold.jobs.anagrams import merge_into_index
 from fourfold.jobs.matrix import report_stored_trace
@@ -20,6 +22,7 @@ from fourfold.sources.outputs import Output
 from fourfold.sources.records import decode_records
 from fourfold.sources.store import Store
 from fourfold.sources.tables import LINES_SCHEMA, SCHEMAS, read_table
+from fourfold.streaming.graph import DEGREES
 from tests.support import plain_learning as plain
 from tests.support.checks import (
     Stopped,
@@ -104,7 +107,7 @@ def test_pagerank_resumes_only_its_own_run(spark, tmp_path, edge_file, out, monk
     calls = stop_at_call(monkeypatch, ranking, "advance", 2)
     with pytest.raises(Stopped):
         ranking.rank_edge_list(spark, edge_file, 7, out)
-    main(["pagerank", edge_file, str(out), "--iterations", "7"])
+    main(["pagerank", edge_file, "7", str(out)])
     assert [passes for *_, passes in calls] == [5, 2, 2]
     fields = [re.fullmatch(r"\((\d+),\((.+),(\d+)\)\)", line) for line in written_lines(out / "ranks")]
     assert_same_rows([(int(f[1]), float(f[2]), int(f[3])) for f in fields], whole)
@@ -145,7 +148,7 @@ def test_a_failed_write_keeps_the_last_result(spark, out):
 
 def test_merging_vertex_lines_again_changes_nothing(spark, store):
     stored = spark.createDataFrame([(1, ["a"]), (2, ["b"])], graph_loading.VERTICES.schema)
-    store.commit("initial", replace={graph_loading.VERTICES: stored})
+    graph_loading.store_vertices(stored, store)
     lines = spark.createDataFrame([(9, "f", "2 c"), (8, "f", "2 z"), (7, "f", "3 d")], LINES_SCHEMA)
     for batch in ("first", "first", "second"):
         graph_loading.merge_vertices(lines, store, batch)
@@ -155,7 +158,7 @@ def test_merging_vertex_lines_again_changes_nothing(spark, store):
 
 def test_a_text_batch_sent_again_counts_once(spark, store):
     for batch, text in [("one", "ab ba"), ("two", "ab c"), ("one", "ab ba")]:
-        index = merge_into_index(spark.createDataFrame([(text,)], "t string"), "t", store, batch)
+        index = merge_into_index(spark.createDataFrame([(text,)], "line string"), store, batch)
     assert sorted(tuples(index)) == [("ab", "ab", 2), ("ba", "ab", 1), ("c", "c", 1)]
 
 
@@ -239,3 +242,17 @@ def test_queries_can_be_listed_and_run_from_the_command_line(spark, odd_dir, out
     assert "\nmutual_links: " in capsys.readouterr().out
     main(["query", "graph_health_report", odd_dir, "--output-path", str(out)])
     assert pq.read_table(out / "graph_health_report").num_rows == 1
+
+
+def test_every_command_can_read_its_frames():
+    for command in COMMANDS.values():
+        parameters = inspect.signature(command.job).parameters
+        assert set(command.readers) == {name for name, p in parameters.items() if p.annotation is DataFrame}
+
+
+def test_a_stream_command_takes_up_only_new_files(spark, tmp_path, store):
+    for line_id, line in enumerate(["1 2", "1 3"]):
+        lines = spark.createDataFrame([(line_id, "f", line)], LINES_SCHEMA)
+        lines.write.mode("append").parquet(f"{tmp_path}/incoming")
+        main(["stream-degrees", f"{tmp_path}/incoming", store.folder.path])
+    assert sorted(tuples(store.read(DEGREES))) == [(1, 2, 0), (2, 0, 1), (3, 0, 1)]

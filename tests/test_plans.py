@@ -22,7 +22,7 @@ def skewed(spark):
 
 
 def test_a_hot_key_of_identical_rows_is_cut_into_slices(skewed):
-    hot = find_hot_keys(skewed, "key")
+    hot = find_hot_keys(skewed, "key")["key"]
     assert len(hot.slices) == 1
     largest = hot.split(skewed).groupBy("key", hot.salt).count().agg(F.max("count")).first()[0]
     assert largest <= 60_000 / 8
