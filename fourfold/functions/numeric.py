@@ -1,6 +1,7 @@
 """Checks on numbers, the logistic curve, and repeatable random values."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,20 +14,13 @@ def is_finite(value: Column | str) -> Column:
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))
 
 
-def all_between(values: Column | str, low: float, high: float) -> Column:
-    """True for a list without nulls whose values all lie strictly between the bounds.
-
-    Spark orders NaN above infinity, so the upper test refuses it. `array_contains` of an absent
-    value is null exactly when the list holds a null. Unlike `forall`, all this is compiled.
-    """
-    is_inside = (F.array_min(values) > low) & (F.array_max(values) < high)
-    has_no_nulls = ~F.array_contains(values, F.lit(high))
-    return F.coalesce((F.array_size(values) == 0) | (is_inside & has_no_nulls), F.lit(False))
+def every(values: Column | str, test: Callable[[Column], Column]) -> Column:
+    """True for a list whose values all pass `test`; false if the list or any value is null."""
+    return F.coalesce(F.forall(values, test), F.lit(False))
 
 
 def all_finite(values: Column | str) -> Column:
-    """True for a list whose values are all finite; false for a null list."""
-    return all_between(values, -math.inf, math.inf)
+    return every(values, lambda value: F.abs(value) < math.inf)
 
 
 def sigmoid(value: Column) -> Column:

@@ -4,7 +4,7 @@ The iterative ones save their weights as they go. Run again with the same inputs
 output folder, they continue from the last save and repeat neither examples nor log lines.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import batched
 
@@ -12,21 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.jobs.examples import screen_records
-from fourfold.operators.learning.asynchronous import async_step
+from fourfold.operators.learning.asynchronous import async_steps
 from fourfold.operators.learning.curves import CURVE_SCHEMA, Evaluation, learning_curve, schedule
-from fourfold.operators.learning.examples import (
-    ENTRY_LISTS,
-    holdout_shard,
-    training_shards,
-    valid_examples,
-)
+from fourfold.operators.learning.examples import ENTRY_LISTS, holdout_shard, training_shards, valid_examples
 from fourfold.operators.learning.lasso import fit_lasso
 from fourfold.operators.learning.metrics import error_rate
 from fourfold.operators.learning.model import blank_model, load_model, with_weights
 from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.operators.learning.scoring import LEARNING_RATE, sparse_margins
 from fourfold.operators.learning.splits import ShardSplit, split_shards
-from fourfold.operators.learning.synchronous import stable_rate, sync_step
+from fourfold.operators.learning.synchronous import stable_rate, steps_per_job, sync_steps
 from fourfold.plans.actions import fingerprint
 from fourfold.plans.lineage import Snapshot
 from fourfold.sources.error_log import append_error_log
@@ -35,7 +30,7 @@ from fourfold.sources.outputs import Output
 from fourfold.sources.records import read_records
 from fourfold.sources.store import Progress, Table
 
-STEPS_PER_SAVE = 10
+STOPS_PER_SAVE = 10
 HOLDOUT_LINE = "%d errors in %d hold-out examples (%s%%)"
 
 WEIGHTS = Table("weights", "feature bigint, weight double")
@@ -58,20 +53,21 @@ def train_synchronously(
     By default the batch size makes `iterations` one pass over the largest worker's examples, and
     the rate suits that batch size. Returns the learning curve.
     """
+    _require_positive(iterations, batch_size, small_every, full_every)
     output = Output(spark, output_path, strict)
     split = _split_records(shard_path, output)
-    batch_size = split.batch_size_for(iterations) if batch_size is None else batch_size
+    batch_size = batch_size or split.batch_size_for(iterations)
     rate = stable_rate(batch_size) if rate is None else rate
-    due = (i for i in range(1, iterations + 1) if i % small_every == 0 or i % full_every == 0)
+    due = sorted(_multiples(small_every, iterations) | _multiples(full_every, iterations))
     settings = "synchronous", iterations, batch_size, rate, small_every, full_every
     progress = _train(
         split,
         output,
         run=fingerprint([list_files(spark, shard_path)], *settings),
         start=blank_model(spark),
-        take_step=partial(sync_step, split, batch_size=batch_size, rates={"": rate}),
-        steps=iterations,
-        evaluations=((e.iteration, e) for e in schedule(due, full_every, len(split.holdout))),
+        advance=partial(sync_steps, split, batch_size=batch_size, rate=rate),
+        stops=sorted({*due, *_multiples(steps_per_job(batch_size), iterations), iterations}),
+        evaluations=schedule(due, full_every, len(split.holdout)),
     )
     output.write_table("weights", progress.read(WEIGHTS))
     return progress.read(CURVE)
@@ -90,18 +86,18 @@ def train_asynchronously(
     Hold-out error is logged at every merge, under the number of steps a worker has taken by then,
     and on the whole hold-out at the end. Returns (feature, n_entries, weight).
     """
+    _require_positive(merges)
     output = Output(spark, output_path, strict)
     split = _split_records(shard_path, output)
-    local_steps = split.batch_size_for(merges)
-    due = range(local_steps, merges * local_steps + 1, local_steps)
+    stops = [merge * split.batch_size_for(merges) for merge in range(1, merges + 1)]
     progress = _train(
         split,
         output,
         run=fingerprint([list_files(spark, shard_path)], "asynchronous", merges, rate),
         start=blank_model(spark),
-        take_step=partial(async_step, split, local_steps=local_steps, rate=rate),
-        steps=merges,
-        evaluations=enumerate(schedule(due, merges * local_steps, len(split.holdout)), start=1),
+        advance=partial(async_steps, split, rate=rate),
+        stops=stops,
+        evaluations=schedule(stops, stops[-1], len(split.holdout)),
     )
     features = split.training().select(F.explode("feat_index").alias("feature"))
     counts = features.groupBy("feature").agg(F.count("*").alias("n_entries"))
@@ -110,6 +106,7 @@ def train_asynchronously(
 
 def continue_training(examples: DataFrame, weights: DataFrame, steps: int, output: Output) -> DataFrame:
     """Train stored `weights` further, in one synchronous pass over `examples`, into a new table."""
+    _require_positive(steps)
     split = split_shards(valid_examples(training_shards(examples)))
     batch_size = split.batch_size_for(steps)
     progress = _train(
@@ -117,8 +114,8 @@ def continue_training(examples: DataFrame, weights: DataFrame, steps: int, outpu
         output,
         run=fingerprint([split.training(), weights], "continued", steps),
         start=load_model(weights),
-        take_step=partial(sync_step, split, batch_size=batch_size, rates={"": stable_rate(batch_size)}),
-        steps=steps,
+        advance=partial(sync_steps, split, batch_size=batch_size, rate=stable_rate(batch_size)),
+        stops=range(1, steps + 1),
     )
     return output.write_table("weights", progress.read(WEIGHTS))
 
@@ -154,31 +151,39 @@ def _train(
     *,
     run: str,
     start: Snapshot,
-    take_step: Callable[[Snapshot, int], Snapshot],
-    steps: int,
-    evaluations: Iterable[tuple[int, Evaluation]] = (),
+    advance: Callable[[Snapshot, range], Snapshot],
+    stops: Sequence[int],
+    evaluations: Iterable[Evaluation] = (),
 ) -> Progress:
-    """Take the steps that `run` still lacks; `evaluations` pair with the steps done by then.
+    """`advance` the model through the iterations that `run` still lacks, from stop to stop.
 
-    Weights and curve are saved together and the logs are written from the saved curve, so a stop
-    at any moment neither loses nor repeats a line.
+    Every few stops, and at least halfway, weights and curve are saved together. The logs are
+    written from the saved curve, so an interruption neither loses nor repeats a line.
     """
-    if steps < 1:
-        raise ValueError(f"training needs at least one step: {steps}")
-    due = dict(evaluations)
+    due = {evaluation.iteration: evaluation for evaluation in evaluations}
     progress = Progress(output.spark, output.path(f"progress/{run}"))
     done = progress.steps_done() or 0
     model = load_model(progress.read(WEIGHTS)) if done else start
     if done and due:
         append_error_log(progress.read(CURVE), output.path("logs"))
-    for leg in batched(range(done, steps), min(STEPS_PER_SAVE, (steps + 1) // 2)):
+    remaining = [stop for stop in stops if stop > done]
+    for leg in batched(remaining, min(STOPS_PER_SAVE, (len(stops) + 1) // 2)):
         points = []
-        for step in leg:
-            model = take_step(model, step)
-            if step + 1 in due:
-                points.append((due[step + 1], model))
+        for stop in leg:
+            model, done = advance(model, range(done, stop)), stop
+            if stop in due:
+                points.append((due[stop], model))
         curve = {CURVE: learning_curve(split, points)} if points else {}
-        progress.save(leg[-1] + 1, replace={WEIGHTS: model.frame}, upsert=curve)
+        progress.save(done, replace={WEIGHTS: model.frame}, upsert=curve)
         if points:
             append_error_log(progress.read(CURVE), output.path("logs"))
     return progress
+
+
+def _multiples(step: int, last: int) -> set[int]:
+    return set(range(step, last + 1, step))
+
+
+def _require_positive(*counts: int | None) -> None:
+    if any(count is not None and count < 1 for count in counts):
+        raise ValueError(f"counts of steps and examples must be at least 1: {counts}")

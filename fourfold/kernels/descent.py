@@ -1,7 +1,9 @@
-"""One-example-at-a-time logistic descent, the part of training that cannot be a join."""
+"""Logistic descent in steps of a few examples, the part of training that cannot be a join."""
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,30 +15,37 @@ MAX_EXPONENT = 700.0
 def descend_in_order(
     batches: Iterable[pa.RecordBatch], rate: float, n_features: int
 ) -> Iterator[pa.RecordBatch]:
-    """Step through (label, margin, feat_index, feat_value) rows; give the net (feature, delta).
+    """Go through (turn, label, margin, feat_index, feat_value) rows; give the net (feature, delta).
 
-    `margin` was computed by Spark from the shared weights. A task's own copy differs from those
-    only by its deltas, so it never needs the model, and it holds one batch of examples at a time.
+    The adjacent rows of one turn see the same weights. `margin` was computed by Spark from the
+    shared weights, and a task's own copy differs from those only by its deltas. So the task never
+    needs the model, and it holds one batch of examples at a time.
     """
+    # Slot 0 stands for a feature not met yet; the table's untouched pages take no memory.
     slot_of = np.zeros(n_features, dtype=np.int32)
     features, deltas = [], [0.0]
-    for batch in batches:
-        indices = batch["feat_index"].flatten().to_numpy()
-        unseen = np.unique(indices[slot_of[indices] == 0])
-        slot_of[unseen] = np.arange(len(deltas), len(deltas) + len(unseen))
-        features.append(unseen)
-        deltas.extend([0.0] * len(unseen))
-
-        all_slots = slot_of[indices].tolist()
-        all_values = batch["feat_value"].flatten().to_numpy().tolist()
-        ends = np.cumsum(batch["feat_index"].value_lengths().to_numpy()).tolist()
-        labels, margins = batch["label"].to_numpy().tolist(), batch["margin"].to_numpy().tolist()
-        for start, end, label, margin in zip([0, *ends], ends, labels, margins, strict=False):
-            slots, values = all_slots[start:end], all_values[start:end]
-            agreement = label * (margin + math.sumprod([deltas[slot] for slot in slots], values))
-            if agreement <= MAX_EXPONENT:
-                step = rate * label / (1 + math.exp(agreement))
-                for slot, value in zip(slots, values, strict=True):
-                    deltas[slot] += step * value
+
+    def examples() -> Iterator[tuple]:
+        for batch in batches:
+            indices = batch["feat_index"].flatten().to_numpy()
+            features.append(np.unique(indices[slot_of[indices] == 0]))
+            slot_of[features[-1]] = len(deltas) + np.arange(len(features[-1]))
+            deltas.extend([0.0] * len(features[-1]))
+
+            slots, values = slot_of[indices].tolist(), batch["feat_value"].flatten().to_numpy().tolist()
+            bounds = pairwise([0, *np.cumsum(batch["feat_index"].value_lengths().to_numpy()).tolist()])
+            scalars = (batch[name].to_numpy().tolist() for name in ("turn", "label", "margin"))
+            for (start, end), turn, label, margin in zip(bounds, *scalars, strict=True):
+                yield turn, label, margin, slots[start:end], values[start:end]
+
+    def pull(label: int, margin: float, slots: list[int], values: list[float]) -> float:
+        agreement = label * (margin + math.sumprod([deltas[slot] for slot in slots], values))
+        return rate * label / (1 + math.exp(agreement)) if agreement <= MAX_EXPONENT else 0.0
+
+    for _, turn in groupby(examples(), itemgetter(0)):
+        scored = [(pull(label, margin, *lists), *lists) for _, label, margin, *lists in turn]
+        for step, slots, values in scored:
+            for slot, value in zip(slots, values, strict=True):
+                deltas[slot] += step * value
     if features:
         yield pa.record_batch({"feature": np.concatenate(features), "delta": np.array(deltas[1:])})

@@ -1,71 +1,45 @@
 """SGD with stale reads: workers step one example at a time and merge only now and then.
 
 Spark has no shared mutable weights, so staleness is bounded instead of free. Between two merges
-each *lane*, a stretch of examples run by one task, descends from the same shared weights without
-seeing the other lanes. Their net changes are then averaged, as in Zinkevich et al., "Parallelized
-Stochastic Gradient Descent" (2010).
+each lane descends from the same shared weights without seeing the other lanes. Their net changes
+are then averaged, as in Zinkevich et al., "Parallelized Stochastic Gradient Descent" (2010).
 """
 
-from functools import partial
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.kernels.descent import descend_in_order
-from fourfold.operators.learning.examples import ENTRY_LISTS, N_FEATURES, N_WORKERS
+from fourfold.operators.learning.examples import N_WORKERS
+from fourfold.operators.learning.lanes import lane_deltas, scored_reads, with_margin
 from fourfold.operators.learning.model import apply_updates, blank_model
-from fourfold.operators.learning.scoring import LEARNING_RATE, sparse_margins
-from fourfold.operators.learning.splits import ShardSplit
+from fourfold.operators.learning.scoring import LEARNING_RATE
+from fourfold.operators.learning.splits import ShardSplit, reads_of
 from fourfold.plans.lineage import Snapshot, checkpoint
 from fourfold.plans.sizing import partitions_for
 
 MIN_EXAMPLES_PER_LANE = 20_000
 
 
-def lane_deltas(
-    examples: DataFrame, model: Snapshot, key: str, lane: Column, read_no: Column, n_lanes: int, rate: float
-) -> DataFrame:
-    """Run each `lane`'s examples in order of `read_no`; one (feature, delta) per lane and feature."""
-    margins = sparse_margins(examples.select(key, *ENTRY_LISTS), model)
-    return (
-        examples.join(margins, key)
-        .withColumn("read_no", read_no)
-        .repartitionById(n_lanes, lane.cast("int"))
-        .sortWithinPartitions("read_no")
-        .select("label", "margin", *ENTRY_LISTS)
-        .mapInArrow(
-            partial(descend_in_order, rate=rate, n_features=N_FEATURES),
-            "feature bigint, delta double",
-        )
-    )
-
-
-def stale_step(
-    split: ShardSplit, model: Snapshot, step: int, local_steps: int, rate: float = LEARNING_RATE
-) -> Snapshot:
-    """Each worker takes its next `local_steps` alone; the result is the mean of their copies.
+def stale_steps(split: ShardSplit, model: Snapshot, reads: range, rate: float = LEARNING_RATE) -> Snapshot:
+    """Each worker steps through its `reads` alone; the result is the mean of their copies.
 
     A worker's steps depend on each other, so there is exactly one lane per worker. Where that is
-    too little parallelism, use `async_step`.
+    too little parallelism, use `async_steps`.
     """
-    examples = split.reads(step, local_steps, wrap=True)
-    every_read = F.expr(f"explode(sequence(read_no, {local_steps - 1}L, period))")
-    deltas = lane_deltas(examples, model, "position", F.col("worker"), every_read, N_WORKERS, rate)
+    scored = scored_reads(split, model, reads)
+    deltas = lane_deltas(scored, F.col("worker"), F.col("read_no"), N_WORKERS, rate)
     shares = deltas.withColumn("delta", F.col("delta") / max(1, len(split.workers)))
     return checkpoint(apply_updates(model.frame, shares))
 
 
-def async_step(
-    split: ShardSplit, model: Snapshot, step: int, local_steps: int, rate: float = LEARNING_RATE
-) -> Snapshot:
-    """Each worker reads its next `local_steps` examples, if it has any left, in parallel lanes."""
-    examples = split.reads(step, local_steps, wrap=False)
-    wanted = partitions_for(examples.sparkSession, N_WORKERS * local_steps, MIN_EXAMPLES_PER_LANE)
-    per_worker = max(1, wanted // N_WORKERS)
-    lane = F.expr(f"worker * {per_worker} + read_no * {per_worker} DIV {local_steps}")
-    deltas = lane_deltas(
-        examples, model, "position", lane, F.col("read_no"), N_WORKERS * per_worker, rate
-    )
+def async_steps(split: ShardSplit, model: Snapshot, reads: range, rate: float = LEARNING_RATE) -> Snapshot:
+    """Each worker makes those of `reads` that it has examples for, divided among parallel lanes."""
+    wanted = partitions_for(split.spark, N_WORKERS * len(reads), MIN_EXAMPLES_PER_LANE)
+    per_worker = math.ceil(wanted / N_WORKERS)
+    lane = F.expr(f"worker * {per_worker} + read_no * {per_worker} DIV {len(reads)}")
+    scored = scored_reads(split, model, reads, wrap=False)
+    deltas = lane_deltas(scored, lane, F.col("read_no"), N_WORKERS * per_worker, rate)
     return checkpoint(apply_updates(model.frame, _mean_of_lanes(deltas)))
 
 
@@ -74,24 +48,25 @@ def online_updates(examples: Snapshot, model: Snapshot, key: str, rate: float) -
     wanted = partitions_for(model.frame.sparkSession, examples.rows, MIN_EXAMPLES_PER_LANE)
     n_lanes = max(N_WORKERS, wanted)
     lane = F.pmod(F.xxhash64(key), F.lit(n_lanes))
-    return _mean_of_lanes(lane_deltas(examples.frame, model, key, lane, F.col(key), n_lanes, rate))
+    scored = with_margin(examples.frame, model, key)
+    return _mean_of_lanes(lane_deltas(scored, lane, F.col(key), n_lanes, rate))
 
 
 def train_stale_sgd(
     split: ShardSplit, merges: int, local_steps: int, rate: float = LEARNING_RATE
 ) -> Snapshot:
-    """The model after `merges` times `stale_step`, from all ones."""
+    """The model after `merges` times `stale_steps`, from all ones."""
     model = blank_model(split.spark)
-    for step in range(merges):
-        model = stale_step(split, model, step, local_steps, rate)
+    for merge in range(merges):
+        model = stale_steps(split, model, reads_of(merge, local_steps), rate)
     return model
 
 
 def train_async_sgd(split: ShardSplit, merges: int, rate: float = LEARNING_RATE) -> Snapshot:
-    """The model after one pass over the training examples, cut into `merges` times `async_step`."""
+    """The model after one pass over the training examples, cut into `merges` times `async_steps`."""
     model = blank_model(split.spark)
-    for step in range(merges):
-        model = async_step(split, model, step, split.batch_size_for(merges), rate)
+    for merge in range(merges):
+        model = async_steps(split, model, reads_of(merge, split.batch_size_for(merges)), rate)
     return model
 
 

@@ -27,12 +27,11 @@ CURVE_SCHEMA = "iteration bigint, kind string, n bigint, n_errors bigint, error_
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The hold-out reads, `n` of them from read number `first`, made after an iteration."""
+    """The hold-out reads that are made after an iteration."""
 
     iteration: int
     kind: str
-    first: int
-    n: int
+    reads: range
 
 
 def schedule(
@@ -44,15 +43,15 @@ def schedule(
     next_read = 0
     for iteration in iterations:
         if iteration % full_every == 0:
-            yield Evaluation(iteration, "full", 0, n_holdout)
+            yield Evaluation(iteration, "full", range(n_holdout))
         else:
-            yield Evaluation(iteration, "small", next_read, small_size)
+            yield Evaluation(iteration, "small", range(next_read, next_read + small_size))
             next_read += small_size
 
 
 def error_rate(split: ShardSplit, model: Snapshot, n: int, offset: int = 0) -> DataFrame:
     """(n, n_errors, error_pct) over `n` hold-out reads from read `offset`; no row without a hold-out."""
-    points = [(Evaluation(0, "small", offset, n), model)] if split.holdout else []
+    points = [(Evaluation(0, "small", range(offset, offset + n)), model)] if split.holdout else []
     return learning_curve(split, points).drop("iteration", "kind")
 
 
@@ -93,10 +92,10 @@ def replay_curve(
 
 def _evaluate(split: ShardSplit, evaluations: Sequence[Evaluation], models: Snapshot) -> DataFrame:
     """Score once each example that any evaluation reads, and weigh it by how often each does."""
-    spans = {part for point in evaluations for part in covered(split.holdout, point.first, point.n)}
+    spans = {part for point in evaluations for part in covered(split.holdout, point.reads)}
     read = split.examples.at(list(spans)).select("position", "label", *ENTRY_LISTS)
     outcomes = [
-        f"{point.iteration}L, '{point.kind}', {times_read(split.holdout, point.first, point.n)}, "
+        f"{point.iteration}L, '{point.kind}', {times_read(split.holdout, point.reads)}, "
         f"signum(margin_{k}) != label"
         for k, point in enumerate(evaluations)
     ]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.functions.numeric import all_between, all_finite
+from fourfold.functions.numeric import all_finite, every
 
 # The feature space, and the layout of shards: those below the hold-out train, five to a worker.
 N_FEATURES = 33_762_578
@@ -16,13 +16,17 @@ WORKER_OF_SHARD = f"int(shard DIV {SHARDS_PER_WORKER})"
 ENTRY_LISTS = ("feat_index", "feat_value")
 
 
+def is_feature(index: Column) -> Column:
+    return (index >= 0) & (index < N_FEATURES)
+
+
 def example_status() -> Column:
     """'valid', or the first thing that is wrong with an example."""
     indices, values = F.col("feat_index"), F.col("feat_value")
     return (
         F.when(indices.isNull() | values.isNull(), "null_list")
         .when(F.array_size(indices) != F.array_size(values), "unequal_lists")
-        .when(~all_between(indices, -1, N_FEATURES), "bad_index")
+        .when(~every(indices, is_feature), "bad_index")
         .when(~all_finite(values), "bad_value")
         .when(F.col("label").isin(-1, 1), VALID)
         .otherwise(BAD_LABEL)

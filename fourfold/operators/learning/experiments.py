@@ -1,14 +1,14 @@
 """Experiments that train several models to compare them. All take valid examples."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.learning.asynchronous import async_step
+from fourfold.operators.learning.asynchronous import async_steps
 from fourfold.operators.learning.curves import learning_curve, schedule
 from fourfold.operators.learning.examples import (
     ENTRY_LISTS,
@@ -16,12 +16,13 @@ from fourfold.operators.learning.examples import (
     WORKER_OF_SHARD,
     training_shards,
 )
+from fourfold.operators.learning.metrics import error_counts
 from fourfold.operators.learning.model import blank_model
 from fourfold.operators.learning.scoring import LEARNING_RATE, is_error, log_loss, sparse_margins
-from fourfold.operators.learning.splits import ShardSplit
+from fourfold.operators.learning.splits import ShardSplit, reads_of
 from fourfold.operators.learning.synchronous import descend, stable_rate, sync_step
 from fourfold.plans.actions import summary_frame
-from fourfold.plans.lineage import Snapshot, checkpoint, materialize, pinned
+from fourfold.plans.lineage import Snapshot, materialize, pinned
 from fourfold.plans.sizing import partitions_for
 
 MIN_EXAMPLES_PER_TASK = 2_000
@@ -34,7 +35,7 @@ def learning_rate_sweep(split: ShardSplit, rates: Sequence[float], steps: int) -
     scaled = {f"_{trial}": rate / (N_WORKERS * batch_size) for trial, rate in trials.items()}
     models = blank_model(split.spark, list(scaled))
     for step in range(steps):
-        models = sync_step(split, models, step, batch_size, scaled)
+        models = sync_step(split, models, reads_of(step, batch_size), scaled)
 
     holdout = split.examples.at([split.holdout]).select("position", "label", *ENTRY_LISTS)
     by_trial = ", ".join(f"{trial}, {rate!r}D, margin_{trial}" for trial, rate in trials.items())
@@ -85,24 +86,22 @@ def cross_validate(examples: DataFrame, steps: int, rate: float) -> DataFrame:
     )
 
 
-def daily_backtest(examples: DataFrame, weights: DataFrame) -> DataFrame:
+def daily_backtest(examples: DataFrame, model: Snapshot) -> DataFrame:
     """Score each date's examples with the model so far, then learn from them.
 
-    Returns (logged_on, n, n_errors, n_frozen_errors), the last under the starting `weights`.
+    Returns (logged_on, n, n_errors, n_frozen_errors), the last under the starting `model`.
     """
     dated = training_shards(examples).selectExpr(
         "date(logged_at) AS logged_on", "example_id", "label", *ENTRY_LISTS
     )
     # Stored in date order, so that each day's step reads only that day's files.
     by_date = materialize(dated.where("logged_on IS NOT NULL").orderBy("logged_on", "example_id"))
-    models = checkpoint(weights.selectExpr("feature", "weight", "weight AS weight_frozen"))
-    errors = {"live": "signum(margin) != label", "frozen": "signum(margin_frozen) != label"}
+    frozen = error_counts(sparse_margins(by_date, model), "logged_on")
     report = []
-    for date, n in sorted(by_date.groupBy("logged_on").count().collect()):
-        day = by_date.where(F.col("logged_on") == F.lit(date))
-        rates = {"": f"{min(LEARNING_RATE, 1 / n)!r}D", "_frozen": "0D"}
-        models = descend(models, day, "example_id", rates, counts=errors)
-        report.append((date, n, models.totals["live"], models.totals["frozen"]))
+    for date, n, n_frozen_errors in sorted(frozen.collect()):
+        day, rate = by_date.where(F.col("logged_on") == date), min(LEARNING_RATE, 1 / n)
+        model = descend(model, day, "example_id", {"": f"{rate!r}D"}, {"n_errors": "signum(margin) != label"})
+        report.append((date, n, model.totals["n_errors"], n_frozen_errors))
     schema = "logged_on date, n bigint, n_errors bigint, n_frozen_errors bigint"
     return summary_frame(examples.sparkSession, report, schema)
 
@@ -115,9 +114,9 @@ def time_to_error(split: ShardSplit, steps: int) -> DataFrame:
     """
     spark = split.spark
     size = split.batch_size_for(steps)
-    trainers: dict[str, Callable[[Snapshot, int], Snapshot]] = {
-        "synchronous": partial(sync_step, split, batch_size=size, rates={"": stable_rate(size)}),
-        "asynchronous": partial(async_step, split, local_steps=size),
+    trainers = {
+        "synchronous": partial(sync_step, split, rates={"": stable_rate(size)}),
+        "asynchronous": partial(async_steps, split),
     }
     evaluations = list(schedule(range(1, steps + 1), 1, len(split.holdout)))
     models = {name: [blank_model(spark)] for name in trainers}
@@ -125,7 +124,7 @@ def time_to_error(split: ShardSplit, steps: int) -> DataFrame:
     for step in range(len(evaluations)):
         for name, take_step in trainers.items():
             started = time.perf_counter()
-            models[name].append(take_step(models[name][-1], step))
+            models[name].append(take_step(models[name][-1], reads_of(step, size)))
             seconds[name].append(time.perf_counter() - started)
 
     errors = {}

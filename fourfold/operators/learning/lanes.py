@@ -1,0 +1,35 @@
+"""Lanes: stretches of examples that one task steps through in order, from shared weights."""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fourfold.kernels.descent import descend_in_order
+from fourfold.operators.learning.examples import ENTRY_LISTS, N_FEATURES
+from fourfold.operators.learning.scoring import sparse_margins
+from fourfold.operators.learning.splits import ShardSplit
+from fourfold.plans.lineage import Snapshot
+
+
+def with_margin(examples: DataFrame, model: Snapshot, key: str) -> DataFrame:
+    """Add each example's `margin` under the shared weights, keeping its lists."""
+    return examples.join(sparse_margins(examples.select(key, *ENTRY_LISTS), model), key)
+
+
+def scored_reads(split: ShardSplit, model: Snapshot, reads: range, wrap: bool = True) -> DataFrame:
+    """One row `with_margin` for each of every worker's `reads`, numbered from 0 by `read_no`."""
+    scored = with_margin(split.reads(reads, wrap), model, "position")
+    return scored.withColumn("read_no", F.expr(f"explode(sequence(read_no, {len(reads) - 1}L, period))"))
+
+
+def lane_deltas(scored: DataFrame, lane: Column, turn: Column, n_lanes: int, rate: float) -> DataFrame:
+    """Run each `lane`'s examples in order of `turn`; one (feature, delta) per lane and feature."""
+    descend = partial(descend_in_order, rate=rate, n_features=N_FEATURES)
+    return (
+        scored.withColumn("turn", turn)
+        .repartitionById(n_lanes, lane.cast("int"))
+        .sortWithinPartitions("turn")
+        .select("turn", "label", "margin", *ENTRY_LISTS)
+        .mapInArrow(descend, "feature bigint, delta double")
+    )

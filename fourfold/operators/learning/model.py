@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.functions.numeric import is_finite
-from fourfold.operators.learning.examples import N_FEATURES
+from fourfold.operators.learning.examples import is_feature
 from fourfold.plans.actions import summary_frame
 from fourfold.plans.lineage import Snapshot, checkpoint
 
@@ -49,8 +49,7 @@ def with_weights(features: DataFrame, weights: DataFrame, how: str = "left") ->
 
 def is_usable_update() -> Column:
     """Whether a logged update names a feature in range and has a finite delta."""
-    in_range = F.col("feature").between(0, N_FEATURES - 1)
-    return F.coalesce(in_range & is_finite("delta"), F.lit(False))
+    return F.coalesce(is_feature(F.col("feature")) & is_finite("delta"), F.lit(False))
 
 
 def usable_updates(log: DataFrame) -> DataFrame:

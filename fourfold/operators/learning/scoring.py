@@ -1,6 +1,6 @@
 """Margins, predictions and logistic-loss steps of examples under a model.
 
-Entries meet their weights in a `lookup`: broadcast while the counted model is small enough, and
+Entries meet their weights in a join: broadcast while the counted model is small enough, and
 otherwise shuffled with the common features split.
 """
 
@@ -13,10 +13,15 @@ from fourfold.operators.learning.examples import ENTRY_LISTS, entries
 from fourfold.operators.learning.model import suffixes
 from fourfold.plans.joins import lookup
 from fourfold.plans.lineage import Snapshot
-from fourfold.plans.sizing import fits_broadcast
+from fourfold.plans.sizing import fits_broadcast, smallest_heap
 
 LEARNING_RATE = 0.01
 
+# Entries outnumber weights so far that a model is worth broadcasting whenever memory allows, up to
+# the size of one model with every feature.
+MAX_MODEL_BROADCAST_BYTES = 520 << 20
+MAX_MODEL_HEAP_SHARE = 0.04
+
 
 def sparse_margins(examples: DataFrame, model: Snapshot, absent: float = 1.0) -> DataFrame:
     """Replace each example's lists by its `margin` under every model; without entries it is 0.
@@ -30,7 +35,7 @@ def sparse_margins(examples: DataFrame, model: Snapshot, absent: float = 1.0) ->
 
 def entry_margins(examples: DataFrame, model: Snapshot, key: str) -> DataFrame:
     """The `entries` of the examples, each with the margins of the example `key` it belongs to."""
-    if fits_broadcast(examples.sparkSession, model.rows * len(model.frame.columns)):
+    if _can_broadcast(model):
         # No join will move the rows, so the window can have them while they are compact lists.
         examples = examples if examples.is_cached else examples.repartition(key)
     margins = [
@@ -75,8 +80,16 @@ def predict(examples: DataFrame, model: Snapshot) -> DataFrame:
 
 
 def _weighed_entries(examples: DataFrame, model: Snapshot) -> DataFrame:
+    if _can_broadcast(model):
+        return entries(examples).join(F.broadcast(model.frame), "feature", "left")
     return lookup(entries(examples), model.frame, "feature", "left", rows=model.rows)
 
 
+def _can_broadcast(model: Snapshot) -> bool:
+    spark = model.frame.sparkSession
+    limit = min(MAX_MODEL_BROADCAST_BYTES, int(MAX_MODEL_HEAP_SHARE * smallest_heap(spark)))
+    return fits_broadcast(spark, model.rows * len(model.frame.columns), limit)
+
+
 def _margin(name: str, absent: float = 1.0) -> str:
     return f"sum(coalesce(weight{name}, {absent!r}D) * value)"

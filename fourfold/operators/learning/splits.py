@@ -10,28 +10,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fourfold.operators.learning.examples import HOLDOUT_SHARD, WORKER_OF_SHARD, used_shards
+from fourfold.operators.learning.examples import ENTRY_LISTS, HOLDOUT_SHARD, WORKER_OF_SHARD, used_shards
 from fourfold.plans.ordering import NumberedRows, number_rows
 
 _WORKER = f"if(shard = {HOLDOUT_SHARD}, NULL, {WORKER_OF_SHARD})"
 
 
-def covered(span: range, first: int, count: int) -> list[range]:
-    """The positions of `span` that reads `first` to `first + count - 1` touch, with wrapping."""
-    if count >= len(span):
+def reads_of(step: int, size: int) -> range:
+    """The read numbers of step `step`, from 0, when every step makes `size` reads."""
+    return range(step * size, (step + 1) * size)
+
+
+def covered(span: range, reads: range) -> list[range]:
+    """The positions that `reads` touch when they go through `span` over and over."""
+    if len(reads) >= len(span):
         return [span]
-    start = first % len(span)
-    return [span[start : start + count], span[: max(0, start + count - len(span))]]
+    start = reads.start % len(span)
+    return [span[start : start + len(reads)], span[: max(0, start + len(reads) - len(span))]]
 
 
-def first_read(span: range, first: int) -> str:
-    """SQL for how many reads after read `first` the row at `position` comes up."""
-    return f"pmod(position - {span.start + first}L, {len(span)}L)"
+def first_read(span: range, reads: range) -> str:
+    """SQL for how far into `reads` the row at `position` first comes up."""
+    return f"pmod(position - {span.start + reads.start}L, {len(span)}L)"
 
 
-def times_read(span: range, first: int, count: int) -> str:
-    """SQL for how often the row at `position` is among the `count` reads from read `first`."""
-    return f"(({count + len(span) - 1}L - {first_read(span, first)}) DIV {len(span)}L)"
+def times_read(span: range, reads: range) -> str:
+    """SQL for how often the row at `position` comes up among `reads`."""
+    return f"(({len(reads) + len(span) - 1}L - {first_read(span, reads)}) DIV {len(span)}L)"
 
 
 @dataclass(frozen=True)
@@ -59,35 +64,31 @@ class ShardSplit:
     def training(self) -> DataFrame:
         return self.examples.at([range(self.holdout.start)])
 
-    def batch(self, step: int, size: int) -> DataFrame:
-        """What all workers read in `step`, `size` examples each, with the `times` a row is read."""
-        first = step * size
-        times = {w: times_read(span, first, size) for w, span in self.workers.items()}
-        return self._read(first, size, f"{self._by_worker(times)} AS times")
+    def batch(self, reads: range) -> DataFrame:
+        """The examples that every worker's `reads` meet, with the `times` that each is read."""
+        times = {worker: times_read(span, reads) for worker, span in self.workers.items()}
+        return self._met_by(reads, f"{self._by_worker(times)} AS times")
 
-    def reads(self, step: int, size: int, wrap: bool) -> DataFrame:
-        """`batch` with each row's `worker`, its first `read_no` in the step, and its `period`.
+    def reads(self, reads: range, wrap: bool) -> DataFrame:
+        """`batch` with each row's `worker`, its first `read_no` among `reads`, and its `period`.
 
         A row comes up again every `period` reads. Without `wrap`, a worker stops at its end.
         """
-        first = step * size
-        read_no = {w: first_read(span, first) for w, span in self.workers.items()}
-        period = {w: f"{len(span) if wrap else size}L" for w, span in self.workers.items()}
-        return self._read(
-            first,
-            size,
+        read_no = {worker: first_read(span, reads) for worker, span in self.workers.items()}
+        period = {worker: f"{len(span if wrap else reads)}L" for worker, span in self.workers.items()}
+        return self._met_by(
+            reads,
             f"{_WORKER} AS worker",
             f"{self._by_worker(read_no)} AS read_no",
             f"{self._by_worker(period)} AS period",
             wrap=wrap,
         )
 
-    def _read(self, first: int, count: int, *columns: str, wrap: bool = True) -> DataFrame:
+    def _met_by(self, reads: range, *columns: str, wrap: bool = True) -> DataFrame:
         spans = []
         for span in self.workers.values():
-            spans += covered(span, first, count) if wrap else [span[first : first + count]]
-        rows = self.examples.at(spans)
-        return rows.selectExpr("position", "label", "feat_index", "feat_value", *columns)
+            spans += covered(span, reads) if wrap else [span[reads.start : reads.stop]]
+        return self.examples.at(spans).selectExpr("position", "label", *ENTRY_LISTS, *columns)
 
     @staticmethod
     def _by_worker(values: Mapping[int, str]) -> str:

@@ -1,9 +1,11 @@
 """Synchronous SGD: all examples of a step see the same weights, and their steps are summed."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fourfold.operators.learning.lanes import lane_deltas, scored_reads
 from fourfold.operators.learning.model import apply_updates, blank_model
 from fourfold.operators.learning.scoring import LEARNING_RATE, entry_margins, logistic_step
 from fourfold.operators.learning.splits import ShardSplit
@@ -12,6 +14,9 @@ from fourfold.plans.lineage import Snapshot, checkpoint
 # Steps are summed, so the rates of one worker's batch should add up to no more than this.
 MAX_BATCH_RATE = 0.2
 
+MAX_CHAINED_BATCH = 10
+MAX_CHAINED_READS = 50_000
+
 
 def stable_rate(batch_size: int) -> float:
     """The usual rate, lowered for batches so large that their summed step would overshoot."""
@@ -45,28 +50,38 @@ def descend(
     return Snapshot(weights, saved.rows, saved.totals)
 
 
-def sync_step(
-    split: ShardSplit, model: Snapshot, step: int, batch_size: int, rates: Mapping[str, float]
-) -> Snapshot:
-    """Step number `step`, from 0: every worker reads its next `batch_size` examples."""
+def sync_step(split: ShardSplit, model: Snapshot, reads: range, rates: Mapping[str, float]) -> Snapshot:
+    """One step of every model, in which each worker makes `reads`."""
     scaled = {name: f"{rate!r}D * times" for name, rate in rates.items()}
-    return descend(model, split.batch(step, batch_size), "position", scaled)
+    return descend(model, split.batch(reads), "position", scaled)
+
+
+def steps_per_job(batch_size: int) -> int:
+    """How many steps `sync_steps` takes at once."""
+    return 1 if batch_size > MAX_CHAINED_BATCH else MAX_CHAINED_READS // batch_size
 
 
-def sync_models(
-    split: ShardSplit, steps: int, batch_size: int, rate: float, model: Snapshot
-) -> Iterator[Snapshot]:
-    """The model after each of `steps` synchronous steps."""
-    for step in range(steps):
-        model = sync_step(split, model, step, batch_size, {"": rate})
-        yield model
+def sync_steps(split: ShardSplit, model: Snapshot, steps: range, batch_size: int, rate: float) -> Snapshot:
+    """The model after the steps numbered `steps`, from 0, of `batch_size` examples per worker.
+
+    A step of a handful of examples has no work to share out, and a Spark job for each would cap
+    training at a few steps a second. Such steps are chained in a lane instead, a bounded stretch at
+    a time, with the same result.
+    """
+    stride = steps_per_job(batch_size)
+    for step in steps[::stride]:
+        reads = range(step * batch_size, min(step + stride, steps.stop) * batch_size)
+        if len(reads) == batch_size:
+            model = sync_step(split, model, reads, {"": rate})
+        else:
+            turn = F.expr(f"read_no DIV {batch_size}")
+            deltas = lane_deltas(scored_reads(split, model, reads), F.lit(0), turn, 1, rate)
+            model = checkpoint(apply_updates(model.frame, deltas))
+    return model
 
 
 def train_sync_sgd(
     split: ShardSplit, steps: int, batch_size: int = 1, rate: float = LEARNING_RATE
 ) -> Snapshot:
     """The model after `steps` synchronous steps from all ones."""
-    model = blank_model(split.spark)
-    for step in range(steps):
-        model = sync_step(split, model, step, batch_size, {"": rate})
-    return model
+    return sync_steps(split, blank_model(split.spark), range(steps), batch_size, rate)

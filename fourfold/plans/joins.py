@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 from fourfold.plans.sizing import broadcasts_by_itself, fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)

@@ -20,15 +20,22 @@ def broadcasts_by_itself(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(spark: SparkSession, n_values: int) -> bool:
+def fits_broadcast(spark: SparkSession, n_values: int, limit: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """Whether a table known to hold at most `n_values` numbers may be broadcast.
 
-    A session that has turned broadcast joins off gets none from this package either.
+    `BROADCAST_SETTING` overrides `limit`. A session that has turned broadcast joins off gets none
+    from this package either.
     """
     if spark._jconf.autoBroadcastJoinThreshold() < 0:
         return False
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return n_values * BYTES_PER_VALUE <= limit
+    return n_values * BYTES_PER_VALUE <= int(spark.conf.get(BROADCAST_SETTING, str(limit)))
+
+
+def smallest_heap(spark: SparkSession) -> int:
+    """The bytes of the smallest JVM heap that a broadcast table has to fit in."""
+    context = spark.sparkContext
+    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return own if context._jsc.isLocal() else min(own, context._jsc.sc().executorMemory() << 20)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -181,8 +181,7 @@ def cross_validated_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_training_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's errors with daily retraining, against those of the stored model left alone."""
-    weights = model.finite_weights(read_table(spark, data_dir, "model_weights"))
-    return experiments.daily_backtest(stored_examples(spark, data_dir), weights)
+    return experiments.daily_backtest(stored_examples(spark, data_dir), stored_model(spark, data_dir))
 
 
 def sync_async_time_to_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from fourfold.jobs.updates import replay_training
 from fourfold.operators import anagrams
 from fourfold.operators.graph import core, words
 from fourfold.operators.graph import pagerank as ranks
-from fourfold.operators.learning import asynchronous, curves, metrics, model, scoring, synchronous
+from fourfold.operators.learning import asynchronous, curves, model, scoring, synchronous
 from fourfold.operators.learning.examples import ENTRY_LISTS, holdout_shard, training_shards
 from fourfold.operators.learning.splits import split_shards
 from fourfold.operators.matrix import blocks, generate
@@ -213,11 +213,11 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error as the stored model takes five more synchronous steps, the last in full."""
     split = split_shards(stored_examples(spark, data_dir))
     size = split.batch_size_for(5)
-    models = synchronous.sync_models(
-        split, 5, size, synchronous.stable_rate(size), stored_model(spark, data_dir)
-    )
-    evaluations = curves.schedule(range(1, 6), full_every=5, n_holdout=len(split.holdout))
-    return curves.learning_curve(split, list(zip(evaluations, models, strict=False)))
+    rate, current, points = synchronous.stable_rate(size), stored_model(spark, data_dir), []
+    for step, evaluation in enumerate(curves.schedule(range(1, 6), 5, len(split.holdout))):
+        current = synchronous.sync_steps(split, current, range(step, step + 1), size, rate)
+        points.append((evaluation, current))
+    return curves.learning_curve(split, points)
 
 
 def to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

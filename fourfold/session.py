@@ -3,8 +3,10 @@
 Every function in the package also works in a session built elsewhere.
 """
 
+import os
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -20,7 +22,26 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with `DEFAULT_SETTINGS`, overridden by `settings`."""
-    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or reuse a session.
+
+    `settings` win over those given to spark-submit, which win over `DEFAULT_SETTINGS`. On a single
+    machine, shuffles get one partition per core unless told otherwise.
+    """
+    submitted = _submitted_settings()
+    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if not submitted.contains(name)}
+    spark = SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_WIDTH, None) is None:
+        spark.conf.set(_SHUFFLE_WIDTH, context.defaultParallelism)
+    return spark
+
+
+def _submitted_settings() -> SparkConf:
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # spark-submit has started the JVM, which holds its settings; connect to read them.
+        SparkContext._ensure_initialized()
+    return SparkConf()

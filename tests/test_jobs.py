@@ -181,17 +181,17 @@ def test_records_are_loaded_by_shard_and_faults_are_quarantined(spark, odd_dir,
     assert {(2, 1, "cut"), (4, 1, "bad_length"), (5, 0, "bad_checksum")} < set(tuples(faults))
 
 
-@pytest.mark.parametrize(("stopping", "call"), [("sync_step", 5), ("append_error_log", 1)])
+@pytest.mark.parametrize(("stopping", "call"), [("sync_steps", 5), ("append_error_log", 1)])
 def test_single_example_training_resumes(spark, odd_dir, out, monkeypatch, stopping, call):
     options = "--iterations 6 --batch-size 1 --rate 0.01 --full-every 4".split()
     arguments = ["train-sync", record_files(spark, odd_dir), str(out), *options]
     stop_at_call(monkeypatch, training, stopping, call)
     with pytest.raises(Stopped):
         main(arguments)
-    steps = stop_at_call(monkeypatch, training, "sync_step", 0)
+    steps = stop_at_call(monkeypatch, training, "sync_steps", 0)
     main(arguments)
     main(arguments)
-    assert [step for *_, step in steps] == [3, 4, 5]
+    assert [taken.start for *_, taken in steps] == [3, 4, 5]
     weights, curve = plain.synchronous_run(plain.file_examples(odd_dir), 6, 1, 0.01, full_every=4)
     assert_same_rows(tuples(pq.read_table(out / "weights")), weights.items())
     for kind in ("full", "small"):
@@ -202,11 +202,12 @@ def test_single_example_training_resumes(spark, odd_dir, out, monkeypatch, stopp
 def test_asynchronous_training_resumes(spark, odd_dir, tmp_path, out, monkeypatch):
     shards = record_files(spark, odd_dir)
     whole = tuples(training.train_asynchronously(spark, shards, tmp_path / "whole", merges=2))
-    steps = stop_at_call(monkeypatch, training, "async_step", 2)
+    steps = stop_at_call(monkeypatch, training, "async_steps", 2)
     with pytest.raises(Stopped):
         training.train_asynchronously(spark, shards, out, merges=2)
     assert_same_rows(tuples(training.train_asynchronously(spark, shards, out, merges=2)), whole)
-    assert [step for *_, step in steps] == [0, 1, 1]
+    first, stopped, resumed = (reads for *_, reads in steps)
+    assert first.stop == resumed.start and resumed == stopped
     log = read_error_log(spark, f"{out}/logs").orderBy("iteration")
     assert [row.kind for row in log.collect()] == ["small", "full"]
     with pytest.raises(SystemExit, match="unusable input"):
@@ -216,11 +217,11 @@ def test_asynchronous_training_resumes(spark, odd_dir, tmp_path, out, monkeypatc
 def test_continued_training_resumes(spark, odd_dir, tmp_path, out, monkeypatch):
     inputs = [read_table(spark, odd_dir, name) for name in ("sparse_examples", "model_weights")]
     whole = tuples(training.continue_training(*inputs, 2, Output(spark, tmp_path / "whole")))
-    steps = stop_at_call(monkeypatch, training, "sync_step", 2)
+    steps = stop_at_call(monkeypatch, training, "sync_steps", 2)
     with pytest.raises(Stopped):
         training.continue_training(*inputs, 2, Output(spark, out))
     assert_same_rows(tuples(training.continue_training(*inputs, 2, Output(spark, out))), whole)
-    assert [step for *_, step in steps] == [0, 1, 1]
+    assert [taken.start for *_, taken in steps] == [0, 1, 1]
 
 
 def test_earlier_log_lines_stay(spark, out):

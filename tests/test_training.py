@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fourfold.operators.learning import asynchronous
+from fourfold.operators.learning import asynchronous, synchronous
 from fourfold.operators.learning.asynchronous import train_async_sgd, train_stale_sgd
 from fourfold.operators.learning.lasso import fit_lasso
 from fourfold.operators.learning.ridge import fit_ridge
@@ -39,6 +39,14 @@ def test_sync_sgd_job(spark, data_dir):
     assert_same_rows(tuples(learning.sync_sgd_job(spark, data_dir)), curve)
 
 
+@pytest.mark.parametrize("batch_size", [1, 3])
+def test_chained_steps_give_the_weights_of_separate_ones(spark, odd_dir, monkeypatch, batch_size):
+    monkeypatch.setattr(synchronous, "MAX_CHAINED_READS", 450)
+    trained = train_sync_sgd(split_shards(stored_examples(spark, odd_dir)), 500, batch_size)
+    examples = plain.training(plain.table_examples(odd_dir))
+    assert_same_rows(tuples(trained.frame), plain.synchronous_run(examples, 500, batch_size, 0.01)[0].items())
+
+
 def test_stale_sgd_weights(spark, data_dir):
     queues = plain.by_worker(plain.table_examples(data_dir))
     batch, shared = plain.one_pass_batch(queues, 5), {}
