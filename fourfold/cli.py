@@ -18,7 +18,7 @@ from fourfold.jobs import anagrams, examples, graph_loading, graph_reports, matr
 from fourfold.operators.graph.core import complete_edges
 from fourfold.queries.catalog import all_queries
 from fourfold.session import build_session
-from fourfold.sources.lines import read_lines
+from fourfold.sources.lines import read_lines, stream_lines
 from fourfold.sources.outputs import Output, RejectedInput
 from fourfold.sources.records import read_records
 from fourfold.sources.store import Store
@@ -133,8 +133,8 @@ COMMANDS = {
     "replay-training": Command(updates.replay_training, _EXAMPLES | _WEIGHTS | _LOG),
     "random-trace": Command(matrix.report_random_trace),
     "stored-trace": Command(matrix.report_stored_trace, {"rows": _table("matrix_blocks")}),
-    "stream-anagrams": Command(anagram_streams.maintain_groups, {"lines": _arriving("corpus_lines")}),
-    "stream-degrees": Command(graph_streams.maintain_degrees, {"lines": _arriving("link_lines")}),
+    "stream-anagrams": Command(anagram_streams.maintain_groups, {"lines": stream_lines}),
+    "stream-degrees": Command(graph_streams.maintain_degrees, {"lines": stream_lines}),
     "stream-vertices": Command(graph_streams.maintain_vertices, {"lines": _arriving("vertex_lines")}),
     "stream-daily-edges": Command(graph_streams.maintain_daily_edges, _NEW_EDGES),
     "stream-neighbors": Command(

@@ -32,8 +32,7 @@ def load_records(records: DataFrame, output: Output) -> DataFrame:
 
 def validate(examples: DataFrame, output: Output) -> DataFrame:
     """Write valid rows to `examples` and quarantine the rest; return all with their `status`."""
-    rejected = output.quarantine("examples", invalid_examples(examples))
-    accepted = output.write_table("examples", valid_examples(examples))
+    accepted, rejected = output.load("examples", valid_examples(examples), invalid_examples(examples))
     return accepted.withColumn("status", F.lit(VALID)).unionByName(rejected)
 
 

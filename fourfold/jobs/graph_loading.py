@@ -92,6 +92,5 @@ def merge_vertices(lines: DataFrame, store: Store, batch: str) -> DataFrame:
 
 
 def _load(parsed: DataFrame, output: Output, name: str, *columns: str) -> DataFrame:
-    output.quarantine(name, malformed_rows(parsed))
-    output.write_table(name, good_rows(parsed, *columns))
+    output.load(name, good_rows(parsed, *columns), rejects=malformed_rows(parsed))
     return parsed

@@ -14,6 +14,8 @@ from fourfold.plans.sizing import fits_broadcast, partitions_for, shuffle_partit
 # Passes are chained into one plan; this many keep planning cheap and checkpoints rare.
 PASSES_PER_CHECKPOINT = 5
 MIN_LINKS_PER_TASK = 40_000
+# A state is broadcast anew in every pass, which beats shuffling it only while it is this small.
+MAX_STATE_BROADCAST_BYTES = 16 << 20
 
 
 def own(column: str) -> str:
@@ -83,7 +85,7 @@ def laid_out(edges: DataFrame, state_width: int, both_ways: bool = False) -> Ite
         n_vertices="count_if(src = dst)",
     )
     n_vertices = links.totals["n_vertices"]
-    if fits_broadcast(spark, n_vertices * (1 + state_width)):
+    if fits_broadcast(spark, n_vertices * (1 + state_width), MAX_STATE_BROADCAST_BYTES):
         hot = None
         tasks = partitions_for(spark, links.rows, MIN_LINKS_PER_TASK)
         if tasks == 1:

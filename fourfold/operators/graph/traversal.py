@@ -41,7 +41,7 @@ def shortest_hops(edges: DataFrame, start: int | None) -> DataFrame:
 
 
 def _search(links: Links, frontier: DataFrame) -> Snapshot:
-    """Search outwards until nothing new is reached, or under a quarter of the vertices is left."""
+    """Search outwards until nothing new is reached, or under half of the vertices are left."""
     state = links.vertices().join(frontier, "vertex_id", "left")
     state = state.selectExpr("*", "hops IS NOT NULL AS is_frontier")
     while True:
@@ -54,7 +54,7 @@ def _search(links: Links, frontier: DataFrame) -> Snapshot:
                 is_frontier=f"{own('hops')} IS NULL AND min(hops) IS NOT NULL",
             )
         saved = checkpoint(state, n_frontier="count_if(is_frontier)", n_left="count_if(hops IS NULL)")
-        if not saved.totals["n_frontier"] or 4 * saved.totals["n_left"] < saved.rows:
+        if not saved.totals["n_frontier"] or 2 * saved.totals["n_left"] < saved.rows:
             return saved
         state = saved.frame
 

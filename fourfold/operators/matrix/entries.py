@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.functions.numeric import is_finite
-from fourfold.plans.joins import MAX_HOT_KEYS, HotKeys, slices_for
+from fourfold.plans.joins import MAX_HOT_KEYS, SLICES_PER_PARTITION, HotKeys
 from fourfold.plans.lineage import checkpoint
 from fourfold.plans.sizing import partitions_for
 
@@ -51,9 +51,18 @@ def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
     can be most of the work from little of the input, which adaptive execution would not notice,
     so the busiest indices are counted first and cut into a grid of slices.
     """
-    spark = left.sparkSession
     left = left.selectExpr("i", "j AS k", "v AS left")
     right = right.selectExpr("i AS k", "j", "v AS right")
+    down, across, tasks = _slice_busy_indices(left, right)
+    keys = ["k", down.salt, across.salt]
+    left = across.copy(down.split(left)).repartition(tasks, *keys)
+    right = down.copy(across.split(right)).repartition(tasks, *keys)
+    terms = left.join(right.hint("merge"), keys)
+    return terms.groupBy("i", "j").agg(F.count("*").alias("n_terms"), F.expr("sum(left * right) AS v"))
+
+
+def _slice_busy_indices(left: DataFrame, right: DataFrame) -> tuple[HotKeys, HotKeys, int]:
+    """How to cut each side of the busiest inner indices, and the number of tasks for the join."""
     work = checkpoint(
         left.unionByName(right, allowMissingColumns=True)
         .groupBy("k")
@@ -61,16 +70,12 @@ def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
         .selectExpr("xxhash64(k) AS key", "n_left", "n_right", "double(n_left) * n_right AS n_terms"),
         n_terms="greatest(sum(n_terms), 1D)",
     )
-    left_slices, right_slices = {}, {}
+    tasks = partitions_for(left.sparkSession, work.totals["n_terms"], MIN_TERMS_PER_TASK)
+    per_slice = max(1.0, work.totals["n_terms"] / (SLICES_PER_PARTITION * tasks))
+    down, across = {}, {}
     for key, n_left, n_right, n_terms in work.frame.orderBy(F.desc("n_terms")).take(MAX_HOT_KEYS):
-        slices = slices_for(spark, n_terms / work.totals["n_terms"])
-        if slices > 1:
-            left_slices[key] = min(slices, math.ceil(math.sqrt(slices * n_left / n_right)))
-            right_slices[key] = math.ceil(slices / left_slices[key])
-    down, across = HotKeys("k", left_slices, "down"), HotKeys("k", right_slices, "across")
-    keys = ["k", down.salt, across.salt]
-    tasks = partitions_for(spark, work.totals["n_terms"], MIN_TERMS_PER_TASK)
-    terms = across.copy(down.split(left)).repartition(tasks, *keys).join(
-        down.copy(across.split(right)).repartition(tasks, *keys).hint("merge"), keys
-    )
-    return terms.groupBy("i", "j").agg(F.count("*").alias("n_terms"), F.expr("sum(left * right) AS v"))
+        if (slices := math.ceil(n_terms / per_slice)) > 1:
+            # Square slices copy the fewest cells.
+            down[key] = min(slices, math.ceil(math.sqrt(slices * n_left / n_right)))
+            across[key] = math.ceil(slices / down[key])
+    return HotKeys("k", down, "down"), HotKeys("k", across, "across"), tasks

@@ -56,9 +56,9 @@ def largest_singular_values(
 ) -> DataFrame:
     """(place, singular_value, sum_of_squares) for the `count` largest singular values.
 
-    A block Krylov space of A.T @ A grows until each value's residual puts it within `tolerance`
-    of a true one, or within `floor` times the largest. Unlike plain subspace iteration, this takes
-    few steps even when many singular values are nearly equal.
+    A block Krylov space of A.T @ A grows until each value has stopped rising, and its residual puts
+    it within `tolerance` of a true one or within `floor` times the largest. Unlike plain subspace
+    iteration, this takes few steps even when many singular values are nearly equal.
     """
     values = _krylov_values(matrix, count, tolerance, floor).tolist() if matrix.n_tiles else []
     rows = [(place, value, matrix.sum_of_squares) for place, value in enumerate(values, start=1)]
@@ -69,18 +69,18 @@ def largest_singular_values(
 def _krylov_values(matrix: TiledMatrix, count: int, tolerance: float, floor: float) -> np.ndarray:
     width = max(SKETCH_VECTORS, 2 * count)
     block = random_signs(matrix, width, SEED)
-    space, is_image = None, np.zeros(0, dtype=bool)
+    space, is_image, earlier = None, np.zeros(0, dtype=bool), np.zeros(count)
     with linear_map(matrix, block) as forward, linear_map(matrix, block, transposed=True) as backward:
         for _ in range(MAX_KRYLOV_STEPS):
             added = block.followed_by(backward(forward(block)))
             space = (space.followed_by(added) if space else added).saved()
             is_image = np.append(is_image, np.repeat([False, True], block.count))
             squares, residuals, lengths = _ritz_pairs(space.inner_products(), is_image, width)
-            values = np.sqrt(squares)
+            values, ceilings = (np.pad(np.sqrt(x), (0, count))[:count] for x in (squares, squares + lengths))
             allowed = np.maximum(tolerance * values, floor * values[0])
-            if np.all((np.sqrt(squares + lengths) - values <= allowed)[:count]):
-                return np.pad(values, (0, count))[:count]
-            block = space.mixed(residuals / squares[0])
+            if np.all(np.maximum(ceilings - values, values - earlier) <= allowed):
+                return values
+            block, earlier = space.mixed(residuals / squares[0]), values
     raise RuntimeError(f"the singular values did not settle in {MAX_KRYLOV_STEPS} steps")
 
 

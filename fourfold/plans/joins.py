@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -45,11 +45,6 @@ class HotKeys:
         return f"if({hashed} IN ({members}), map({counts})[{hashed}], 1)"
 
 
-def slices_for(spark: SparkSession, share: float) -> int:
-    """The number of slices that makes `share` of a shuffle small against one partition."""
-    return math.ceil(share * SLICES_PER_PARTITION * shuffle_partitions(spark))
-
-
 def find_hot_keys(frame: DataFrame, *keys: str) -> dict[str, HotKeys]:
     """Find the values of each key that would overload a partition, in one pass of fixed-size sketches.
 
@@ -60,7 +55,7 @@ def find_hot_keys(frame: DataFrame, *keys: str) -> dict[str, HotKeys]:
         return {}
     sketches = [f"approx_top_k(xxhash64(`{key}`), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})" for key in keys]
     total, *heaviest = frame.selectExpr("count(*)", *sketches).first()
-    per_slice = max(1, total // slices_for(frame.sparkSession, 1.0))
+    per_slice = max(1, total // (SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)))
     return {
         key: HotKeys(key, {value: math.ceil(rows / per_slice) for value, rows in top if rows > per_slice})
         for key, top in zip(keys, heaviest, strict=True)

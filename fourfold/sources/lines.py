@@ -11,6 +11,8 @@ from fourfold.sources.outputs import refuse_any
 
 GOOD, SKIPPED, MALFORMED = "good", "skipped", "malformed"
 
+_LINE_COLUMNS = "_metadata.file_path AS file_name", "value AS line"
+
 # The two leading fields of each format. Any further fields are ignored.
 _INTEGER = r"([+-]?[0-9]++)"
 _LINK_LINE = rf"\A{_INTEGER}\s++{_INTEGER}(?:\s|\z)"
@@ -20,8 +22,13 @@ _VERTEX_LINE = rf"\A{_INTEGER} ([^ ]++)"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a text file, or all those below a folder, as (file_name, line)."""
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` as a stream of the files that arrive below a folder. Its `line_id` is null."""
+    text = spark.readStream.text(path, recursiveFileLookup=True)
+    return text.selectExpr("bigint(NULL) AS line_id", *_LINE_COLUMNS)
 
 
 def write_lines(lines: DataFrame, path: str) -> str:

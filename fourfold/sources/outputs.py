@@ -3,10 +3,12 @@
 import time
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from fourfold.plans.actions import together
 from fourfold.sources.folders import Folder
 
 
@@ -57,6 +59,12 @@ class Output:
             rejects = rejects.limit(0)
         return self.write_table(f"quarantine/{name}", rejects)
 
+    def load(self, name: str, rows: DataFrame, rejects: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Publish a table and its quarantine side by side; when strict, the check comes first."""
+        set_aside, write = partial(self.quarantine, name, rejects), partial(self.write_table, name, rows)
+        rejected, written = (set_aside(), write()) if self.strict else together(self.spark, set_aside, write)
+        return written, rejected
+
     def _publish(self, name: str, writer: DataFrameWriter) -> None:
         attempt = f"{name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         staged, target = self.folder / f"_staging/{attempt}", self.folder / name

@@ -252,8 +252,7 @@ def test_every_command_can_read_its_frames():
 
 
 def test_a_stream_command_takes_up_only_new_files(spark, tmp_path, store):
-    for line_id, line in enumerate(["1 2", "1 3"]):
-        lines = spark.createDataFrame([(line_id, "f", line)], LINES_SCHEMA)
-        lines.write.mode("append").parquet(f"{tmp_path}/incoming")
+    for day, line in enumerate(["1 2", "1\t3"]):
+        write_text(tmp_path / f"incoming/day{day}.txt", line)
         main(["stream-degrees", f"{tmp_path}/incoming", store.folder.path])
     assert sorted(tuples(store.read(DEGREES))) == [(1, 2, 0), (2, 0, 1), (3, 0, 1)]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fourfold.operators.graph.links import laid_out
+from fourfold.operators.graph.pagerank import advance, starting_ranks
 from fourfold.plans.joins import find_hot_keys, lookup
 from fourfold.plans.lineage import checkpoint, scratch_path, shared_root
 from fourfold.plans.ordering import number_rows, with_total_before
@@ -77,6 +78,19 @@ def test_size_estimates_stay_bounded_through_repeated_self_joins(spark):
     assert estimated_bytes(frame).bit_length() <= 1024
 
 
+def test_losing_every_shuffle_file_and_cached_block_changes_no_result(spark, no_broadcasts):
+    ring = spark.range(100).selectExpr("id AS src", "(id + 1) % 100 AS dst")
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with laid_out(ring, state_width=2) as links:
+        ranks = starting_ranks(links)
+        for _ in range(2):
+            ranks = checkpoint(advance(links, ranks, 2)).frame
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, True)
+    assert sorted(tuples(ranks)) == [(vertex, 1.0, 1) for vertex in range(100)]
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark, tmp_path):
     shared_root(spark)
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
