@@ -1,0 +1,64 @@
+"""The last, small pieces of a graph that the distributed passes leave over.
+
+What remains tends to be thin chains, on which another Spark job would advance only one link.
+"""
+
+from collections import defaultdict
+
+import pyarrow as pa
+
+# A piece comes here only when it has been counted to have no more links than this.
+MAX_LINKS_PER_PIECE = 200_000
+
+
+def merge_cycles(edges: pa.Table) -> pa.Table:
+    """(vertex_id, root) for (src, dst) edges, the root being one member of the component.
+
+    Kosaraju's method: taken by falling depth-first finishing time, each unclaimed vertex reaches
+    backwards exactly its own component.
+    """
+    targets, sources = defaultdict(list), defaultdict(list)
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist(), strict=True):
+        targets[src].append(dst)
+        sources[dst].append(src)
+
+    finished, seen, path = [], set(), [(None, iter(list(targets)))]
+    while path:
+        following = next((vertex for vertex in path[-1][1] if vertex not in seen), None)
+        if following is None:
+            finished.append(path.pop()[0])
+        else:
+            seen.add(following)
+            path.append((following, iter(targets[following])))
+
+    roots = {}
+    for root in reversed(finished[:-1]):
+        waiting = [root]
+        while waiting:
+            if (vertex := waiting.pop()) not in roots:
+                roots[vertex] = root
+                waiting += sources[vertex]
+    return pa.table({"vertex_id": list(roots), "root": list(roots.values())})
+
+
+def finish_paths(links: pa.Table) -> pa.Table:
+    """(vertex_id, hops, via) for the destinations of (src, dst, dst_hops) that have no hops yet.
+
+    The others are the frontier of the search, and are all equally far out.
+    """
+    targets, known = defaultdict(list), {}
+    for src, dst, hops in zip(*(links[name].to_pylist() for name in ("src", "dst", "dst_hops")), strict=True):
+        targets[src].append(dst)
+        known[dst] = hops
+    via = {vertex: None for vertex, hops in known.items() if hops is None}
+
+    frontier = known.keys() - via.keys()
+    while frontier:
+        senders, frontier = sorted(frontier), []
+        for src in senders:
+            for dst in targets[src]:
+                if known[dst] is None:
+                    known[dst], via[dst] = known[src] + 1, src
+                    frontier.append(dst)
+    columns = {"vertex_id": list(via), "hops": [known[vertex] for vertex in via], "via": list(via.values())}
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})

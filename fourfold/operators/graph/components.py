@@ -13,15 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fourfold.kernels.cycles import merge_cycles
+from fourfold.kernels.leftovers import MAX_LINKS_PER_PIECE, merge_cycles
 from fourfold.operators.graph.core import Graph, with_both_ends
 from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out, own
 from fourfold.operators.graph.structure import degrees
 from fourfold.plans.joins import lookup, lookup_each
 from fourfold.plans.lineage import Snapshot, checkpoint
 
-MAX_LINKS_PER_PIECE = 200_000
-
 # One level: each vertex's `merged` name, and the (piece, src, dst) links still to resolve, if any.
 # No cycle of those links spans two pieces.
 _Level = Callable[[Links, int], tuple[Snapshot, DataFrame | None]]

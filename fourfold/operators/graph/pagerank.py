@@ -3,8 +3,8 @@
 Ranks start at 1 and are never rescaled, and a vertex without outgoing edges passes nothing on.
 """
 
-import math
 from collections.abc import Mapping
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def starting_ranks(links: Links, earlier: DataFrame | None = None) -> DataFrame:
 
 def advance(links: Links, ranks: DataFrame, iterations: int, reset: float = RESET) -> DataFrame:
     """The ranks after more iterations. Save the result before `links` is released."""
-    return _repeat(links, ranks, iterations, {"pagerank": _next_rank("pagerank", reset)})
+    return _iterate(links, ranks, iterations, {"pagerank": _next_rank("pagerank", reset)})
 
 
 def pagerank(
@@ -45,9 +45,7 @@ def pagerank(
         return checkpoint(advance(links, starting_ranks(links, start), iterations, reset)).frame
 
 
-def converged_pagerank(
-    edges: DataFrame, tolerance: float = 1e-3, reset: float = RESET
-) -> DataFrame:
+def converged_pagerank(edges: DataFrame, tolerance: float = 1e-3, reset: float = RESET) -> DataFrame:
     """(vertex_id, pagerank, rank_share), each provably within `tolerance` of its exact value.
 
     Call what a stretch of iterations makes of all-zero ranks a vertex's `base`. The exact ranks
@@ -56,18 +54,20 @@ def converged_pagerank(
     exact, and each share within 2e / (1 - e). Unlike a limit on absolute changes, this test does
     not tighten as the hubs grow.
     """
-    step = {"pagerank": _next_rank("pagerank", reset)}
+    step = {"pagerank": _next_rank("pagerank", reset), "earlier": own("earlier")}
+    stretches = chain([step | {"base": _next_rank("base", reset)}], repeat(step | {"base": own("base")}))
     with laid_out(edges, state_width=4) as links:
-        state, change = starting_ranks(links).withColumn("base", F.lit(0.0)), math.inf
-        kept = {"base": _next_rank("base", reset), "earlier": own("earlier")}
-        while change > tolerance / (2 + tolerance):
+        state = starting_ranks(links).withColumn("base", F.lit(0.0))
+        for stretch in stretches:
             marked = state.withColumn("earlier", F.col("pagerank"))
             ranks = checkpoint(
-                _repeat(links, marked, PASSES_PER_CHECKPOINT, step | kept),
+                _iterate(links, marked, PASSES_PER_CHECKPOINT, stretch),
                 change="coalesce(max(abs(pagerank - earlier) / base), 0D)",
                 total="coalesce(sum(pagerank), 1D)",
             )
-            state, change, kept["base"] = ranks.frame, ranks.totals["change"], own("base")
+            if ranks.totals["change"] <= tolerance / (2 + tolerance):
+                break
+            state = ranks.frame
     share = F.col("pagerank") / ranks.totals["total"]
     return ranks.frame.select("vertex_id", "pagerank", share.alias("rank_share"))
 
@@ -85,7 +85,7 @@ def pagerank_progress(edges: DataFrame, iterations: int, reset: float = RESET) -
             for k in passes:
                 kept = {f"rank_{earlier}": own(f"rank_{earlier}") for earlier in range(k)}
                 newest = {f"rank_{k}": _next_rank(f"rank_{k - 1}", reset)}
-                ranks = _repeat(links, ranks, 1, kept | newest)
+                ranks = _iterate(links, ranks, 1, kept | newest)
             saved = checkpoint(ranks, **{f"after_{k}": _summary(k) for k in passes})
             for k in passes:
                 report.append((len(report) + 1, *saved.totals[f"after_{k}"]))
@@ -111,7 +111,7 @@ def topic_pagerank(graph: Graph, n_topics: int, iterations: int, reset: float =
             start[f"holds_{k}"] = start[f"rank_{k}"] = holds
             step[f"holds_{k}"] = own(f"holds_{k}")
             step[f"rank_{k}"] = _next_rank(f"rank_{k}", reset, restart=own(f"holds_{k}"))
-        ranks = _repeat(links, vertices.withColumns(start).drop("words"), iterations, step)
+        ranks = _iterate(links, vertices.withColumns(start).drop("words"), iterations, step)
         ranks = checkpoint(ranks).frame
     by_topic = [
         F.struct(F.lit(word).alias("word"), "vertex_id", F.col(f"rank_{k}").alias("pagerank"))
@@ -122,7 +122,7 @@ def topic_pagerank(graph: Graph, n_topics: int, iterations: int, reset: float =
 
 def _next_rank(rank: str, reset: float, restart: str = "1") -> str:
     inflow = f"sum(if(forward > 0, forward * ({rank} / out_degree), 0D))"
-    return f"{reset!r}D * {restart} + {1 - reset!r}D * {inflow}"
+    return f"{reset}D * {restart} + {1 - reset}D * {inflow}"
 
 
 def _summary(k: int) -> str:
@@ -132,7 +132,7 @@ def _summary(k: int) -> str:
     )"""
 
 
-def _repeat(links: Links, state: DataFrame, iterations: int, step: Mapping[str, str]) -> DataFrame:
+def _iterate(links: Links, state: DataFrame, iterations: int, step: Mapping[str, str]) -> DataFrame:
     if iterations < 0:
         raise ValueError(f"iterations must not be negative: {iterations}")
     for done in range(iterations):

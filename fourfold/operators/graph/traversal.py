@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fourfold.kernels.leftovers import MAX_LINKS_PER_PIECE, finish_paths
 from fourfold.operators.graph.core import Graph, triplets
 from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out, own
 from fourfold.plans.actions import summary_frame
@@ -22,26 +23,25 @@ def shortest_hops(edges: DataFrame, start: int | None) -> DataFrame:
     thin tail does not cost a pass over the whole graph per hop.
     """
     frontier = summary_frame(edges.sparkSession, [(start, 0, None)], _PATHS_SCHEMA)
-    settled = []
+    found = []
     while True:
         with laid_out(edges, state_width=3) as links:
             paths = _search(links, frontier)
-            found = paths.frame.select("vertex_id", "hops", "via")
             if not paths.totals["n_frontier"]:
-                return reduce(DataFrame.union, settled, found)
-            graph = Graph(paths.frame.drop("via"), links.rows.select("src", "dst"))
-            # Its link to itself keeps a frontier vertex in the next layout even if it leads nowhere.
-            ahead = triplets(graph, ["dst"], paths.rows).where(
-                "dst_hops IS NULL OR (dst_is_frontier AND src = dst)"
-            )
-            edges = checkpoint(ahead.select("src", "dst")).frame
-        frontier = paths.frame.where("is_frontier").select(*found.columns)
-        behind = paths.frame.where("hops IS NOT NULL AND NOT is_frontier")
-        settled.append(behind.select(*found.columns))
+                found.append(paths.frame)
+                break
+            ahead = _links_ahead(links, paths)
+        if ahead.rows <= MAX_LINKS_PER_PIECE:
+            tail = ahead.frame.groupBy().applyInArrow(finish_paths, _PATHS_SCHEMA)
+            found += [paths.frame.where("hops IS NOT NULL"), tail]
+            break
+        found.append(paths.frame.where("hops IS NOT NULL AND NOT is_frontier"))
+        edges, frontier = ahead.frame, paths.frame.where("is_frontier").drop("is_frontier")
+    return reduce(DataFrame.union, (part.select("vertex_id", "hops", "via") for part in found))
 
 
 def _search(links: Links, frontier: DataFrame) -> Snapshot:
-    """Search outwards until nothing new is reached, or under half of the vertices are left."""
+    """Search outwards until nothing new is reached, or what is left is worth setting apart."""
     state = links.vertices().join(frontier, "vertex_id", "left")
     state = state.selectExpr("*", "hops IS NOT NULL AS is_frontier")
     while True:
@@ -54,11 +54,19 @@ def _search(links: Links, frontier: DataFrame) -> Snapshot:
                 is_frontier=f"{own('hops')} IS NULL AND min(hops) IS NOT NULL",
             )
         saved = checkpoint(state, n_frontier="count_if(is_frontier)", n_left="count_if(hops IS NULL)")
-        if not saved.totals["n_frontier"] or 2 * saved.totals["n_left"] < saved.rows:
+        is_little_left = 2 * saved.totals["n_left"] < max(saved.rows, MAX_LINKS_PER_PIECE)
+        if is_little_left or not saved.totals["n_frontier"]:
             return saved
         state = saved.frame
 
 
+def _links_ahead(links: Links, paths: Snapshot) -> Snapshot:
+    """(src, dst, dst_hops): the links into unreached vertices, and the frontier's to themselves."""
+    graph = Graph(paths.frame.drop("via"), links.rows.select("src", "dst"))
+    ahead = triplets(graph, ["dst"], paths.rows).where("dst_hops IS NULL OR (dst_is_frontier AND src = dst)")
+    return checkpoint(ahead.drop("dst_is_frontier"))
+
+
 def label_communities(edges: DataFrame, passes: int) -> DataFrame:
     """(vertex_id, community, community_size) by synchronous label propagation.
 

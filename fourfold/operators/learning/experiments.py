@@ -38,7 +38,7 @@ def learning_rate_sweep(split: ShardSplit, rates: Sequence[float], steps: int) -
         models = sync_step(split, models, reads_of(step, batch_size), scaled)
 
     holdout = split.examples.at([split.holdout]).select("position", "label", *ENTRY_LISTS)
-    by_trial = ", ".join(f"{trial}, {rate!r}D, margin_{trial}" for trial, rate in trials.items())
+    by_trial = ", ".join(f"{trial}, {rate}D, margin_{trial}" for trial, rate in trials.items())
     results = (
         sparse_margins(holdout, models)
         .selectExpr("label", f"stack({len(trials)}, {by_trial}) AS (trial, rate, margin)")
@@ -64,7 +64,7 @@ def cross_validate(examples: DataFrame, steps: int, rate: float) -> DataFrame:
     sizes = dict(folded.groupBy("fold").count().collect())
     total = sum(sizes.values())
     rates = {
-        f"_{fold}": f"if(fold = {fold}, 0D, {rate / max(1, total - sizes.get(fold, 0))!r}D)"
+        f"_{fold}": f"if(fold = {fold}, 0D, {rate / max(1, total - sizes.get(fold, 0))}D)"
         for fold in range(N_WORKERS)
     }
     models = blank_model(spark, list(rates))
@@ -100,7 +100,7 @@ def daily_backtest(examples: DataFrame, model: Snapshot) -> DataFrame:
     report = []
     for date, n, n_frozen_errors in sorted(frozen.collect()):
         day, rate = by_date.where(F.col("logged_on") == date), min(LEARNING_RATE, 1 / n)
-        model = descend(model, day, "example_id", {"": f"{rate!r}D"}, {"n_errors": "signum(margin) != label"})
+        model = descend(model, day, "example_id", {"": f"{rate}D"}, {"n_errors": "signum(margin) != label"})
         report.append((date, n, model.totals["n_errors"], n_frozen_errors))
     schema = "logged_on date, n bigint, n_errors bigint, n_frozen_errors bigint"
     return summary_frame(examples.sparkSession, report, schema)

@@ -75,8 +75,8 @@ def _measure(
     )
     measured = sums.join(point.frame.hint("shuffle_hash"), "feature", "left").selectExpr(
         "* EXCEPT (pull, bend)",
-        f"pull + {2 * penalty!r}D * weight AS gradient",
-        f"bend + {2 * penalty!r}D AS curvature",
+        f"pull + {2 * penalty}D * weight AS gradient",
+        f"bend + {2 * penalty}D AS curvature",
     )
     if n_pairs:
         measured = measured.withColumn("y_0", F.expr("y_0 + gradient"))
@@ -84,7 +84,7 @@ def _measure(
     pairs, triangle = range(n_pairs), list(zip(*np.tril_indices(n_pairs), strict=True))
     saved = checkpoint(
         measured,
-        objective=f"sum(loss) + {penalty!r}D * sum(weight * weight)",
+        objective=f"sum(loss) + {penalty}D * sum(weight * weight)",
         slope="sum(gradient * gradient)",
         s_y=_sums([f"s_{i} * y_{j}" for i, j in triangle]),
         y_y=_sums([f"y_{i} * y_{j} / curvature" for i, j in triangle]),
@@ -109,8 +109,8 @@ def _move(point: Snapshot, length: float) -> tuple[Snapshot, int]:
     moved = point.frame.selectExpr(
         "feature",
         "n_examples",
-        f"weight - {length!r}D * ({direction}) AS weight",
-        f"-{length!r}D * ({direction}) AS s_0",
+        f"weight - {length}D * ({direction}) AS weight",
+        f"-{length}D * ({direction}) AS s_0",
         "-gradient AS y_0",
         *(f"{name}_{k} AS {name}_{k + 1}" for k in kept for name in "sy"),
     )
@@ -122,5 +122,5 @@ def _sums(terms: Sequence[str]) -> str:
 
 
 def _combine(name: str, coefficients: np.ndarray) -> str:
-    terms = [f"{value!r}D * {name}_{k}" for k, value in enumerate(coefficients.tolist())]
+    terms = [f"{value}D * {name}_{k}" for k, value in enumerate(coefficients.tolist())]
     return "(" + " + ".join(["0D", *terms]) + ")"

@@ -34,10 +34,13 @@ def sparse_margins(examples: DataFrame, model: Snapshot, absent: float = 1.0) ->
 
 
 def entry_margins(examples: DataFrame, model: Snapshot, key: str) -> DataFrame:
-    """The `entries` of the examples, each with the margins of the example `key` it belongs to."""
-    if _can_broadcast(model):
-        # No join will move the rows, so the window can have them while they are compact lists.
-        examples = examples if examples.is_cached else examples.repartition(key)
+    """The `entries` of the examples, each with the margins of the example `key` it belongs to.
+
+    Examples that are cached and partitioned by `key` are not shuffled for a broadcast model.
+    """
+    if _can_broadcast(model) and not examples.is_cached:
+        # No join will move the rows, so shuffle them for the window while they are compact lists.
+        examples = examples.repartition(key)
     margins = [
         f"{_margin(name)} OVER (PARTITION BY {key}) AS margin{name}" for name in suffixes(model.frame)
     ]
@@ -56,17 +59,17 @@ def logistic_updates(
     """(key, feature, delta): each example's descent step, all taken from the same weights."""
     scored = entry_margins(examples.select(key, "label", *ENTRY_LISTS), model, key)
     by_feature = scored.groupBy(key, "feature", "label", "margin").agg(F.sum("value").alias("value"))
-    steps = by_feature.selectExpr(key, "feature", f"{logistic_step(f'{rate!r}D')} AS delta")
-    return steps.where("feature IS NOT NULL")
+    delta = F.expr(logistic_step(f"{rate}D")).alias("delta")
+    return by_feature.where("feature IS NOT NULL").select(key, "feature", delta)
 
 
-def is_error(margin: str = "margin") -> Column:
+def is_error() -> Column:
     """Whether the margin's sign differs from the label; a margin of 0 is always wrong."""
-    return F.signum(margin) != F.col("label")
+    return F.signum("margin") != F.col("label")
 
 
-def log_loss(margin: str = "margin") -> Column:
-    return softplus(-F.col("label") * F.col(margin))
+def log_loss() -> Column:
+    return softplus(-F.col("label") * F.col("margin"))
 
 
 def predict(examples: DataFrame, model: Snapshot) -> DataFrame:
@@ -92,4 +95,4 @@ def _can_broadcast(model: Snapshot) -> bool:
 
 
 def _margin(name: str, absent: float = 1.0) -> str:
-    return f"sum(coalesce(weight{name}, {absent!r}D) * value)"
+    return f"sum(coalesce(weight{name}, {absent}D) * value)"

@@ -52,7 +52,7 @@ def descend(
 
 def sync_step(split: ShardSplit, model: Snapshot, reads: range, rates: Mapping[str, float]) -> Snapshot:
     """One step of every model, in which each worker makes `reads`."""
-    scaled = {name: f"{rate!r}D * times" for name, rate in rates.items()}
+    scaled = {name: f"{rate}D * times" for name, rate in rates.items()}
     return descend(model, split.batch(reads), "position", scaled)
 
 

@@ -41,7 +41,7 @@ class Vectors:
         squares = "aggregate(cells, 0D, (total, cell) -> total + cell * cell) AS squares"
         saved = checkpoint(self.frame.selectExpr("*", squares), length="sqrt(sum(squares))")
         length = saved.totals["length"] or 0.0
-        cells = f"transform(cells, cell -> cell / {length or 1.0!r}D) AS cells"
+        cells = f"transform(cells, cell -> cell / {length or 1.0}D) AS cells"
         return replace(self, frame=saved.frame.selectExpr("segment", cells)), length
 
     def followed_by(self, other: "Vectors") -> "Vectors":

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fourfold.plans.sizing import broadcasts_by_itself, fits_broadcast, shuffle_partitions
+from fourfold.plans.sizing import (
+    BYTES_PER_VALUE,
+    broadcasts_by_itself,
+    estimated_bytes,
+    fits_broadcast,
+    shuffle_partitions,
+)
 
 MAX_HOT_KEYS = 1000
 SLICES_PER_PARTITION = 16
@@ -109,9 +115,10 @@ def lookup_each(
 def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str], n_values: int) -> DataFrame:
     """Ahead of a join, drop a large table's rows that match none of `wanted`, so they are not shuffled.
 
-    `n_values` is the counted size of the wanted keys. If they are too many to broadcast, the table
-    comes back whole.
+    `n_values` is the counted size of the wanted keys. If they are too many to broadcast, or the
+    table is no larger than they are, it comes back whole.
     """
-    if not fits_broadcast(table.sparkSession, n_values):
+    is_worthwhile = estimated_bytes(table) > n_values * BYTES_PER_VALUE
+    if not (is_worthwhile and fits_broadcast(table.sparkSession, n_values)):
         return table
     return table.join(F.broadcast(wanted.select(*on)), list(on), "semi")

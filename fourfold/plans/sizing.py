@@ -43,9 +43,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
-    """As many partitions as `rows` can keep busy, up to the session's shuffle width."""
-    return max(1, min(math.ceil(rows / min_rows_per_task), shuffle_partitions(spark)))
+def partitions_for(spark: SparkSession, work: float, min_work_per_task: int) -> int:
+    """As many partitions as `work`, in any unit, can keep busy, up to the session's shuffle width."""
+    return max(1, min(math.ceil(work / min_work_per_task), shuffle_partitions(spark)))
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:

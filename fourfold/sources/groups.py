@@ -13,6 +13,8 @@ from fourfold.sources.outputs import Output
 
 MAX_ROW_BYTES = 64 << 20
 MIN_TOKENS_PER_FILE = 250_000
+# Part numbers have five digits; with more files, name order would no longer be their order.
+MAX_FILES = 100_000
 
 
 def write_groups(
@@ -34,7 +36,7 @@ def write_groups(
         longest="coalesce(max(line_bytes), 0)",
     )
     n_tokens = groups.totals["n_tokens"]
-    n_files = partitions_for(output.spark, n_tokens, MIN_TOKENS_PER_FILE)
+    n_files = min(MAX_FILES, partitions_for(output.spark, n_tokens, MIN_TOKENS_PER_FILE))
 
     def place(rows: DataFrame) -> DataFrame:
         # Groups of one size share a stretch of the output and are scattered over it by key.

@@ -60,13 +60,16 @@ class Store:
             raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         return any(self.folder.glob_descending(f"{_ANY_NUMBER}-{tag}/{_MARKER}"))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of now. The frame does not change with later commits."""
+    def read(self, table: Table, folded: bool = True) -> DataFrame:
+        """The table as of now; the frame does not change with later commits.
+
+        A reader that aggregates by the key anyway can leave pending upserts un-`folded`.
+        """
         parts = list(self._parts(table))
         if not parts:
             return summary_frame(self.spark, [], table.schema)
         rows = self.spark.read.schema(table.schema).parquet(*parts)
-        return table.fold(rows) if len(parts) > 1 else rows
+        return table.fold(rows) if folded and len(parts) > 1 else rows
 
     def commit(
         self,

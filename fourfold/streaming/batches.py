@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fourfold.plans.lineage import scratch_path
+from fourfold.plans.sizing import MIN_BYTES_PER_TASK, estimated_bytes, partitions_for
 from fourfold.sources.store import Store
 from fourfold.sources.tables import SCHEMAS, read_table, table_path
 
@@ -48,7 +49,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     n_files = len(table.inputFiles())
     if n_files < batches:
         path = scratch_path(spark, name)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        n_pieces = batches * partitions_for(spark, estimated_bytes(table) // batches, MIN_BYTES_PER_TASK)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_pieces)).parquet(path)
         n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max(1, n_files // batches)).parquet(path)
+    return reader.option("maxFilesPerTrigger", max(1, math.ceil(n_files / batches))).parquet(path)

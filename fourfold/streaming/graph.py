@@ -9,7 +9,7 @@ from fourfold.operators.graph.core import Graph, complete_edges
 from fourfold.operators.graph.structure import degrees
 from fourfold.operators.graph.words import neighbor_word_totals
 from fourfold.plans.joins import narrowed
-from fourfold.plans.lineage import checkpoint
+from fourfold.plans.lineage import materialize
 from fourfold.sources.lines import good_rows, malformed_rows, parse_link_lines, parse_vertex_lines
 from fourfold.sources.store import Store, Table
 from fourfold.streaming.batches import for_each_batch
@@ -89,10 +89,10 @@ def maintain_daily_edges(edge_rows: DataFrame, store: Store) -> DataStreamWriter
 
 
 def _add_dated_edges(edges: DataFrame, store: Store, tag: str) -> None:
-    links, ends = checkpoint(FIRST_SEEN.fold(edges)), ["src", "dst"]
-    known = narrowed(store.read(FIRST_SEEN), links.frame, ends, n_values=2 * links.rows)
-    compared = links.frame.join(known.withColumnRenamed("seen_on", "known_since"), ends, "left")
-    earlier = checkpoint(compared.where("known_since IS NULL OR seen_on < known_since")).frame
+    known = narrowed(store.read(FIRST_SEEN, folded=False), edges, FIRST_SEEN.key, 2 * edges.count())
+    sightings = edges.unionByName(known.withColumnRenamed("seen_on", "known_since"), allowMissingColumns=True)
+    links = sightings.groupBy(*FIRST_SEEN.key).agg(*(F.min(x).alias(x) for x in ("seen_on", "known_since")))
+    earlier = materialize(links.where("known_since IS NULL OR seen_on < known_since"))
     moves = earlier.selectExpr(
         "stack(2, seen_on, 0, 1, known_since, 0, -1) AS (seen_on, n_edges, n_new_links)"
     )

@@ -77,8 +77,11 @@ def test_components_of_deep_graphs(spark, shape, monkeypatch):
     assert_same_rows(tuples(components.strong_components(edges)), _strong(SHAPES[shape]))
 
 
-@pytest.mark.parametrize("shape", ["chain of rings", "sparse random"])
-def test_paths_have_no_depth_limit(spark, shape):
+@pytest.mark.parametrize(
+    ("shape", "max_links"), [("long ring", 10_000), ("chain of rings", 50), ("sparse random", 0)]
+)
+def test_paths_have_no_depth_limit(spark, shape, max_links, monkeypatch):
+    monkeypatch.setattr(traversal, "MAX_LINKS_PER_PIECE", max_links)
     edges = SHAPES[shape]
     found = traversal.shortest_hops(spark.createDataFrame(edges, SCHEMA), start=edges[0][0])
     assert_same_rows(tuples(found), _paths(edges, edges[0][0]))

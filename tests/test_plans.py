@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fourfold.operators.graph.links import laid_out
 from fourfold.operators.graph.pagerank import advance, starting_ranks
-from fourfold.plans.joins import find_hot_keys, lookup
+from fourfold.plans.joins import find_hot_keys, lookup, narrowed
 from fourfold.plans.lineage import checkpoint, scratch_path, shared_root
 from fourfold.plans.ordering import number_rows, with_total_before
 from fourfold.plans.sizing import BROADCAST_SETTING, estimated_bytes
@@ -39,6 +39,13 @@ def test_a_table_over_the_limit_is_joined_by_slices(spark, skewed, how):
     assert "_salt" in plan_of(joined) and "Broadcast" not in plan_of(joined)
 
 
+def test_a_large_table_is_narrowed_only_by_few_keys(spark, skewed):
+    wanted = spark.range(3).selectExpr("id AS key")
+    assert sorted(tuples(narrowed(skewed, wanted, ["key"], n_values=3))) == [(1,), (2,)]
+    with settings(spark, {BROADCAST_SETTING: "23"}):
+        assert narrowed(skewed, wanted, ["key"], n_values=3) is skewed
+
+
 def test_a_pass_over_large_links_shuffles_only_its_aggregates(spark, no_broadcasts):
     ring = spark.range(5000).selectExpr("id AS src", "(id + 1) % 5000 AS dst")
     with laid_out(ring, state_width=1) as links:
