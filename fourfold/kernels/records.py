@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
@@ -18,6 +19,7 @@ CLEAN, BAD_LENGTH, CUT = "clean", "bad_length", "cut"
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 _HEADER_BYTES = _LENGTH_BYTES + _CHECKSUM_BYTES
 _BATCH_BYTES = 4 << 20
+_SEARCH_BYTES = 4 << 10
 
 
 class Frames:
@@ -81,30 +83,26 @@ def decode_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _decode_batch(found, origins, decode)
 
 
-def cut_files(batches: Iterable[pa.RecordBatch], run_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Turn (path, length) into (path, first_pos, start, stop) runs of whole records.
+def find_runs(batches: Iterable[pa.RecordBatch], run_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut the records that start within each (path, length, low, high) byte range into runs.
 
-    Only headers are read. A file's last run includes the header at which a damaged file ends.
+    Gives (path, start, stop, n_records, is_last). A file's last run includes the header at which
+    a damaged file ends.
     """
     for batch in batches:
-        for file in batch.to_pylist():
-            system, location = _resolve(file["path"])
-            cuts = [(0, 0)]
+        for path, length, low, high in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            system, location = _resolve(path)
             with system.open_input_file(location) as raw:
-                frames = Frames(io.BufferedReader(raw, _BATCH_BYTES), 0, file["length"])
-                for n_records, _ in enumerate(frames, start=1):
-                    if frames.offset - cuts[-1][1] >= run_bytes:
-                        cuts.append((n_records, frames.offset))
-            positions, starts = zip(*cuts, strict=True)
-            stops = [*starts[1:], min(frames.offset + _HEADER_BYTES, file["length"])]
-            yield pa.record_batch(
-                [[file["path"]] * len(cuts), list(positions), list(starts), stops],
-                names=["path", "first_pos", "start", "stop"],
-            )
+                stream = io.BufferedReader(raw, _BATCH_BYTES)
+                start = _first_header(stream, low, high) if low else 0
+                runs = [] if start is None else list(_runs(Frames(stream, start, length), high, run_bytes))
+            if runs:
+                columns = [[path] * len(runs), *map(list, zip(*runs, strict=True))]
+                yield pa.record_batch(columns, names=["path", "start", "stop", "n_records", "is_last"])
 
 
 def decode_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`decode_contents` for the runs that `cut_files` found, each fetched by a ranged read."""
+    """`decode_contents` for the runs that `find_runs` found, each fetched by a ranged read."""
 
     def fetch(run: dict) -> pa.RecordBatch:
         system, location = _resolve(run["path"])
@@ -127,6 +125,31 @@ def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.R
         yield batch.select(["name"])
 
 
+def _first_header(stream: BinaryIO, low: int, high: int) -> int | None:
+    """The first offset in the range that holds a length followed by its checksum."""
+    for base in range(low, high, _SEARCH_BYTES):
+        stream.seek(base)
+        window = stream.read(min(_SEARCH_BYTES, high - base) + _HEADER_BYTES - 1)
+        headers = [struct.unpack_from("<8sI", window, at) for at in range(len(window) - _HEADER_BYTES + 1)]
+        is_header = masked_checksums([length for length, _ in headers]) == [stored for _, stored in headers]
+        if is_header.any():
+            return base + int(np.argmax(is_header))
+    return None
+
+
+def _runs(frames: Frames, high: int, run_bytes: int) -> Iterator[tuple[int, int, int, bool]]:
+    start = stop = frames.offset
+    n_records = 0
+    for _ in frames:
+        if stop >= high or stop - start >= run_bytes:
+            yield start, stop, n_records, False
+            if stop >= high:
+                return
+            start, n_records = stop, 0
+        stop, n_records = frames.offset, n_records + 1
+    yield start, min(stop + _HEADER_BYTES, frames.stop), n_records, True
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     scheme, host = urlsplit(path)[:2]
     location = path.removeprefix(f"{scheme}:").removeprefix(f"//{host}")

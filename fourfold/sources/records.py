@@ -7,12 +7,13 @@ decoded, else 'bad_checksum' or 'undecodable'. A last row tells how the file end
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fourfold.kernels import records
 from fourfold.kernels.records import BAD_CHECKSUM, BAD_LENGTH, CLEAN, CUT, DECODED, UNDECODABLE
 from fourfold.operators.learning.examples import VALID, example_status
+from fourfold.plans.lineage import checkpoint
 from fourfold.plans.sizing import partitions_for
 from fourfold.sources.folders import Folder, read_files
 from fourfold.sources.outputs import refuse_any
@@ -39,8 +40,7 @@ def read_records(spark: SparkSession, path: str, run_bytes: int = RUN_BYTES) ->
     """Scan the record files below `path`, adding each file's `path`, `shard` and `file_id`.
 
     The first number in a file's name is its shard; a second one orders a shard's files. A file of
-    more than `run_bytes` is never loaded whole: one task walks its headers to cut it into runs of
-    records, and many tasks decode those.
+    more than `run_bytes` is cut into runs of records, so that no task has to read all of it.
     """
     files = read_files(spark, path)
     is_large = F.col("length") > run_bytes
@@ -50,11 +50,9 @@ def read_records(spark: SparkSession, path: str, run_bytes: int = RUN_BYTES) ->
         small.coalesce(partitions_for(spark, sizes.get(False, 0), MIN_BYTES_PER_TASK))
     )
     if True in sizes:
-        runs = files.where(is_large).select("path", "length").mapInArrow(
-            partial(records.cut_files, run_bytes=run_bytes),
-            "path string, first_pos bigint, start bigint, stop bigint",
-        )
-        dealt = runs.repartition(partitions_for(spark, sizes[True], run_bytes), "path", "start")
+        tasks = partitions_for(spark, sizes[True], run_bytes)
+        runs = _cut_into_runs(files.where(is_large).select("path", "length"), run_bytes, tasks)
+        dealt = runs.repartition(tasks, "path", "start")
         large = dealt.mapInArrow(records.decode_runs, f"path string, {_RECORD_COLUMNS}")
         decoded = decoded.unionByName(_with_status(large))
     numbers = F.regexp_extract_all(F.substring_index("path", "/", -1), F.lit(_NAME_NUMBERS), 0)
@@ -115,6 +113,34 @@ def write_record_files(files: DataFrame, path: str) -> str:
     return path
 
 
+def _cut_into_runs(files: DataFrame, run_bytes: int, tasks: int) -> DataFrame:
+    """(path, first_pos, start, stop) runs of whole records, for (path, length) files.
+
+    Every byte range looks for its first header on its own. A payload can imitate a header, so a
+    file's runs are trusted only if each starts where the one before stops; any other file is walked
+    from its beginning. The windows see one row per run.
+    """
+    find = partial(records.find_runs, run_bytes=run_bytes)
+    schema = "path string, start bigint, stop bigint, n_records bigint, is_last boolean"
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+
+    ranges = files.selectExpr("*", f"explode(sequence(0L, length - 1, {run_bytes}L)) AS low")
+    ranges = ranges.selectExpr("*", f"low + {run_bytes}L AS high").repartition(tasks, "path", "low")
+    guessed = checkpoint(
+        ranges.mapInArrow(find, schema)
+        .withColumn("is_past_end", F.coalesce(F.bool_or("is_last").over(earlier), F.lit(False)))
+        .withColumn("joins_up", F.col("start") == F.coalesce(F.max("stop").over(earlier), F.lit(0)))
+        .where("NOT is_past_end")
+    ).frame
+    misled = guessed.where("NOT joins_up").select("path")
+    walked = files.join(misled, "path", "semi").selectExpr("*", "0L AS low", "length AS high")
+    runs = guessed.join(misled, "path", "anti").unionByName(
+        walked.mapInArrow(find, schema), allowMissingColumns=True
+    )
+    first_pos = F.coalesce(F.sum("n_records").over(earlier), F.lit(0)).alias("first_pos")
+    return runs.select("path", first_pos, "start", "stop")
+
+
 def _with_status(decoded: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     status = F.when(outcome == DECODED, example_status()).otherwise(outcome)

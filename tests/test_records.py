@@ -59,7 +59,7 @@ def test_audit_example_files(spark, data_dir):
     assert_same_rows(tuples(learning.audit_example_files(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize("run_bytes", [1, 150])
+@pytest.mark.parametrize("run_bytes", [1, 37, 150])
 def test_files_cut_into_runs_read_as_whole_ones_do(spark, odd_dir, run_bytes):
     folder = exported_files(spark, odd_dir)
     columns = "shard", "file_id", "pos", "status", "label", "feat_index"
@@ -67,6 +67,15 @@ def test_files_cut_into_runs_read_as_whole_ones_do(spark, odd_dir, run_bytes):
     assert_same_rows(tuples(read_records(spark, folder, run_bytes).select(*columns)), tuples(whole))
 
 
+def test_a_payload_that_imitates_records_does_not_mislead_the_cutting(spark, tmp_path):
+    inner = record_files.example(-1, [9], [9.0])
+    note = record_files.field(1, record_files.field(1, inner * 6))
+    outer = record_files.record(record_files.payload(("label", record_files.integers([1])), ("note", note)))
+    (tmp_path / "shard0").write_bytes(outer * 5)
+    found = read_records(spark, str(tmp_path), run_bytes=200).select("pos", "status", "label")
+    assert sorted(tuples(found)) == [(pos, "valid", 1) for pos in range(5)]
+
+
 def test_shard_and_order_come_from_the_file_name(spark, tmp_path):
     folder = tmp_path / "day 9"
     folder.mkdir()
