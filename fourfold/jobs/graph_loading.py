@@ -62,7 +62,7 @@ def build_graph(vertex_lines: DataFrame, edge_lines: DataFrame, output: Output)
 
 def store_vertices(vertices: DataFrame, store: Store) -> None:
     """Start a store's vertex table, unless it has been started already."""
-    store.commit("initial", replace={VERTICES: vertices})
+    store.start({VERTICES: vertices})
 
 
 def merge_vertices(lines: DataFrame, store: Store, batch: str) -> DataFrame:

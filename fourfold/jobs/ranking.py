@@ -52,8 +52,8 @@ def rank_edge_list(
 
 def store_ranks(edges: DataFrame, iterations: int, store: Store) -> DataFrame:
     """Rank a graph for the first time, and store its edges and ranks for later refreshes."""
-    if not store.has("initial"):
-        store.commit("initial", replace={EDGES: edges, RANKS: pagerank(edges, iterations)})
+    if store.is_new():
+        store.start({EDGES: edges, RANKS: pagerank(edges, iterations)})
     return store.read(RANKS)
 
 

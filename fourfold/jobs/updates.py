@@ -26,7 +26,7 @@ UNUSABLE_UPDATES = Table("quarantine", SCHEMAS["weight_updates"])
 def store_model(weights: DataFrame, store: Store) -> None:
     """Start a store's model from saved weights, unless it has been started already."""
     model = repaired_weights(weights).selectExpr("*", "0L AS n_updates", "bigint(NULL) AS last_iteration")
-    store.commit("initial", replace={MODEL: model})
+    store.start({MODEL: model})
 
 
 def apply_update_log(log: DataFrame, store: Store, batch: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.plans.joins import HotKeys, find_hot_keys
-from fourfold.plans.lineage import checkpoint, pinned
+from fourfold.plans.lineage import Snapshot, checkpoint, pinned
 from fourfold.plans.sizing import fits_broadcast, partitions_for, shuffle_partitions
 
 # Passes are chained into one plan; this many keep planning cheap and checkpoints rare.
@@ -29,7 +29,8 @@ class Links:
 
     Every vertex also has a link to itself, with no edges unless it has real self-loops. That link
     keeps vertices without incoming edges in the result and lets a pass read their earlier state
-    without a second join, so a chain of passes uses each state only once.
+    without a second join, so a chain of passes uses each state only once. `hot_sources` is None
+    when states are broadcast.
     """
 
     rows: DataFrame
@@ -75,23 +76,11 @@ def laid_out(edges: DataFrame, state_width: int, both_ways: bool = False) -> Ite
     partial aggregates.
     """
     spark = edges.sparkSession
-    kinds = ["src, dst, 1L, 0L", "src, src, 0L, 0L", "dst, dst, 0L, 0L"]
-    if both_ways:
-        kinds.append("dst, src, 0L, 1L")
-    links = checkpoint(
-        edges.selectExpr(f"stack({len(kinds)}, {', '.join(kinds)}) AS (src, dst, forward, backward)")
-        .groupBy("src", "dst")
-        .agg(F.expr("sum(forward) AS forward"), F.expr("sum(backward) AS backward")),
-        n_vertices="count_if(src = dst)",
-    )
+    links = _distinct_links(edges, both_ways)
     n_vertices = links.totals["n_vertices"]
     if fits_broadcast(spark, n_vertices * (1 + state_width), MAX_STATE_BROADCAST_BYTES):
         hot = None
-        tasks = partitions_for(spark, links.rows, MIN_LINKS_PER_TASK)
-        if tasks == 1:
-            yield Links(links.frame.coalesce(1), n_vertices, hot)
-            return
-        arranged = links.frame.repartition(tasks, "dst")
+        arranged = links.frame.repartition(partitions_for(spark, links.rows, MIN_LINKS_PER_TASK), "dst")
     else:
         hot = find_hot_keys(links.frame, "src")["src"]
         keys = ["src", hot.salt] if hot.slices else ["src"]
@@ -99,3 +88,15 @@ def laid_out(edges: DataFrame, state_width: int, both_ways: bool = False) -> Ite
         arranged = sliced.repartition(shuffle_partitions(spark), *keys).sortWithinPartitions(*keys)
     with pinned(arranged) as rows:
         yield Links(rows, n_vertices, hot)
+
+
+def _distinct_links(edges: DataFrame, both_ways: bool) -> Snapshot:
+    kinds = ["src, dst, 1L, 0L", "src, src, 0L, 0L", "dst, dst, 0L, 0L"]
+    if both_ways:
+        kinds.append("dst, src, 0L, 1L")
+    return checkpoint(
+        edges.selectExpr(f"stack({len(kinds)}, {', '.join(kinds)}) AS (src, dst, forward, backward)")
+        .groupBy("src", "dst")
+        .agg(F.expr("sum(forward) AS forward"), F.expr("sum(backward) AS backward")),
+        n_vertices="count_if(src = dst)",
+    )

@@ -1,21 +1,16 @@
 """Experiments that train several models to compare them. All take valid examples."""
 
 import time
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.operators.learning.asynchronous import async_steps
 from fourfold.operators.learning.curves import learning_curve, schedule
-from fourfold.operators.learning.examples import (
-    ENTRY_LISTS,
-    N_WORKERS,
-    WORKER_OF_SHARD,
-    training_shards,
-)
+from fourfold.operators.learning.examples import ENTRY_LISTS, N_WORKERS, WORKER_OF_SHARD, training_shards
 from fourfold.operators.learning.metrics import error_counts
 from fourfold.operators.learning.model import blank_model
 from fourfold.operators.learning.scoring import LEARNING_RATE, is_error, log_loss, sparse_margins
@@ -27,6 +22,11 @@ from fourfold.plans.sizing import partitions_for
 
 MIN_EXAMPLES_PER_TASK = 2_000
 
+_RACE_SCHEMA = (
+    "trainer string, n_steps bigint, mean_step_seconds double, target_error_pct double, "
+    "steps_to_target bigint, seconds_to_target double, final_error_pct double"
+)
+
 
 def learning_rate_sweep(split: ShardSplit, rates: Sequence[float], steps: int) -> DataFrame:
     """Train a model per rate, applied to the mean step of a batch, and rank them on the hold-out."""
@@ -109,38 +109,42 @@ def daily_backtest(examples: DataFrame, model: Snapshot) -> DataFrame:
 def time_to_error(split: ShardSplit, steps: int) -> DataFrame:
     """Race the two trainers over one pass of the data in `steps` steps; one row for each.
 
-    The target is the lowest hold-out error that both reach. Evaluation is not timed, and the
-    trainers take their steps in turn so that neither alone meets a cold or a busy cluster.
+    The target is the lowest hold-out error that both reach. Evaluation is not timed.
+    """
+    if not split.holdout:
+        return summary_frame(split.spark, [], _RACE_SCHEMA)
+    models, seconds = _race(split, steps)
+    errors = {name: _holdout_errors(split, trained) for name, trained in models.items()}
+    target = max(map(min, errors.values()))
+    report = []
+    for name, percentages in errors.items():
+        needed = next(k for k, error in enumerate(percentages, start=1) if error <= target)
+        mean_step, to_target = sum(seconds[name]) / steps, sum(seconds[name][:needed])
+        report.append((name, steps, mean_step, target, needed, to_target, percentages[-1]))
+    return summary_frame(split.spark, report, _RACE_SCHEMA)
+
+
+def _race(split: ShardSplit, steps: int) -> tuple[dict[str, list[Snapshot]], dict[str, list[float]]]:
+    """Each trainer's model after each step, and the seconds that the step took.
+
+    The trainers step in turn, so that neither alone meets a cold or a busy cluster.
     """
-    spark = split.spark
     size = split.batch_size_for(steps)
     trainers = {
         "synchronous": partial(sync_step, split, rates={"": stable_rate(size)}),
         "asynchronous": partial(async_steps, split),
     }
-    evaluations = list(schedule(range(1, steps + 1), 1, len(split.holdout)))
-    models = {name: [blank_model(spark)] for name in trainers}
-    seconds = {name: [] for name in trainers}
-    for step in range(len(evaluations)):
+    models, seconds = defaultdict(list), defaultdict(list)
+    for step in range(steps):
         for name, take_step in trainers.items():
+            model = models[name][-1] if step else blank_model(split.spark)
             started = time.perf_counter()
-            models[name].append(take_step(models[name][-1], reads_of(step, size)))
+            models[name].append(take_step(model, reads_of(step, size)))
             seconds[name].append(time.perf_counter() - started)
+    return models, seconds
 
-    errors = {}
-    for name in trainers if evaluations else ():
-        curve = learning_curve(split, list(zip(evaluations, models[name][1:], strict=True)))
-        errors[name] = [row.error_pct for row in sorted(curve.collect())]
-    report = []
-    for name, percentages in errors.items():
-        target = max(map(min, errors.values()))
-        reached = next(k for k, error in enumerate(percentages) if error <= target)
-        elapsed = list(accumulate(seconds[name]))
-        report.append(
-            (name, steps, elapsed[-1] / steps, target, reached + 1, elapsed[reached], percentages[-1])
-        )
-    schema = (
-        "trainer string, n_steps bigint, mean_step_seconds double, target_error_pct double, "
-        "steps_to_target bigint, seconds_to_target double, final_error_pct double"
-    )
-    return summary_frame(spark, report, schema)
+
+def _holdout_errors(split: ShardSplit, models: Sequence[Snapshot]) -> list[float]:
+    in_full = schedule(range(len(models)), 1, len(split.holdout))
+    curve = learning_curve(split, list(zip(in_full, models, strict=True)))
+    return [row.error_pct for row in sorted(curve.collect())]

@@ -2,7 +2,8 @@
 
 Each commit is a new folder `<number>-<tag>` that counts only once its marker file exists. A stop
 therefore leaves the old state or the new one, a tag that is sent again is ignored, and readers of
-an older state are never disturbed. A store has one writer at a time.
+an older state are never disturbed. A store has one writer at a time. Tags that begin with an
+underscore are the package's own.
 """
 
 import posixpath
@@ -54,6 +55,15 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return not any(self.folder.glob_descending(f"{_ANY_NUMBER}-*/{_MARKER}"))
+
+    def start(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Give a new store its first tables. A store that is in use is left as it is."""
+        if self.is_new():
+            self.commit("_start", replace=tables)
+
     def has(self, tag: str) -> bool:
         """Whether a commit with this tag is complete."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", tag):

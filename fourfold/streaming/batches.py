@@ -24,7 +24,7 @@ def for_each_batch(
     """
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = f"_batch-{batch_id}"
         if store.has(tag):
             # The tables have it already, but Spark's own state advances only if the batch is run.
             rows.write.format("noop").mode("append").save()

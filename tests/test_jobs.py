@@ -171,6 +171,13 @@ def test_an_update_counts_once_across_logs(spark, store):
     assert tuples(store.read(updates.UNUSABLE_UPDATES)) == [rows[1]]
 
 
+def test_starting_a_store_that_is_in_use_changes_nothing(spark, store):
+    log = spark.createDataFrame([(1, 10, 0, 1, 0.5)], SCHEMAS["weight_updates"])
+    updates.apply_update_log(log, store, "a")
+    updates.store_model(spark.createDataFrame([(1, 9.0)], SCHEMAS["model_weights"]), store)
+    assert tuples(store.read(updates.MODEL)) == [(1, 1.5, 1, 10)]
+
+
 def test_records_are_loaded_by_shard_and_faults_are_quarantined(spark, odd_dir, out):
     files = read_table(spark, odd_dir, "example_files")
     for _ in range(2):

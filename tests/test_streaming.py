@@ -39,7 +39,7 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(
     mark, stops = Folder.touch, ["after", "before"]
 
     def unreliable_mark(marker):
-        stop = stops.pop() if stops and "batch-1" in marker.path else None
+        stop = stops.pop() if stops and "_batch-1" in marker.path else None
         if stop != "before":
             mark(marker)
         if stop:
@@ -51,7 +51,7 @@ def test_stops_on_either_side_of_a_commit_lose_and_double_nothing(
             drain(job(stream, *arguments, shaky))
     drain(job(stream, *arguments, shaky))
 
-    assert shaky.has("batch-2")
+    assert shaky.has("_batch-2")
     for table in tables:
         expected = tuples(steady.read(table))
         assert expected
