@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.fourfold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -31,6 +32,11 @@ def fits_broadcast(spark: SparkSession, n_values: int, limit: int = DEFAULT_BROA
     return n_values * BYTES_PER_VALUE <= int(spark.conf.get(BROADCAST_SETTING, str(limit)))
 
 
+def broadcast_if_small(table: DataFrame, n_values: int) -> DataFrame:
+    """Mark a join side whose counted size is `n_values` numbers: to be broadcast if it fits, else shuffled."""
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, n_values) else table.hint("merge")
+
+
 def smallest_heap(spark: SparkSession) -> int:
     """The bytes of the smallest JVM heap that a broadcast table has to fit in."""
     context = spark.sparkContext
