@@ -2,7 +2,6 @@
 
 Each level finds vertices that certainly belong together, merges them, and goes on with the much
 smaller graph that remains. Long chains and rings thus take a few levels, not a pass per link.
-Leftover pieces that are counted to be small are finished side by side within tasks.
 
 Vertices are renamed by `xxhash64`, which maps 64-bit ids one to one. Ids that rise along a chain
 would make the least label crawl; hashed names are in random order.
@@ -10,18 +9,16 @@ would make the least label crawl; hashed names are in random order.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.kernels.leftovers import MAX_LINKS_PER_PIECE, merge_cycles
 from fourfold.operators.graph.core import Graph, with_both_ends
 from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out, own
 from fourfold.operators.graph.structure import degrees
 from fourfold.plans.joins import lookup, lookup_each
 from fourfold.plans.lineage import Snapshot, checkpoint
 
-# One level: each vertex's `merged` name, and the (piece, src, dst) links still to resolve, if any.
-# No cycle of those links spans two pieces.
+# One level: each vertex's `merged` name, and the (src, dst) links still to resolve, if any.
 _Level = Callable[[Links, int], tuple[Snapshot, DataFrame | None]]
 
 
@@ -33,6 +30,14 @@ def connected_components(graph: Graph) -> DataFrame:
     return lookup(roots.frame, _summaries(roots), "root", rows=roots.rows).drop("root")
 
 
+def connected_roots(edges: DataFrame) -> Snapshot:
+    """(vertex_id, root) for the ends of `edges`, where `root` is the least id of their component.
+
+    Ids serve as their own names here, so they should be in no order, as hashes are.
+    """
+    return _find_roots(edges, _merge_neighbors)
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """Groups of vertices that all reach each other: (vertex_id, component, component_size).
 
@@ -61,33 +66,24 @@ def _contract(
 ) -> Snapshot:
     """(vertex_id, root) for `ids`, where two vertices share a root if any level merged them."""
     named = edges.where("src != dst").select(rename("src").alias("src"), rename("dst").alias("dst"))
-    roots = _find_roots(named, level, depth=0)
+    roots = _find_roots(named, level)
     return checkpoint(_follow(ids.withColumn("merged", rename("vertex_id")), roots))
 
 
-def _find_roots(edges: DataFrame, level: _Level, depth: int) -> Snapshot:
-    """(vertex_id, root) for the ends of `edges`: one level's merges, followed by all later ones."""
-    with laid_out(edges, state_width=3, both_ways=True) as links:
-        merges, remaining = level(links, depth)
-        if remaining is None:
-            return Snapshot(merges.frame.selectExpr("vertex_id", "merged AS root"), merges.rows)
-        small, large = _split_by_piece_size(checkpoint(remaining.distinct()))
-    later = small.applyInArrow(merge_cycles, "vertex_id bigint, root bigint")
-    if large is not None:
-        later = later.union(_find_roots(large, level, depth + 1).frame)
-    return Snapshot(_follow(merges.frame, checkpoint(later)), merges.rows)
-
-
-def _split_by_piece_size(links: Snapshot) -> tuple[GroupedData, DataFrame | None]:
-    """The small pieces, packed into groups of about one piece's limit, and any large ones."""
-    group = F.pmod("piece", F.lit(links.rows // MAX_LINKS_PER_PIECE + 1))
-    if links.rows <= MAX_LINKS_PER_PIECE:
-        return links.frame.groupBy(group), None
-    sizes = links.frame.groupBy("piece").agg(F.count("*").alias("n_links"))
-    too_large = checkpoint(sizes.where(F.col("n_links") > MAX_LINKS_PER_PIECE))
-    marked = lookup(links.frame, too_large.frame, "piece", "left", rows=too_large.rows)
-    large = marked.where("n_links IS NOT NULL") if too_large.rows else None
-    return marked.where("n_links IS NULL").groupBy(group), large
+def _find_roots(edges: DataFrame, level: _Level) -> Snapshot:
+    """(vertex_id, root) for the ends of `edges`: contract until no link is left, then undo the levels."""
+    levels = []
+    while edges is not None:
+        with laid_out(edges, state_width=3, both_ways=True) as links:
+            merges, remaining = level(links, len(levels))
+            left = None if remaining is None else checkpoint(remaining.distinct())
+        levels.append(merges)
+        edges = left.frame if left and left.rows else None
+    last = levels.pop()
+    roots = Snapshot(last.frame.selectExpr("vertex_id", "merged AS root"), last.rows)
+    for merges in reversed(levels):
+        roots = checkpoint(_follow(merges.frame, roots))
+    return roots
 
 
 def _follow(merges: DataFrame, roots: Snapshot) -> DataFrame:
@@ -105,7 +101,7 @@ def _merge_neighbors(links: Links, _depth: int) -> tuple[Snapshot, DataFrame | N
     merges = checkpoint(names, n_changed="count_if(changed)")
     if not merges.totals["n_changed"]:
         return merges, None
-    return merges, _between_merged(with_both_ends(links.rows, merges, "merged"), piece="0L")
+    return merges, _between_merged(with_both_ends(links.rows, merges, "merged"))
 
 
 def _merge_cycles(links: Links, depth: int) -> tuple[Snapshot, DataFrame]:
@@ -133,8 +129,8 @@ def _merge_cycles(links: Links, depth: int) -> tuple[Snapshot, DataFrame]:
         if not merges.totals["n_changed"]:
             ends = with_both_ends(edges, merges, "merged", "ancestor", "descendant")
             inside = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-            return merges, _between_merged(inside, piece="xxhash64(src_ancestor, src_descendant)")
-    return merges, _between_merged(with_both_ends(edges, merges, "merged"), piece="0L")
+            return merges, _between_merged(inside)
+    return merges, _between_merged(with_both_ends(edges, merges, "merged"))
 
 
 def _jump(labels: Snapshot) -> DataFrame:
@@ -145,9 +141,8 @@ def _jump(labels: Snapshot) -> DataFrame:
     return jumped.selectExpr("vertex_id", "next_ancestor AS ancestor", "next_descendant AS descendant")
 
 
-def _between_merged(ends: DataFrame, piece: str) -> DataFrame:
-    apart = ends.where("src_merged != dst_merged")
-    return apart.selectExpr(f"{piece} AS piece", "src_merged AS src", "dst_merged AS dst")
+def _between_merged(ends: DataFrame) -> DataFrame:
+    return ends.where("src_merged != dst_merged").selectExpr("src_merged AS src", "dst_merged AS dst")
 
 
 def _summaries(roots: Snapshot) -> DataFrame:

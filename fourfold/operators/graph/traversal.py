@@ -1,16 +1,19 @@
 """Values that spread from vertex to vertex: shortest paths and community labels."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.kernels.leftovers import MAX_LINKS_PER_PIECE, finish_paths
-from fourfold.operators.graph.core import Graph, triplets
-from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out, own
+from fourfold.operators.graph.core import graph_from_edges
+from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out
 from fourfold.plans.actions import summary_frame
 from fourfold.plans.joins import lookup
 from fourfold.plans.lineage import Snapshot, checkpoint
+from fourfold.plans.sizing import broadcast_if_small, partitions_for
+
+MIN_PATHS_PER_TASK = 100_000
 
 _PATHS_SCHEMA = "vertex_id bigint, hops bigint, via bigint"
 
@@ -18,53 +21,43 @@ _PATHS_SCHEMA = "vertex_id bigint, hops bigint, via bigint"
 def shortest_hops(edges: DataFrame, start: int | None) -> DataFrame:
     """(vertex_id, hops, via) for the shortest directed paths from `start`; null if unreachable.
 
-    `via` is the least vertex that is one hop nearer and has an edge to this one. Whenever most
-    vertices have been reached, the search goes on over only the links into the rest, so a long
-    thin tail does not cost a pass over the whole graph per hop.
+    `via` is the least vertex that is one hop nearer and has an edge to this one. Each hop joins only
+    its frontier to the links. Whenever most vertices have been reached, the search goes on over only
+    the links into the rest, so a long thin tail does not cost a scan of the whole graph per hop.
     """
-    frontier = summary_frame(edges.sparkSession, [(start, 0, None)], _PATHS_SCHEMA)
-    found = []
-    while True:
-        with laid_out(edges, state_width=3) as links:
-            paths = _search(links, frontier)
-            if not paths.totals["n_frontier"]:
-                found.append(paths.frame)
-                break
-            ahead = _links_ahead(links, paths)
-        if ahead.rows <= MAX_LINKS_PER_PIECE:
-            tail = ahead.frame.groupBy().applyInArrow(finish_paths, _PATHS_SCHEMA)
-            found += [paths.frame.where("hops IS NOT NULL"), tail]
-            break
-        found.append(paths.frame.where("hops IS NOT NULL AND NOT is_frontier"))
-        edges, frontier = ahead.frame, paths.frame.where("is_frontier").drop("is_frontier")
-    return reduce(DataFrame.union, (part.select("vertex_id", "hops", "via") for part in found))
-
-
-def _search(links: Links, frontier: DataFrame) -> Snapshot:
-    """Search outwards until nothing new is reached, or what is left is worth setting apart."""
-    state = links.vertices().join(frontier, "vertex_id", "left")
-    state = state.selectExpr("*", "hops IS NOT NULL AS is_frontier")
-    while True:
-        for _ in range(PASSES_PER_CHECKPOINT):
-            state = links.gather(
-                state,
-                senders="is_frontier",
-                hops=f"coalesce({own('hops')}, min(hops) + 1)",
-                via=f"nvl2({own('hops')}, {own('via')}, min(if(is_frontier, src, NULL)))",
-                is_frontier=f"{own('hops')} IS NULL AND min(hops) IS NOT NULL",
-            )
-        saved = checkpoint(state, n_frontier="count_if(is_frontier)", n_left="count_if(hops IS NULL)")
-        is_little_left = 2 * saved.totals["n_left"] < max(saved.rows, MAX_LINKS_PER_PIECE)
-        if is_little_left or not saved.totals["n_frontier"]:
-            return saved
-        state = saved.frame
-
-
-def _links_ahead(links: Links, paths: Snapshot) -> Snapshot:
-    """(src, dst, dst_hops): the links into unreached vertices, and the frontier's to themselves."""
-    graph = Graph(paths.frame.drop("via"), links.rows.select("src", "dst"))
-    ahead = triplets(graph, ["dst"], paths.rows).where("dst_hops IS NULL OR (dst_is_frontier AND src = dst)")
-    return checkpoint(ahead.drop("dst_is_frontier"))
+    frontier = Snapshot(summary_frame(edges.sparkSession, [(start, 0, None)], _PATHS_SCHEMA), 1)
+    found, ahead = [frontier.frame], edges
+    while frontier.rows:
+        with laid_out(ahead, state_width=2) as links:
+            reached = frontier
+            for hop in count(1):
+                frontier = checkpoint(next_frontier(links, frontier.frame, reached))
+                reached = _extended(reached, frontier, save=hop % PASSES_PER_CHECKPOINT == 0)
+                if not frontier.rows or (hop >= PASSES_PER_CHECKPOINT and 2 * reached.rows > links.n_vertices):
+                    break
+            found.append(reached.frame)
+            if frontier.rows:
+                ahead = _links_ahead(links, reached)
+    return graph_from_edges(edges).vertices.join(reduce(DataFrame.union, found).distinct(), "vertex_id", "left")
+
+
+def next_frontier(links: Links, frontier: DataFrame, reached: Snapshot) -> DataFrame:
+    """The paths that are one link longer than those of `frontier` and end at a vertex not yet `reached`."""
+    offers = links.gather(frontier.select("vertex_id", "hops"), hops="min(hops) + 1", via="min(src)")
+    return offers.join(broadcast_if_small(reached.frame.select("vertex_id"), reached.rows), "vertex_id", "anti")
+
+
+def _extended(reached: Snapshot, frontier: Snapshot, save: bool) -> Snapshot:
+    paths, rows = reached.frame.union(frontier.frame), reached.rows + frontier.rows
+    if not save:
+        return Snapshot(paths, rows)
+    return checkpoint(paths.coalesce(partitions_for(paths.sparkSession, rows, MIN_PATHS_PER_TASK)))
+
+
+def _links_ahead(links: Links, reached: Snapshot) -> DataFrame:
+    targets = reached.frame.selectExpr("vertex_id AS dst", "hops")
+    marked = lookup(links.rows.select("src", "dst"), targets, "dst", "left", rows=reached.rows)
+    return checkpoint(marked.where("hops IS NULL").drop("hops")).frame
 
 
 def label_communities(edges: DataFrame, passes: int) -> DataFrame:

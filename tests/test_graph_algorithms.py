@@ -68,20 +68,15 @@ def test_hops_from_top_vertex(spark, data_dir):
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_components_of_deep_graphs(spark, shape, monkeypatch):
-    # So low a limit makes these graphs take several levels, as a large one would.
-    monkeypatch.setattr(components, "MAX_LINKS_PER_PIECE", 50)
+def test_components_of_deep_graphs(spark, shape):
     edges = spark.createDataFrame(SHAPES[shape], SCHEMA)
     connected = components.connected_components(graph_from_edges(edges))
     assert_same_rows(tuples(connected), _connected(SHAPES[shape]))
     assert_same_rows(tuples(components.strong_components(edges)), _strong(SHAPES[shape]))
 
 
-@pytest.mark.parametrize(
-    ("shape", "max_links"), [("long ring", 10_000), ("chain of rings", 50), ("sparse random", 0)]
-)
-def test_paths_have_no_depth_limit(spark, shape, max_links, monkeypatch):
-    monkeypatch.setattr(traversal, "MAX_LINKS_PER_PIECE", max_links)
+@pytest.mark.parametrize("shape", ["long ring", "chain of rings", "sparse random"])
+def test_paths_have_no_depth_limit(spark, shape):
     edges = SHAPES[shape]
     found = traversal.shortest_hops(spark.createDataFrame(edges, SCHEMA), start=edges[0][0])
     assert_same_rows(tuples(found), _paths(edges, edges[0][0]))
