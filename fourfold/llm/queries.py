@@ -1,12 +1,19 @@
 """The corpus operators, with production settings, applied to the `documents` table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fourfold.llm.expressions import words
+from fourfold.llm.licenses import scan_licenses
 from fourfold.llm.mixing import PLAN_COLUMNS, plan_mix, rotating_schedules
+from fourfold.llm.near_duplicates import Likeness, near_duplicate_classes
 from fourfold.llm.packing import cut_pieces, pack_pieces
+from fourfold.llm.personal_data.model import default_span_model
+from fourfold.llm.personal_data.redaction import find_personal_data
 from fourfold.llm.quality import assess_quality
+from fourfold.llm.substrings import remove_repeated_spans
 from fourfold.llm.token_records import write_token_records
+from fourfold.llm.toxicity import fit_toxicity, score_toxicity
 from fourfold.llm.vocabulary import tokenizer_path
 from fourfold.plans.lineage import scratch_path
 from fourfold.plans.sizing import spread_small_scan
@@ -33,6 +40,59 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("text", "clean_text").withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth that is held out."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = spark.read.schema(LABELS_SCHEMA).parquet(table_path(data_dir, "labels"))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.85 on three-word shingles."""
+    return near_duplicate_classes(read_documents(spark, data_dir), Likeness(shingle_words=3, min_percent=85))
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 20 that occur earlier, and a digest of the rest."""
+    cleaned = remove_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"), min_words=20)
+    digest = F.sha2(F.array_join(words(F.col("clean_text")), " "), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that format alone proves."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    proven = F.filter("spans", lambda span: span.is_proven)
+    return find_personal_data(read_documents(spark, data_dir), default_span_model(spark)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where the firm phrases stand."""
+    return scan_licenses(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(firm_detections)) AS n_base",
+        "bigint(array_min(firm_detections.start)) AS first_word",
+        "bigint(array_max(firm_detections.start)) AS last_word",
+        "array_join(sort_array(array_distinct(firm_detections.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, in the order of their first readings."""
     docs = read_documents(spark, data_dir)
