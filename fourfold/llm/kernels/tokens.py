@@ -1,60 +1,83 @@
-"""Token ids of whole texts, with each distinct word of a batch encoded only once."""
+"""Token ids of whole texts, with each distinct word encoded only once per task."""
 
+import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from fourfold.llm.kernels.texts import binaries, bounds_of, enumerate_runs, flat_bytes, portions
+from fourfold.llm.kernels.texts import binaries, enumerate_runs, flat_bytes, portions
 
-PORTION_BYTES = 40 << 20
-STRINGS_PER_CALL = 4096
+PORTION_BYTES = 2 << 20
+MAX_CACHE_BYTES = 96 << 20
 
 # The next-to-last UTF-8 bytes of all white space characters outside ASCII.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
-_PROBE = "It's one of the 12,345 cafés, isn't it?  Yes.\n\nSo it is... \t(e.g. U.S.A., x.y) "
+_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+_BYTES_PER_CACHE_ENTRY = 120
+_PROBE = "It's one of the 12,345 cafés, isn't it?  Yes.\n\nSo ÉTÉ is... \t(e.g. U.S.A., x.y) camelCase Straße "
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    Most tokenizers never merge across the end of a word, so a text can be encoded word by word.
-    One that encodes a probe differently that way is given whole texts instead.
+    Most tokenizers never merge across the end of a word, and prepare a word of plain letters one
+    letter at a time. Texts are then encoded word by word, and plain words go straight to the
+    tokenizer's model. A tokenizer that encodes a probe differently that way is given whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_by_word(probe)[0], self._encode_each(probe)[0])
+        self._tokenize = self.tokenizer.model.tokenize
+        self._spelling = [self._prepared(chr(code)) for code in range(256)]
+        self._cache: dict[str, bytes] = {}
+        self._cached_bytes = 0
+        self.by_word = self._encode_by_word(pa.array([_PROBE]))[0].tobytes() == self._encode_whole(_PROBE)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets that divide them."""
-        ids, bounds = self._encode_by_word(texts) if self.by_word else self._encode_each(texts)
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-
-    def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, counts = [np.empty(0, dtype="<u4")], []
-        for start in range(0, len(strings), STRINGS_PER_CALL):
-            some = strings.slice(start, STRINGS_PER_CALL).to_pylist()
-            lists = [each.ids for each in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(np.fromiter(chain.from_iterable(lists), dtype="<u4"))
-            counts.extend(map(len, lists))
-        return np.concatenate(parts), bounds_of(np.array(counts))
+        if self.by_word:
+            packed, offsets = self._encode_by_word(texts)
+        else:
+            packed, offsets = flat_bytes(pa.array(map(self._encode_whole, texts.to_pylist()), pa.large_binary()))
+        bounds = offsets // 4
+        return np.insert(packed.view(np.uint32), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._cached_bytes > MAX_CACHE_BYTES:
+            self._cache, self._cached_bytes = {}, 0
         data, offsets = flat_bytes(texts)
         is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binaries(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_each(words.dictionary.cast(pa.string()))
-        spelled = pa.LargeListArray.from_arrays(bounds, ids).take(words.indices)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        words, known = binaries(data, cuts).dictionary_encode(), self._cache.get
+        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        encoded = pa.array([known(word) or self._learn(word) for word in distinct], pa.large_binary())
+        packed, bounds = flat_bytes(encoded.take(words.indices))
+        return packed, bounds[np.searchsorted(cuts, offsets)]
+
+    def _learn(self, word: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
+            packed = array("I", [token.id for token in self._tokenize(word.translate(self._spelling))]).tobytes()
+        else:
+            packed = self._encode_whole(word)
+        self._cache[word] = packed
+        self._cached_bytes += _BYTES_PER_CACHE_ENTRY + len(word) + len(packed)
+        return packed
+
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _prepared(self, character: str) -> str:
+        """A character as the model sees it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = character if normalizer is None else normalizer.normalize_str(character)
+        return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
