@@ -4,38 +4,56 @@ The iterative ones save their weights as they go. Run again with the same inputs
 output folder, they continue from the last save and repeat neither examples nor log lines.
 """
 
+import math
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
-from itertools import batched
+from functools import partial, reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.jobs.examples import screen_records
-from fourfold.operators.learning.asynchronous import async_steps
-from fourfold.operators.learning.curves import CURVE_SCHEMA, Evaluation, learning_curve, schedule
+from fourfold.operators.learning.asynchronous import Lanes, async_update_log
+from fourfold.operators.learning.curves import (
+    CURVE_SCHEMA,
+    Evaluation,
+    by_iteration,
+    curve_along,
+    learning_curve,
+    schedule,
+)
 from fourfold.operators.learning.examples import ENTRY_LISTS, holdout_shard, training_shards, valid_examples
 from fourfold.operators.learning.lasso import fit_lasso
 from fourfold.operators.learning.metrics import error_rate
-from fourfold.operators.learning.model import blank_model, load_model, with_weights
+from fourfold.operators.learning.model import (
+    apply_updates,
+    blank_model,
+    load_model,
+    overlaid,
+    with_weights,
+    working_set,
+)
 from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.operators.learning.scoring import LEARNING_RATE, sparse_margins
 from fourfold.operators.learning.splits import ShardSplit, split_shards
-from fourfold.operators.learning.synchronous import stable_rate, steps_per_job, sync_steps
+from fourfold.operators.learning.synchronous import stable_rate, sync_steps
 from fourfold.plans.actions import fingerprint
-from fourfold.plans.lineage import Snapshot
+from fourfold.plans.lineage import Snapshot, checkpoint
 from fourfold.sources.error_log import append_error_log
 from fourfold.sources.folders import list_files
 from fourfold.sources.outputs import Output
-from fourfold.sources.records import read_records
+from fourfold.sources.records import read_examples
 from fourfold.sources.store import Progress, Table
 
 STOPS_PER_SAVE = 10
+MAX_STEPS_PER_STOP = 10
 HOLDOUT_LINE = "%d errors in %d hold-out examples (%s%%)"
 
 WEIGHTS = Table("weights", "feature bigint, weight double")
 CURVE = Table("curve", CURVE_SCHEMA)
 
+# Takes a model through stretches of iterations, and gives it back with the curve of the evaluations.
+_Leg = Callable[[Snapshot, Sequence[range], Sequence[Evaluation]], tuple[Snapshot, DataFrame]]
+
 
 def train_synchronously(
     spark: SparkSession,
@@ -61,12 +79,11 @@ def train_synchronously(
     due = sorted(_multiples(small_every, iterations) | _multiples(full_every, iterations))
     settings = "synchronous", iterations, batch_size, rate, small_every, full_every
     progress = _train(
-        split,
         output,
         run=fingerprint([list_files(spark, shard_path)], *settings),
         start=blank_model(spark),
-        advance=partial(sync_steps, split, batch_size=batch_size, rate=rate),
-        stops=sorted({*due, *_multiples(steps_per_job(batch_size), iterations), iterations}),
+        run_leg=partial(_synchronous_leg, split, batch_size, rate),
+        stops=sorted({*due, *_multiples(MAX_STEPS_PER_STOP, iterations), iterations}),
         evaluations=schedule(due, full_every, len(split.holdout)),
     )
     output.write_table("weights", progress.read(WEIGHTS))
@@ -77,28 +94,44 @@ def train_asynchronously(
     spark: SparkSession,
     shard_path: str,
     output_path: str,
+    iterations: int | None = None,
+    passes: int = 1,
     merges: int = 4,
+    lanes_per_worker: int = 1,
+    merge: str = "mean",
     rate: float = LEARNING_RATE,
+    small_every: int | None = None,
+    full_every: int = 100_000,
     strict: bool = False,
 ) -> DataFrame:
-    """Train from record files in one pass, with workers that see each other only at `merges`.
+    """Train from record files with workers that see each other's steps only at `merges` points.
+
+    In an iteration every worker steps on its next example. By default each passes once over its own.
+    Given `iterations`, or more `passes` of the largest worker, workers wrap round instead. `merge` is
+    'mean' or 'sum'. More `lanes_per_worker` let more tasks work, at the price of staler weights.
 
-    Hold-out error is logged at every merge, under the number of steps a worker has taken by then,
-    and on the whole hold-out at the end. Returns (feature, n_entries, weight).
+    Hold-out error goes to `logs` and the table `curve`, with iterations numbered from 0: a small
+    evaluation every `small_every` (by default at each merge), and a full one every `full_every` and
+    at the end. Returns (feature, n_entries, weight).
     """
-    _require_positive(merges)
+    _require_positive(iterations, passes, merges, small_every, full_every)
+    lanes, wrap = Lanes(lanes_per_worker, merge, rate), iterations is not None or passes > 1
     output = Output(spark, output_path, strict)
     split = _split_records(shard_path, output)
-    stops = [merge * split.batch_size_for(merges) for merge in range(1, merges + 1)]
+    last = (iterations or passes * max(map(len, split.workers.values()), default=0)) - 1
+    stops = sorted({math.ceil((last + 1) * (k + 1) / merges) for k in range(merges)} - {0})
+    small = _multiples(small_every, last) if small_every else {stop - 1 for stop in stops}
+    due = sorted(small | _multiples(full_every, last) | {stop - 1 for stop in stops[-1:]})
+    settings = "asynchronous", stops, lanes, wrap, small_every, full_every
     progress = _train(
-        split,
         output,
-        run=fingerprint([list_files(spark, shard_path)], "asynchronous", merges, rate),
+        run=fingerprint([list_files(spark, shard_path)], *settings),
         start=blank_model(spark),
-        advance=partial(async_steps, split, rate=rate),
+        run_leg=partial(_asynchronous_leg, split, lanes, wrap, math.gcd(small_every or 0, full_every)),
         stops=stops,
-        evaluations=schedule(stops, stops[-1], len(split.holdout)),
+        evaluations=schedule(due, full_every, len(split.holdout), last=last),
     )
+    output.write_table("curve", progress.read(CURVE))
     features = split.training().select(F.explode("feat_index").alias("feature"))
     counts = features.groupBy("feature").agg(F.count("*").alias("n_entries"))
     return output.write_table("weights", with_weights(counts, progress.read(WEIGHTS)))
@@ -110,11 +143,10 @@ def continue_training(examples: DataFrame, weights: DataFrame, steps: int, outpu
     split = split_shards(valid_examples(training_shards(examples)))
     batch_size = split.batch_size_for(steps)
     progress = _train(
-        split,
         output,
         run=fingerprint([split.training(), weights], "continued", steps),
         start=load_model(weights),
-        advance=partial(sync_steps, split, batch_size=batch_size, rate=stable_rate(batch_size)),
+        run_leg=partial(_synchronous_leg, split, batch_size, stable_rate(batch_size)),
         stops=range(1, steps + 1),
     )
     return output.write_table("weights", progress.read(WEIGHTS))
@@ -141,41 +173,70 @@ def _fit_and_report(examples: DataFrame, fit: Callable[[DataFrame], DataFrame],
 
 
 def _split_records(shard_path: str, output: Output) -> ShardSplit:
-    examples = screen_records(read_records(output.spark, shard_path), output)
+    examples = read_examples(output.spark, shard_path, quarantine=output)
     return split_shards(examples, order=("file_id", "path", "pos"))
 
 
-def _train(
+def _synchronous_leg(
     split: ShardSplit,
+    batch_size: int,
+    rate: float,
+    model: Snapshot,
+    stretches: Sequence[range],
+    evaluations: Sequence[Evaluation],
+) -> tuple[Snapshot, DataFrame]:
+    """Step on only the weights that the leg's examples hold; the rest of the model moves once, at its end."""
+    first, last = stretches[0].start, stretches[-1].stop
+    active, after = working_set(split.batch(range(first * batch_size, last * batch_size)), model), {}
+    for steps in stretches:
+        active = after[steps.stop] = sync_steps(split, active, steps, batch_size=batch_size, rate=rate)
+    points = [(point, after[point.iteration]) for point in evaluations if point.iteration in after]
+    return overlaid(model, active), learning_curve(split, points, base=model)
+
+
+def _asynchronous_leg(
+    split: ShardSplit,
+    lanes: Lanes,
+    wrap: bool,
+    logged_every: int,
+    model: Snapshot,
+    stretches: Sequence[range],
+    evaluations: Sequence[Evaluation],
+) -> tuple[Snapshot, DataFrame]:
+    """Merge after each stretch. Evaluations between merges see the lanes' steps up to their iteration."""
+    start, logs = model, []
+    for reads in stretches:
+        logs.append(async_update_log(split, model, reads, lanes=lanes, wrap=wrap, logged_every=logged_every))
+        model = checkpoint(apply_updates(model.frame, logs[-1]))
+    due = [point for point in evaluations if stretches[0].start <= point.iteration < stretches[-1].stop]
+    return model, curve_along(split, start.frame, by_iteration(reduce(DataFrame.union, logs)), due)
+
+
+def _train(
     output: Output,
     *,
     run: str,
     start: Snapshot,
-    advance: Callable[[Snapshot, range], Snapshot],
+    run_leg: _Leg,
     stops: Sequence[int],
     evaluations: Iterable[Evaluation] = (),
 ) -> Progress:
-    """`advance` the model through the iterations that `run` still lacks, from stop to stop.
+    """Take the model through the iterations that `run` still lacks, in legs of a few stops.
 
-    Every few stops, and at least halfway, weights and curve are saved together. The logs are
-    written from the saved curve, so an interruption neither loses nor repeats a line.
+    After each leg, and at least halfway, weights and curve are saved together. The logs are written
+    from the saved curve, so an interruption neither loses nor repeats a line.
     """
-    due = {evaluation.iteration: evaluation for evaluation in evaluations}
+    evaluations = list(evaluations)
     progress = Progress(output.spark, output.path(f"progress/{run}"))
     done = progress.steps_done() or 0
     model = load_model(progress.read(WEIGHTS)) if done else start
-    if done and due:
+    if done and evaluations:
         append_error_log(progress.read(CURVE), output.path("logs"))
-    remaining = [stop for stop in stops if stop > done]
-    for leg in batched(remaining, min(STOPS_PER_SAVE, (len(stops) + 1) // 2)):
-        points = []
-        for stop in leg:
-            model, done = advance(model, range(done, stop)), stop
-            if stop in due:
-                points.append((due[stop], model))
-        curve = {CURVE: learning_curve(split, points)} if points else {}
-        progress.save(done, replace={WEIGHTS: model.frame}, upsert=curve)
-        if points:
+    remaining = [range(*ends) for ends in pairwise([done, *(stop for stop in stops if stop > done)])]
+    for leg in batched(remaining, max(1, min(STOPS_PER_SAVE, (len(stops) + 1) // 2))):
+        model, curve = run_leg(model, leg, evaluations)
+        progress.save(leg[-1].stop, replace={WEIGHTS: model.frame}, upsert={CURVE: curve} if evaluations else {})
+        if evaluations:
             append_error_log(progress.read(CURVE), output.path("logs"))
     return progress
 

@@ -1,9 +1,8 @@
-"""Logistic descent in steps of a few examples, the part of training that cannot be a join."""
+"""Logistic descent one example at a time, the part of training that cannot be a join."""
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,40 +11,54 @@ import pyarrow as pa
 MAX_EXPONENT = 700.0
 
 
-def descend_in_order(
-    batches: Iterable[pa.RecordBatch], rate: float, n_features: int
-) -> Iterator[pa.RecordBatch]:
-    """Go through (turn, label, margin, feat_index, feat_value) rows; give the net (feature, delta).
+def descend_in_order(batches: Iterable[pa.RecordBatch], rate: float) -> Iterator[pa.RecordBatch]:
+    """Step through (lane, iteration, label, margin, feat_index, feat_value) rows, lane after lane.
 
-    The adjacent rows of one turn see the same weights. `margin` was computed by Spark from the
-    shared weights, and a task's own copy differs from those only by its deltas. So the task never
-    needs the model, and it holds one batch of examples at a time.
+    Gives partial sums (iteration, feature, delta, n_lanes); each lane adds 1 to the `n_lanes` of a
+    feature when it first meets it.
     """
-    # Slot 0 stands for a feature not met yet; the table's untouched pages take no memory.
-    slot_of = np.zeros(n_features, dtype=np.int32)
-    features, deltas = [], [0.0]
-
-    def examples() -> Iterator[tuple]:
-        for batch in batches:
-            indices = batch["feat_index"].flatten().to_numpy()
-            features.append(np.unique(indices[slot_of[indices] == 0]))
-            slot_of[features[-1]] = len(deltas) + np.arange(len(features[-1]))
-            deltas.extend([0.0] * len(features[-1]))
-
-            slots, values = slot_of[indices].tolist(), batch["feat_value"].flatten().to_numpy().tolist()
-            bounds = pairwise([0, *np.cumsum(batch["feat_index"].value_lengths().to_numpy()).tolist()])
-            scalars = (batch[name].to_numpy().tolist() for name in ("turn", "label", "margin"))
-            for (start, end), turn, label, margin in zip(bounds, *scalars, strict=True):
-                yield turn, label, margin, slots[start:end], values[start:end]
-
-    def pull(label: int, margin: float, slots: list[int], values: list[float]) -> float:
-        agreement = label * (margin + math.sumprod([deltas[slot] for slot in slots], values))
-        return rate * label / (1 + math.exp(agreement)) if agreement <= MAX_EXPONENT else 0.0
-
-    for _, turn in groupby(examples(), itemgetter(0)):
-        scored = [(pull(label, margin, *lists), *lists) for _, label, margin, *lists in turn]
-        for step, slots, values in scored:
-            for slot, value in zip(slots, values, strict=True):
-                deltas[slot] += step * value
-    if features:
-        yield pa.record_batch({"feature": np.concatenate(features), "delta": np.array(deltas[1:])})
+    current = lane = None
+    for batch in batches:
+        lanes = batch["lane"].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(np.diff(lanes, prepend=-1)), len(lanes)]):
+            if lanes[start] != current:
+                current, lane = lanes[start], _Lane(rate)
+            yield from lane.descend(batch.slice(start, end - start)).to_batches()
+
+
+class _Lane:
+    """A lane's copy of the weights, as its `shifts` from the shared ones for the sorted `features`.
+
+    Spark computes each `margin` under the shared weights, so a task never needs the model.
+    """
+
+    def __init__(self, rate: float):
+        self.rate, self.features, self.shifts = rate, np.empty(0, dtype=np.int64), np.empty(0)
+
+    def descend(self, examples: pa.RecordBatch) -> pa.Table:
+        indices = examples["feat_index"].flatten().to_numpy()
+        values = examples["feat_value"].flatten().to_numpy().astype(np.float64)
+        lengths = examples["feat_index"].value_lengths().to_numpy()
+        is_first = self._admit(indices)
+        slots, shifts, pulls = np.searchsorted(self.features, indices), self.shifts, []
+        labels, margins = (examples[name].to_numpy().tolist() for name in ("label", "margin"))
+        for (start, end), label, margin in zip(pairwise([0, *np.cumsum(lengths).tolist()]), labels, margins):
+            own, entries = slots[start:end], values[start:end]
+            agreement = label * (margin + shifts[own].dot(entries))
+            pulls.append(self.rate * label / (1 + math.exp(agreement)) if agreement <= MAX_EXPONENT else 0.0)
+            np.add.at(shifts, own, pulls[-1] * entries)
+
+        names = ["iteration", "feature", "delta", "n_lanes"]
+        iterations = np.repeat(examples["iteration"].to_numpy(), lengths)
+        steps = pa.table([iterations, indices, np.repeat(pulls, lengths) * values, is_first], names=names)
+        sums = steps.group_by(names[:2], use_threads=False).aggregate([(name, "sum") for name in names[2:]])
+        return sums.rename_columns(names)
+
+    def _admit(self, indices: np.ndarray) -> np.ndarray:
+        """Give new features a slot, and mark the entry at which each is first met."""
+        distinct, first_entry = np.unique(indices, return_index=True)
+        places = np.searchsorted(self.features, distinct)
+        is_new = places == np.searchsorted(self.features, distinct, side="right")
+        self.features = np.insert(self.features, places[is_new], distinct[is_new])
+        self.shifts = np.insert(self.shifts, places[is_new], 0.0)
+        return np.bincount(first_entry[is_new], minlength=len(indices))

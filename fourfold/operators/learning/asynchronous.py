@@ -1,75 +1,120 @@
 """SGD with stale reads: workers step one example at a time and merge only now and then.
 
-Spark has no shared mutable weights, so staleness is bounded instead of free. Between two merges
-each lane descends from the same shared weights without seeing the other lanes. Their net changes
-are then averaged, as in Zinkevich et al., "Parallelized Stochastic Gradient Descent" (2010).
+Spark has no shared mutable weights, so staleness is bounded instead of free. A worker deals its
+examples in turn to one or more *lanes*. Between two merges each lane descends from the same shared
+weights without seeing the others. The lanes and the merge rule are parameters of the result; how
+many tasks run the lanes affects only speed.
 """
 
-import math
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.operators.learning.examples import N_WORKERS
-from fourfold.operators.learning.lanes import lane_deltas, scored_reads, with_margin
+from fourfold.kernels.descent import descend_in_order
+from fourfold.operators.learning.examples import ENTRY_LISTS, N_WORKERS
 from fourfold.operators.learning.model import apply_updates, blank_model
-from fourfold.operators.learning.scoring import LEARNING_RATE
+from fourfold.operators.learning.scoring import LEARNING_RATE, with_margin
 from fourfold.operators.learning.splits import ShardSplit, reads_of
+from fourfold.plans.joins import lookup
 from fourfold.plans.lineage import Snapshot, checkpoint
 from fourfold.plans.sizing import partitions_for
 
-MIN_EXAMPLES_PER_LANE = 20_000
+# What each merge rule divides the lanes' summed changes to a feature by.
+MERGE_DIVISORS = {"sum": "1", "mean": "sum(n_lanes)"}
 
 
-def stale_steps(split: ShardSplit, model: Snapshot, reads: range, rate: float = LEARNING_RATE) -> Snapshot:
-    """Each worker steps through its `reads` alone; the result is the mean of their copies.
+@dataclass(frozen=True)
+class Lanes:
+    """How many lanes each worker has, their step size, and how their net changes are merged.
 
-    A worker's steps depend on each other, so there is exactly one lane per worker. Where that is
-    too little parallelism, use `async_steps`.
+    'sum' applies every step in full, and suits short stretches between merges. Over long ones all
+    lanes make the same correction, and their sum overshoots. 'mean' averages each feature over the
+    lanes that met it (after Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010).
     """
-    scored = scored_reads(split, model, reads)
-    deltas = lane_deltas(scored, F.col("worker"), F.col("read_no"), N_WORKERS, rate)
-    shares = deltas.withColumn("delta", F.col("delta") / max(1, len(split.workers)))
-    return checkpoint(apply_updates(model.frame, shares))
 
-
-def async_steps(split: ShardSplit, model: Snapshot, reads: range, rate: float = LEARNING_RATE) -> Snapshot:
-    """Each worker makes those of `reads` that it has examples for, divided among parallel lanes."""
-    wanted = partitions_for(split.spark, N_WORKERS * len(reads), MIN_EXAMPLES_PER_LANE)
-    per_worker = math.ceil(wanted / N_WORKERS)
-    lane = F.expr(f"worker * {per_worker} + read_no * {per_worker} DIV {len(reads)}")
-    scored = scored_reads(split, model, reads, wrap=False)
-    deltas = lane_deltas(scored, lane, F.col("read_no"), N_WORKERS * per_worker, rate)
-    return checkpoint(apply_updates(model.frame, _mean_of_lanes(deltas)))
+    per_worker: int = 1
+    merge: str = "sum"
+    rate: float = LEARNING_RATE
+
+    def __post_init__(self):
+        if self.per_worker < 1 or self.merge not in MERGE_DIVISORS:
+            raise ValueError(f"a worker needs a lane or more, and a merge rule of {list(MERGE_DIVISORS)}")
+
+    def run(self, scored: DataFrame) -> DataFrame:
+        """The partial sums of `descend_in_order`, for examples with a `lane` and their `turn` in it."""
+        tasks = partitions_for(scored.sparkSession, N_WORKERS * self.per_worker, 1)
+        return (
+            scored.repartitionById(tasks, F.expr(f"int(lane % {tasks})"))
+            .sortWithinPartitions("lane", "turn")
+            .select("lane", "iteration", "label", "margin", *ENTRY_LISTS)
+            .mapInArrow(
+                partial(descend_in_order, rate=self.rate),
+                "iteration bigint, feature bigint, delta double, n_lanes bigint",
+            )
+        )
+
+    def read(self, split: ShardSplit, model: Snapshot, reads: range, wrap: bool, iteration: str = "0L") -> DataFrame:
+        """`run` every worker's `reads`. `iteration` is SQL for what the read `turn` is logged under."""
+        scored = with_margin(split.reads(reads, wrap), model).selectExpr(
+            "*", f"explode(sequence({reads.start}L + read_no, {reads.stop - 1}L, period)) AS turn"
+        )
+        lane = f"worker * {self.per_worker}L + turn % {self.per_worker}"
+        return self.run(scored.selectExpr("*", f"{lane} AS lane", f"{iteration} AS iteration"))
+
+    def merged(self, sums: DataFrame) -> DataFrame:
+        """One (feature, delta) per feature."""
+        return sums.groupBy("feature").agg(F.expr(f"sum(delta) / {MERGE_DIVISORS[self.merge]} AS delta"))
+
+
+def async_steps(split: ShardSplit, model: Snapshot, reads: range, lanes: Lanes, wrap: bool = True) -> Snapshot:
+    """The model after every worker has made `reads`. Without `wrap`, a worker stops at its last example."""
+    return checkpoint(apply_updates(model.frame, lanes.merged(lanes.read(split, model, reads, wrap))))
+
+
+def async_update_log(
+    split: ShardSplit, model: Snapshot, reads: range, lanes: Lanes, wrap: bool, logged_every: int
+) -> DataFrame:
+    """The changes that `async_steps` makes, as (iteration, feature, delta).
+
+    A read's changes are logged under the next multiple of `logged_every`, or else the last of `reads`.
+    The model at those iterations can thus be rebuilt without a merge at each.
+    """
+    iteration = f"least(turn + pmod(-turn, {logged_every}L), {reads.stop - 1}L)"
+    sums = checkpoint(lanes.read(split, model, reads, wrap, iteration))
+    divisors = sums.frame.groupBy("feature").agg(F.expr(f"{MERGE_DIVISORS[lanes.merge]} AS divisor"))
+    shared = lookup(sums.frame, divisors, "feature", rows=sums.rows)
+    return shared.selectExpr("iteration", "feature", "delta / divisor AS delta")
 
 
-def online_updates(examples: Snapshot, model: Snapshot, key: str, rate: float) -> DataFrame:
+def online_updates(examples: DataFrame, model: Snapshot, key: str, lanes: Lanes) -> DataFrame:
     """(feature, delta) from one pass over a batch of examples, dealt to lanes by `key`."""
-    wanted = partitions_for(model.frame.sparkSession, examples.rows, MIN_EXAMPLES_PER_LANE)
-    n_lanes = max(N_WORKERS, wanted)
-    lane = F.pmod(F.xxhash64(key), F.lit(n_lanes))
-    scored = with_margin(examples.frame, model, key)
-    return _mean_of_lanes(lane_deltas(scored, lane, F.col(key), n_lanes, rate))
+    lane = f"pmod(xxhash64({key}), {N_WORKERS * lanes.per_worker}) AS lane"
+    scored = with_margin(examples, model).selectExpr("*", lane, f"{key} AS turn", "0L AS iteration")
+    return lanes.merged(lanes.run(scored))
 
 
-def train_stale_sgd(
-    split: ShardSplit, merges: int, local_steps: int, rate: float = LEARNING_RATE
+def train_async_sgd(
+    split: ShardSplit, merges: int, local_steps: int, lanes: Lanes = Lanes(), wrap: bool = True
 ) -> Snapshot:
-    """The model after `merges` times `stale_steps`, from all ones."""
+    """The model, from all ones, after `merges` merges with `local_steps` reads by each worker before each.
+
+    With one local step and summed changes this is synchronous training.
+    """
     model = blank_model(split.spark)
     for merge in range(merges):
-        model = stale_steps(split, model, reads_of(merge, local_steps), rate)
+        model = async_steps(split, model, reads_of(merge, local_steps), lanes, wrap)
     return model
 
 
-def train_async_sgd(split: ShardSplit, merges: int, rate: float = LEARNING_RATE) -> Snapshot:
-    """The model after one pass over the training examples, cut into `merges` times `async_steps`."""
+def train_stale_sgd(
+    split: ShardSplit, merges: int, local_steps: int, rate: float = LEARNING_RATE
+) -> Snapshot:
+    """`train_async_sgd` with one lane per worker, where a merge takes the mean of all workers' copies."""
     model = blank_model(split.spark)
     for merge in range(merges):
-        model = async_steps(split, model, reads_of(merge, split.batch_size_for(merges)), rate)
+        sums = Lanes(rate=rate).read(split, model, reads_of(merge, local_steps), wrap=True)
+        shares = sums.selectExpr("feature", f"delta / {max(1, len(split.workers))} AS delta")
+        model = checkpoint(apply_updates(model.frame, shares))
     return model
-
-
-def _mean_of_lanes(deltas: DataFrame) -> DataFrame:
-    """Average over the lanes that met a feature, so that many lanes do not dilute a rare one."""
-    return deltas.groupBy("feature").agg(F.avg("delta").alias("delta"))

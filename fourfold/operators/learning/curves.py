@@ -17,12 +17,12 @@ from fourfold.operators.learning.metrics import with_error_pct
 from fourfold.operators.learning.scoring import sparse_margins
 from fourfold.operators.learning.splits import ShardSplit, covered, times_read
 from fourfold.plans.actions import summary_frame
-from fourfold.plans.lineage import Snapshot, checkpoint
+from fourfold.plans.lineage import Snapshot, checkpoint, materialize
 
 SMALL_EVALUATION_SIZE = 10_000
 MODELS_PER_PASS = 40
 
-CURVE_SCHEMA = "iteration bigint, kind string, n bigint, n_errors bigint, error_pct double"
+CURVE_SCHEMA = "iteration bigint, kind string, n bigint, n_positive bigint, n_errors bigint, error_pct double"
 
 
 @dataclass(frozen=True)
@@ -35,14 +35,18 @@ class Evaluation:
 
 
 def schedule(
-    iterations: Iterable[int], full_every: int, n_holdout: int, small_size: int = SMALL_EVALUATION_SIZE
+    iterations: Iterable[int],
+    full_every: int,
+    n_holdout: int,
+    small_size: int = SMALL_EVALUATION_SIZE,
+    last: int | None = None,
 ) -> Iterator[Evaluation]:
-    """An evaluation after each of `iterations`, full at multiples of `full_every`."""
+    """An evaluation after each of `iterations`, full at multiples of `full_every` and at `last`."""
     if not n_holdout:
         return
     next_read = 0
     for iteration in iterations:
-        if iteration % full_every == 0:
+        if iteration % full_every == 0 or iteration == last:
             yield Evaluation(iteration, "full", range(n_holdout))
         else:
             yield Evaluation(iteration, "small", range(next_read, next_read + small_size))
@@ -55,13 +59,21 @@ def error_rate(split: ShardSplit, model: Snapshot, n: int, offset: int = 0) -> D
     return learning_curve(split, points).drop("iteration", "kind")
 
 
-def learning_curve(split: ShardSplit, points: Sequence[tuple[Evaluation, Snapshot]]) -> DataFrame:
-    """One row of `CURVE_SCHEMA` per evaluation and the model it is made with, in one pass."""
+def learning_curve(
+    split: ShardSplit, points: Sequence[tuple[Evaluation, Snapshot]], base: Snapshot | None = None
+) -> DataFrame:
+    """One row of `CURVE_SCHEMA` per evaluation and the model it is made with, in one pass.
+
+    If those models are working sets, `base` has the weights of all other features.
+    """
     if not points:
         return summary_frame(split.spark, [], CURVE_SCHEMA)
     evaluations, models = zip(*points, strict=True)
-    tagged = [model.frame.selectExpr("*", f"{k} AS k") for k, model in enumerate(models)]
-    columns = [f"max(if(k = {k}, weight, NULL)) AS weight_{k}" for k in range(len(models))]
+    tagged = [model.frame.selectExpr("*", f"{k} AS k") for k, model in enumerate([base, *models], -1) if model]
+    columns = [
+        f"coalesce(max(if(k = {k}, weight, NULL)), max(if(k < 0, weight, NULL))) AS weight_{k}"
+        for k in range(len(models))
+    ]
     side_by_side = reduce(DataFrame.union, tagged).groupBy("feature").agg(*map(F.expr, columns))
     return _evaluate(split, evaluations, checkpoint(side_by_side))
 
@@ -70,23 +82,35 @@ def replay_curve(
     split: ShardSplit, weights: DataFrame, updates: DataFrame, small_every: int, full_every: int
 ) -> DataFrame:
     """The learning curve of a past run, from its starting `weights` and its logged `updates`."""
-    log = checkpoint(
-        updates.select("feature", "iteration", "delta"), first="min(iteration)", last="max(iteration)"
-    )
-    iterations = range(0)
-    if log.rows:
-        first, last = log.totals["first"], log.totals["last"]
-        iterations = range(first + -first % small_every, last + 1, small_every)
-    history = log.frame.unionByName(weights, allowMissingColumns=True)
-    pieces = [learning_curve(split, [])]
-    for evaluations in batched(schedule(iterations, full_every, len(split.holdout)), MODELS_PER_PASS):
+    log = by_iteration(updates)
+    first, last = log.agg(F.min("iteration"), F.max("iteration")).first()
+    iterations = range(0) if first is None else range(first + -first % small_every, last + 1, small_every)
+    return curve_along(split, weights, log, schedule(iterations, full_every, len(split.holdout)))
+
+
+def by_iteration(updates: DataFrame) -> DataFrame:
+    """Store an update log so that a scan for a stretch of iterations skips the others."""
+    return materialize(updates.select("feature", "iteration", "delta").sortWithinPartitions("iteration"))
+
+
+def curve_along(split: ShardSplit, weights: DataFrame, log: DataFrame, evaluations: Iterable[Evaluation]) -> DataFrame:
+    """Make each of the ascending `evaluations` with `weights` plus the `log` up to its iteration.
+
+    A pass rebuilds several models and hands the last to the next pass, so the log is read only once.
+    """
+    pieces, remaining = [learning_curve(split, [])], log
+    for points in batched(evaluations, MODELS_PER_PASS):
         columns = [
             f"coalesce(max(weight), 1D) + sum(if(iteration <= {point.iteration}L, double(delta), 0D))"
             f" AS weight_{k}"
-            for k, point in enumerate(evaluations)
+            for k, point in enumerate(points)
         ]
+        is_due = F.col("iteration") <= points[-1].iteration
+        history = remaining.where(is_due).unionByName(weights, allowMissingColumns=True)
         models = checkpoint(history.groupBy("feature").agg(*map(F.expr, columns)))
-        pieces.append(checkpoint(_evaluate(split, evaluations, models)).frame)
+        pieces.append(checkpoint(_evaluate(split, points, models)).frame)
+        weights = models.frame.selectExpr("feature", f"weight_{len(points) - 1} AS weight")
+        remaining = log.where(~is_due)
     return reduce(DataFrame.union, pieces)
 
 
@@ -101,8 +125,12 @@ def _evaluate(split: ShardSplit, evaluations: Sequence[Evaluation], models: Snap
     ]
     counts = (
         sparse_margins(read, models)
-        .selectExpr(f"stack({len(outcomes)}, {', '.join(outcomes)}) AS (iteration, kind, times, wrong)")
+        .selectExpr("label", f"stack({len(outcomes)}, {', '.join(outcomes)}) AS (iteration, kind, times, wrong)")
         .groupBy("iteration", "kind")
-        .agg(F.expr("sum(times) AS n"), F.expr("sum(if(wrong, times, 0)) AS n_errors"))
+        .agg(
+            F.expr("sum(times) AS n"),
+            F.expr("sum(if(label = 1, times, 0)) AS n_positive"),
+            F.expr("sum(if(wrong, times, 0)) AS n_errors"),
+        )
     )
     return with_error_pct(counts)

@@ -55,16 +55,18 @@ def used_shards(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("shard").between(0, HOLDOUT_SHARD))
 
 
-def entries(examples: DataFrame) -> DataFrame:
+def entries(examples: DataFrame, keep_lists: bool = False) -> DataFrame:
     """Replace the lists by one row per (entry_no, feature, value).
 
-    An example without entries keeps one row, with a null feature of value 0.
+    An example without entries keeps one row, with a null feature of value 0. With `keep_lists`, the
+    lists stay on each example's first row, and are null on the others.
     """
     placed = examples.selectExpr("*", "posexplode_outer(feat_index) AS (_place, feature)")
     return placed.selectExpr(
         "* EXCEPT (feat_index, feat_value, _place)",
         "coalesce(_place, 0) AS entry_no",
         "coalesce(double(feat_value[_place]), 0D) AS value",
+        *(f"if(_place > 0, NULL, {name}) AS {name}" for name in ENTRY_LISTS if keep_lists),
     )
 
 

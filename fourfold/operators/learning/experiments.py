@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators.learning.asynchronous import async_steps
+from fourfold.operators.learning.asynchronous import Lanes, async_steps
 from fourfold.operators.learning.curves import learning_curve, schedule
 from fourfold.operators.learning.examples import ENTRY_LISTS, N_WORKERS, WORKER_OF_SHARD, training_shards
 from fourfold.operators.learning.metrics import error_counts
@@ -106,14 +106,14 @@ def daily_backtest(examples: DataFrame, model: Snapshot) -> DataFrame:
     return summary_frame(examples.sparkSession, report, schema)
 
 
-def time_to_error(split: ShardSplit, steps: int) -> DataFrame:
+def time_to_error(split: ShardSplit, steps: int, lanes_per_worker: int = 1) -> DataFrame:
     """Race the two trainers over one pass of the data in `steps` steps; one row for each.
 
     The target is the lowest hold-out error that both reach. Evaluation is not timed.
     """
     if not split.holdout:
         return summary_frame(split.spark, [], _RACE_SCHEMA)
-    models, seconds = _race(split, steps)
+    models, seconds = _race(split, steps, lanes_per_worker)
     errors = {name: _holdout_errors(split, trained) for name, trained in models.items()}
     target = max(map(min, errors.values()))
     report = []
@@ -124,7 +124,9 @@ def time_to_error(split: ShardSplit, steps: int) -> DataFrame:
     return summary_frame(split.spark, report, _RACE_SCHEMA)
 
 
-def _race(split: ShardSplit, steps: int) -> tuple[dict[str, list[Snapshot]], dict[str, list[float]]]:
+def _race(
+    split: ShardSplit, steps: int, lanes_per_worker: int
+) -> tuple[dict[str, list[Snapshot]], dict[str, list[float]]]:
     """Each trainer's model after each step, and the seconds that the step took.
 
     The trainers step in turn, so that neither alone meets a cold or a busy cluster.
@@ -132,7 +134,7 @@ def _race(split: ShardSplit, steps: int) -> tuple[dict[str, list[Snapshot]], dic
     size = split.batch_size_for(steps)
     trainers = {
         "synchronous": partial(sync_step, split, rates={"": stable_rate(size)}),
-        "asynchronous": partial(async_steps, split),
+        "asynchronous": partial(async_steps, split, lanes=Lanes(lanes_per_worker, "mean"), wrap=False),
     }
     models, seconds = defaultdict(list), defaultdict(list)
     for step in range(steps):

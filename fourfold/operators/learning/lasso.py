@@ -68,6 +68,8 @@ def _fit(vectors: DataFrame, penalty: float) -> list[float]:
     history = fitted.summary.objectiveHistory
     if history[-1] < history[0] / 2:
         fitted = estimator.setTol(MIN_PROGRESS * history[-1]).fit(vectors)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the lasso did not settle in {MAX_ITERATIONS} iterations")
     return fitted.coefficients.toArray().tolist()
 
 

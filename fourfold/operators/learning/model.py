@@ -13,6 +13,10 @@ from fourfold.functions.numeric import is_finite
 from fourfold.operators.learning.examples import is_feature
 from fourfold.plans.actions import summary_frame
 from fourfold.plans.lineage import Snapshot, checkpoint
+from fourfold.plans.sizing import broadcast_if_small, shuffle_partitions
+
+# Folds rows of one feature whose weights are each 1 plus a change into 1 plus all the changes.
+SUM_OF_CHANGES = "sum(weight) - (count(*) - 1) AS weight"
 
 
 def suffixes(weights: DataFrame) -> list[str]:
@@ -42,6 +46,26 @@ def blank_model(spark: SparkSession, names: Sequence[str] = ("",)) -> Snapshot:
     return Snapshot(summary_frame(spark, [], f"feature bigint, {columns}"), 0)
 
 
+def weights_for(examples: DataFrame, weights: DataFrame) -> DataFrame:
+    """The rows of `weights` for the features that `examples` hold: all that steps on them read or change."""
+    features = checkpoint(examples.select(F.explode("feat_index").alias("feature")).distinct())
+    return weights.join(broadcast_if_small(features.frame, features.rows), "feature", "semi")
+
+
+def working_set(examples: DataFrame, model: Snapshot) -> Snapshot:
+    """`weights_for` as a model of its own, so that steps on `examples` never move the whole one."""
+    return checkpoint(weights_for(examples, model.frame)) if model.rows else model
+
+
+def overlaid(model: Snapshot, changed: Snapshot) -> Snapshot:
+    """`model` with the rows of its trained `working_set` in place of the old ones."""
+    if not model.rows:
+        return changed
+    tasks = shuffle_partitions(model.frame.sparkSession)
+    replaced = broadcast_if_small(changed.frame.select("feature"), changed.rows)
+    return checkpoint(model.frame.join(replaced, "feature", "anti").unionByName(changed.frame).coalesce(tasks))
+
+
 def with_weights(features: DataFrame, weights: DataFrame, how: str = "left") -> DataFrame:
     """Add its `weight` to each row of a table with one row per `feature`."""
     return features.join(weights, "feature", how).withColumn("weight", F.expr("coalesce(weight, 1D)"))

@@ -13,15 +13,10 @@ from fourfold.operators.learning.examples import ENTRY_LISTS, entries
 from fourfold.operators.learning.model import suffixes
 from fourfold.plans.joins import lookup
 from fourfold.plans.lineage import Snapshot
-from fourfold.plans.sizing import fits_broadcast, smallest_heap
+from fourfold.plans.sizing import fits_broadcast
 
 LEARNING_RATE = 0.01
 
-# Entries outnumber weights so far that a model is worth broadcasting whenever memory allows, up to
-# the size of one model with every feature.
-MAX_MODEL_BROADCAST_BYTES = 520 << 20
-MAX_MODEL_HEAP_SHARE = 0.04
-
 
 def sparse_margins(examples: DataFrame, model: Snapshot, absent: float = 1.0) -> DataFrame:
     """Replace each example's lists by its `margin` under every model; without entries it is 0.
@@ -30,7 +25,15 @@ def sparse_margins(examples: DataFrame, model: Snapshot, absent: float = 1.0) ->
     """
     kept = [name for name in examples.columns if name not in ENTRY_LISTS]
     margins = [F.expr(f"{_margin(name, absent)} AS margin{name}") for name in suffixes(model.frame)]
-    return _weighed_entries(examples, model).groupBy(*kept).agg(*margins)
+    return _weighed(entries(examples), model).groupBy(*kept).agg(*margins)
+
+
+def with_margin(examples: DataFrame, model: Snapshot) -> DataFrame:
+    """`sparse_margins` under one model, with the lists kept: they ride on each example's first entry."""
+    kept = [name for name in examples.columns if name not in ENTRY_LISTS]
+    lists = [F.first(name, ignorenulls=True).alias(name) for name in ENTRY_LISTS]
+    weighed = _weighed(entries(examples, keep_lists=True), model)
+    return weighed.groupBy(*kept).agg(F.expr(f"{_margin('')} AS margin"), *lists)
 
 
 def entry_margins(examples: DataFrame, model: Snapshot, key: str) -> DataFrame:
@@ -44,7 +47,7 @@ def entry_margins(examples: DataFrame, model: Snapshot, key: str) -> DataFrame:
     margins = [
         f"{_margin(name)} OVER (PARTITION BY {key}) AS margin{name}" for name in suffixes(model.frame)
     ]
-    return _weighed_entries(examples, model).selectExpr("*", *margins)
+    return _weighed(entries(examples), model).selectExpr("*", *margins)
 
 
 def logistic_step(rate: str, margin: str = "margin") -> str:
@@ -72,9 +75,9 @@ def log_loss() -> Column:
     return softplus(-F.col("label") * F.col("margin"))
 
 
-def predict(examples: DataFrame, model: Snapshot) -> DataFrame:
+def predict(examples: DataFrame, model: Snapshot, absent: float = 1.0) -> DataFrame:
     """`sparse_margins`, with the `prediction` -1, 0 or 1, and `is_error` if the label is known."""
-    return sparse_margins(examples, model).withColumns(
+    return sparse_margins(examples, model, absent).withColumns(
         {
             "prediction": F.signum("margin").cast("bigint"),
             "is_error": F.when(F.col("label").isin(-1, 1), is_error()),
@@ -82,16 +85,12 @@ def predict(examples: DataFrame, model: Snapshot) -> DataFrame:
     )
 
 
-def _weighed_entries(examples: DataFrame, model: Snapshot) -> DataFrame:
-    if _can_broadcast(model):
-        return entries(examples).join(F.broadcast(model.frame), "feature", "left")
-    return lookup(entries(examples), model.frame, "feature", "left", rows=model.rows)
+def _weighed(entry_rows: DataFrame, model: Snapshot) -> DataFrame:
+    return lookup(entry_rows, model.frame, "feature", "left", rows=model.rows)
 
 
 def _can_broadcast(model: Snapshot) -> bool:
-    spark = model.frame.sparkSession
-    limit = min(MAX_MODEL_BROADCAST_BYTES, int(MAX_MODEL_HEAP_SHARE * smallest_heap(spark)))
-    return fits_broadcast(spark, model.rows * len(model.frame.columns), limit)
+    return fits_broadcast(model.frame.sparkSession, model.rows * len(model.frame.columns))
 
 
 def _margin(name: str, absent: float = 1.0) -> str:

@@ -3,19 +3,16 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fourfold.operators.learning.lanes import lane_deltas, scored_reads
-from fourfold.operators.learning.model import apply_updates, blank_model
+from fourfold.operators.learning.model import apply_updates, blank_model, overlaid, working_set
 from fourfold.operators.learning.scoring import LEARNING_RATE, entry_margins, logistic_step
-from fourfold.operators.learning.splits import ShardSplit
+from fourfold.operators.learning.splits import ShardSplit, reads_of
 from fourfold.plans.lineage import Snapshot, checkpoint
 
 # Steps are summed, so the rates of one worker's batch should add up to no more than this.
 MAX_BATCH_RATE = 0.2
 
-MAX_CHAINED_BATCH = 10
-MAX_CHAINED_READS = 50_000
+STEPS_PER_WORKING_SET = 50
 
 
 def stable_rate(batch_size: int) -> float:
@@ -56,27 +53,20 @@ def sync_step(split: ShardSplit, model: Snapshot, reads: range, rates: Mapping[s
     return descend(model, split.batch(reads), "position", scaled)
 
 
-def steps_per_job(batch_size: int) -> int:
-    """How many steps `sync_steps` takes at once."""
-    return 1 if batch_size > MAX_CHAINED_BATCH else MAX_CHAINED_READS // batch_size
-
-
 def sync_steps(split: ShardSplit, model: Snapshot, steps: range, batch_size: int, rate: float) -> Snapshot:
     """The model after the steps numbered `steps`, from 0, of `batch_size` examples per worker.
 
-    A step of a handful of examples has no work to share out, and a Spark job for each would cap
-    training at a few steps a second. Such steps are chained in a lane instead, a bounded stretch at
-    a time, with the same result.
+    Each step is a Spark job whatever its batch, so throughput comes from the batch size. A long run
+    goes in stretches, each on only the weights that its examples hold.
     """
-    stride = steps_per_job(batch_size)
-    for step in steps[::stride]:
-        reads = range(step * batch_size, min(step + stride, steps.stop) * batch_size)
-        if len(reads) == batch_size:
-            model = sync_step(split, model, reads, {"": rate})
-        else:
-            turn = F.expr(f"read_no DIV {batch_size}")
-            deltas = lane_deltas(scored_reads(split, model, reads), F.lit(0), turn, 1, rate)
-            model = checkpoint(apply_updates(model.frame, deltas))
+    if len(steps) <= STEPS_PER_WORKING_SET:
+        for step in steps:
+            model = sync_step(split, model, reads_of(step, batch_size), {"": rate})
+        return model
+    for first in range(0, len(steps), STEPS_PER_WORKING_SET):
+        stretch = steps[first : first + STEPS_PER_WORKING_SET]
+        active = working_set(split.batch(range(stretch.start * batch_size, stretch.stop * batch_size)), model)
+        model = overlaid(model, sync_steps(split, active, stretch, batch_size, rate))
     return model
 
 

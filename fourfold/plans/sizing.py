@@ -37,13 +37,6 @@ def broadcast_if_small(table: DataFrame, n_values: int) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table.sparkSession, n_values) else table.hint("merge")
 
 
-def smallest_heap(spark: SparkSession) -> int:
-    """The bytes of the smallest JVM heap that a broadcast table has to fit in."""
-    context = spark.sparkContext
-    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return own if context._jsc.isLocal() else min(own, context._jsc.sc().executorMemory() << 20)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session allows a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,18 +9,23 @@ from fourfold.sources.folders import Folder
 # The format of a log line: the error percentage, then the iteration.
 LOG_LINE = "%s after %d"
 
+_NUMBER_DIGITS = 9
+
 
 def append_error_log(curve: DataFrame, path: str) -> None:
     """Append a learning curve to the logs `kind=full` and `kind=small` below `path`.
 
-    Earlier lines stay, and a line that a log already has is not repeated, so a resumed run may
-    pass its whole curve again.
+    Each append is a new file, and a log's files in name order are its appends in order. A line that
+    a log already has is not repeated, so a resumed run may pass its whole curve again.
     """
+    logs = Folder(curve.sparkSession, path)
+    _number_new_files(logs)
     line = F.format_string(LOG_LINE, "error_pct", "iteration").alias("value")
     logged = _read_lines(curve.sparkSession, path)
     lines = curve.select("kind", "iteration", line).join(logged, ["kind", "value"], "anti")
     ordered = lines.repartition("kind").sortWithinPartitions("kind", "iteration")
     ordered.drop("iteration").write.mode("append").partitionBy("kind").text(path)
+    _number_new_files(logs)
 
 
 def read_error_log(spark: SparkSession, path: str) -> DataFrame:
@@ -32,6 +37,14 @@ def read_error_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _number_new_files(logs: Folder) -> None:
+    """Replace the random names that Spark gives, also those that a stopped append has left."""
+    for path in list(logs.glob_descending("kind=*/part-*-*")):
+        log = Folder(logs.spark, path.rpartition("/")[0])
+        n_numbered = len(list(log.glob_descending(f"part-{'[0-9]' * _NUMBER_DIGITS}.txt")))
+        Folder(logs.spark, path).move_to(log / f"part-{n_numbered:0{_NUMBER_DIGITS}d}.txt")
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     schema = "value string, kind string"
     if not any(Folder(spark, path).glob_descending("kind=*")):

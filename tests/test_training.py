@@ -6,16 +6,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fourfold.operators.learning import asynchronous, synchronous
-from fourfold.operators.learning.asynchronous import train_async_sgd, train_stale_sgd
+from fourfold.operators.learning import curves, lasso, synchronous
+from fourfold.operators.learning.asynchronous import Lanes, train_async_sgd, train_stale_sgd
 from fourfold.operators.learning.lasso import fit_lasso
+from fourfold.operators.learning.model import load_model
 from fourfold.operators.learning.ridge import fit_ridge
+from fourfold.operators.learning.scoring import with_margin
 from fourfold.operators.learning.splits import split_shards
 from fourfold.operators.learning.synchronous import train_sync_sgd
 from fourfold.queries import learning, primitives, streams
-from fourfold.queries.inputs import stored_examples
+from fourfold.queries.inputs import stored_examples, stored_model
 from tests.support import plain_learning as plain
-from tests.support.checks import assert_same_rows, settings, tuples
+from tests.support.checks import assert_same_rows, plan_of, settings, stop_at_call, tuples
 
 SCHEMA = "example_id long, shard int, label long, feat_index array<long>, feat_value array<float>"
 
@@ -40,11 +42,64 @@ def test_sync_sgd_job(spark, data_dir):
 
 
 @pytest.mark.parametrize("batch_size", [1, 3])
-def test_chained_steps_give_the_weights_of_separate_ones(spark, odd_dir, monkeypatch, batch_size):
-    monkeypatch.setattr(synchronous, "MAX_CHAINED_READS", 450)
-    trained = train_sync_sgd(split_shards(stored_examples(spark, odd_dir)), 500, batch_size)
+def test_small_batches_give_the_weights_of_a_plain_loop(spark, odd_dir, monkeypatch, batch_size):
+    monkeypatch.setattr(synchronous, "STEPS_PER_WORKING_SET", 8)
+    trained = train_sync_sgd(split_shards(stored_examples(spark, odd_dir)), 20, batch_size)
     examples = plain.training(plain.table_examples(odd_dir))
-    assert_same_rows(tuples(trained.frame), plain.synchronous_run(examples, 500, batch_size, 0.01)[0].items())
+    assert_same_rows(tuples(trained.frame), plain.synchronous_run(examples, 20, batch_size, 0.01)[0].items())
+
+
+def test_a_step_sees_only_the_weights_of_nearby_batches(spark, monkeypatch):
+    monkeypatch.setattr(synchronous, "STEPS_PER_WORKING_SET", 2)
+    split = split_shards(spark.createDataFrame([(k, 0, 1, [k], [1.0]) for k in range(4)], SCHEMA))
+    large = load_model(spark.range(100_000).selectExpr("id AS feature", "0D AS weight"))
+    steps = stop_at_call(monkeypatch, synchronous, "sync_step", 0)
+    trained = synchronous.sync_steps(split, large, range(4), 1, 0.01)
+    assert [model.rows for _, model, *_ in steps] == [2, 2, 2, 2] and trained.rows == 100_000
+    assert_same_rows(tuples(trained.frame.where("weight != 0")), [(k, 0.005) for k in range(4)])
+
+
+def test_one_summed_local_step_is_a_synchronous_step(spark, odd_dir):
+    split = split_shards(stored_examples(spark, odd_dir))
+    stale = train_async_sgd(split, merges=3, local_steps=1)
+    assert_same_rows(tuples(stale.frame), tuples(train_sync_sgd(split, 3).frame))
+
+
+def test_lanes_are_scored_in_one_scan(spark, odd_dir):
+    scored = with_margin(stored_examples(spark, odd_dir), stored_model(spark, odd_dir))
+    assert plan_of(scored).count("FileScan") == 1
+
+
+def test_an_error_rate_goes_on_from_its_offset_and_wraps(spark, odd_dir):
+    test, weights = plain.holdout(plain.table_examples(odd_dir)), plain.stored_weights(odd_dir)
+    split, model = split_shards(stored_examples(spark, odd_dir)), stored_model(spark, odd_dir)
+    n = len(test) + 1
+    found = [curves.error_rate(split, model, n, offset).first().n_errors for offset in range(len(test))]
+    assert found == [plain.count_errors(plain.cycled(test, offset, n), weights) for offset in range(len(test))]
+    assert len(set(found)) > 1
+
+
+def test_async_error_curve_job(spark, data_dir):
+    examples = plain.file_examples(data_dir)
+    test, last = plain.holdout(examples), 2 * max(map(len, plain.by_worker(examples)), default=0) - 1
+    small = [(point, "small", plain.cycled(test, 10_000 * k, 10_000)) for k, point in enumerate(range(50, last, 50))] if test else []
+    expected = [
+        (point, kind, len(read), sum(example.label == 1 for example in read))
+        for point, kind, read in [*small, (last, "full", test)]
+        if read
+    ]
+    rows = sorted(tuples(learning.async_error_curve_job(spark, data_dir)))
+    assert [row[:4] for row in rows] == expected
+    assert all(error_pct == pytest.approx(100 * errors / n) for _, _, n, _, errors, error_pct in rows)
+
+
+def test_train_and_score_job(spark, data_dir):
+    examples = plain.file_examples(data_dir)
+    batch = plain.one_pass_batch(plain.by_worker(examples), 20)
+    weights, _ = plain.synchronous_run(plain.training(examples), 20, batch, min(0.01, 0.2 / batch))
+    margins = [(example, float(plain.margin(example, weights))) for example in examples]
+    expected = [(*e.order, e.shard, e.label, z, int(np.sign(z)), z * e.label <= 0) for e, z in margins]
+    assert_same_rows(tuples(learning.train_and_score_job(spark, data_dir)), expected)
 
 
 def test_stale_sgd_weights(spark, data_dir):
@@ -88,28 +143,38 @@ def test_async_sgd_job_moves_each_weight_only_as_its_entries_allow(spark, data_d
         assert lowest - 1e-12 <= weight - 1 <= highest + 1e-12
 
 
-@pytest.mark.parametrize("lanes_per_worker", [1, 3])
-def test_async_lanes_read_every_example_once(spark, odd_dir, monkeypatch, lanes_per_worker):
+@pytest.mark.parametrize(
+    ("lanes_per_worker", "merge", "partitions"), [(1, "mean", 8), (3, "mean", 4), (3, "mean", 200), (2, "sum", 3)]
+)
+def test_async_lanes_read_every_example_once_on_any_cluster(spark, odd_dir, lanes_per_worker, merge, partitions):
     queues = plain.by_worker(plain.table_examples(odd_dir))
-    size, shared = plain.one_pass_batch(queues, 3), {}
-    for merge in range(3):
+    size, shared, combine = plain.one_pass_batch(queues, 3), {}, {"mean": statistics.fmean, "sum": sum}[merge]
+    for first in range(0, 3 * size, size):
         deltas = defaultdict(list)
         for queue in queues:
-            reads = list(enumerate(queue[merge * size : (merge + 1) * size]))
+            reads = list(enumerate(queue))[first : first + size]
             for lane in range(lanes_per_worker):
-                examples = [e for k, e in reads if k * lanes_per_worker // size == lane]
+                examples = [e for k, e in reads if k % lanes_per_worker == lane]
                 copy = dict(shared)
                 for example in examples:
                     plain.step(copy, [example], 0.01)
                 for feature in {f for example in examples for f, _ in example.entries}:
                     deltas[feature].append(copy[feature] - shared.get(feature, 1.0))
-        shared |= {f: shared.get(f, 1.0) + statistics.fmean(d) for f, d in deltas.items()}
-    monkeypatch.setattr(asynchronous, "MIN_EXAMPLES_PER_LANE", 1)
-    with settings(spark, {"spark.sql.shuffle.partitions": str(5 * lanes_per_worker)}):
-        trained = train_async_sgd(split_shards(stored_examples(spark, odd_dir)), merges=3)
+        shared |= {f: shared.get(f, 1.0) + combine(d) for f, d in deltas.items()}
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        split = split_shards(stored_examples(spark, odd_dir))
+        trained = train_async_sgd(split, 3, size, Lanes(lanes_per_worker, merge), wrap=False)
     assert_same_rows(tuples(trained.frame), shared.items())
 
 
+def test_long_stretches_give_the_same_weights_on_any_cluster(spark, data_root):
+    split, found = split_shards(stored_examples(spark, f"{data_root}/sf0.01")), []
+    for partitions in ("4", "200"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            found.append(tuples(train_async_sgd(split, 1, 45_000, Lanes(merge="mean")).frame))
+    assert_same_rows(*found)
+
+
 def test_stream_online_sgd_counts_every_training_example(spark, data_dir):
     rows = tuples(streams.stream_online_sgd(spark, data_dir))
     assert sorted(row[:2] for row in rows) == _support(plain.table_examples(data_dir))
@@ -172,6 +237,12 @@ def test_a_constant_feature_and_a_single_class_are_fitted(spark, fit, absolute,
     _assert_near_optimum(examples, tuples(fit(frame, absolute + squared)), absolute, squared)
 
 
+def test_a_lasso_that_does_not_settle_raises(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(lasso, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_lasso(stored_examples(spark, odd_dir), 0.001)
+
+
 def _support(examples):
     held = (feature for e in plain.training(examples) for feature in dict(e.entries))
     return sorted(Counter(held).items())
