@@ -22,7 +22,7 @@ from fourfold.sources.lines import read_lines, stream_lines
 from fourfold.sources.outputs import Output, RejectedInput
 from fourfold.sources.records import read_records
 from fourfold.sources.store import Store
-from fourfold.sources.tables import SCHEMAS
+from fourfold.sources.tables import read_like
 from fourfold.streaming import anagrams as anagram_streams
 from fourfold.streaming import graph as graph_streams
 from fourfold.streaming import learning as learning_streams
@@ -86,24 +86,27 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str |
         Output(spark, output_path).write_table(name, result)
 
 
-def _table(like: str) -> Reader:
-    return lambda spark, path: spark.read.schema(SCHEMAS[like]).parquet(path)
+def _table(like: str, *optional: str) -> Reader:
+    return lambda spark, path: read_like(spark, path, like, optional)
 
 
-def _arriving(like: str) -> Reader:
-    return lambda spark, path: spark.readStream.schema(SCHEMAS[like]).parquet(path)
+def _arriving(like: str, *optional: str) -> Reader:
+    return lambda spark, path: read_like(spark, path, like, optional, streaming=True)
 
 
 def _edge_table(spark: SparkSession, path: str) -> DataFrame:
-    return complete_edges(_table("graph_edges")(spark, path))
+    return complete_edges(_table("graph_edges", "seen_at")(spark, path))
 
 
-_EXAMPLES = {"examples": _table("sparse_examples")}
+_EXAMPLES = {"examples": _table("sparse_examples", "logged_at")}
+_UNLABELLED_EXAMPLES = {"examples": _table("sparse_examples", "logged_at", "shard", "label")}
 _WEIGHTS = {"weights": _table("model_weights")}
 _LOG = {"log": _table("weight_updates")}
-_NEW_EXAMPLES = {"examples": _arriving("sparse_examples")}
+_NEW_EXAMPLES = {"examples": _arriving("sparse_examples", "logged_at")}
+_TIMED_EXAMPLES = {"examples": _arriving("sparse_examples")}
 _NEW_UPDATES = {"log": _arriving("weight_updates")}
-_NEW_EDGES = {"edge_rows": _arriving("graph_edges")}
+_NEW_EDGES = {"edge_rows": _arriving("graph_edges", "seen_at")}
+_TIMED_EDGES = {"edge_rows": _arriving("graph_edges")}
 
 COMMANDS = {
     "anagrams": Command(anagrams.sort_anagrams),
@@ -127,7 +130,7 @@ COMMANDS = {
     "train-lasso": Command(training.train_lasso, _EXAMPLES),
     "load-records": Command(examples.load_records, {"records": read_records}),
     "validate": Command(examples.validate, _EXAMPLES),
-    "score": Command(examples.score, _EXAMPLES | _WEIGHTS),
+    "score": Command(examples.score, _UNLABELLED_EXAMPLES | _WEIGHTS),
     "store-model": Command(updates.store_model, _WEIGHTS),
     "apply-updates": Command(updates.apply_update_log, _LOG),
     "replay-training": Command(updates.replay_training, _EXAMPLES | _WEIGHTS | _LOG),
@@ -136,12 +139,12 @@ COMMANDS = {
     "stream-anagrams": Command(anagram_streams.maintain_groups, {"lines": stream_lines}),
     "stream-degrees": Command(graph_streams.maintain_degrees, {"lines": stream_lines}),
     "stream-vertices": Command(graph_streams.maintain_vertices, {"lines": _arriving("vertex_lines")}),
-    "stream-daily-edges": Command(graph_streams.maintain_daily_edges, _NEW_EDGES),
+    "stream-daily-edges": Command(graph_streams.maintain_daily_edges, _TIMED_EDGES),
     "stream-neighbors": Command(
         graph_streams.maintain_neighbor_totals, _NEW_EDGES | {"vertices": _table("graph_vertices")}
     ),
     "stream-updates": Command(learning_streams.maintain_model, _NEW_UPDATES | _WEIGHTS),
-    "stream-errors": Command(learning_streams.monitor_errors, _NEW_EXAMPLES | _WEIGHTS),
+    "stream-errors": Command(learning_streams.monitor_errors, _TIMED_EXAMPLES | _WEIGHTS),
     "stream-training": Command(learning_streams.train_online, _NEW_EXAMPLES),
     "stream-traces": Command(matrix_streams.maintain_contributions, {"rows": _arriving("matrix_blocks")}),
     "query": Command(run_query),

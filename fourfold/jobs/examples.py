@@ -13,21 +13,28 @@ from fourfold.operators.learning.examples import (
 )
 from fourfold.operators.learning.model import load_model
 from fourfold.operators.learning.scoring import predict
-from fourfold.plans.lineage import materialize
+from fourfold.plans.joins import lookup
+from fourfold.plans.ordering import number_rows
 from fourfold.sources.outputs import Output
-from fourfold.sources.records import faulty_records, valid_records
+from fourfold.sources.records import screen_records
 
-
-def screen_records(records: DataFrame, output: Output) -> DataFrame:
-    """Run a record scan once, quarantine its faults, and return its valid examples."""
-    decoded = materialize(records)
-    output.quarantine("records", faulty_records(decoded))
-    return valid_records(decoded)
+# An example's id is the number of its file followed by this many bits of its place in that file.
+POSITION_BITS = 32
 
 
 def load_records(records: DataFrame, output: Output) -> DataFrame:
-    """Write the valid examples of a record scan to the table `examples`, split by shard."""
-    return output.write_table("examples", screen_records(records, output), split_by=["shard"])
+    """Write the valid examples of a record scan to the table `examples`, split by shard.
+
+    Each gets an `example_id` that is unique in the table, rises in reading order, and is the same
+    whenever the same files are loaded.
+    """
+    origin = F.struct(*(name for name in ("shard", "file_id", "path") if name in records.columns))
+    examples = screen_records(records, output).withColumn("file", origin)
+    files = number_rows(examples.select("file").distinct(), ["file"]).all()
+    numbered = lookup(examples, files, "file").selectExpr(
+        f"shiftleft(position, {POSITION_BITS}) + pos AS example_id", "* EXCEPT (file, position)"
+    )
+    return output.write_table("examples", numbered, split_by=["shard"])
 
 
 def validate(examples: DataFrame, output: Output) -> DataFrame:
@@ -36,9 +43,12 @@ def validate(examples: DataFrame, output: Output) -> DataFrame:
     return accepted.withColumn("status", F.lit(VALID)).unionByName(rejected)
 
 
-def score(examples: DataFrame, weights: DataFrame, output: Output) -> DataFrame:
-    """Write `scores` for every example whose lists are sound, whether or not it has a label."""
+def score(examples: DataFrame, weights: DataFrame, output: Output, absent_weight: float = 1.0) -> DataFrame:
+    """Write `scores` for every example whose lists are sound, whether or not it has a label.
+
+    A feature that the model lacks weighs `absent_weight`; ridge and lasso models need 0.
+    """
     output.quarantine("examples", invalid_examples(examples).where(F.col("status") != BAD_LABEL))
     sound = examples.where(example_status().isin(VALID, BAD_LABEL))
-    scores = predict(sound.select("example_id", "label", *ENTRY_LISTS), load_model(weights))
+    scores = predict(sound.select("example_id", "label", *ENTRY_LISTS), load_model(weights), absent_weight)
     return output.write_table("scores", scores.drop("label"))

@@ -14,6 +14,7 @@ from fourfold.sources.lines import (
     parse_edge_lines,
     parse_link_lines,
     parse_vertex_lines,
+    screen_lines,
 )
 from fourfold.sources.outputs import Output
 from fourfold.sources.store import Store, Table
@@ -43,12 +44,12 @@ def screen_graph_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Quarantine the malformed lines of both inputs; return the good vertex rows and edges."""
     vertices, edges = parse_vertex_lines(vertex_lines), parse_edge_lines(edge_lines)
-    together(
+    vertex_rows, edge_rows = together(
         output.spark,
-        lambda: output.quarantine("vertices", malformed_rows(vertices)),
-        lambda: output.quarantine("edges", malformed_rows(edges)),
+        lambda: screen_lines(vertices, "vertices", output, "vertex_id", "words"),
+        lambda: screen_lines(edges, "edges", output, "src", "dst"),
     )
-    return good_rows(vertices, "vertex_id", "words"), good_rows(edges, "src", "dst")
+    return vertex_rows, edge_rows
 
 
 def build_graph(vertex_lines: DataFrame, edge_lines: DataFrame, output: Output) -> Graph:

@@ -7,13 +7,7 @@ from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, laid_out
 from fourfold.operators.graph.pagerank import advance, pagerank, starting_ranks
 from fourfold.plans.actions import fingerprint
 from fourfold.sources.folders import list_files
-from fourfold.sources.lines import (
-    good_rows,
-    malformed_rows,
-    parse_edge_lines,
-    parse_link_lines,
-    read_lines,
-)
+from fourfold.sources.lines import good_rows, malformed_rows, parse_edge_lines, read_edge_list
 from fourfold.sources.outputs import Output
 from fourfold.sources.store import Progress, Store, Table
 
@@ -33,13 +27,12 @@ def rank_edge_list(
     goes on from the last save.
     """
     output = Output(spark, output_path, strict)
-    parsed = parse_link_lines(read_lines(spark, edge_path))
-    output.quarantine("edges", malformed_rows(parsed))
+    edges = read_edge_list(spark, edge_path, quarantine=output)
     run = fingerprint([list_files(spark, edge_path)], iterations)
     progress = Progress(spark, output.path(f"progress/{run}"))
     done = progress.steps_done()
     if done != iterations:
-        with laid_out(good_rows(parsed, "src", "dst"), state_width=2) as links:
+        with laid_out(edges, state_width=2) as links:
             while done != iterations:
                 ranks = starting_ranks(links) if done is None else progress.read(RANKS)
                 passes = min(PASSES_PER_CHECKPOINT, iterations - (done or 0))

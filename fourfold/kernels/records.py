@@ -150,6 +150,18 @@ def _runs(frames: Frames, high: int, run_bytes: int) -> Iterator[tuple[int, int,
     yield start, min(stop + _HEADER_BYTES, frames.stop), n_records, True
 
 
+def require_direct_access(path: str) -> None:
+    """Raise, saying what to do, unless a file can be opened the way that runs are read."""
+    try:
+        system, location = _resolve(path)
+        system.open_input_file(location).close()
+    except (OSError, ValueError, ImportError) as error:
+        raise OSError(
+            f"{path} is large enough to be read in runs, but PyArrow cannot open it. Give PyArrow access "
+            "through the environment, or raise run_bytes so that Spark reads the file whole (up to 2 GB)."
+        ) from error
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     scheme, host = urlsplit(path)[:2]
     location = path.removeprefix(f"{scheme}:").removeprefix(f"//{host}")

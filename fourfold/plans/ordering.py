@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from fourfold.plans.lineage import checkpoint, materialize
 
 # `monotonically_increasing_id` keeps the partition above this many bits of row number.
-_ROW_BITS = 33
-_RUN = f"int(shiftright(_slot, {_ROW_BITS}))"
+ROW_BITS = 33
+_RUN = f"int(shiftright(_slot, {ROW_BITS}))"
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,10 @@ class NumberedRows:
 
     def _slot(self, position: int) -> int:
         run = bisect_right(self.run_starts, position) - 1
-        return (run << _ROW_BITS) + position - self.run_starts[run]
+        return (run << ROW_BITS) + position - self.run_starts[run]
 
     def _with_position(self, rows: DataFrame) -> DataFrame:
-        position = f"{_long_array(self.run_starts)}[{_RUN}] + (_slot & {(1 << _ROW_BITS) - 1}L)"
+        position = f"{_long_array(self.run_starts)}[{_RUN}] + (_slot & {(1 << ROW_BITS) - 1}L)"
         return rows.selectExpr("* EXCEPT (_slot)", f"{position} AS position")
 
 

@@ -1,20 +1,19 @@
 """The text form of anagram groups: a line per group, largest first, a tab after every word."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from fourfold.operators.anagrams import anagram_groups, rank_sizes, spell_out
 from fourfold.plans.joins import lookup
 from fourfold.plans.lineage import checkpoint
+from fourfold.plans.ordering import ROW_BITS
 from fourfold.plans.sizing import partitions_for
 from fourfold.sources.outputs import Output
 
 MAX_ROW_BYTES = 64 << 20
 MIN_TOKENS_PER_FILE = 250_000
-# Part numbers have five digits; with more files, name order would no longer be their order.
-MAX_FILES = 100_000
+# Part numbers have five digits and a file may take two; with more, name order would not be their order.
+MAX_FILES = 50_000
 
 
 def write_groups(
@@ -23,56 +22,67 @@ def write_groups(
     """Publish word counts as sorted groups; return (anagram_key, group_size, size_rank, line).
 
     Files are cut by token count. Cutting by group count, as a plain sort does, would give the
-    first file all the commonest words and so most of the corpus. If a line is longer than
-    `max_row_bytes`, lines are streamed to their files in pieces and never built in memory.
+    first file all the commonest words and so most of the corpus.
+
+    A line longer than `max_row_bytes` is never built in memory; its file is written in pieces. Spark
+    can end such a file only with the tab that ends every piece, so the final line break is a part of
+    its own, next in name order. The parts joined in name order are the same bytes either way.
     """
-    counts = checkpoint(counts).frame
+    line_bytes = "aggregate(members, 0L, (total, member) -> total + member.n * (octet_length(member.word) + 1))"
     groups = checkpoint(
-        counts.groupBy("anagram_key").agg(
-            F.sum("n").alias("group_size"),
-            F.sum(F.col("n") * (F.octet_length("word") + 1)).alias("line_bytes"),
-        ),
+        anagram_groups(counts).selectExpr("*", f"{line_bytes} > {max_row_bytes} AS is_long"),
         n_tokens="coalesce(sum(group_size), 1)",
-        longest="coalesce(max(line_bytes), 0)",
+        n_long="count_if(is_long)",
     )
     n_tokens = groups.totals["n_tokens"]
     n_files = min(MAX_FILES, partitions_for(output.spark, n_tokens, MIN_TOKENS_PER_FILE))
 
-    def place(rows: DataFrame) -> DataFrame:
-        # Groups of one size share a stretch of the output and are scattered over it by key.
-        token_no = F.col("tokens_before") + F.pmod(F.xxhash64("anagram_key"), F.col("n_tokens"))
-        file_no = F.least(F.floor(token_no / n_tokens * n_files), F.lit(n_files - 1)).cast("int")
-        ranks, max_sizes = rank_sizes(groups.frame), math.isqrt(2 * n_tokens)
-        return lookup(rows, ranks, "group_size", rows=max_sizes).withColumn("file_no", file_no)
-
-    placed = place(anagram_groups(counts))
-    line = F.concat(spell_out("\t"), F.lit("\t")).alias("line")
-    if groups.totals["longest"] <= max_row_bytes:
-        files = placed.repartitionById(n_files, "file_no")
-        ordered = files.sortWithinPartitions(F.desc("group_size"), "anagram_key")
-        output.write_text(name, ordered.select(line))
+    # Groups of one size share a stretch of the output and are scattered over it by key.
+    token_no = F.col("tokens_before") + F.pmod(F.xxhash64("anagram_key"), F.col("n_tokens"))
+    file_no = F.least(F.floor(token_no / n_tokens * n_files), F.lit(n_files - 1)).cast("int")
+    ranks = checkpoint(rank_sizes(groups.frame))
+    placed = lookup(groups.frame, ranks.frame, "group_size", rows=ranks.rows).withColumn("file_no", file_no)
+    if groups.totals["n_long"]:
+        output.publish(name, *_writers_with_pieces(placed, n_files, max_row_bytes))
     else:
-        words = place(lookup(counts, groups.frame, "anagram_key"))
-        pieces = _pieces(words.repartitionById(n_files, "file_no"), max_row_bytes)
-        output.write_text(name, pieces, terminator="\t")
-    return placed.select("anagram_key", "group_size", "size_rank", line)
+        output.write_text(name, _in_order(placed, n_files, F.col("file_no")).select(_line()))
+    return placed.select("anagram_key", "group_size", "size_rank", _line())
+
+
+def _line() -> Column:
+    return F.concat(spell_out("\t"), F.lit("\t")).alias("line")
+
+
+def _in_order(groups: DataFrame, n_parts: int, part: Column) -> DataFrame:
+    return groups.repartitionById(n_parts, part).sortWithinPartitions(F.desc("group_size"), "anagram_key")
+
+
+def _writers_with_pieces(placed: DataFrame, n_files: int, max_row_bytes: int) -> list[DataFrameWriter]:
+    """File k becomes part 2k. If it is written in pieces, part 2k + 1 is its final line break."""
+    long_files = placed.where("is_long").select("file_no").distinct()
+    in_pieces = F.col("file_no").isin([row.file_no for row in long_files.collect()])
+    rows = placed.where(~in_pieces).unionByName(long_files, allowMissingColumns=True)
+    whole = _in_order(rows, 2 * n_files, F.expr("2 * file_no + int(members IS NULL)"))
+    pieces = _pieces(_in_order(placed.where(in_pieces), 2 * n_files, F.expr("2 * file_no")), max_row_bytes)
+    return [
+        whole.select(F.coalesce(_line(), F.lit(""))).write.format("text"),
+        pieces.write.format("text").option("lineSep", "\t"),
+    ]
 
 
-def _pieces(words: DataFrame, max_row_bytes: int) -> DataFrame:
-    """Bounded runs of one word, in writing order, for a writer that ends each row with a tab.
+def _pieces(groups: DataFrame, max_row_bytes: int) -> DataFrame:
+    """Bounded runs of one word, for a writer that ends each with a tab.
 
-    The line break travels at the front of a group's first piece, so the last line of a file ends
-    with its tab and no line break.
+    The line break between two groups travels at the front of the second one's first piece.
     """
-    in_file = Window.partitionBy("file_no").orderBy(F.desc("group_size"), "anagram_key", "word")
-    per_piece = F.greatest(F.floor(max_row_bytes / (F.octet_length("word") + 1)), F.lit(1))
-    marked = words.select(
-        "word",
-        "n",
-        per_piece.alias("per_piece"),
-        (F.lag("anagram_key").over(in_file) != F.col("anagram_key")).alias("opens_line"),
+    follows_another = f"pmod(monotonically_increasing_id(), {1 << ROW_BITS}L) > 0 AS follows_another"
+    words = groups.selectExpr(follows_another, "members").selectExpr("follows_another", "posexplode(members)")
+    sized = words.selectExpr(
+        "follows_another AND pos = 0 AS opens_line",
+        "col.*",
+        f"greatest({max_row_bytes}L DIV (octet_length(col.word) + 1), 1) AS per_piece",
     )
-    runs = marked.selectExpr("*", "explode(sequence(0L, n - 1, per_piece)) AS written")
+    runs = sized.selectExpr("*", "explode(sequence(0L, n - 1, per_piece)) AS written")
     return runs.selectExpr(
         r"""concat(
             if(opens_line AND written = 0, '\n', ''),

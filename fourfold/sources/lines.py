@@ -7,11 +7,13 @@ a `status`, leaving it to the caller to quarantine or refuse the malformed ones.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.sources.outputs import refuse_any
+from fourfold.plans.lineage import materialize
+from fourfold.sources.outputs import Output, set_aside
 
 GOOD, SKIPPED, MALFORMED = "good", "skipped", "malformed"
 
 _LINE_COLUMNS = "_metadata.file_path AS file_name", "value AS line"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # The two leading fields of each format. Any further fields are ignored.
 _INTEGER = r"([+-]?[0-9]++)"
@@ -35,10 +37,16 @@ def write_lines(lines: DataFrame, path: str) -> str:
     """Export (file_name, line) rows as text below a new `path`, one folder per file name.
 
     Each task writes its own part of a file, so a very large file needs no shuffle and no single
-    writer. Null lines have no text and are left out.
+    writer. Null lines have no text and are left out. Readers drop a byte order mark at the start of
+    a file, so a line that begins with one is written to a file of its own, behind a second mark.
     """
-    readable = lines.select("file_name", "line").where(F.col("line").isNotNull())
-    readable.write.partitionBy("file_name").text(path)
+    is_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    own_file = F.when(is_marked, F.monotonically_increasing_id())
+    exported = lines.where(F.col("line").isNotNull()).select(
+        F.concat_ws("-", "file_name", own_file).alias("file_name"),
+        F.concat_ws("", F.when(is_marked, _BYTE_ORDER_MARK), "line"),
+    )
+    exported.write.partitionBy("file_name").text(path)
     return path
 
 
@@ -80,25 +88,31 @@ def malformed_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == MALFORMED).select(*origin, "line")
 
 
-def read_edge_list(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Scan commented edge-list files as (src, dst)."""
-    return _accept(parse_link_lines(read_lines(spark, path)), path, strict, "src", "dst")
+def screen_lines(parsed: DataFrame, name: str, quarantine: Output | None, *columns: str) -> DataFrame:
+    """Parse once, into a typed table, and return the given columns of its good rows.
+
+    Malformed lines go to the `quarantine` under `name`; without one they raise.
+    """
+    is_malformed = F.col("status") == MALFORMED
+    evidence = [F.when(is_malformed, F.col(column)).alias(column) for column in malformed_rows(parsed).columns]
+    table = materialize(parsed.select("status", *columns, *evidence))
+    set_aside(malformed_rows(table), name, quarantine)
+    return good_rows(table, *columns)
 
 
-def read_edges(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Scan single-space edge files as (src, dst)."""
-    return _accept(parse_edge_lines(read_lines(spark, path)), path, strict, "src", "dst")
+def read_edge_list(spark: SparkSession, path: str, quarantine: Output | None = None) -> DataFrame:
+    """Read commented edge-list files as (src, dst); see `screen_lines`."""
+    return screen_lines(parse_link_lines(read_lines(spark, path)), "edges", quarantine, "src", "dst")
 
 
-def read_vertices(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Scan vertex files as (vertex_id, words); an id that comes again keeps all its rows."""
-    return _accept(parse_vertex_lines(read_lines(spark, path)), path, strict, "vertex_id", "words")
+def read_edges(spark: SparkSession, path: str, quarantine: Output | None = None) -> DataFrame:
+    """Read single-space edge files as (src, dst); see `screen_lines`."""
+    return screen_lines(parse_edge_lines(read_lines(spark, path)), "edges", quarantine, "src", "dst")
 
 
-def _accept(parsed: DataFrame, path: str, strict: bool, *columns: str) -> DataFrame:
-    if strict:
-        refuse_any(malformed_rows(parsed), path)
-    return good_rows(parsed, *columns)
+def read_vertices(spark: SparkSession, path: str, quarantine: Output | None = None) -> DataFrame:
+    """Read vertex files as (vertex_id, words); an id that comes again keeps all its rows."""
+    return screen_lines(parse_vertex_lines(read_lines(spark, path)), "vertices", quarantine, "vertex_id", "words")
 
 
 def _parse_ends(lines: DataFrame, pattern: str) -> DataFrame:

@@ -41,12 +41,12 @@ class Output:
 
     def write_table(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Publish a Parquet table and return a scan of what was written."""
-        self._publish(name, rows.write.format("parquet").partitionBy(*split_by))
+        self.publish(name, rows.write.format("parquet").partitionBy(*split_by))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def write_text(self, name: str, lines: DataFrame, terminator: str = "\n") -> None:
+    def write_text(self, name: str, lines: DataFrame) -> None:
         """Publish one string column as text; the files in name order keep the frame's order."""
-        self._publish(name, lines.write.format("text").option("lineSep", terminator))
+        self.publish(name, lines.write.format("text"))
 
     def write_report(self, name: str, rows: DataFrame, template: str, *columns: str) -> None:
         """Publish one line per row, filling the printf-style `template` from `columns`."""
@@ -65,10 +65,20 @@ class Output:
         rejected, written = (set_aside(), write()) if self.strict else together(self.spark, set_aside, write)
         return written, rejected
 
-    def _publish(self, name: str, writer: DataFrameWriter) -> None:
+    def publish(self, name: str, *writers: DataFrameWriter) -> None:
+        """Publish the files of one or more writers as one result."""
         attempt = f"{name}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         staged, target = self.folder / f"_staging/{attempt}", self.folder / name
-        writer.save(staged.path)
+        for writer in writers:
+            writer.mode("append").save(staged.path)
         if target.exists():
             target.move_to(self.folder / f"_previous/{attempt}")
         staged.move_to(target)
+
+
+def set_aside(rejects: DataFrame, name: str, quarantine: Output | None) -> None:
+    """Quarantine unusable rows or, with nowhere to keep them, refuse them. They are never just dropped."""
+    if quarantine is None:
+        refuse_any(rejects, name)
+    else:
+        quarantine.quarantine(name, rejects)

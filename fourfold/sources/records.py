@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from fourfold.kernels import records
 from fourfold.kernels.records import BAD_CHECKSUM, BAD_LENGTH, CLEAN, CUT, DECODED, UNDECODABLE
 from fourfold.operators.learning.examples import VALID, example_status
-from fourfold.plans.lineage import checkpoint
+from fourfold.plans.lineage import checkpoint, materialize
 from fourfold.plans.sizing import partitions_for
 from fourfold.sources.folders import Folder, read_files
-from fourfold.sources.outputs import refuse_any
+from fourfold.sources.outputs import Output, set_aside
 
 RUN_BYTES = 64 << 20
 MIN_BYTES_PER_TASK = 512 << 10
@@ -40,7 +40,9 @@ def read_records(spark: SparkSession, path: str, run_bytes: int = RUN_BYTES) ->
     """Scan the record files below `path`, adding each file's `path`, `shard` and `file_id`.
 
     The first number in a file's name is its shard; a second one orders a shard's files. A file of
-    more than `run_bytes` is cut into runs of records, so that no task has to read all of it.
+    more than `run_bytes` is cut into runs of records, so that no task has to read all of it. Tasks
+    open such a file with PyArrow, which knows nothing of the session's Hadoop settings; if it cannot
+    reach the file, this raises at once.
     """
     files = read_files(spark, path)
     is_large = F.col("length") > run_bytes
@@ -51,7 +53,9 @@ def read_records(spark: SparkSession, path: str, run_bytes: int = RUN_BYTES) ->
     )
     if True in sizes:
         tasks = partitions_for(spark, sizes[True], run_bytes)
-        runs = _cut_into_runs(files.where(is_large).select("path", "length"), run_bytes, tasks)
+        large_files = files.where(is_large).select("path", "length")
+        records.require_direct_access(large_files.first().path)
+        runs = _cut_into_runs(large_files, run_bytes, tasks)
         dealt = runs.repartition(tasks, "path", "start")
         large = dealt.mapInArrow(records.decode_runs, f"path string, {_RECORD_COLUMNS}")
         decoded = decoded.unionByName(_with_status(large))
@@ -65,12 +69,16 @@ def read_records(spark: SparkSession, path: str, run_bytes: int = RUN_BYTES) ->
     )
 
 
-def read_examples(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """The valid examples of the record files below `path`; if `strict`, there may be no others."""
-    scanned = read_records(spark, path)
-    if strict:
-        refuse_any(faulty_records(scanned), path)
-    return valid_records(scanned)
+def read_examples(spark: SparkSession, path: str, quarantine: Output | None = None) -> DataFrame:
+    """The valid examples of the record files below `path`; see `screen_records`."""
+    return screen_records(read_records(spark, path), quarantine)
+
+
+def screen_records(scanned: DataFrame, quarantine: Output | None) -> DataFrame:
+    """Run a scan once and return its valid examples. Faults go to `quarantine`; without one they raise."""
+    decoded = materialize(scanned)
+    set_aside(faulty_records(decoded), "records", quarantine)
+    return valid_records(decoded)
 
 
 def valid_records(scanned: DataFrame) -> DataFrame:

@@ -1,6 +1,13 @@
-"""The stored input tables. Schemas are declared, never inferred."""
+"""The stored input tables and their declared schemas."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fourfold.sources.folders import list_files
+from fourfold.sources.outputs import RejectedInput
 
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -24,6 +31,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
+# Rows are told apart by these columns, so jobs would silently merge any in which they are null.
+_KEYS = ("example_id", "update_id")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where table `name` lies: one Parquet file, or a folder of them."""
@@ -33,3 +43,29 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan table `name` of a data folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_like(
+    spark: SparkSession, path: str, like: str, optional: Collection[str] = (), streaming: bool = False
+) -> DataFrame:
+    """Scan, or stream, the Parquet files at `path` as the table `like`.
+
+    Floats may be stored as doubles. A column that is absent, unless `optional`, raises `RejectedInput`,
+    and a null key fails the job that meets it.
+    """
+    declared = StructType.fromDDL(SCHEMAS[like])
+    is_awaited = streaming and list_files(spark, path).isEmpty()
+    stored = declared if is_awaited else spark.read.parquet(path).schema
+    if missing := [name for name in declared.names if name not in (*stored.names, *optional)]:
+        raise RejectedInput(f"{path} lacks the required columns {', '.join(missing)}")
+    columns = []
+    for field in declared:
+        kind, column = field.dataType.simpleString(), F.lit(None)
+        if field.name in stored.names:
+            column = F.col(field.name)
+            if "double" in stored[field.name].dataType.simpleString():
+                kind = kind.replace("float", "double")
+        if field.name in _KEYS:
+            column = F.coalesce(column, F.raise_error(f"a row of {path} has no {field.name}"))
+        columns.append(column.cast(kind).alias(field.name))
+    return (spark.readStream if streaming else spark.read).schema(stored).parquet(path).select(*columns)

@@ -48,11 +48,15 @@ def assert_same_rows(actual, expected, rel=1e-9, tiny=1e-9):
         assert len(got) == len(wanted) and all(map(matches, got, wanted)), f"{got} != {wanted}"
 
 
+def written_bytes(folder):
+    """A folder's part files, joined in name order."""
+    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*")))
+
+
 def written_lines(folder):
-    """The lines of a folder's part files, in name order."""
-    parts = sorted(Path(folder).glob("part-*"))
-    texts = [part.read_bytes().decode().removesuffix("\n") for part in parts]
-    return [line for text in texts if text for line in text.split("\n")]
+    *lines, rest = written_bytes(folder).decode().split("\n")
+    assert not rest, "the last line has no line break"
+    return lines
 
 
 def write_text(path, *lines):

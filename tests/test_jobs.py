@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from fourfold.cli import COMMANDS, main
 from fourfold.jobs import examples, graph_loading, ranking, training, updates
-from fourfold.jobs.anagrams import merge_into_index
+from fourfold.jobs.anagrams import merge_into_index, sort_anagrams
 from fourfold.jobs.matrix import report_stored_trace
 from fourfold.operators.anagrams import count_words
 from fourfold.queries.inputs import record_files
 from fourfold.sources import groups
 from fourfold.sources.error_log import append_error_log, read_error_log
 from fourfold.sources.folders import Folder
-from fourfold.sources.outputs import Output
-from fourfold.sources.records import decode_records
+from fourfold.sources.lines import read_edges, write_lines
+from fourfold.sources.outputs import Output, RejectedInput
+from fourfold.sources.records import decode_records, write_record_files
 from fourfold.sources.store import Store
 from fourfold.sources.tables import LINES_SCHEMA, SCHEMAS, read_table
 from fourfold.streaming.graph import DEGREES
@@ -30,6 +31,7 @@ from tests.support.checks import (
     stop_at_call,
     tuples,
     write_text,
+    written_bytes,
     written_lines,
 )
 
@@ -73,10 +75,32 @@ def test_group_files_are_ordered_and_balanced(spark, data_root, out, monkeypatch
     lines = written_lines(out / "final")
     assert sorted(lines) == sorted(row.line for row in rows)
     assert [line.count("\t") for line in lines] == sorted(row.group_size for row in rows)[::-1]
-    tokens = [part.read_bytes().count(b"\t") for part in (out / "final").glob("part-*")]
+    tokens = [n for part in (out / "final").glob("part-*") if (n := part.read_bytes().count(b"\t"))]
     assert len(tokens) == 8 and max(tokens) < sum(tokens) / 4
 
 
+def test_long_lines_change_no_byte_of_the_joined_files(spark, data_root, out, monkeypatch):
+    monkeypatch.setattr(groups, "MIN_TOKENS_PER_FILE", 100)
+    counts = count_words(read_table(spark, f"{data_root}/sf0.001", "corpus_lines"), "line")
+    for limit in (1, 300, 1 << 30):
+        groups.write_groups(counts, Output(spark, out), str(limit), limit)
+    assert written_bytes(out / "1") == written_bytes(out / "300") == written_bytes(out / str(1 << 30))
+
+
+def test_a_byte_order_mark_survives_the_export(spark, tmp_path, out):
+    lines = spark.createDataFrame([(1, "f", "\ufeffab"), (2, "f", "\ufeffab"), (3, "f", "ab")], LINES_SCHEMA)
+    sort_anagrams(spark, write_lines(lines, str(tmp_path / "in")), str(out))
+    assert written_lines(out / "final") == ["\ufeffab\t\ufeffab\t", "ab\t"]
+
+
+def test_a_reader_parses_once_and_never_just_drops_a_line(spark, edge_file, out):
+    with pytest.raises(RejectedInput, match="not an edge"):
+        read_edges(spark, edge_file)
+    edges = read_edges(spark, edge_file, Output(spark, out))
+    assert all(name.endswith(".parquet") for name in edges.inputFiles())
+    assert (edges.count(), pq.read_table(out / "quarantine/edges").num_rows) == (8, 1)
+
+
 @pytest.mark.parametrize(
     ("command", "expected"),
     [
@@ -203,13 +227,13 @@ def test_single_example_training_resumes(spark, odd_dir, out, monkeypatch, stopp
     assert_same_rows(tuples(pq.read_table(out / "weights")), weights.items())
     for kind in ("full", "small"):
         expected = [f"{row[4]} after {row[0]}" for row in curve if row[1] == kind]
-        assert sorted(written_lines(out / f"logs/kind={kind}")) == sorted(expected)
+        assert written_lines(out / f"logs/kind={kind}") == expected
 
 
 def test_asynchronous_training_resumes(spark, odd_dir, tmp_path, out, monkeypatch):
     shards = record_files(spark, odd_dir)
     whole = tuples(training.train_asynchronously(spark, shards, tmp_path / "whole", merges=2))
-    steps = stop_at_call(monkeypatch, training, "async_steps", 2)
+    steps = stop_at_call(monkeypatch, training, "async_update_log", 2)
     with pytest.raises(Stopped):
         training.train_asynchronously(spark, shards, out, merges=2)
     assert_same_rows(tuples(training.train_asynchronously(spark, shards, out, merges=2)), whole)
@@ -221,6 +245,28 @@ def test_asynchronous_training_resumes(spark, odd_dir, tmp_path, out, monkeypatc
         main(["train-async", shards, str(out), "--strict"])
 
 
+def test_a_lone_asynchronous_worker_logs_the_curve_of_a_plain_loop(spark, data_root, tmp_path, out, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    files = read_table(spark, data_dir, "example_files").where("shard BETWEEN 0 AND 4 OR shard = 22")
+    options = "--iterations 301 --rate 0.05 --small-every 20 --full-every 120".split()
+    arguments = ["train-async", write_record_files(files, str(tmp_path / "shards")), str(out), *options]
+    stop_at_call(monkeypatch, training, "async_update_log", 4)
+    with pytest.raises(Stopped):
+        main(arguments)
+    main(arguments)
+
+    queue, test = plain.by_worker(plain.file_examples(data_dir))[0], plain.holdout(plain.file_examples(data_dir))
+    weights, logs = {}, {"small": [], "full": []}
+    for iteration, example in enumerate(plain.cycled(queue, 0, 301)):
+        plain.step(weights, [example], 0.05)
+        if iteration and iteration % 20 == 0:
+            kind = "full" if iteration in (120, 240, 300) else "small"
+            read = test if kind == "full" else plain.cycled(test, 10_000 * len(logs[kind]), 10_000)
+            logs[kind].append(f"{100 * plain.count_errors(read, weights) / len(read)} after {iteration}")
+    assert {kind: written_lines(out / f"logs/kind={kind}") for kind in logs} == logs
+    assert_same_rows(tuples(pq.read_table(out / "weights", columns=["feature", "weight"])), weights.items())
+
+
 def test_continued_training_resumes(spark, odd_dir, tmp_path, out, monkeypatch):
     inputs = [read_table(spark, odd_dir, name) for name in ("sparse_examples", "model_weights")]
     whole = tuples(training.continue_training(*inputs, 2, Output(spark, tmp_path / "whole")))
@@ -235,7 +281,14 @@ def test_earlier_log_lines_stay(spark, out):
     schema = "iteration long, kind string, error_pct double"
     for rows in ([(100, "small", 12.5)], [(100, "small", 12.5), (100, "small", 9.0)]):
         append_error_log(spark.createDataFrame(rows, schema), str(out))
-    assert sorted(written_lines(out / "kind=small")) == ["12.5 after 100", "9.0 after 100"]
+    assert written_lines(out / "kind=small") == ["12.5 after 100", "9.0 after 100"]
+
+
+def test_appends_read_back_in_their_order(spark, out):
+    for iteration in range(7):
+        curve = spark.range(1).selectExpr(f"{iteration}L AS iteration", "'full' AS kind", "1D AS error_pct")
+        append_error_log(curve, str(out))
+    assert written_lines(out / "kind=full") == [f"1.0 after {iteration}" for iteration in range(7)]
 
 
 def test_the_stored_trace_is_reported_and_bad_blocks_are_quarantined(spark, out):

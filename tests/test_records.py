@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from fourfold.kernels.checksum import masked_checksums
 from fourfold.queries import learning, primitives
 from fourfold.queries.inputs import record_files as exported_files
-from fourfold.sources.outputs import RejectedInput
+from fourfold.sources.outputs import Output, RejectedInput
 from fourfold.sources.records import read_examples, read_records
 from tests.support import plain_learning as plain
 from tests.support import record_files
@@ -45,7 +45,11 @@ def test_load_example_files(spark, data_dir):
 
 
 def test_read_examples(spark, data_dir):
-    expected = [(e.shard, *e.order, e.label, len(e.entries)) for e in plain.file_examples(data_dir)]
+    expected = [
+        (example.shard, *example.order, example.label, entry_no, *entry)
+        for example in plain.file_examples(data_dir)
+        for entry_no, entry in enumerate(example.entries or [(None, 0.0)])
+    ]
     assert_same_rows(tuples(primitives.read_examples(spark, data_dir)), expected)
 
 
@@ -92,6 +96,14 @@ def test_shard_and_order_come_from_the_file_name(spark, tmp_path):
 def test_a_strict_read_refuses_a_truncated_file(spark, tmp_path):
     # The damage is made up for the test.
     (tmp_path / "shard0").write_bytes((record_files.example(1, [5], [0.5]) * 2)[:-3])
-    assert read_examples(spark, str(tmp_path), strict=False).count() == 1
+    assert read_examples(spark, str(tmp_path), Output(spark, tmp_path / "_out")).count() == 1
     with pytest.raises(RejectedInput, match="cut"):
         read_examples(spark, str(tmp_path))
+
+
+def test_a_large_file_that_only_spark_can_open_fails_before_any_task(spark, tmp_path):
+    (tmp_path / "shard0").write_bytes(record_files.example(1, [5], [0.5]))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shards.link./all", tmp_path.as_uri())
+    assert read_records(spark, "viewfs://shards/all").count() == 1
+    with pytest.raises(OSError, match="raise run_bytes"):
+        read_records(spark, "viewfs://shards/all", run_bytes=10)
