@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fourfold.operators.learning.curves import replay_curve
 from fourfold.operators.learning.examples import holdout_shard, valid_examples
 from fourfold.operators.learning.model import (
-    apply_updates,
+    SUM_OF_CHANGES,
     is_usable_update,
     repaired_weights,
     usable_updates,
@@ -18,7 +18,12 @@ from fourfold.sources.outputs import Output
 from fourfold.sources.store import Store, Table
 from fourfold.sources.tables import SCHEMAS
 
-MODEL = Table("model", "feature bigint, weight double, n_updates bigint, last_iteration bigint")
+MODEL = Table(
+    "model",
+    "feature bigint, weight double, n_updates bigint, last_iteration bigint",
+    key=("feature",),
+    merge=(SUM_OF_CHANGES, "sum(n_updates) AS n_updates", "max(last_iteration) AS last_iteration"),
+)
 SEEN_UPDATES = Table("seen_updates", "update_id bigint")
 UNUSABLE_UPDATES = Table("quarantine", SCHEMAS["weight_updates"])
 
@@ -32,8 +37,8 @@ def store_model(weights: DataFrame, store: Store) -> None:
 def apply_update_log(log: DataFrame, store: Store, batch: str) -> None:
     """Add a log of updates into the stored model, each `update_id` exactly once.
 
-    The ids are committed together with the weights, so an update that comes again is ignored,
-    whether in this `batch` or in any later one.
+    Only the log's own features are written, and the model is not read. The ids are committed together
+    with the weights, so an update that comes again is ignored, in this `batch` or in any later one.
     """
     if store.has(batch):
         return
@@ -41,14 +46,11 @@ def apply_update_log(log: DataFrame, store: Store, batch: str) -> None:
     low, high = log.agg(F.min("update_id"), F.max("update_id")).first()
     seen = store.read(SEEN_UPDATES).where(F.col("update_id").between(low, high))
     fresh = checkpoint(log.distinct().join(seen, "update_id", "anti")).frame
-    model = apply_updates(
-        store.read(MODEL),
-        fresh.where(is_usable_update()).select("feature", "delta", "iteration"),
-        "coalesce(max(n_updates), 0) + count(delta) AS n_updates",
-        "greatest(max(last_iteration), max(iteration)) AS last_iteration",
+    changes = fresh.where(is_usable_update()).groupBy("feature").agg(
+        F.expr("1 + sum(delta) AS weight"), F.expr("count(*) AS n_updates"), F.expr("max(iteration) AS last_iteration")
     )
-    additions = {SEEN_UPDATES: fresh, UNUSABLE_UPDATES: fresh.where(~is_usable_update())}
-    store.commit(batch, replace={MODEL: model}, upsert=additions)
+    unusable = fresh.where(~is_usable_update())
+    store.commit(batch, upsert={MODEL: changes, SEEN_UPDATES: fresh, UNUSABLE_UPDATES: unusable})
 
 
 def replay_training(

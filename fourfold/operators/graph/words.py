@@ -38,10 +38,10 @@ def top_out_degree_vertex(graph: Graph) -> DataFrame:
     return vertices.fillna(0, "out_degree").orderBy(*order).limit(1)
 
 
-def neighbor_word_totals(graph: Graph) -> DataFrame:
-    """Per vertex, the `n_in` incoming edges with a known source word count, and `sum_words`."""
+def incoming_word_totals(counted: Graph) -> DataFrame:
+    """Per vertex, the `n_in` incoming edges whose source has known `n_words`, and their `sum_words`."""
     totals = aggregate_messages(
-        _with_word_counts(graph),
+        counted,
         F.count("src_n_words").alias("n_in"),
         F.sum("src_n_words").alias("sum_words"),
     )
@@ -49,13 +49,13 @@ def neighbor_word_totals(graph: Graph) -> DataFrame:
 
 
 def average_word_totals(totals: DataFrame) -> DataFrame:
-    """Turn `neighbor_word_totals` into (vertex_id, n_in, avg_words)."""
+    """Turn `incoming_word_totals` into (vertex_id, n_in, avg_words)."""
     return totals.selectExpr("vertex_id", "n_in", "sum_words / n_in AS avg_words")
 
 
 def neighbor_average(graph: Graph) -> DataFrame:
     """Each vertex's mean word count over the sources of its incoming edges, a term per edge."""
-    return average_word_totals(neighbor_word_totals(graph))
+    return average_word_totals(incoming_word_totals(_with_word_counts(graph)))
 
 
 def incoming_word_stats(graph: Graph) -> DataFrame:

@@ -1,6 +1,7 @@
 """Paths on whatever file system the cluster uses, through Hadoop's client."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,15 @@ class Folder:
         """Create an empty file here; fails if there is one."""
         self._system.create(self._location, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file here; fails if there is one."""
+        with closing(self._system.create(self._location, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._location)) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to `target`, which must not exist."""
         self._system.mkdirs(target._location.getParent())

@@ -1,15 +1,18 @@
 """Parquet tables that are updated in place, all or nothing and at most once per batch.
 
-Each commit is a new folder `<number>-<tag>` that counts only once its marker file exists. A stop
-therefore leaves the old state or the new one, a tag that is sent again is ignored, and readers of
-an older state are never disturbed. A store has one writer at a time. Tags that begin with an
-underscore are the package's own.
+A commit first takes the next number by writing `manifests/<number>`, which lists the parts that each
+table will consist of. Its own parts go to `commits/<tag>/<number>`, and it counts only once a marker
+file is there. A stop therefore leaves the old state or the new one, a tag that is sent again is
+ignored, and readers of an older state are never disturbed. No step lists the history.
+
+A store has one writer at a time. Tags that begin with an underscore are the package's own.
 """
 
-import posixpath
+import json
 import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +22,9 @@ from pyspark.sql.types import StructType
 from fourfold.plans.actions import summary_frame, together
 from fourfold.sources.folders import Folder
 
-MAX_PENDING_UPSERTS = 30
+MAX_PENDING_UPSERTS = 15
 
 _MARKER = "_COMMITTED"
-_NUMBER_DIGITS = 9
-_ANY_NUMBER = "[0-9]" * _NUMBER_DIGITS
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,19 @@ class Table:
         return self.conform(rows.groupBy(*self.key).agg(*map(F.expr, self.merge)))
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """A commit, and each table's parts after it: their paths, and how often their rows were merged."""
+
+    number: int = -1
+    tag: str = ""
+    parts: Mapping[str, Sequence[tuple[str, int]]] = field(default_factory=dict)
+
+    @property
+    def folder(self) -> str:
+        return f"commits/{self.tag}/{self.number}"
+
+
 class Store:
     """A folder of tables that change together."""
 
@@ -57,7 +71,7 @@ class Store:
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not any(self.folder.glob_descending(f"{_ANY_NUMBER}-*/{_MARKER}"))
+        return self._latest(self._count_attempts()).number < 0
 
     def start(self, tables: Mapping[Table, DataFrame]) -> None:
         """Give a new store its first tables. A store that is in use is left as it is."""
@@ -66,19 +80,17 @@ class Store:
 
     def has(self, tag: str) -> bool:
         """Whether a commit with this tag is complete."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", tag):
-            raise ValueError(f"a tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        return any(self.folder.glob_descending(f"{_ANY_NUMBER}-{tag}/{_MARKER}"))
+        if not re.fullmatch(r"[A-Za-z0-9_][A-Za-z0-9_.-]*", tag):
+            raise ValueError(f"a tag may hold only letters, digits and '_', and after those '.' and '-': {tag!r}")
+        return any(self.folder.glob_descending(f"commits/{tag}/*/{_MARKER}"))
 
     def read(self, table: Table, folded: bool = True) -> DataFrame:
         """The table as of now; the frame does not change with later commits.
 
-        A reader that aggregates by the key anyway can leave pending upserts un-`folded`.
+        A reader that filters or aggregates by the key can leave pending upserts un-`folded`.
         """
-        parts = list(self._parts(table))
-        if not parts:
-            return summary_frame(self.spark, [], table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(*parts)
+        parts = self._latest(self._count_attempts()).parts.get(table.name, ())
+        rows = self._scan(table, parts)
         return table.fold(rows) if folded and len(parts) > 1 else rows
 
     def commit(
@@ -90,34 +102,62 @@ class Store:
     ) -> None:
         """Replace some tables and upsert into others, unless `tag` is committed already.
 
-        An upsert, which has one row per key, writes only its own rows. Readers fold them in, and
-        after `MAX_PENDING_UPSERTS` of them the table is written whole again.
+        An upsert, which has one row per key, writes only its own rows, and readers fold them in.
+        More than `MAX_PENDING_UPSERTS` parts of like size are merged into one, so a row is written
+        again only a logarithmic number of times.
         """
         if self.has(tag):
             return
-        parts = {f"{table.name}.whole": table.conform(rows) for table, rows in (replace or {}).items()}
+        number = self._count_attempts()
+        parts = dict(self._latest(number).parts)
+        manifest, frames = _Manifest(number, tag, parts), {}
+        for table, rows in (replace or {}).items():
+            frames[table.name] = table.conform(rows)
+            parts[table.name] = [(f"{manifest.folder}/{table.name}", -1)]
         for table, rows in (upsert or {}).items():
+            stored = parts.get(table.name, [])
+            n_kept, level = _to_merge([level for _, level in stored])
             rows = table.conform(rows)
-            if len(list(self._parts(table))) > MAX_PENDING_UPSERTS:
-                parts[f"{table.name}.whole"] = table.fold(rows.union(self.read(table)))
-            else:
-                parts[f"{table.name}.changes"] = rows
-        target = self.folder / f"{self._next_number():0{_NUMBER_DIGITS}d}-{tag}"
-        writes = [partial(rows.write.parquet, f"{target.path}/{name}") for name, rows in parts.items()]
-        together(self.spark, *writes)
+            frames[table.name] = table.fold(rows.union(self._scan(table, stored[n_kept:]))) if level else rows
+            parts[table.name] = [*stored[:n_kept], (f"{manifest.folder}/{table.name}", level)]
+
+        self._manifest_file(number).write_text(json.dumps(asdict(manifest)))
+        target = self.folder / manifest.folder
+        together(self.spark, *(partial(rows.write.parquet, f"{target.path}/{name}") for name, rows in frames.items()))
         (target / _MARKER).touch()
 
-    def _next_number(self) -> int:
-        for attempt in self.folder.glob_descending(f"{_ANY_NUMBER}-*"):
-            return int(posixpath.basename(attempt)[:_NUMBER_DIGITS]) + 1
-        return 0
+    def superseded(self) -> list[str]:
+        """The folders of parts that no table uses any more. The store deletes nothing; its owner may."""
+        latest = self._latest(self._count_attempts())
+        live = tuple(f"/{path}" for parts in latest.parts.values() for path, _ in parts)
+        written = self.folder.glob_descending("commits/*/*/[!_.]*")
+        return [path for path in written if int(path.split("/")[-2]) < latest.number and not path.endswith(live)]
 
-    def _parts(self, table: Table) -> Iterator[str]:
-        for part in self.folder.glob_descending(f"{_ANY_NUMBER}-*/{table.name}.*"):
-            if Folder(self.spark, f"{posixpath.dirname(part)}/{_MARKER}").exists():
-                yield part
-                if part.endswith(".whole"):
-                    return
+    def _scan(self, table: Table, parts: Sequence[tuple[str, int]]) -> DataFrame:
+        if not parts:
+            return summary_frame(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.folder.path}/{path}" for path, _ in parts))
+
+    def _manifest_file(self, number: int) -> Folder:
+        return self.folder / f"manifests/{number}"
+
+    def _count_attempts(self) -> int:
+        """Manifests are numbered without gaps, so the first free number is found by bisection."""
+        bound = 0
+        while self._manifest_file(bound).exists():
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, lo=bound // 2, key=lambda n: not self._manifest_file(n).exists())
+
+    def _latest(self, n_attempts: int) -> _Manifest:
+        for number in reversed(range(n_attempts)):
+            try:
+                manifest = _Manifest(**json.loads(self._manifest_file(number).read_text()))
+            except json.JSONDecodeError:
+                # The attempt was stopped while it wrote its manifest, and so before any of its parts.
+                continue
+            if (self.folder / f"{manifest.folder}/{_MARKER}").exists():
+                return manifest
+        return _Manifest()
 
 
 class Progress(Store):
@@ -125,10 +165,17 @@ class Progress(Store):
 
     def steps_done(self) -> int | None:
         """How far the job had come when it last saved; None if it never did."""
-        for marker in self.folder.glob_descending(f"{_ANY_NUMBER}-step-*/{_MARKER}"):
-            return int(posixpath.dirname(marker).rpartition("-")[2])
-        return None
+        tag = self._latest(self._count_attempts()).tag
+        return int(tag.removeprefix("step-")) if tag else None
 
     def save(self, steps: int, **tables: Mapping[Table, DataFrame]) -> None:
         """Commit the state after `steps` steps; takes `replace` and `upsert` as `commit` does."""
         self.commit(f"step-{steps}", **tables)
+
+
+def _to_merge(levels: list[int]) -> tuple[int, int]:
+    """How many of the oldest parts stay as they are, and the level of the part that replaces the rest."""
+    level = 0
+    while levels[-MAX_PENDING_UPSERTS:] == [level] * MAX_PENDING_UPSERTS:
+        levels, level = levels[:-MAX_PENDING_UPSERTS], level + 1
+    return len(levels), level

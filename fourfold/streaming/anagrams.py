@@ -5,13 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fourfold.operators.anagrams import tokenize, with_anagram_key
-from fourfold.plans.joins import narrowed
-from fourfold.plans.lineage import checkpoint
-from fourfold.plans.sizing import BYTES_PER_VALUE
 from fourfold.sources.store import Store, Table
-from fourfold.streaming.batches import for_each_batch
+from fourfold.streaming.batches import batch_stamp, for_each_batch
 
-KNOWN_WORDS = Table("known_words", "word string")
 GROUPS = Table(
     "groups",
     "anagram_key string, group_size bigint, n_words bigint, first_line_id bigint",
@@ -27,25 +23,16 @@ GROUPS = Table(
 def maintain_groups(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Keep `GROUPS` current as (line_id, line) rows arrive.
 
-    Words are counted within the batch before they are checked against those already known, so a
-    common word costs one row and not one per occurrence.
+    Spark's keyed state knows the words met so far, and a batch looks up only its own. They are
+    aggregated first, so a common word costs one row per task and not one per occurrence.
     """
-    return for_each_batch(lines, store, _add_lines)
-
-
-def _add_lines(lines: DataFrame, store: Store, tag: str) -> None:
-    by_word = tokenize(lines, "line").groupBy("word")
-    counts = checkpoint(
-        by_word.agg(F.count("*").alias("n"), F.min("line_id").alias("line_id")),
-        n_bytes="coalesce(sum(octet_length(word)), 0)",
-    )
-    n_values = 2 * counts.rows + counts.totals["n_bytes"] // BYTES_PER_VALUE
-    known = narrowed(store.read(KNOWN_WORDS), counts.frame, ["word"], n_values)
-    marked = counts.frame.join(known.withColumn("is_known", F.lit(True)), "word", "left")
-    words = checkpoint(with_anagram_key(marked)).frame
-    groups = words.groupBy("anagram_key").agg(
-        F.sum("n").alias("group_size"),
-        F.expr("count_if(is_known IS NULL) AS n_words"),
-        F.min("line_id").alias("first_line_id"),
-    )
-    store.commit(tag, upsert={GROUPS: groups, KNOWN_WORDS: words.where("is_known IS NULL")})
+    tokens = tokenize(lines, "line")
+    stamps = tokens.select("word", batch_stamp().alias("stamp")).groupBy("word")
+    new_words = stamps.agg(F.expr("min(stamp) = max(stamp) AS is_new")).where("is_new")
+    changes = tokens.selectExpr("word", "1L AS group_size", "0L AS n_words", "line_id AS first_line_id")
+    return for_each_batch(changes.union(new_words.selectExpr("word", "0L", "1L", "NULL")), store, _add_changes)
+
+
+def _add_changes(changes: DataFrame, store: Store, tag: str) -> None:
+    by_word = changes.groupBy("word").agg(*map(F.expr, GROUPS.merge))
+    store.commit(tag, upsert={GROUPS: GROUPS.fold(with_anagram_key(by_word))})

@@ -3,7 +3,8 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fourfold.plans.lineage import scratch_path
@@ -35,6 +36,11 @@ def for_each_batch(
     return writer.outputMode("update").foreachBatch(apply)
 
 
+def batch_stamp() -> Column:
+    """A value that tells micro-batches apart. Spark logs it, so a batch that is run again keeps its own."""
+    return F.current_timestamp()
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, in as many batches as the source asks for, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fourfold.functions.text import word_count
 from fourfold.jobs.graph_loading import MALFORMED_LINES
 from fourfold.operators.graph.core import Graph, complete_edges
 from fourfold.operators.graph.structure import degrees
-from fourfold.operators.graph.words import neighbor_word_totals
+from fourfold.operators.graph.words import incoming_word_totals
 from fourfold.plans.joins import narrowed
 from fourfold.plans.lineage import materialize
 from fourfold.sources.lines import good_rows, malformed_rows, parse_link_lines, parse_vertex_lines
 from fourfold.sources.store import Store, Table
-from fourfold.streaming.batches import for_each_batch
+from fourfold.streaming.batches import batch_stamp, for_each_batch
 
 DEGREES = Table(
     "degrees",
@@ -32,12 +33,6 @@ NEIGHBOR_TOTALS = Table(
     key=("vertex_id",),
     merge=("sum(n_in) AS n_in", "sum(sum_words) AS sum_words"),
 )
-FIRST_SEEN = Table(
-    "first_seen",
-    "src bigint, dst bigint, seen_on date",
-    key=("src", "dst"),
-    merge=("min(seen_on) AS seen_on",),
-)
 DAILY_EDGES = Table(
     "daily_edges",
     "seen_on date, n_edges bigint, n_new_links bigint",
@@ -70,11 +65,18 @@ def maintain_vertices(lines: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def maintain_neighbor_totals(edge_rows: DataFrame, vertices: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep `NEIGHBOR_TOTALS` current as edges between static `vertices` arrive."""
+    """Keep `NEIGHBOR_TOTALS` current as edges between static `vertices` arrive.
+
+    The words are counted once, into a table sorted by id. A batch scans only the range of its sources.
+    """
+    counts = materialize(vertices.select("vertex_id", word_count("words").alias("n_words")).orderBy("vertex_id"))
 
     def commit(rows: DataFrame, target: Store, tag: str) -> None:
-        added = neighbor_word_totals(Graph(vertices, complete_edges(rows)))
-        target.commit(tag, upsert={NEIGHBOR_TOTALS: added})
+        edges = complete_edges(rows)
+        n_edges, low, high = edges.agg(F.count("*"), F.min("src"), F.max("src")).first()
+        in_range = counts.where(F.col("vertex_id").between(low, high))
+        sources = narrowed(in_range, edges.selectExpr("src AS vertex_id"), ["vertex_id"], n_edges)
+        target.commit(tag, upsert={NEIGHBOR_TOTALS: incoming_word_totals(Graph(sources, edges))})
 
     return for_each_batch(edge_rows, store, commit)
 
@@ -82,20 +84,18 @@ def maintain_neighbor_totals(edge_rows: DataFrame, vertices: DataFrame, store: S
 def maintain_daily_edges(edge_rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep `DAILY_EDGES` current: each date's edges, and the links first seen on it.
 
-    A late edge that predates its link's first sighting moves that link to the earlier date.
+    A late edge that predates its link's first sighting moves that link to the earlier date. Spark's
+    keyed state holds the dates of each link, and a batch looks up only its own links.
     """
     dated = edge_rows.selectExpr("src", "dst", "date(seen_at) AS seen_on").dropna()
-    return for_each_batch(dated, store, _add_dated_edges)
-
-
-def _add_dated_edges(edges: DataFrame, store: Store, tag: str) -> None:
-    known = narrowed(store.read(FIRST_SEEN, folded=False), edges, FIRST_SEEN.key, 2 * edges.count())
-    sightings = edges.unionByName(known.withColumnRenamed("seen_on", "known_since"), allowMissingColumns=True)
-    links = sightings.groupBy(*FIRST_SEEN.key).agg(*(F.min(x).alias(x) for x in ("seen_on", "known_since")))
-    earlier = materialize(links.where("known_since IS NULL OR seen_on < known_since"))
-    moves = earlier.selectExpr(
-        "stack(2, seen_on, 0, 1, known_since, 0, -1) AS (seen_on, n_edges, n_new_links)"
-    )
-    arrivals = edges.selectExpr("seen_on", "1 AS n_edges", "0 AS n_new_links")
-    daily = DAILY_EDGES.fold(arrivals.union(moves.dropna()))
-    store.commit(tag, upsert={FIRST_SEEN: earlier, DAILY_EDGES: daily})
+    sightings = dated.dropDuplicates().withColumn("stamp", batch_stamp())
+    links = sightings.groupBy("src", "dst").agg(F.collect_list(F.struct("seen_on", "stamp")).alias("dates"))
+    known = F.filter("dates", lambda date: date.stamp != batch_stamp())
+    firsts = links.select(F.array_min("dates.seen_on").alias("now"), F.array_min(known.seen_on).alias("before"))
+    moves = firsts.selectExpr("stack(2, now, 0, 1, before, 0, -1) AS (seen_on, n_edges, n_new_links)")
+    arrivals = dated.selectExpr("seen_on", "1 AS n_edges", "0 AS n_new_links")
+    return for_each_batch(arrivals.union(moves.dropna()), store, _add_daily_changes)
+
+
+def _add_daily_changes(changes: DataFrame, store: Store, tag: str) -> None:
+    store.commit(tag, upsert={DAILY_EDGES: DAILY_EDGES.fold(changes)})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fourfold.jobs.updates import apply_update_log, store_model
-from fourfold.operators.learning.asynchronous import online_updates
+from fourfold.operators.learning.asynchronous import Lanes, online_updates
 from fourfold.operators.learning.examples import (
     ENTRY_LISTS,
     feature_support,
@@ -13,7 +13,7 @@ from fourfold.operators.learning.examples import (
     valid_examples,
 )
 from fourfold.operators.learning.metrics import error_counts
-from fourfold.operators.learning.model import apply_updates, load_model
+from fourfold.operators.learning.model import SUM_OF_CHANGES, load_model, weights_for
 from fourfold.operators.learning.scoring import sparse_margins
 from fourfold.plans.lineage import checkpoint
 from fourfold.sources.store import Store, Table
@@ -24,7 +24,12 @@ from fourfold.streaming.batches import for_each_batch
 ONLINE_RATE = 0.05
 
 INVALID_EXAMPLES = Table("quarantine", f"{SCHEMAS['sparse_examples']}, status string")
-ONLINE_MODEL = Table("model", "feature bigint, n_examples bigint, weight double")
+ONLINE_MODEL = Table(
+    "model",
+    "feature bigint, n_examples bigint, weight double",
+    key=("feature",),
+    merge=("sum(n_examples) AS n_examples", SUM_OF_CHANGES),
+)
 HOURLY_ERRORS = Table(
     "hourly_errors",
     "logged_on date, logged_hour int, n bigint, n_errors bigint",
@@ -57,15 +62,20 @@ def monitor_errors(examples: DataFrame, weights: DataFrame, store: Store) -> Dat
     return for_each_batch(examples, store, commit)
 
 
-def train_online(examples: DataFrame, store: Store, rate: float = ONLINE_RATE) -> DataStreamWriter:
-    """Move `ONLINE_MODEL` by one pass of SGD over each batch's training examples."""
+def train_online(
+    examples: DataFrame, store: Store, rate: float = ONLINE_RATE, lanes_per_worker: int = 1
+) -> DataStreamWriter:
+    """Move `ONLINE_MODEL` by one pass of SGD over each batch's training examples.
+
+    A batch shuffles and writes only the weights of its own features.
+    """
+    lanes = Lanes(lanes_per_worker, "mean", rate)
 
     def commit(rows: DataFrame, target: Store, tag: str) -> None:
-        usable = valid_examples(training_shards(rows)).select("example_id", "label", *ENTRY_LISTS)
-        batch, stored = checkpoint(usable), target.read(ONLINE_MODEL)
-        deltas = online_updates(batch, load_model(stored), "example_id", rate)
-        changes = deltas.unionByName(feature_support(batch.frame), allowMissingColumns=True)
-        model = apply_updates(stored, changes, "sum(n_examples) AS n_examples")
-        target.commit(tag, replace={ONLINE_MODEL: model}, upsert={INVALID_EXAMPLES: invalid_examples(rows)})
+        batch = checkpoint(valid_examples(training_shards(rows)).select("example_id", "label", *ENTRY_LISTS)).frame
+        model = load_model(ONLINE_MODEL.fold(weights_for(batch, target.read(ONLINE_MODEL, folded=False))))
+        deltas = online_updates(batch, model, "example_id", lanes)
+        changes = feature_support(batch).join(deltas.selectExpr("feature", "1 + delta AS weight"), "feature")
+        target.commit(tag, upsert={ONLINE_MODEL: changes, INVALID_EXAMPLES: invalid_examples(rows)})
 
     return for_each_batch(examples, store, commit)

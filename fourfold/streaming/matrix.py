@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from fourfold.operators.matrix.blocks import pair_contributions, unordered_pairs, usable_blocks
+from fourfold.kernels.mirrors import PAIR_STATE, meet_mirror
+from fourfold.operators.matrix.blocks import usable_blocks
 from fourfold.sources.store import Store, Table
 from fourfold.streaming.batches import for_each_batch
 
@@ -13,12 +14,21 @@ CONTRIBUTIONS = Table("contributions", "bi bigint, bj bigint, contribution doubl
 def maintain_contributions(rows: DataFrame, side: int, store: Store) -> DataStreamWriter:
     """Append each pair of mirror blocks to `CONTRIBUTIONS` once both have arrived.
 
-    A block waits for its mirror in Spark's state store. A copy that comes after the pair is
-    complete makes Spark emit the pair again, so pairs that the table has are left out.
+    A block waits for its mirror in Spark's keyed state. Of a complete pair only the key stays there,
+    so that a late copy is ignored.
     """
-    return for_each_batch(unordered_pairs(usable_blocks(rows, side)), store, _add_pairs)
+    keyed = usable_blocks(rows, side).selectExpr(
+        "least(bi, bj) AS low", "greatest(bi, bj) AS high", "bi", "cast(cells AS array<double>)"
+    )
+    completed = keyed.groupBy("low", "high").applyInPandasWithState(
+        lambda pair, blocks, state: meet_mirror(pair, blocks, state, side),
+        CONTRIBUTIONS.schema,
+        PAIR_STATE,
+        "update",
+        "NoTimeout",
+    )
+    return for_each_batch(completed, store, _add_pairs)
 
 
 def _add_pairs(pairs: DataFrame, store: Store, tag: str) -> None:
-    fresh = pair_contributions(pairs).join(store.read(CONTRIBUTIONS), ["bi", "bj"], "anti")
-    store.commit(tag, upsert={CONTRIBUTIONS: fresh})
+    store.commit(tag, upsert={CONTRIBUTIONS: pairs})

@@ -1,5 +1,6 @@
 """The building blocks behind the jobs' behavior at scale."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fourfold.operators.graph.links import laid_out
 from fourfold.operators.graph.pagerank import advance, starting_ranks
+from fourfold.operators.graph.traversal import next_frontier
 from fourfold.plans.joins import find_hot_keys, lookup, narrowed
-from fourfold.plans.lineage import checkpoint, scratch_path, shared_root
+from fourfold.plans.lineage import checkpoint, materialize, scratch_path, shared_root, shuffles_released
 from fourfold.plans.ordering import number_rows, with_total_before
 from fourfold.plans.sizing import BROADCAST_SETTING, estimated_bytes
 from fourfold.queries import graph, learning, text
@@ -63,6 +65,26 @@ def test_links_of_a_hot_source_are_spread(spark, no_broadcasts):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_hop_joins_only_its_frontier(spark):
+    chain = spark.range(50).selectExpr("id AS src", "id + 1 AS dst")
+    reached = checkpoint(spark.range(21).selectExpr("id AS vertex_id", "id AS hops"))
+    with laid_out(chain, state_width=2) as links:
+        frontier = reached.frame.where("hops = 20")
+        assert links.send(frontier).count() == 2
+        assert tuples(next_frontier(links, frontier, reached)) == [(21, 21, 20)]
+
+
+def test_released_shuffles_leave_no_output_behind(spark):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffle_id = spark._jsc.sc().newShuffleId() + 1
+    with shuffles_released(spark):
+        saved = materialize(spark.range(100).repartition(3, "id"))
+    deadline = time.monotonic() + 10
+    while tracker.getNumAvailableOutputs(shuffle_id) and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not tracker.getNumAvailableOutputs(shuffle_id) and saved.count() == 100
+
+
 def test_rows_are_numbered_and_totalled_across_partitions(spark):
     rows = spark.range(0, 1000, 1, 5).selectExpr("id * 7 % 1000 AS n")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -111,14 +133,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_pending_upserts_are_folded_into_a_whole_table(spark, tmp_path, monkeypatch):
+def test_small_parts_are_merged_and_large_ones_left_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "MAX_PENDING_UPSERTS", 2)
     table = stores.Table("sums", "id bigint, n bigint", key=("id",), merge=("sum(n) AS n",))
     store = stores.Store(spark, tmp_path)
-    for batch in range(5):
+    store.start({table: spark.range(1).selectExpr("id", "100 AS n")})
+    # An attempt that was stopped while it wrote its manifest.
+    (tmp_path / "manifests/1").write_text('{"numb')
+    for batch in range(10):
         store.commit(f"b{batch}", upsert={table: spark.range(batch).selectExpr("id", "1 AS n")})
-    assert sorted(tuples(store.read(table))) == [(0, 4), (1, 3), (2, 2), (3, 1)]
-    assert len({name.rpartition("/")[0] for name in store.read(table).inputFiles()}) == 2
+    assert sorted(tuples(store.read(table))) == [(0, 109), *((k, 9 - k) for k in range(1, 9))]
+    assert {name.split("/")[-4] for name in store.read(table).inputFiles()} == {"_start", "b8", "b9"}
+    assert sorted(path.split("/")[-3] for path in store.superseded()) == [f"b{batch}" for batch in range(8)]
     with pytest.raises(ValueError, match="tag"):
         store.has("../elsewhere")
 
