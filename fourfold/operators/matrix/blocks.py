@@ -68,8 +68,7 @@ def to_entries(blocks: DataFrame, side: int) -> DataFrame:
 def unordered_pairs(blocks: DataFrame) -> DataFrame:
     """Each block on or above the diagonal with the cells of its `mirror`; either may be null.
 
-    One aggregation both pairs the blocks and drops their copies. It works on a stream too, where
-    its state is the blocks that wait for their mirrors.
+    One aggregation both pairs the blocks and drops their copies.
     """
     return blocks.groupBy(
         F.expr("least(bi, bj) AS bi"),
@@ -126,11 +125,6 @@ def product_traces(pairs: DataFrame) -> DataFrame:
     return products.groupBy("bi", "bj").agg(F.expr("sum(v * opposite) AS trace"))
 
 
-def pair_contributions(pairs: DataFrame) -> DataFrame:
-    """What each complete row of `unordered_pairs` adds to the trace of the squared matrix."""
-    return product_traces(pairs).selectExpr("bi", "bj", "if(bi = bj, 1, 2) * trace AS contribution")
-
-
 def trace_of_square(blocks: DataFrame) -> DataFrame:
     """One row: n_blocks, the trace of A, the trace of A * A, and the sum of squared cells."""
     return _opposite_cells(mirror_block_pairs(blocks)).selectExpr(

@@ -4,22 +4,25 @@ The vectors stay in Spark. Only their table of inner products, a few hundred on
 is ever collected.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.functions.numeric import uniform
 from fourfold.kernels import dense
 from fourfold.operators.matrix.blocks import compute_cells
-from fourfold.operators.matrix.tiles import TiledMatrix, sum_cells
+from fourfold.operators.matrix.tiles import SLICES_PER_TASK, TiledMatrix, sum_cells
 from fourfold.plans.lineage import Snapshot, checkpoint, pinned
 from fourfold.plans.sizing import fits_broadcast, shuffle_partitions
 
+SUMS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -58,9 +61,12 @@ class Vectors:
         return replace(self, frame=compute_cells(self.frame, ["segment"], mix), count=len(coefficients))
 
     def inner_products(self) -> np.ndarray:
-        """The `count` by `count` table of the vectors' inner products."""
-        per_task = compute_cells(self.frame.select(F.lit(self.side), "cells"), [], dense.row_gram)
-        total = compute_cells(per_task.repartition(1), [], dense.unchanged).toArrow()["cells"]
+        """The `count` by `count` table of the vectors' inner products, summed in a tree."""
+        sums = compute_cells(self.frame.select(F.lit(self.side), "cells"), [], dense.row_gram)
+        n_sums = min(self.n_segments, shuffle_partitions(self.frame.sparkSession))
+        while (n_sums := math.ceil(n_sums / SUMS_PER_TASK)) > 1:
+            sums = compute_cells(sums.repartition(n_sums), [], dense.unchanged)
+        total = compute_cells(sums.repartition(1), [], dense.unchanged).toArrow()["cells"]
         if not len(total):
             return np.zeros((self.count, self.count))
         return total[0].values.to_numpy().reshape(self.count, self.count)
@@ -68,16 +74,23 @@ class Vectors:
 
 @dataclass(frozen=True)
 class LinearMap:
-    """Cached tiles (source, target, tile) that carry vector segments from source to target."""
+    """Cached tiles (source, target, tile) that carry vector segments from source to target.
+
+    The tiles of a source lie in `slices` partitions; it is None if vectors are broadcast instead.
+    """
 
     tiles: DataFrame
     tasks: int
     transposed: bool
-    broadcast: bool
+    slices: int | None
 
     def __call__(self, vectors: Vectors) -> Vectors:
         inputs = vectors.frame.withColumnRenamed("segment", "source")
-        operands = self.tiles.join(inputs.hint("broadcast" if self.broadcast else "merge"), "source")
+        if self.slices is None:
+            operands = self.tiles.join(F.broadcast(inputs), "source")
+        else:
+            copies = inputs.selectExpr("*", f"explode(sequence(0L, {self.slices - 1}L)) AS slice")
+            operands = self.tiles.join(copies.hint("merge"), ["source", "slice"])
         terms = compute_cells(
             operands.selectExpr("target AS segment", str(vectors.side), "cells", "tile"),
             ["segment"],
@@ -91,35 +104,49 @@ def linear_map(matrix: TiledMatrix, like: Vectors, transposed: bool = False) ->
     """Lay out A, or its transpose, for repeated products with vector sets no larger than `like`.
 
     The tiles never move again: small vectors are broadcast to them, and large ones are shuffled to
-    tiles that are kept by source segment.
+    tiles that are kept by source segment, in enough slices to occupy every task.
     """
     spark = matrix.tiles.sparkSession
     source, target = ("ti", "tj") if transposed else ("tj", "ti")
     tiles = matrix.tiles.selectExpr(f"{source} AS source", f"{target} AS target", "cells AS tile")
     if fits_broadcast(spark, like.n_segments * like.side * like.count):
-        yield LinearMap(tiles, matrix.tasks, transposed, broadcast=True)
+        yield LinearMap(tiles, matrix.tasks, transposed, slices=None)
         return
-    by_source = tiles.repartition(shuffle_partitions(spark), "source").sortWithinPartitions("source")
+    tasks, keys = shuffle_partitions(spark), ("source", "slice")
+    slices = max(1, min(like.n_segments, math.ceil(SLICES_PER_TASK * tasks / max(1, like.n_segments))))
+    sliced = tiles.withColumn("slice", F.col("target") % slices)
+    by_source = sliced.repartition(tasks, *keys).sortWithinPartitions(*keys)
     with pinned(by_source) as cached:
-        yield LinearMap(cached, matrix.tasks, transposed, broadcast=False)
+        yield LinearMap(cached, matrix.tasks, transposed, slices)
 
 
 def constant_vector(matrix: TiledMatrix, value: float) -> Vectors:
     segments = _segments(matrix)
-    frame = segments.frame.withColumn("cells", F.array_repeat(F.lit(value), matrix.side))
+    frame = segments.frame.select("segment", F.array_repeat(F.lit(value), matrix.side).alias("cells"))
     return Vectors(frame, 1, matrix.side, segments.rows)
 
 
 def random_signs(matrix: TiledMatrix, count: int, seed: int) -> Vectors:
-    """`count` repeatable vectors whose components are -1 or 1 with equal chance."""
+    """`count` vectors of random signs, which are the same under any tiling.
+
+    A component is a hash of the seed, its vector and its index, or 0 if no block has that index.
+    """
+
+    def component(place: Column) -> Column:
+        vector, row = F.floor(place / matrix.side), place % matrix.side
+        sign = F.when(uniform(seed, vector, F.col("segment") * matrix.side + row) < 0.5, -1.0).otherwise(1.0)
+        return F.when(F.array_contains("block_lines", F.floor(row / matrix.block_side)), sign).otherwise(0.0)
+
     segments = _segments(matrix)
-    cells = F.transform(
-        F.expr(f"sequence(1, {count * matrix.side})"),
-        lambda place: F.when(uniform(seed, F.col("segment"), place) < 0.5, -1.0).otherwise(1.0),
-    )
-    return Vectors(segments.frame.withColumn("cells", cells), count, matrix.side, segments.rows)
+    cells = F.transform(F.expr(f"sequence(0, {count * matrix.side - 1})"), component)
+    return Vectors(segments.frame.select("segment", cells.alias("cells")), count, matrix.side, segments.rows)
 
 
 def _segments(matrix: TiledMatrix) -> Snapshot:
-    ends = matrix.tiles.selectExpr("explode(array(ti, tj)) AS segment")
-    return checkpoint(ends.repartition(matrix.tasks, "segment").distinct())
+    """(segment, block_lines): which of a segment's block rows or block columns hold a block."""
+    blocks = matrix.tiles.selectExpr("ti", "tj", "posexplode(present) AS (place, is_present)").where("is_present > 0")
+    ends = blocks.selectExpr(
+        f"stack(2, ti, place DIV {matrix.factor}, tj, place % {matrix.factor}L) AS (segment, line)"
+    )
+    lines = ends.groupBy("segment").agg(F.collect_set("line").alias("block_lines"))
+    return checkpoint(lines.repartition(matrix.tasks, "segment"))

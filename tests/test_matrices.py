@@ -2,12 +2,21 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fourfold.jobs.matrix import report_random_trace
-from fourfold.operators.matrix import blocks, spectral, tiles
+from fourfold.operators.matrix import blocks, spectral, tiles, vectors
 from fourfold.operators.matrix.generate import random_matrix, random_product_traces
 from fourfold.queries import matrix, matrix_sql, primitives
-from tests.support.checks import assert_same_rows, run_sql, settings, stored_rows, tuples, written_lines
+from tests.support.checks import (
+    assert_same_rows,
+    run_sql,
+    settings,
+    stop_at_call,
+    stored_rows,
+    tuples,
+    written_lines,
+)
 
 _noise = np.random.default_rng(5).standard_normal((160, 160))
 SPECTRA = {
@@ -77,15 +86,15 @@ def test_random_matrix_trace_job(spark, data_dir):
 def test_random_matrix_blocks(spark, data_dir):
     n = 20 * _block_rows(data_dir)
     rows = tuples(matrix.random_matrix_blocks(spark, data_dir))
-    summaries = tuples(primitives.random_matrix(spark, data_dir))
-    assert len(rows) == n * n == sum(n_rows * n_cols for _, _, n_rows, n_cols, _ in summaries)
+    cells = tuples(primitives.random_matrix(spark, data_dir))
+    assert len(rows) == n * n == len(cells)
     assert all((bi, bj) == (i // 48, j // 48) for i, j, bi, bj, _ in rows)
     if rows:
         dense = _dense([(i, j, v) for i, j, _, _, v in rows])
         assert 0 <= dense.min() and dense.max() < 1 and abs(dense.mean() - 0.5) <= 2 / n
         assert np.abs(np.histogram(dense, 10, (0, 1))[0] - n * n / 10).max() <= 2 * n
         assert len(np.unique(np.vstack([dense, dense.T]), axis=0)) == 2 * n
-        assert sum(row[-1] for row in summaries) == pytest.approx(dense.sum())
+        assert all(dense[48 * bi + r, 48 * bj + c] == v for bi, bj, r, c, v in cells)
 
 
 def test_estimates_for_the_stored_matrix(spark, data_dir):
@@ -101,6 +110,36 @@ def test_estimates_for_hard_spectra(spark, spectrum):
     _assert_singular_values(spectral.largest_singular_values(tiled, 5), SPECTRA[spectrum])
 
 
+def test_estimates_depend_on_neither_tiling_nor_copies(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SUMS_PER_TASK", 2)
+    dense = _noise[:110, :110].copy()
+    dense[40:60], dense[:, 40:60] = 0, 0
+    once = _blocks_of(spark, dense, side=5)
+    tilings = [tiles.tile(once.selectExpr("*", "explode(sequence(1, 9))"), 5)]
+    monkeypatch.setattr(tiles, "MAX_TILE_SIDE", 10)
+    tilings.append(tiles.tile(once, 5))
+    assert tilings[0].factor != tilings[1].factor
+    assert_same_rows(*(tuples(spectral.estimate_trace_of_cube(tiled)) for tiled in tilings))
+    assert_same_rows(*(tuples(spectral.largest_singular_values(tiled, 3)) for tiled in tilings), rel=1e-6)
+
+
+def test_tile_products_are_summed_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_SIDE", 2)
+    dense = _noise[:16, :16]
+    tiled = tiles.tile(_blocks_of(spark, dense, side=2), 2)
+    sums = stop_at_call(monkeypatch, tiles, "sum_cells", 0)
+    square = blocks.to_entries(tiles.dense_product(tiled, tiled), 2).select("i", "j", "v")
+    assert np.allclose(_dense(tuples(square)), dense @ dense)
+    assert sums[0][0].count() <= 8**3 / tiles.TILES_PER_STRIP
+
+
+def test_a_column_of_tiles_is_spread_over_tasks(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_SIDE", 1)
+    tiled = tiles.tile(_blocks_of(spark, np.ones((12, 1)) * np.eye(1, 12), side=1), 1)
+    with vectors.linear_map(tiled, vectors.constant_vector(tiled, 1.0)) as multiply:
+        assert multiply.tiles.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_block_of_zeros_has_zero_spectrum(spark):
     rows = spark.createDataFrame([(1, 0, [0.0] * 4)], "bi long, bj long, cells array<float>")
     zeros = tiles.tile(blocks.usable_blocks(rows, 2), 2)
