@@ -53,19 +53,16 @@ def spell_out(separator: str) -> Column:
 
 
 def sorted_anagram_groups(texts: DataFrame, column: str) -> DataFrame:
-    """All anagram groups of a text column: (anagram_key, group_no, group_size, words).
+    """All `anagram_groups` of a text column: (anagram_key, group_no, group_size, members).
 
-    `group_no` counts from 1 by descending size, then by key.
+    `group_no` counts from 1 by descending size, then by key. Only keys and sizes are sorted, so the
+    members are shuffled once, and the largest groups do not end up in one task.
     """
-    groups = anagram_groups(count_words(texts, column))
-    numbered = number_rows(groups, [F.desc("group_size"), "anagram_key"]).all()
-    # The sort leaves all the largest groups together; scatter them before they are spelled out.
-    return numbered.repartition("anagram_key").select(
-        "anagram_key",
-        (F.col("position") + 1).alias("group_no"),
-        "group_size",
-        spell_out(" ").alias("words"),
-    )
+    counts = checkpoint(count_words(texts, column)).frame
+    sizes = counts.groupBy("anagram_key").agg(F.sum("n").alias("group_size"))
+    numbers = number_rows(sizes, [F.desc("group_size"), "anagram_key"]).all()
+    numbered = anagram_groups(counts).join(numbers.drop("group_size"), "anagram_key")
+    return numbered.selectExpr("anagram_key", "position + 1 AS group_no", "group_size", "members")
 
 
 def rank_sizes(groups: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from fourfold.queries.inputs import (
     stored_examples,
     stored_model,
 )
-from fourfold.sources.records import audit_files, decode_records
-from fourfold.sources.tables import read_table
+from fourfold.sources.records import audit_files, decode_records, read_records
+from fourfold.sources.tables import read_like, read_table
 
 
 def load_example_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +137,14 @@ def replay_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "model_weights"),
         read_table(spark, data_dir, "weight_updates"),
         scratch_output(spark, "replay"),
-    )
+    ).drop("n_positive")
 
 
 def sync_sgd_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From record files, the hold-out error after each of twenty synchronous iterations."""
     shards = record_files(spark, data_dir)
-    return training.train_synchronously(spark, shards, scratch_path(spark, "training"), iterations=20)
+    curve = training.train_synchronously(spark, shards, scratch_path(spark, "training"), iterations=20)
+    return curve.drop("n_positive")
 
 
 def async_sgd_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +153,25 @@ def async_sgd_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_asynchronously(spark, shards, scratch_path(spark, "training"))
 
 
+def async_error_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From record files, the hold-out error at every fiftieth iteration of two asynchronous passes."""
+    output = scratch_output(spark, "training")
+    training.train_asynchronously(
+        spark, record_files(spark, data_dir), output.folder.path, passes=2, small_every=50, full_every=100_000
+    )
+    return spark.read.parquet(output.path("curve"))
+
+
+def train_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the record files, train on the loaded table, and score that table with the saved model."""
+    output = scratch_output(spark, "scoring")
+    loaded = load_records(read_records(spark, record_files(spark, data_dir)), output)
+    table = read_like(spark, output.path("examples"), "sparse_examples", optional=["logged_at"])
+    training.continue_training(table, model.blank_model(spark).frame, 20, output)
+    scores = score(table, read_like(spark, output.path("weights"), "model_weights"), output)
+    return loaded.select("example_id", "file_id", "pos", "shard", "label").join(scores, "example_id").drop("example_id")
+
+
 def sync_sgd_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model after ten more synchronous steps on the decoded examples."""
     return training.continue_training(

@@ -12,7 +12,7 @@ from fourfold.operators import anagrams
 from fourfold.operators.graph import core, words
 from fourfold.operators.graph import pagerank as ranks
 from fourfold.operators.learning import asynchronous, curves, model, scoring, synchronous
-from fourfold.operators.learning.examples import ENTRY_LISTS, holdout_shard, training_shards
+from fourfold.operators.learning.examples import ENTRY_LISTS, entries, holdout_shard, training_shards
 from fourfold.operators.learning.splits import split_shards
 from fourfold.operators.matrix import blocks, generate
 from fourfold.queries.inputs import (
@@ -40,33 +40,31 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges in the commented edge-list files."""
-    return lines.read_edge_list(spark, text_files(spark, data_dir, "link_lines"), strict=False)
+    """The edges in the commented edge-list files; malformed lines are quarantined."""
+    return lines.read_edge_list(spark, text_files(spark, data_dir, "link_lines"), scratch_output(spark, "links"))
 
 
 def read_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and word lists in the vertex files."""
+    """The ids and word lists in the vertex files; malformed lines are quarantined."""
     path = text_files(spark, data_dir, "vertex_lines")
-    return words.with_spelled_words(lines.read_vertices(spark, path, strict=False))
+    return words.with_spelled_words(lines.read_vertices(spark, path, scratch_output(spark, "vertices")))
 
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges in the single-space edge files."""
-    return lines.read_edges(spark, text_files(spark, data_dir, "edge_lines"), strict=False)
+    """The edges in the single-space edge files; malformed lines are quarantined."""
+    return lines.read_edges(spark, text_files(spark, data_dir, "edge_lines"), scratch_output(spark, "edges"))
 
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place, label and length of each valid example in the record files."""
-    examples = records.read_examples(spark, record_files(spark, data_dir), strict=False)
-    return examples.selectExpr(
-        "shard", "file_id", "pos", "label", "bigint(size(feat_index)) AS n_entries"
-    )
+    """Every entry of each valid example in the record files; faulty records are quarantined."""
+    examples = records.read_examples(spark, record_files(spark, data_dir), scratch_output(spark, "records"))
+    return entries(examples).select("shard", "file_id", "pos", "label", "entry_no", "feature", "value")
 
 
 def random_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape and sum of each block of a random matrix as large as the stored one."""
+    """Every cell of each block of a random matrix as large as the stored one."""
     n = BLOCK_SIDE * count_block_rows(spark, data_dir)
-    return _summed(generate.random_matrix(spark, n, side=48), "cells")
+    return _cells(generate.random_matrix(spark, n, side=48))
 
 
 def write_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +72,7 @@ def write_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_output(spark, "groups")
     counts = anagrams.count_words(spread_table(spark, data_dir, "corpus_lines"), "line")
     groups.write_groups(counts, output, "groups")
-    return lines.read_lines(spark, output.path("groups")).select("line")
+    return lines.read_lines(spark, output.path("groups")).where("line != ''").select("line")
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +83,10 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log the replayed run's error every 500 iterations, and read both logs back."""
+    """Log the replayed run's error every 100 iterations, and read both logs back."""
     output = scratch_output(spark, "logs")
     tables = "sparse_examples", "model_weights", "weight_updates"
-    replay_training(*(read_table(spark, data_dir, name) for name in tables), output, small_every=500)
+    replay_training(*(read_table(spark, data_dir, name) for name in tables), output, small_every=100)
     return read_error_log(spark, output.path("logs"))
 
 
@@ -103,14 +101,14 @@ def with_anagram_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anagram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every occurrence in the corpus, under its anagram key."""
+    """The members of the corpus's anagram groups: each word, and how often it occurs."""
     counts = anagrams.count_words(spread_table(spark, data_dir, "corpus_lines"), "line")
-    return anagrams.anagram_groups(counts).select("anagram_key", anagrams.spell_out(" ").alias("words"))
+    return _members(anagrams.anagram_groups(counts))
 
 
 def sorted_anagram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus's anagram groups, numbered from the largest."""
-    return anagrams.sorted_anagram_groups(spread_table(spark, data_dir, "corpus_lines"), "line")
+    """The members of the corpus's anagram groups, with the groups numbered from the largest."""
+    return _members(anagrams.sorted_anagram_groups(spread_table(spark, data_dir, "corpus_lines"), "line"))
 
 
 def graph_from_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +190,10 @@ def train_sync_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_async_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights after one pass of workers that read stale weights and merge three times."""
+    """The weights after one pass of workers that read stale weights and are averaged three times."""
     split = split_shards(training_shards(stored_examples(spark, data_dir)))
-    return asynchronous.train_async_sgd(split, merges=3).frame
+    lanes = asynchronous.Lanes(merge="mean")
+    return asynchronous.train_async_sgd(split, 3, split.batch_size_for(3), lanes, wrap=False).frame
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,22 +216,22 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     for step, evaluation in enumerate(curves.schedule(range(1, 6), 5, len(split.holdout))):
         current = synchronous.sync_steps(split, current, range(step, step + 1), size, rate)
         points.append((evaluation, current))
-    return curves.learning_curve(split, points)
+    return curves.learning_curve(split, points).drop("n_positive")
 
 
 def to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape and sum of each block of the tiled sparse matrix."""
-    return _summed(tiled_entries(spark, data_dir), "cells")
+    """Every cell, zeros included, of each block of the tiled sparse matrix."""
+    return _cells(tiled_entries(spark, data_dir))
 
 
 def mirror_block_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dense block's sum beside its mirror's, which is null if the mirror is missing."""
-    return _summed(blocks.mirror_block_pairs(stored_blocks(spark, data_dir)), "cells", "mirror")
+    """Every cell of each dense block, beside the cell at the same place of its mirror, or null."""
+    return _cells(blocks.mirror_block_pairs(stored_blocks(spark, data_dir)), "double(mirror[cell_no]) AS mirror_v")
 
 
 def block_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape and sum of each block of the tiled sparse matrix times its mirror."""
-    return _summed(_tiled_products(spark, data_dir), "cells")
+    """Every cell of each block of the tiled sparse matrix times its mirror."""
+    return _cells(_tiled_products(spark, data_dir))
 
 
 def block_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +252,9 @@ def _tiled_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.block_products(blocks.mirror_block_pairs(tiled_entries(spark, data_dir)))
 
 
-def _summed(rows: DataFrame, *lists: str) -> DataFrame:
-    sums = [f"aggregate({name}, 0D, (total, cell) -> total + cell) AS {name}_sum" for name in lists]
-    return rows.selectExpr("*", *sums).drop(*lists)
+def _members(groups: DataFrame) -> DataFrame:
+    return groups.selectExpr("* EXCEPT (members)", "inline(members)")
+
+
+def _cells(block_rows: DataFrame, *more: str) -> DataFrame:
+    return blocks.block_cells(block_rows).selectExpr("bi", "bj", "r", "c", "v", *more)

@@ -24,15 +24,21 @@ OUT_DEGREES = f"SELECT vertex_id, out_degree FROM ({graph_sql.VERTEX_DEGREES}) W
 
 WRITE_REPORT = f"SELECT '(' || vertex_id || ',' || out_degree || ')' AS line FROM ({OUT_DEGREES})"
 
-APPEND_ERROR_LOG = f"SELECT kind, iteration, error_pct FROM ({learning_sql.replayed_curve(500)})"
+APPEND_ERROR_LOG = f"SELECT kind, iteration, error_pct FROM ({learning_sql.replayed_curve(100)})"
 
 TOKENIZE = text_sql.tokens_of("corpus_lines", "line")
 
 WITH_ANAGRAM_KEY = f"WITH {STORED_GRAPH} SELECT *, {text_sql.KEY_OF_WORD} AS anagram_key FROM holds"
 
-SORTED_ANAGRAM_GROUPS = text_sql.numbered_groups(text_sql.CORPUS_TOKENS)
+ANAGRAM_GROUPS = f"""
+SELECT anagram_key, (sum(count(*)) OVER (PARTITION BY anagram_key))::BIGINT AS group_size, word, count(*) AS n
+FROM ({text_sql.CORPUS_TOKENS}) GROUP BY anagram_key, word
+"""
 
-ANAGRAM_GROUPS = f"SELECT anagram_key, words FROM ({SORTED_ANAGRAM_GROUPS})"
+SORTED_ANAGRAM_GROUPS = f"""
+SELECT anagram_key, dense_rank() OVER (ORDER BY group_size DESC, anagram_key) AS group_no, group_size, word, n
+FROM ({ANAGRAM_GROUPS})
+"""
 
 GRAPH_FROM_EDGES = f"WITH {STORED_GRAPH} SELECT vertex_id FROM linked"
 
@@ -108,28 +114,32 @@ changes AS (
 ), {learning_sql.CURVE_OF_POINTS}
 """
 
-TO_BLOCKS = f"WITH {SPARSE} SELECT bi, bj, n_rows, n_cols, sum(v) AS cells_sum FROM tiled GROUP BY ALL"
+PLACES = "places AS (SELECT r::INT AS r, c::INT AS c FROM range(16) rows(r), range(16) columns(c))"
+
+TO_BLOCKS = f"""
+WITH {SPARSE}, {PLACES}
+SELECT b.bi, b.bj, r, c, coalesce(v, 0) AS v
+FROM (SELECT DISTINCT bi, bj, n_rows, n_cols FROM tiled) b JOIN places ON r < n_rows AND c < n_cols
+LEFT JOIN sparse ON i = 16 * b.bi + r AND j = 16 * b.bj + c
+"""
 
 MIRROR_BLOCK_PAIRS = f"""
 WITH {DENSE}
-SELECT bi, bj, 20 AS n_rows, 20 AS n_cols, sum(v) AS cells_sum, sum(opposite) AS mirror_sum
-FROM mirrored GROUP BY bi, bj
+SELECT a.bi, a.bj, (a.i % 20)::INT AS r, (a.j % 20)::INT AS c, a.v, b.v AS mirror_v
+FROM dense a LEFT JOIN dense b ON b.i = 20 * a.bj + a.i % 20 AND b.j = 20 * a.bi + a.j % 20
 """
 
-TILED_PRODUCTS = f"""
-WITH {SPARSE},
+BLOCK_PRODUCTS = f"""
+WITH {SPARSE}, {PLACES},
 paired AS (SELECT DISTINCT bi, bj, n_rows FROM tiled a SEMI JOIN tiled b ON a.bi = b.bj AND a.bj = b.bi),
-terms AS (
-    SELECT a.bi, a.bj, a.i = b.j AS is_diagonal, a.v * b.v AS term
-    FROM tiled a JOIN tiled b ON a.j = b.i AND a.bi = b.bj
+sums AS (
+    SELECT a.bi, a.bj, (a.i % 16)::INT AS r, (b.j % 16)::INT AS c, sum(a.v * b.v) AS v
+    FROM tiled a JOIN tiled b ON a.j = b.i AND a.bi = b.bj GROUP BY ALL
 )
-SELECT bi, bj, n_rows, coalesce(sum(term), 0) AS cells_sum,
-       coalesce(sum(term) FILTER (is_diagonal), 0) AS trace
-FROM paired LEFT JOIN terms USING (bi, bj) GROUP BY ALL
+SELECT bi, bj, r, c, coalesce(v, 0) AS v
+FROM paired JOIN places ON r < n_rows AND c < n_rows LEFT JOIN sums USING (bi, bj, r, c)
 """
 
-BLOCK_PRODUCTS = f"SELECT bi, bj, n_rows, n_rows AS n_cols, cells_sum FROM ({TILED_PRODUCTS})"
-
-BLOCK_TRACES = f"SELECT bi, bj, trace FROM ({TILED_PRODUCTS})"
+BLOCK_TRACES = f"SELECT bi, bj, sum(v) AS trace FROM ({BLOCK_PRODUCTS}) WHERE r = c GROUP BY bi, bj"
 
 TRACE_OF_SQUARE = f"WITH {SPARSE} {matrix_sql.BLOCK_SUMS}"

@@ -13,7 +13,8 @@ from fourfold.sources.tables import read_table
 
 def document_anagram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anagram group of the documents, numbered from the largest, with all its words."""
-    return anagrams.sorted_anagram_groups(spread_table(spark, data_dir, "documents"), "text")
+    groups = anagrams.sorted_anagram_groups(spread_table(spark, data_dir, "documents"), "text")
+    return groups.withColumn("words", anagrams.spell_out(" ")).drop("members")
 
 
 def anagram_sort_job(spark: SparkSession, data_dir: str) -> DataFrame:
