@@ -76,8 +76,12 @@ def cut_passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
         words, roles = find_words(batch["text"]), batch["roles"].flatten()
         document, _ = enumerate_runs(batch["roles"].value_lengths().to_numpy())
         start = roles.field("section").to_numpy().astype(np.int64) * SECTION_WINDOWS
+        # A role may stem from a longer row with the same id.
+        has_section = start + width <= np.diff(words.bounds)[document]
+        roles, document, start = roles.filter(has_section), document[has_section], start[has_section]
         first = words.bounds[document] + start
         last = np.minimum(first + SECTION_WINDOWS + width - 1, words.bounds[document + 1]) - 1
+        passages = [words.data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[last])]
         yield pa.record_batch(
             {
                 "shard": roles.field("shard"),
@@ -85,7 +89,7 @@ def cut_passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
                 "doc_id": batch["doc_id"].take(document),
                 "text_hash": batch["text_hash"].take(document),
                 "start": start,
-                "words": [words.data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[last])],
+                "words": pa.array(passages, pa.binary()),
             }
         )
 

@@ -55,6 +55,7 @@ TEMPLATES = (
     (None, ("<l4-9>_<l3-8>_<d1><l4>_<l4>", "<l5>-<l6>-<d4>-<l3><d1><l2>", "/<l3>/<l5><d1><l1>/<l8>"), _ANYWHERE),
     (None, ("<l6-12>", "<u1><l5-9>", "<l4-8><d1-3>", "<d6>", "<l5>.<l3>"), ("note: ", "name=", 'title = "', "example: ", "mode=")),
     (None, ("1<d1>:<d2>:<d2>", "<n1>:<d2>:<d2>", "<n1>.<d1>.<n3><d1>.<d2>", "<n1-3>.<d2-6>"), (*_ANYWHERE, "at ", "version ")),
+    (None, ("3<d2>.<n1>.<n1-2>.<n1-2>", "<n1-2>.<n1>.9<d2>.<n1>"), ("", "address ", "server ")),
     (None, ("<u2><d2><U12-16>", "<u2><d18>", "https://<l6>.example/<l4-12>"), (*_ANYWHERE, "model ")),
 )
 
@@ -69,11 +70,12 @@ def annotated_sentences(spark: SparkSession, count: int = 4000, seed: int = 0) -
 
 
 def _sentence(rng: random.Random) -> dict:
-    kind, lead, value = _checked_value(rng) if rng.random() < 0.12 else _plain_value(rng)
+    is_checked = rng.random() < 0.15
+    kind, lead, value = _checked_value(rng) if is_checked else _plain_value(rng)
     if kind is None and _has_card_checksum(value):
         kind = "card"
     opening = "".join(f"{word} " for word in rng.choices(_FILLER, k=rng.randrange(6))) + lead
-    closing = {'"': '"', "'": "'", "(": ")"}.get(lead[-1:], "") + rng.choice(("", "", ".", ","))
+    closing = {'"': '"', "'": "'", "(": ")"}.get(lead[-1:], "") + rng.choice(("", " 12" * is_checked, ".", ","))
     text = " ".join([opening + value + closing, *rng.choices(_FILLER, k=rng.randrange(4))])
     return {"text": text, "spans": [{"start": len(opening), "end": len(opening + value), "kind": kind}] if kind else []}
 
