@@ -1,23 +1,22 @@
 """Token ids of whole texts, with each distinct word encoded only once per task."""
 
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fourfold.llm.kernels.texts import binaries, enumerate_runs, flat_bytes, portions
 
 PORTION_BYTES = 2 << 20
-MAX_CACHE_BYTES = 96 << 20
+MAX_CACHE_BYTES = 32 << 20
 
 # The next-to-last UTF-8 bytes of all white space characters outside ASCII.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
-_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
-_BYTES_PER_CACHE_ENTRY = 120
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _PROBE = "It's one of the 12,345 cafés, isn't it?  Yes.\n\nSo ÉTÉ is... \t(e.g. U.S.A., x.y) camelCase Straße "
 
 
@@ -33,45 +32,48 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._tokenize = self.tokenizer.model.tokenize
         self._spelling = [self._prepared(chr(code)) for code in range(256)]
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
-        self.by_word = self._encode_by_word(pa.array([_PROBE]))[0].tobytes() == self._encode_whole(_PROBE)
+        self._cache = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        probe = pa.array([_PROBE])
+        self.by_word = self._encode_by_word(probe) == self._encode_each(probe, pa.array([False]))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets that divide them."""
-        if self.by_word:
-            packed, offsets = self._encode_by_word(texts)
-        else:
-            packed, offsets = flat_bytes(pa.array(map(self._encode_whole, texts.to_pylist()), pa.large_binary()))
+        encoded = self._encode_by_word(texts) if self.by_word else self._encode_each(texts, pa.repeat(False, len(texts)))
+        packed, offsets = flat_bytes(encoded)
         bounds = offsets // 4
         return np.insert(packed.view(np.uint32), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._cached_bytes > MAX_CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words, known = binaries(data, cuts).dictionary_encode(), self._cache.get
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array([known(word) or self._learn(word) for word in distinct], pa.large_binary())
-        packed, bounds = flat_bytes(encoded.take(words.indices))
-        return packed, bounds[np.searchsorted(cuts, offsets)]
-
-    def _learn(self, word: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            packed = array("I", [token.id for token in self._tokenize(word.translate(self._spelling))]).tobytes()
-        else:
-            packed = self._encode_whole(word)
-        self._cache[word] = packed
-        self._cached_bytes += _BYTES_PER_CACHE_ENTRY + len(word) + len(packed)
-        return packed
-
-    def _encode_whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        words = binaries(data, cuts).dictionary_encode()
+        packed, bounds = flat_bytes(self._recall(words.dictionary).take(words.indices))
+        return binaries(packed, bounds[np.searchsorted(cuts, offsets)])
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Those met first, and so the commonest, fill the cache."""
+        found = pc.index_in(self._cache["word"], value_set=words)
+        old = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        unknown = words.take(new)
+        learned = self._encode_each(strings := unknown.cast(pa.string()), pc.match_substring_regex(strings, _PLAIN_WORD))
+        both = pa.concat_arrays([*self._cache["ids"].filter(found.is_valid()).chunks, learned])
+        if self._cache.nbytes < MAX_CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, pa.table({"word": unknown, "ids": learned})])
+        return both.take(np.argsort(np.concatenate([old, new])))
+
+    def _encode_each(self, strings: pa.Array, are_plain: pa.Array) -> pa.Array:
+        tokenize, ids, bounds = self.tokenizer.model.tokenize, array("I"), [0]
+        for string, is_plain in zip(*(each.to_numpy(zero_copy_only=False).tolist() for each in (strings, are_plain))):
+            if is_plain:
+                ids.fromlist([token.id for token in tokenize(string.translate(self._spelling))])
+            else:
+                ids.fromlist(self.tokenizer.encode(string, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return binaries(np.frombuffer(ids, dtype=np.uint32), np.array(bounds))
 
     def _prepared(self, character: str) -> str:
         """A character as the model sees it."""

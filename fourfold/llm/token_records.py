@@ -78,7 +78,7 @@ def write_token_records(
     tokenizer_file: str,
     end_id: int,
     input_bytes_per_file: int = 16 << 20,
-    max_records_per_file: int = 100_000,
+    max_records_per_file: int = 4096,
 ) -> TokenRecords:
     """Encode each document, append `end_id`, and write a dataset to `path`, which must not hold one.
 
