@@ -4,10 +4,12 @@ Ordinary banding computes fresh minhashes for every table. Here a document gets
 minhashes each, and every pair of halves is the key of one table (Andoni and Indyk, 2006). That gives
 m(m-1)/2 tables for a number of minhashes that grows only with their square root.
 
-Documents with equal sets become one *node* first. Within a bucket, nodes are compared with a few
-*pivots*, which then leave it; a bucket is done when all that remain are in one class. A large group
-of near copies thus costs about one comparison per member, and yet any two nodes that share a bucket
-are either compared or found to be connected. No bucket is capped or gathered in one task.
+Documents with equal sets become one *node* first. A node is then compared with each node that comes
+first in two of its halves, and hence in their bucket. That settles a large group of near copies with
+a few comparisons per member. In the buckets that still hold several classes, the nodes outside the
+largest take turns as *pivots*, a few at first, and meet the nodes of other classes. So any two nodes
+that share a bucket are either compared or found to be connected, and no bucket is capped or gathered
+in one task.
 """
 
 from dataclasses import dataclass
@@ -105,8 +107,12 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Suspects:
-    """The nodes that share two or more halves with others; no other node can be in a shared bucket."""
+    """The nodes that share two or more halves with others; no other node can be in a shared bucket.
 
+    `shared` has a row for each `node` of each repeated `half`, with that half's least node as `pivot`.
+    """
+
+    shared: DataFrame
     summaries: Snapshot
     texts: DataFrame
     likeness: Likeness
@@ -114,24 +120,41 @@ class _Suspects:
     @classmethod
     def among(cls, nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> "_Suspects":
         halves = nodes.select("node", F.explode("halves").alias("half"))
-        repeated = halves.groupBy("half").count().where("count > 1").drop("count")
-        shared = lookup(halves, repeated, "half").groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
+        holders = halves.groupBy("half").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+        shared = materialize(lookup(halves, holders.where("size > 1").drop("size"), "half"))
         summary = record(n_shingles=F.col("n_shingles"), parity=F.col("parity"), halves=F.col("halves"))
-        found = nodes.drop("halves").join(shared.where("size(halves) > 1"), "node")
+        found = nodes.drop("halves").join(_halves_by_node(shared), "node")
         suspects = checkpoint(found.select("node", "key", summary.alias("summary")))
         wanted = broadcast_if_small(suspects.frame.select("key", "node"), suspects.rows * _VALUES_PER_KEYED_NODE)
-        return cls(suspects, materialize(texts.join(wanted, "key").drop("key").dropDuplicates(["node"])), likeness)
+        return cls(shared, suspects, materialize(texts.join(wanted, "key").drop("key").dropDuplicates(["node"])), likeness)
+
+    def first_pairs(self) -> DataFrame:
+        """Each (pivot, node) whose pivot comes first in two or more of the node's halves."""
+        counts = self.shared.where("node != pivot").groupBy("pivot", "node").count()
+        return self.described(counts.where("count > 1"), "pivot", "node").where(self.may_be_linked())
+
+    def contenders(self, roots: Snapshot) -> DataFrame:
+        """The described nodes that share two or more halves with other classes, and those `halves`."""
+        classes = _with_root(self.shared, roots).groupBy("half").agg(F.expr("min(root) < max(root) AS is_open"))
+        open_halves = lookup(self.shared, classes.where("is_open"), "half")
+        return checkpoint(self.described(_halves_by_node(open_halves), "node")).frame
+
+    def pivot_pairs(self, members: DataFrame, pivots: Snapshot) -> DataFrame:
+        """Each pivot with the members of other classes that it may be linked to, in their first common bucket."""
+        common = F.array_intersect("pivot_summary.halves", "node_summary.halves")
+        is_first_bucket = F.xxhash64(F.get(common, 0), F.get(common, 1)) == F.col("bucket")
+        met = lookup(members, self.described(pivots.frame, "pivot"), "bucket", rows=pivots.rows * self.summary_size)
+        return met.where(F.when((F.col("root") != F.col("pivot_root")) & self.may_be_linked(), is_first_bucket))
 
-    def bucket_members(self) -> DataFrame:
-        """(bucket, node): a bucket for each pair of a node's shared halves."""
-        firsts = self.summaries.frame.select("node", "summary.halves", F.explode("summary.halves").alias("first"))
-        pairs = firsts.select("node", "first", F.explode("halves").alias("second")).where("first < second")
-        return pairs.select(F.xxhash64("first", "second").alias("bucket"), "node")
+    @property
+    def summary_size(self) -> int:
+        """How many numbers a summary can hold, and so how many plain rows it weighs in a broadcast."""
+        return 1 + PARITY_WORDS + self.likeness.n_halves
 
     def described(self, rows: DataFrame, *names: str) -> DataFrame:
         """Add `<name>_summary` for each of the node columns `names`."""
         tables = {name: self.summaries.frame.drop("key").toDF(name, f"{name}_summary") for name in names}
-        return lookup_each(rows, tables, rows=self.summaries.rows * (PARITY_WORDS + self.likeness.n_halves))
+        return lookup_each(rows, tables, rows=self.summaries.rows * self.summary_size)
 
     def may_be_linked(self) -> Column:
         """A test on the summaries of a `pivot` and a `node` that every true link passes.
@@ -147,7 +170,8 @@ class _Suspects:
     def verified(self, candidates: DataFrame) -> Snapshot:
         """(src, dst) for the described (pivot, node) pairs whose full shingle sets are alike enough."""
         n_both = F.col("pivot_summary.n_shingles") + F.col("node_summary.n_shingles")
-        pairs = checkpoint(candidates.select(F.col("pivot").alias("src"), F.col("node").alias("dst"), n_both.alias("n_both")))
+        ends = F.least("pivot", "node").alias("src"), F.greatest("pivot", "node").alias("dst")
+        pairs = checkpoint(candidates.select(*ends, n_both.alias("n_both")).distinct())
         if not pairs.rows:
             return Snapshot(pairs.frame.drop("n_both"), 0)
         width, percent = self.likeness.shingle_words, self.likeness.min_percent
@@ -163,21 +187,21 @@ class _Suspects:
 
 def _connect(suspects: _Suspects) -> Snapshot:
     """(node, root) for every node with a link; two nodes share a root if links connect them."""
-    members = suspects.bucket_members()
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = materialize(lookup(members, firsts.where("size > 1").drop("size"), "bucket").where("node != pivot"))
-    stars = suspects.described(checkpoint(members.select("pivot", "node").distinct()).frame, "pivot", "node")
-    links = suspects.verified(stars.where(suspects.may_be_linked())).frame
+    links = suspects.verified(suspects.first_pairs()).frame
     roots = _roots(links)
+    contenders, unfinished, earlier_pivots = suspects.contenders(roots), None, []
     for turn in count(1):
-        unsettled = checkpoint(_choose_pivots(members.select("bucket", "node"), roots, turn))
-        if not unsettled.rows:
-            return roots
-        found = suspects.verified(_pivot_pairs(suspects, unsettled.frame))
+        members = _bucket_members(_with_root(contenders, roots))
+        buckets = _open_buckets(members, unfinished, n_pivots=PIVOT_GROWTH**turn)
+        pivots = _choose_pivots(members, buckets, earlier_pivots)
+        found = suspects.verified(suspects.pivot_pairs(members, pivots))
         if found.rows:
             links = links.union(found.frame)
             roots = _roots(links)
-        members = unsettled.frame.where("NOT is_pivot AND NOT is_last_turn")
+        if not buckets.totals["n_unfinished"]:
+            return roots
+        unfinished = buckets.frame.where("chance < 1").select("bucket")
+        earlier_pivots.append(pivots.frame.select("bucket", "pivot"))
 
 
 def _roots(links: DataFrame) -> Snapshot:
@@ -185,31 +209,39 @@ def _roots(links: DataFrame) -> Snapshot:
     return Snapshot(roots.frame.toDF("node", "root"), roots.rows)
 
 
-def _choose_pivots(members: DataFrame, roots: Snapshot, turn: int) -> DataFrame:
-    """The members of buckets that still hold several classes, with more pivots in each turn.
+def _with_root(rows: DataFrame, roots: Snapshot) -> DataFrame:
+    return lookup(rows, roots.frame, "node", "left", rows=roots.rows).withColumn("root", F.coalesce("root", "node"))
+
+
+def _halves_by_node(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves")).where("size(halves) > 1")
+
+
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """A row for each pair of a node's `halves`, with the `bucket` that they make."""
+    pairs = nodes.withColumn("first", F.explode("halves")).withColumn("second", F.explode("halves"))
+    bucket = F.xxhash64("first", "second").alias("bucket")
+    return pairs.where("first < second").select(bucket, "node", "root", "node_summary")
+
+
+def _open_buckets(members: DataFrame, among: DataFrame | None, n_pivots: int) -> Snapshot:
+    """The buckets with several classes: the `largest`, and the `chance` that makes `n_pivots` of the rest pivots.
 
     Every open pair has an end outside its bucket's largest class, so only those need be pivots.
     """
-    rooted = lookup(members, roots.frame, "node", "left", rows=roots.rows)
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    classes = rooted.groupBy("bucket", "root").count()
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("count", "root")).root.alias("largest"), (F.sum("count") - F.max("count")).alias("n_outside")
+    buckets = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root")).root.alias("largest"),
+        F.try_divide(F.lit(float(n_pivots)), F.sum("count") - F.max("count")).alias("chance"),
     )
-    chance = F.lit(float(PIVOT_GROWTH**turn)) / F.col("n_outside")
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(turn), "node"), 11) / 2**53
-    is_pivot = (F.col("root") != F.col("largest")) & (lot < chance)
-    open_buckets = checkpoint(buckets.where("n_outside > 0"))
-    return lookup(rooted, open_buckets.frame, "bucket", rows=open_buckets.rows).select(
-        "bucket", "node", "root", is_pivot.alias("is_pivot"), (chance >= 1).alias("is_last_turn")
-    )
-
-
-def _pivot_pairs(suspects: _Suspects, members: DataFrame) -> DataFrame:
-    """Each pivot with the nodes of other classes that it may be linked to, in their first common bucket only."""
-    nodes = suspects.described(members.drop("is_last_turn"), "node").select("bucket", "node", "root", "node_summary", "is_pivot")
-    pivots = nodes.where("is_pivot").drop("is_pivot").toDF("bucket", "pivot", "pivot_root", "pivot_summary")
-    common = F.array_intersect("pivot_summary.halves", "node_summary.halves")
-    is_first_bucket = F.xxhash64(F.get(common, 0), F.get(common, 1)) == F.col("bucket")
-    open_pairs = lookup(nodes, pivots, "bucket").where("root != pivot_root AND (pivot < node OR NOT is_pivot)")
-    return open_pairs.where(F.when(suspects.may_be_linked(), is_first_bucket))
+    still_open = buckets.where("chance IS NOT NULL")
+    return checkpoint(still_open if among is None else still_open.join(among, "bucket"), n_unfinished="count_if(chance < 1)")
+
+
+def _choose_pivots(members: DataFrame, buckets: Snapshot, earlier_pivots: list[DataFrame]) -> Snapshot:
+    lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2**53
+    sized = lookup(members.drop("node_summary"), buckets.frame, "bucket", rows=buckets.rows)
+    chosen = sized.where((F.col("root") != F.col("largest")) & (lot < F.col("chance")))
+    pivots = chosen.selectExpr("bucket", "node AS pivot", "root AS pivot_root")
+    for earlier in earlier_pivots:
+        pivots = pivots.join(earlier, ["bucket", "pivot"], "anti")
+    return checkpoint(pivots)
