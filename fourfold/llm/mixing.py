@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.llm.expressions import WORD, bind, occurrences, record, running, whole_text
+from fourfold.llm.expressions import WORD, bind, occurrences, running, whole_text
 from fourfold.llm.frames import other_columns, queue_up
 from fourfold.plans.joins import lookup
 from fourfold.plans.lineage import checkpoint, materialize
@@ -36,15 +36,15 @@ def plan_mix(
     negative. The sources share `budget` times the corpus's words by mean weight. None gives more
     than `max_epochs` times its own words; the excess is shared among the rest in the same way.
 
-    Adds to each row its words (`size`), its source's words (`source_size`) and `target`, the
-    `positions` of its readings, and the words `taken` by them. A source is read in an order that
+    Replaces each row's text by its words (`size`), its source's words (`source_size`) and `target`,
+    the `positions` of its readings, and the words `taken` by them. A source is read in an order that
     follows from `seed`, over and over, until it is within half a document of its target.
 
     Null is a source like any other. A source without a schedule, and a document without words, is
     never read. Rows with null or repeated ids are documents of their own.
     """
     rows = docs.select(
-        F.struct(*other_columns(docs, PLAN_COLUMNS)).alias("row"),
+        F.struct(*other_columns(docs, ("text", *PLAN_COLUMNS))).alias("row"),
         F.struct("source").alias("group"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
         occurrences(whole_text(), WORD).alias("amount"),
