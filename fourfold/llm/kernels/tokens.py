@@ -35,11 +35,11 @@ class Encoder:
         self._spelling = [self._prepared(chr(code)) for code in range(256)]
         self._cache = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         probe = pa.array([_PROBE])
-        self.by_word = self._encode_by_word(probe) == self._encode_each(probe, pa.array([False]))
+        self.by_word = self._encode_by_word(probe) == self._encode_each(probe)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets that divide them."""
-        encoded = self._encode_by_word(texts) if self.by_word else self._encode_each(texts, pa.repeat(False, len(texts)))
+        encoded = self._encode_by_word(texts) if self.by_word else self._encode_each(texts)
         packed, offsets = flat_bytes(encoded)
         bounds = offsets // 4
         return np.insert(packed.view(np.uint32), bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -59,13 +59,14 @@ class Encoder:
         old = found.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), old)
         unknown = words.take(new)
-        learned = self._encode_each(strings := unknown.cast(pa.string()), pc.match_substring_regex(strings, _PLAIN_WORD))
+        learned = self._encode_each(unknown.cast(pa.string()), are_words=True)
         both = pa.concat_arrays([*self._cache["ids"].filter(found.is_valid()).chunks, learned])
         if self._cache.nbytes < MAX_CACHE_BYTES:
             self._cache = pa.concat_tables([self._cache, pa.table({"word": unknown, "ids": learned})])
         return both.take(np.argsort(np.concatenate([old, new])))
 
-    def _encode_each(self, strings: pa.Array, are_plain: pa.Array) -> pa.Array:
+    def _encode_each(self, strings: pa.Array, are_words: bool = False) -> pa.Array:
+        are_plain = pc.and_(pc.match_substring_regex(strings, _PLAIN_WORD), are_words)
         tokenize, ids, bounds = self.tokenizer.model.tokenize, array("I"), [0]
         for string, is_plain in zip(*(each.to_numpy(zero_copy_only=False).tolist() for each in (strings, are_plain))):
             if is_plain:

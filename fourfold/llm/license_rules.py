@@ -181,12 +181,24 @@ WORDINGS = [
     ("mit", "hereby permission", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit", "portions substantial", "shall be included in all copies or substantial portions of the software"),
     ("json", "evil software", "the software shall be used for good not evil"),
-    ("isc", "fee permission", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
-    ("hpnd", "documentation fee", "distribute this software and its documentation for any purpose (?:and )?without fee"),
+    (
+        "isc",
+        "fee permission",
+        "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    ),
+    (
+        "hpnd",
+        "documentation fee",
+        "distribute this software and its documentation for any purpose (?:and )?without fee",
+    ),
     ("bsl-1", "hereby organization", "permission is hereby granted free of charge to any person or organization"),
     ("bsd-2-clause", "binary redistribution", _BSD),
     ("bsd-3-clause", "endorse redistribution", f"{_BSD}{gap(60)} to endorse or promote products"),
-    ("bsd-4-clause", "advertising redistribution", f"{_BSD}{gap(40)} all advertising materials(?:{gap(70)} to endorse or promote products)?"),
+    (
+        "bsd-4-clause",
+        "advertising redistribution",
+        f"{_BSD}{gap(40)} all advertising materials(?:{gap(70)} to endorse or promote products)?",
+    ),
     ("apache-2", "apache licenses", "apache org licenses license 2 0"),
     ("apache-2", "apache contributor", "licensed to the apache software foundation asf under one or more contributor"),
     ("mpl-2", "mozilla subject", f"source code form is subject to the terms of the mozilla public {L} v 2 0"),
@@ -200,11 +212,24 @@ WORDINGS = [
     ("ofl-1.1", "font reserved", "with reserved font names?"),
     ("cc0-1", "creativecommons zero", "creativecommons org publicdomain zero"),
     ("cc0-1", "waived", "(?:has|have) waived all copyright and related or neighbou?ring rights"),
-    ("public-domain", "domain public", "(?:released|placed|dedicated|put) (?:this [^ ]+ )?(?:in|into|to) the public domain"),
+    (
+        "public-domain",
+        "domain public",
+        "(?:released|placed|dedicated|put) (?:this [^ ]+ )?(?:in|into|to) the public domain",
+    ),
     ("public-domain", "government states", "work of the united states government"),
     ("proprietary", "reproduced", f"no part of this [^ ]+ may be reproduced{gap(30)} without{gap(4)} permission"),
-    ("proprietary", "prohibited strictly", f"unauthori[sz]ed (?:copying|reproduction|distribution){gap(12)} is strictly prohibited"),
-    ("no-ai-training", "used", f"may not be used{gap(6)} train(?:ing)?{gap(3)} (?:ai|artificial intelligence|machine learning|language models?)"),
+    (
+        "proprietary",
+        "prohibited strictly",
+        f"unauthori[sz]ed (?:copying|reproduction|distribution){gap(12)} is strictly prohibited",
+    ),
+    (
+        "no-ai-training",
+        "used",
+        f"may not be used{gap(6)} train(?:ing)?{gap(3)} "
+        "(?:ai|artificial intelligence|machine learning|language models?)",
+    ),
     ("no-ai-training", "mining reserved", f"text and data mining{gap(8)} reserved"),
 ]
 
@@ -230,7 +255,9 @@ GNU_FAMILIES = {
 }
 
 # The Creative Commons conditions in words, their combinations, and the versions.
-CC_CONDITIONS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"}
+CC_CONDITIONS = {
+    "by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"
+}
 CC_VARIANTS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
 CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
@@ -246,7 +273,8 @@ def _gnu_rules() -> list[Rule]:
     for short, (keyword, name, versions) in GNU_FAMILIES.items():
         for version in versions:
             number = _spelled(version) + ("" if "." in version else "(?: 0)?")
-            for label, ending in (f"{short}-{version}", ""), (f"{short}-{version}-or-later", f"(?: of the {L})? {LATER}"):
+            for suffix, ending in ("", ""), ("-or-later", f"(?: of the {L})? {LATER}"):
+                label = f"{short}-{version}{suffix}"
                 rules += [
                     Rule(label, [keyword], f"{name} (?:{short} )?(?:{FSF})?{V}{number}{ending}", NAME),
                     Rule(label, [short], f"{short} {V}{number}{ending}", NAME),
@@ -278,7 +306,9 @@ def _all_rules() -> list[Rule]:
         for priority, entries in tiers.items()
         for label, keywords, pattern in entries
     ]
-    declared = [Rule(name.removesuffix(".0"), ["spdx"], f"{_SPDX} {_spelled(name)}", DECLARATION) for name in SPDX_IDENTIFIERS]
+    declared = [
+        Rule(name.removesuffix(".0"), ["spdx"], f"{_SPDX} {_spelled(name)}", DECLARATION) for name in SPDX_IDENTIFIERS
+    ]
     return listed + declared + _gnu_rules() + _creative_commons_rules()
 
 

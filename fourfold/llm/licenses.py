@@ -10,7 +10,7 @@ Thus "GNU Lesser General Public License, version 2.1" is that, and neither GPL 2
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +40,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Rows are handled alone, so null and repeated ids do not matter; a null text has no words.
     """
+    keywords = sorted({word for rule in (*_FIRM_RULES, *rules) for word in rule.keywords})
 
     def report(tokens: Column) -> Column:
-        present = F.array_intersect(tokens, _literal(sorted({word for rule in (*_FIRM_RULES, *rules) for word in rule.keywords}), "array<string>"))
+        present = F.array_intersect(tokens, _literal(keywords, "array<string>"))
         searched = record(text=F.concat(F.array_join(tokens, " "), F.lit(" ")), keywords=present)
         found = bind(searched, lambda it: record(firm=_detect(it, _FIRM_RULES), others=_resolve(_detect(it, rules))))
         return bind(found, lambda it: _summary(F.size(tokens).cast("long"), _public(it.firm), _public(it.others)))
@@ -57,7 +58,9 @@ def _literal(value: list, schema: str) -> Column:
 
 def _detect(searched: Column, rules: Sequence[Rule]) -> Column:
     """The matches of all rules whose keywords are present, sorted so that a match follows any that holds it."""
-    entries = [rule._asdict() | {"pattern": f"(?<![^ ])(?:{rule.pattern}) ", "order": k} for k, rule in enumerate(rules)]
+    entries = [
+        rule._asdict() | {"pattern": f"(?<![^ ])(?:{rule.pattern}) ", "order": k} for k, rule in enumerate(rules)
+    ]
 
     def n_words(text: Column) -> Column:
         return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
@@ -66,7 +69,12 @@ def _detect(searched: Column, rules: Sequence[Rule]) -> Column:
         return F.transform(
             matches(searched.text, rule.pattern, n_words),
             lambda match: record(
-                start=match.start, width=match.start - match.end, order=rule.order, end=match.end, label=rule.label, priority=rule.priority
+                start=match.start,
+                width=match.start - match.end,
+                order=rule.order,
+                end=match.end,
+                label=rule.label,
+                priority=rule.priority,
             ),
         )
 
@@ -80,7 +88,7 @@ def _resolve(detections: Column) -> Column:
     """The detections that are not suppressed, found by sweeps rather than by comparing all pairs."""
 
     def survivors(found: Column, priority: Column) -> Column:
-        def ends(keep) -> Column:
+        def ends(keep: Callable[[Column], Column]) -> Column:
             return running(F.transform(found, lambda it: F.when(keep(it), it.end).otherwise(0)), F.greatest)
 
         stronger_starts = F.transform(found, lambda it: F.when(it.priority > priority, it.start))
@@ -96,7 +104,8 @@ def _resolve(detections: Column) -> Column:
             return F.coalesce(is_contained | is_outranked, F.lit(False))
 
         return bind(
-            sweeps, lambda swept: F.filter(found, lambda it, i: (it.priority == priority) & ~is_suppressed(it, i, swept))
+            sweeps,
+            lambda swept: F.filter(found, lambda it, i: (it.priority == priority) & ~is_suppressed(it, i, swept)),
         )
 
     def of_all_priorities(found: Column) -> Column:

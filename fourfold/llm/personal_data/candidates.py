@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fourfold.llm.expressions import bind, matches, occurrences, record, total
+from fourfold.llm.expressions import matches, occurrences, record, total
 
 CONTEXT_CHARS = 48
 
@@ -49,7 +49,8 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return bind(_digits(value), lambda digits: F.when(F.length(digits).between(14, 19), _passes_luhn(digits)).otherwise(False))
+    digits = _digits(value)
+    return F.when(F.length(digits).between(14, 19), _passes_luhn(digits)).otherwise(False)
 
 
 def _is_phone(value: Column) -> Column:
@@ -85,6 +86,7 @@ class Generator:
 
 _AT = r"(?: ?[\[({]at[\])}] ?| AT )"
 _KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|xox[abp]-|[sr]k_live_|-----BEGIN "
+_KEY_BLOCK = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]++-----)?"
 
 GENERATORS = (
     Generator(
@@ -98,13 +100,25 @@ GENERATORS = (
     Generator("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
     Generator("email", _AT, rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:(?:\.| ?[\[({{]dot[\])}}] ?| DOT )[\w-]++)++"),
     Generator("ip", ":[0-9A-Fa-f]{0,4}:", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\w)"),
-    Generator("card", "[0-9]{4}", "(?<![0-9])[0-9]{4}([ -]?)(?:(?:[0-9]{4}\\1){2}[0-9]{4}|[0-9]{6}\\1[0-9]{5})(?![0-9])"),
-    Generator("phone", "[0-9]{2}", r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])"),
+    Generator(
+        "card", "[0-9]{4}", "(?<![0-9])[0-9]{4}([ -]?)(?:(?:[0-9]{4}\\1){2}[0-9]{4}|[0-9]{6}\\1[0-9]{5})(?![0-9])"
+    ),
+    Generator(
+        "phone",
+        "[0-9]{2}",
+        r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])",
+    ),
     Generator("iban", "[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
-    Generator("national_id", "[0-9]{3}", r"\b(?:[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}|[A-Z]{1,2}[0-9]{7,8}|[0-9]{8}[A-Z])\b"),
-    Generator("birth_date", "[0-9]{4}", r"\b(?:[0-3]?[0-9][./-][0-3]?[0-9][./-][12][0-9]{3}|[12][0-9]{3}-[01][0-9]-[0-3][0-9])\b"),
+    Generator(
+        "national_id", "[0-9]{3}", r"\b(?:[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}|[A-Z]{1,2}[0-9]{7,8}|[0-9]{8}[A-Z])\b"
+    ),
+    Generator(
+        "birth_date",
+        "[0-9]{4}",
+        r"\b(?:[0-3]?[0-9][./-][0-3]?[0-9][./-][12][0-9]{3}|[12][0-9]{3}-[01][0-9]-[0-3][0-9])\b",
+    ),
     Generator("device", "[:-][0-9A-Fa-f]{2}[:-]", r"\b[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}\b"),
-    Generator("secret", _KEY_PREFIX, rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]++-----)?|\b(?:{_KEY_PREFIX})[\w-]{{16,}}+"),
+    Generator("secret", _KEY_PREFIX, rf"{_KEY_BLOCK}|\b(?:{_KEY_PREFIX})[\w-]{{16,}}+"),
     Generator("secret", "[0-9][A-Za-z]", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
     Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;]{5,}[^\s"',;.]"""),
 )
@@ -123,8 +137,11 @@ def propose(text: Column) -> Column:
 
     def describe(proposal: Column) -> Column:
         match = proposal.match
-        features = _features(match.value, F.right(match.before, F.lit(CONTEXT_CHARS)), F.left(match.after, F.lit(8)), proposal)
-        return record(start=match.start, end=match.end, kind=proposal.kind, is_proven=proposal.is_proven, features=features)
+        before, after = F.right(match.before, F.lit(CONTEXT_CHARS)), F.left(match.after, F.lit(CONTEXT_CHARS))
+        features = _features(match.value, before, after, proposal)
+        return record(
+            start=match.start, end=match.end, kind=proposal.kind, is_proven=proposal.is_proven, features=features
+        )
 
     everything = F.transform(F.concat(*(proposals_of(*each) for each in enumerate(GENERATORS))), describe)
     any_gate = "|".join(dict.fromkeys(generator.gate for generator in GENERATORS))

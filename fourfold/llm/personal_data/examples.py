@@ -34,27 +34,63 @@ _ANYWHERE = ("", "", "(", "see ")
 
 # (kind or None for a look-alike, shapes, what may stand before the value)
 TEMPLATES = (
-    ("email", ("<l3-9> [at] <l4-8> [dot] com", "<l4>.<l5>(at)<l6>.org", "<l3-8> AT <l5> DOT net"), ("", "mail ", "write to ")),
-    ("ip", ("2001:db8:<x4>:<x3>:<x4>:<x2>:<x4>:<x4>", "fe80::<x4>:<x4>:<x3>", "2001:db8::<x1-4>"), ("", "host ", "IPv6 ")),
+    (
+        "email",
+        ("<l3-9> [at] <l4-8> [dot] com", "<l4>.<l5>(at)<l6>.org", "<l3-8> AT <l5> DOT net"),
+        ("", "mail ", "write to "),
+    ),
+    (
+        "ip",
+        ("2001:db8:<x4>:<x3>:<x4>:<x2>:<x4>:<x4>", "fe80::<x4>:<x4>:<x3>", "2001:db8::<x1-4>"),
+        ("", "host ", "IPv6 "),
+    ),
     ("card", _CARDS, ("card ", "Visa: ", "credit card number ", "tarjeta ")),
-    ("phone", ("(<n3>) 555-<d4>", "<n3>-555-<d4>", "<n3>.555.<d4>", "0<n1> <d2> <d2> <d2> <d2>", "(0<d2>) <d4> <d4>"), ("", "", "call ")),
+    (
+        "phone",
+        ("(<n3>) 555-<d4>", "<n3>-555-<d4>", "<n3>.555.<d4>", "0<n1> <d2> <d2> <d2> <d2>", "(0<d2>) <d4> <d4>"),
+        ("", "", "call "),
+    ),
     ("phone", (*_GROUPED, "0<d2>/<d7>"), ("phone: ", "call me on ", "Tel. ", "mobile ", "fax number is ")),
     ("national_id", ("<d3>-<d2>-<d4>",), ("", "SSN ", "social security number: ")),
     ("national_id", _NUMBERS, ("SSN: ", "passport number ", "DNI ", "taxpayer no. ")),
     ("birth_date", _DATES, ("born ", "born on ", "DOB: ", "date of birth ", "geboren am ")),
     ("device", ("<x2>:<x2>:<x2>:<x2>:<x2>:<x2>", "<x2>-<x2>-<x2>-<x2>-<x2>-<x2>"), ("", "MAC ", "device address ")),
-    ("secret", ("AKIA<U16>", "AKIA<u16>", "ghp_<a36>", "xoxb-<d10>-<a24>", "sk_live_<a24>", "AIza<a35>"), (*_ANYWHERE, "id ")),
+    (
+        "secret",
+        ("AKIA<U16>", "AKIA<u16>", "ghp_<a36>", "xoxb-<d10>-<a24>", "sk_live_<a24>", "AIza<a35>"),
+        (*_ANYWHERE, "id "),
+    ),
     ("secret", ("-----BEGIN RSA PRIVATE KEY-----\n<a64>\n<a20-60>\n-----END RSA PRIVATE KEY-----",), ("", "\n")),
-    ("secret", (*_CODES, "<p6-16>", "<x12-24>", "<l5-9><d1-4>", "<l6-12>"), ("password=", "password: ", 'token = "', "DB_PASSWORD=", "api_key: '")),
+    (
+        "secret",
+        (*_CODES, "<p6-16>", "<x12-24>", "<l5-9><d1-4>", "<l6-12>"),
+        ("password=", "password: ", 'token = "', "DB_PASSWORD=", "api_key: '"),
+    ),
     ("secret", _CODES, ("Bearer ", "the secret is ", "API key ", "token ")),
     (None, _CARDS, (*_ANYWHERE, "order ", "tracking number ", "serial ")),
-    (None, (*_GROUPED, *_NUMBERS, "<d5-13>", "978-<d1>-<d3>-<d5>-<d1>"), (*_ANYWHERE, "invoice ", "part no. ", "ISBN ", "total: ")),
+    (
+        None,
+        (*_GROUPED, *_NUMBERS, "<d5-13>", "978-<d1>-<d3>-<d5>-<d1>"),
+        (*_ANYWHERE, "invoice ", "part no. ", "ISBN ", "total: "),
+    ),
     (None, ("<n3>-<d3>-<d4>", "<d3>-<d2>-<d4>"), ("order ", "SKU ", "part number ")),
-    (None, (*_DATES, "19<d2>-20<d2>", "(19<d2>) <n3>-<n3>", "<n2> <n2> <n2> <n2>"), (*_ANYWHERE, "published ", "updated: ", "on ")),
+    (
+        None,
+        (*_DATES, "19<d2>-20<d2>", "(19<d2>) <n3>-<n3>", "<n2> <n2> <n2> <n2>"),
+        (*_ANYWHERE, "published ", "updated: ", "on "),
+    ),
     (None, _CODES, (*_ANYWHERE, "commit ", "sha256: ", "checksum=", "id=", "https://example.com/")),
     (None, ("<l4-9>_<l3-8>_<d1><l4>_<l4>", "<l5>-<l6>-<d4>-<l3><d1><l2>", "/<l3>/<l5><d1><l1>/<l8>"), _ANYWHERE),
-    (None, ("<l6-12>", "<u1><l5-9>", "<l4-8><d1-3>", "<d6>", "<l5>.<l3>"), ("note: ", "name=", 'title = "', "example: ", "mode=")),
-    (None, ("1<d1>:<d2>:<d2>", "<n1>:<d2>:<d2>", "<n1>.<d1>.<n3><d1>.<d2>", "<n1-3>.<d2-6>"), (*_ANYWHERE, "at ", "version ")),
+    (
+        None,
+        ("<l6-12>", "<u1><l5-9>", "<l4-8><d1-3>", "<d6>", "<l5>.<l3>"),
+        ("note: ", "name=", 'title = "', "example: ", "mode="),
+    ),
+    (
+        None,
+        ("1<d1>:<d2>:<d2>", "<n1>:<d2>:<d2>", "<n1>.<d1>.<n3><d1>.<d2>", "<n1-3>.<d2-6>"),
+        (*_ANYWHERE, "at ", "version "),
+    ),
     (None, ("3<d2>.<n1>.<n1-2>.<n1-2>", "<n1-2>.<n1>.9<d2>.<n1>"), ("", "address ", "server ")),
     (None, ("<u2><d2><U12-16>", "<u2><d18>", "https://<l6>.example/<l4-12>"), (*_ANYWHERE, "model ")),
 )
@@ -65,8 +101,8 @@ _FILLER = "the of and we it was for with this that please note then after all ne
 def annotated_sentences(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """`count` rows of a `text` and the `spans` of personal data in it."""
     rng = random.Random(seed)
-    rows = json.dumps([_sentence(rng) for _ in range(count)])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(rows), f"array<struct<{ANNOTATED_SCHEMA}>>")))
+    rows = F.lit(json.dumps([_sentence(rng) for _ in range(count)]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(rows, f"array<struct<{ANNOTATED_SCHEMA}>>")))
 
 
 def _sentence(rng: random.Random) -> dict:

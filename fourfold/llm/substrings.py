@@ -107,10 +107,12 @@ def _matched_spans(passages: DataFrame, width: int, visits_per_task: int) -> Dat
         .agg(F.collect_list(F.struct("doc_id", "text_hash", "start", "words")).alias("passages"))
     )
     automata = checkpoint(
-        lookup(built, demand.frame, "shard", rows=demand.rows), n_bytes="coalesce(sum(length(automaton) * n_bundles), 0)"
+        lookup(built, demand.frame, "shard", rows=demand.rows),
+        n_bytes="coalesce(sum(length(automaton) * n_bundles), 0)",
     )
     copies = automata.frame.selectExpr("shard", "explode(sequence(0, n_bundles - 1)) AS bundle", "automaton")
-    served = bundles.join(broadcast_if_small(copies, automata.totals["n_bytes"] // BYTES_PER_VALUE), ["shard", "bundle"])
+    n_values = automata.totals["n_bytes"] // BYTES_PER_VALUE
+    served = bundles.join(broadcast_if_small(copies, n_values), ["shard", "bundle"])
     return served.mapInArrow(lambda batches: match_bundles(batches, width), f"doc_id bigint, text_hash bigint, {_SPAN}")
 
 

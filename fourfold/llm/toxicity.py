@@ -16,6 +16,7 @@ from fourfold.llm.expressions import whole_text
 from fourfold.llm.frames import ids_and_texts
 from fourfold.llm.kernels.lattice import restore
 from fourfold.llm.kernels.terms import TermModel, class_totals, document_frequencies, sigmoid, sparse_rows
+from fourfold.operators.learning.metrics import draw_sample
 from fourfold.plans.lineage import checkpoint, materialize
 from fourfold.plans.sizing import broadcast_if_small
 
@@ -77,10 +78,12 @@ def _sample(labels: DataFrame, max_per_class: int) -> tuple[DataFrame, np.ndarra
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     by_id = known.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     saved = checkpoint(by_id.agg(F.max(F.col("toxic") > 0).cast("int").alias("label")), n_toxic="count_if(label = 1)")
+    sizes = saved.rows - saved.totals["n_toxic"], saved.totals["n_toxic"]
     clean, toxic = (
-        saved.frame.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_per_class) for label in (0, 1)
+        draw_sample(saved.frame.where(F.col("label") == label), "doc_id", max_per_class, size)
+        for label, size in enumerate(sizes)
     )
-    return clean.union(toxic), np.array([saved.rows - saved.totals["n_toxic"], saved.totals["n_toxic"]])
+    return clean.union(toxic), np.array(sizes)
 
 
 def _telling_terms(examples: DataFrame, max_candidates: int, max_terms: int) -> tuple[np.ndarray, np.ndarray]:

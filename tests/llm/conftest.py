@@ -22,4 +22,6 @@ def corpus_dir(request, spark, data_root, tmp_path_factory):
 @pytest.fixture(scope="session")
 def corpus(corpus_dir):
     """The (doc_id, text) rows of `corpus_dir`, with null texts as empty ones."""
-    return [(row["doc_id"], row["text"] or "") for row in pq.read_table(table_path(corpus_dir, "documents")).to_pylist()]
+    return [
+        (row["doc_id"], row["text"] or "") for row in pq.read_table(table_path(corpus_dir, "documents")).to_pylist()
+    ]

@@ -26,7 +26,7 @@ def documents(spark, rows, partitions=3):
 
 def with_clashing_columns(docs, *names):
     """Add columns named like the results and the working columns of the operators."""
-    working = "row", "key", "group", "lot", "amount", "slice", "ahead", "node", "document", "position", "text_hash", "a.b"
+    working = "row key group lot amount slice ahead node document position text_hash a.b".split()
     return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in (*names, *working)))
 
 

@@ -39,9 +39,15 @@ def test_a_page_is_found_in_a_book_that_it_does_not_resemble(spark):
 def test_sketches_merge_and_thin_without_the_texts(spark, n_words):
     text = prose(1, n_words)
     middle = text.index(" ", len(text) // 4)
-    parts = spark.createDataFrame([(text, text[: middle + 16], text[middle:])], "whole string, head string, tail string")
-    sketches = parts.select(*(sketch(F.col(name)).alias(name) for name in parts.columns), sketch(F.col("whole"), 0.5).alias("dense"))
-    ((whole, merged, thinned),) = tuples(sketches.select("whole", merge(F.col("head"), F.col("tail")), thin(F.col("dense"), 1 / 32)))
+    parts = spark.createDataFrame(
+        [(text, text[: middle + 16], text[middle:])], "whole string, head string, tail string"
+    )
+    sketches = parts.select(
+        *(sketch(F.col(name)).alias(name) for name in parts.columns), sketch(F.col("whole"), 0.5).alias("dense")
+    )
+    ((whole, merged, thinned),) = tuples(
+        sketches.select("whole", merge(F.col("head"), F.col("tail")), thin(F.col("dense"), 1 / 32))
+    )
     assert whole and whole == merged == thinned
 
 
@@ -55,6 +61,14 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_containment_in_a_whole_corpus(spark):
     corpus = documents(spark, [(k, prose(k, 300)) for k in range(3)])
-    docs = documents(spark, [(1, f"{prose(0, 300)} {prose(2, 300)}"), (2, "quite other words " * 9 + prose(9, 300).upper()), (3, None), (3, None)])
+    docs = documents(
+        spark,
+        [
+            (1, f"{prose(0, 300)} {prose(2, 300)}"),
+            (2, "quite other words " * 9 + prose(9, 300).upper()),
+            (3, None),
+            (3, None),
+        ],
+    )
     found = dict(tuples(containment_in_corpus(docs, corpus).select("doc_id", "containment")))
     assert found == {1: pytest.approx(1, abs=0.03), 2: 0, 3: None}

@@ -42,7 +42,9 @@ def test_firm_phrases_match_plain_search(spark, corpus_dir, corpus):
     for doc_id, text in corpus:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda match: match[0].lower(), text))
         phrases = [(phrase.split(), label) for phrase, label in FIRM_PHRASES.items()]
-        places = [(k, label) for k in range(len(words)) for phrase, label in phrases if words[k : k + len(phrase)] == phrase]
+        places = [
+            (k, label) for k in range(len(words)) for phrase, label in phrases if words[k : k + len(phrase)] == phrase
+        ]
         ends = (places[0][0], places[-1][0]) if places else (None, None)
         expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({label for _, label in places}))))
     rows = tuples(license_labels(spark, corpus_dir))

@@ -30,7 +30,9 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus_di
     docs = [(row["doc_id"], row["source"], len(words_of(row["text"]))) for row in stored_rows(corpus_dir, "documents")]
     sizes = {source: sum(size for _, own, size in docs if own == source) for _, source, _ in docs}
     targets, rows = plain_targets(sizes), curriculum_mix(spark, corpus_dir).collect()
-    assert_same_rows([tuple(row[:4]) for row in rows], [(k, size, sizes[source], targets[source]) for k, source, size in docs])
+    assert_same_rows(
+        [tuple(row[:4]) for row in rows], [(k, size, sizes[source], targets[source]) for k, source, size in docs]
+    )
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
@@ -40,7 +42,9 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus_di
 def test_the_order_of_the_mix_follows_the_schedules(spark):
     shapes = {"rising": [0.0, 2.0], "flat": [1.0], "early": [4.0, 0.0, 0.0]}
     rows = [(k, "two words", [*shapes, "unlisted"][k % 4]) for k in range(4000)]
-    stream = [row.source for row in mix_documents(documents(spark, rows), schedules(spark, **shapes), budget=1.5).collect()]
+    stream = [
+        row.source for row in mix_documents(documents(spark, rows), schedules(spark, **shapes), budget=1.5).collect()
+    ]
     assert Counter(stream) == dict.fromkeys(shapes, 2000)
     for time in np.linspace(0.1, 0.9, 9):
         wanted = {"rising": 2000 * time**2, "flat": 2000 * time, "early": 2000 * (1 - max(1 - 2 * time, 0) ** 2)}
@@ -61,7 +65,9 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS[:-1]), *PLAN_COLUMNS)
     plan, mixed = (operator(docs, rotating_schedules(docs, CURRICULUM)) for operator in (plan_mix, mix_documents))
     assert mixed.schema.simpleString() == docs.schema.simpleString()
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan.collect() for _ in row.positions)
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(
+        row.doc_id for row in plan.collect() for _ in row.positions
+    )
 
 
 def test_a_negative_weight_is_refused(spark):

@@ -21,7 +21,28 @@ from fourfold.llm.vocabulary import tokenizer_path
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support.checks import assert_same_rows, tuples
 
-_FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\u0085", ".", ",", "'s", "it", "Été", "ß", "é", "Σ", "42", "<|endoftext|>", "中", "…"]
+_FRAGMENTS = [
+    " ",
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    " ",
+    " ",
+    "\u0085",
+    ".",
+    ",",
+    "'s",
+    "it",
+    "Été",
+    "ß",
+    "é",
+    "Σ",
+    "42",
+    "<|endoftext|>",
+    "中",
+    "…",
+]
 TEXTS = st.lists(st.sampled_from(_FRAGMENTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 
@@ -71,7 +92,10 @@ def test_exact_complements_beat_best_fit():
 
 def test_a_huge_corpus_needs_few_layouts_and_wastes_little():
     draw = random.Random(0)
-    histogram = {length: int(1e9 * draw.uniform(0.5, 1) * math.exp(-(math.log(length / 400) ** 2) / 2)) + 1 for length in range(1, 2049)}
+    histogram = {
+        length: int(1e9 * draw.uniform(0.5, 1) * math.exp(-(math.log(length / 400) ** 2) / 2)) + 1
+        for length in range(1, 2049)
+    }
     layouts = choose_layouts(histogram, 2048)
     least = sum(length * count for length, count in histogram.items()) / 2048
     assert len(layouts) < 3 * 2048 and sum(count for _, count in layouts) < 1.001 * least

@@ -62,7 +62,9 @@ def test_good_documents_keep_their_columns_whatever_their_names(spark):
     docs = with_clashing_columns(documents(spark, [(1, f"Menu\n{text}"), (2, None), (None, text)]), *REPORT_COLUMNS)
     kept = keep_good_documents(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
-    assert_same_rows(tuples(kept.select("doc_id", "text", "n_chars", "kept")), [(k, text, len(text), "extra") for k in (1, None)])
+    assert_same_rows(
+        tuples(kept.select("doc_id", "text", "n_chars", "kept")), [(k, text, len(text), "extra") for k in (1, None)]
+    )
     assert assess_quality(docs).where("kept").count() == 2
 
 

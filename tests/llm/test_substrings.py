@@ -24,7 +24,9 @@ def kept_words(rows, width):
             earliest[window] = min(place, earliest.get(window, place))
     for doc_id, text in rows:
         words = words_of(text)
-        removed = {place[1] + k for window, place in windows(doc_id, words) if earliest[window] < place for k in range(width)}
+        removed = {
+            place[1] + k for window, place in windows(doc_id, words) if earliest[window] < place for k in range(width)
+        }
         results.append((doc_id, len(words), [word for k, word in enumerate(words) if k not in removed]))
     return results
 
@@ -37,12 +39,17 @@ def test_digests_match_a_dictionary_of_windows(spark, corpus_dir, corpus):
     assert_same_rows(tuples(repeated_span_removal(spark, corpus_dir)), expected)
 
 
-@pytest.mark.parametrize(("alphabet", "width", "broadcast"), [("ab", 14, True), ("abc", 8, False), ("abcdefgh", 1, True)])
+@pytest.mark.parametrize(
+    ("alphabet", "width", "broadcast"), [("ab", 14, True), ("abc", 8, False), ("abcdefgh", 1, True)]
+)
 def test_tangled_repeats_over_many_shards(spark, request, alphabet, width, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcasts")
     draw = random.Random(width)
-    rows = [(draw.randrange(-10, 20), " ".join(draw.choices(alphabet, k=draw.choice([0, 13, 14, 270, 700])))) for _ in range(40)]
+    rows = [
+        (draw.randrange(-10, 20), " ".join(draw.choices(alphabet, k=draw.choice([0, 13, 14, 270, 700]))))
+        for _ in range(40)
+    ]
     rows += [(50, "a " * 900), (None, rows[0][1]), *rows[:3]]
     found = remove_repeated_spans(documents(spark, rows), width, sections_per_shard=3, visits_per_task=5).collect()
     assert_same_rows([(row.doc_id, row.n_words, words_of(row.clean_text)) for row in found], kept_words(rows, width))

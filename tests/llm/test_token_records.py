@@ -40,7 +40,9 @@ def test_every_document_comes_back_in_order(spark, corpus_dir, corpus, encode):
 def test_the_bytes_and_the_index_are_as_documented(spark, tmp_path, no_broadcasts, encode, end_id, width):
     dataset = write(spark, tmp_path, end_id)
     frames = {
-        doc_id: record_files.record(struct.pack("<qBB", doc_id, 1, width) + encode(text, end_id).astype(f"<u{width}").tobytes()) + b"\n"
+        doc_id: record_files.record(
+            struct.pack("<qBB", doc_id, 1, width) + encode(text, end_id).astype(f"<u{width}").tobytes()
+        ) + b"\n"
         for doc_id, text in sorted(ROWS)
     }
     assert written_bytes(tmp_path / "records") == b"".join(frames.values())
@@ -53,7 +55,9 @@ def test_shuffled_readers_share_an_epoch(spark, tmp_path):
     dataset = write(spark, tmp_path)
     first, second = (tuples(dataset.read_shuffled(seed=1, reader=reader, n_readers=2)) for reader in (0, 1))
     assert_same_rows(first + second, tuples(dataset.read()))
-    assert first == tuples(dataset.read_shuffled(1, 0, 2)) != tuples(dataset.read_shuffled(2, 0, 2)) and first != sorted(first)
+    assert first == tuples(
+        dataset.read_shuffled(1, 0, 2)
+    ) != tuples(dataset.read_shuffled(2, 0, 2)) and first != sorted(first)
     with pytest.raises(Exception, match="already exists"):
         write(spark, tmp_path)
 

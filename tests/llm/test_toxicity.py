@@ -67,7 +67,9 @@ def test_disguises_are_undone_and_plain_text_is_not_touched(spark, model):
 
 def test_disguised_insults_score_like_plain_ones(spark, model):
     texts = ["the idiot is a stupid loser", "the 1d10t is a s.t.u.p.i.d looooser", "the end is a note on that", None]
-    scored = score_toxicity(with_clashing_columns(documents(spark, list(enumerate(texts))), "score", "predicted"), model)
+    scored = score_toxicity(
+        with_clashing_columns(documents(spark, list(enumerate(texts))), "score", "predicted"), model
+    )
     plain, disguised, harmless, empty = scored.orderBy("doc_id").collect()
     assert plain.score == disguised.score and [row.predicted for row in (plain, harmless, empty)] == [1, 0, 0]
 
@@ -90,7 +92,9 @@ def test_held_out_labels_have_no_effect(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
-    spark.read.parquet(f"{folder}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.read.parquet(f"{folder}/labels.parquet").withColumn("toxic", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     assert_same_rows(tuples(toxicity_scores(spark, str(tmp_path))), tuples(toxicity_scores(spark, folder)))
 
 
