@@ -69,7 +69,9 @@ def _deliver(spark, folder, table, *batches):
 def test_complete_mirror_pairs_hold_no_cells(spark, tmp_path):
     first, second = [(0, 1, [2.0]), (0, 2, [7.0]), (3, 3, [5.0])], [(1, 0, [3.0]), (3, 3, [5.0])]
     store = Store(spark, tmp_path / "store")
-    drain(matrix.maintain_contributions(_deliver(spark, tmp_path / "in", "matrix_blocks", first, second, first), 1, store))
+    drain(
+        matrix.maintain_contributions(_deliver(spark, tmp_path / "in", "matrix_blocks", first, second, first), 1, store)
+    )
     assert sorted(tuples(store.read(matrix.CONTRIBUTIONS))) == [(0, 1, 12.0), (3, 3, 25.0)]
     state = spark.read.format("statestore").load(f"{store.folder.path}/_stream")
     holds_cells = state.selectExpr("key.*", "value.groupState.cells IS NOT NULL")
@@ -92,7 +94,9 @@ def test_a_batch_of_one_example_writes_only_its_weights(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [anagrams.maintain_groups, graph.maintain_daily_edges, matrix.maintain_contributions], ids=lambda job: job.__name__
+    "job",
+    [anagrams.maintain_groups, graph.maintain_daily_edges, matrix.maintain_contributions],
+    ids=lambda job: job.__name__,
 )
 def test_no_batch_reads_the_stored_keys(spark, odd_dir, tmp_path, monkeypatch, job):
     source, arguments, _ = JOBS[job]

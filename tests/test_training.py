@@ -82,7 +82,9 @@ def test_an_error_rate_goes_on_from_its_offset_and_wraps(spark, odd_dir):
 def test_async_error_curve_job(spark, data_dir):
     examples = plain.file_examples(data_dir)
     test, last = plain.holdout(examples), 2 * max(map(len, plain.by_worker(examples)), default=0) - 1
-    small = [(point, "small", plain.cycled(test, 10_000 * k, 10_000)) for k, point in enumerate(range(50, last, 50))] if test else []
+    small = [
+        (point, "small", plain.cycled(test, 10_000 * k, 10_000)) for k, point in enumerate(range(50, last, 50))
+    ] if test else []
     expected = [
         (point, kind, len(read), sum(example.label == 1 for example in read))
         for point, kind, read in [*small, (last, "full", test)]
