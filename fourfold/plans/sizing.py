@@ -16,6 +16,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The stored size of all that a frame reads, whatever it then does with it. Runs no job."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
 def broadcasts_by_itself(frame: DataFrame) -> bool:
     """Whether the frame is under Spark's own threshold for broadcast joins."""
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -95,6 +95,20 @@ def test_async_error_curve_job(spark, data_dir):
     assert all(error_pct == pytest.approx(100 * errors / n) for _, _, n, _, errors, error_pct in rows)
 
 
+def test_stale_workers_end_no_worse_than_one_worker_alone(spark, data_root):
+    examples = plain.file_examples(f"{data_root}/sf0.1")
+    curve = sorted(learning.async_error_curve_job(spark, f"{data_root}/sf0.1").collect())
+    queue, test, weights, done = plain.by_worker(examples)[0], plain.holdout(examples), {}, 0
+    assert curve[-1].iteration >= 5000
+    for number, point in enumerate(curve):
+        for example in plain.cycled(queue, done, point.iteration + 1 - done):
+            plain.step(weights, [example], 0.01)
+        done = point.iteration + 1
+        if point.iteration >= 5000:
+            read = test if point.kind == "full" else plain.cycled(test, 10_000 * number, 10_000)
+            assert point.error_pct <= 100 * plain.count_errors(read, weights) / len(read) + 3
+
+
 def test_train_and_score_job(spark, data_dir):
     examples = plain.file_examples(data_dir)
     batch = plain.one_pass_batch(plain.by_worker(examples), 20)
