@@ -71,6 +71,13 @@ MENTIONS = [
     ("all-rights-reserved", "diritti riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "direitos reservados", "todos os direitos reservados"),
     ("all-rights-reserved", "rechten voorbehouden", "alle rechten voorbehouden"),
+    ("all-rights-reserved", "prawa wszelkie", "wszelkie prawa zastrze[zż]one"),
+    ("all-rights-reserved", "forbeholdt rettigheter", "alle rettigheter forbeholdt"),
+    ("all-rights-reserved", "kaikki oikeudet", "kaikki oikeudet pid[aä]tet[aä][aä]n"),
+    ("all-rights-reserved", "urheberrechtlich", "urheberrechtlich gesch(?:ü|ue)tzt"),
+    ("all-rights-reserved", "interdite reproduction", f"(?:toute )?reproduction{gap(8)} interdite"),
+    ("all-rights-reserved", "prohibida", "prohibida (?:la|su) reproducci[oó]n"),
+    ("proprietary", "licensed sold", "is licensed not sold"),
     ("proprietary", "confidential proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement user", f"end user {L} agreement"),
     ("non-commercial", "commercial only", "for (?:personal (?:and )?)?non commercial (?:use|purposes) only"),
@@ -168,6 +175,30 @@ NAMES = [
     ("fal-1.3", "art", f"free art {L}|licence art libre"),
     ("opl-1", "open publication", f"open publication {L}"),
     ("cern-ohl", "cern", f"cern (?:ohl|open hardware {L})"),
+    ("tapr-ohl-1", "tapr", f"tapr (?:ohl|open hardware {L})"),
+    ("shl", "solderpad", f"solderpad (?:hardware )?{L}"),
+    ("qpl-1", "public q", f"q public {L}"),
+    ("spl-1", "public sun", f"sun public {L}"),
+    ("sissl", "industry sun", f"sun industry standards source {L}"),
+    ("lpl-1.02", "lucent", f"lucent public {L}"),
+    ("erlpl-1.1", "erlang", f"erlang public {L}"),
+    ("edl-1", "distribution eclipse", f"eclipse distribution {L}"),
+    ("efl-2", "eiffel forum", f"eiffel forum {L}"),
+    ("ftl", "freetype", f"freetype (?:project )?{L}"),
+    ("oldap-2.8", "openldap", f"openldap public {L}"),
+    ("imagemagick", "imagemagick", f"imagemagick {L}"),
+    ("wxwindows", "wxwindows", f"wxwindows (?:library )?{L}"),
+    ("cpol-1.02", "code project", f"code project open {L}"),
+    ("cal-1", "autonomy cryptographic", f"cryptographic autonomy {L}"),
+    ("parity-7", "parity public", f"parity public {L}"),
+    ("fsl-1.1", "functional source", f"functional source {L}"),
+    ("ipa", "font ipa", f"ipa font {L}"),
+    ("ubuntu-font-1", "font ubuntu", f"ubuntu font {L}"),
+    ("nlod", "norwegian open", f"norwegian {L} for open government data"),
+    ("ogl-canada-2", "canada government", f"open government {L} canada"),
+    ("iodl-2", "data italian", f"italian open data {L}"),
+    ("c-uda-1", "agreement computational", "computational use of data agreement"),
+    ("open-game-1", "game open", f"open game {L}"),
     ("sspl-1", "server side", f"server side public {L}"),
     ("busl-1.1", "business source", f"business source {L}"),
     ("elastic-2", "elastic", f"elastic {L}(?: {V}2(?: 0)?)?"),
@@ -203,6 +234,16 @@ WORDINGS = [
     ("apache-2", "apache contributor", "licensed to the apache software foundation asf under one or more contributor"),
     ("mpl-2", "mozilla subject", f"source code form is subject to the terms of the mozilla public {L} v 2 0"),
     ("epl-1", "eclipse legal", "eclipse org legal epl v10"),
+    ("epl-2", "eclipse legal", "eclipse org legal epl 2 0"),
+    ("mpl-2", "mozilla mpl", "mozilla org mpl 2 0"),
+    ("mit", "licenses opensource", "opensource org licenses mit"),
+    ("gpl-2", "gnu licenses", "gnu org licenses (?:old licenses )?gpl 2 0"),
+    ("gpl-3", "gnu licenses", "gnu org licenses gpl 3 0"),
+    ("gfdl", "invariant sections", "with no invariant sections no front cover texts"),
+    ("fsfap", "medium royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsful", "permission unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
+    ("libpng", "png reference", "the png reference library is supplied as is"),
+    ("ijg", "independent jpeg", "based in part on the work of the independent jpeg group"),
     ("zlib", "misrepresented origin", "the origin of this software must not be misrepresented"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("beerware", "beer return", "you can buy me a beer in return"),

@@ -80,12 +80,15 @@ def _suppresses(other, own):
     return other[3] > own[3] and other[0] < own[1] and own[0] < other[1]
 
 
-@settings(max_examples=1500, database=None, deadline=None, derandomize=True)
-@given(st.data())
-def test_the_keyword_gate_hides_no_match(data):
-    rule = data.draw(st.sampled_from(RULES))
-    match = data.draw(st.from_regex(rule.pattern.replace("[^ ]+", "word"), fullmatch=True))
-    assert set(rule.keywords) <= set(match.split())
+def test_the_keyword_gate_hides_no_match():
+    for rule in RULES:
+
+        @settings(max_examples=6, database=None, deadline=None, derandomize=True)
+        @given(st.just(rule), st.from_regex(rule.pattern.replace("[^ ]+", "word"), fullmatch=True))
+        def holds_its_keywords(rule, match):
+            assert set(rule.keywords) <= set(match.split())
+
+        holds_its_keywords()
 
 
 def test_a_text_of_thousands_of_notices(spark):
@@ -95,4 +98,4 @@ def test_a_text_of_thousands_of_notices(spark):
 
 def test_the_scan_stays_in_the_jvm_without_a_shuffle(spark, data_root):
     plan = plan_of(scan_licenses(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")))
-    assert not re.search("EvalPython|InArrow|Exchange", plan) and len(RULES) > 300
+    assert not re.search("EvalPython|InArrow|Exchange", plan) and len(RULES) > 400
