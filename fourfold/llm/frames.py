@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fourfold.llm.expressions import record, whole_text
 from fourfold.plans.lineage import checkpoint
-from fourfold.plans.sizing import estimated_bytes, shuffle_partitions
+from fourfold.plans.sizing import scanned_bytes, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 MAX_PARTITIONS = 1 << 23
@@ -53,7 +53,7 @@ def partitions_of(frame: DataFrame, bytes_each: int) -> int:
     Only a frame read from files has a size to go by. Any other gets the session's shuffle width.
     """
     spark = frame.sparkSession
-    wanted = math.ceil(estimated_bytes(frame) / bytes_each) if frame.inputFiles() else math.inf
+    wanted = math.ceil(scanned_bytes(frame) / bytes_each) if frame.inputFiles() else math.inf
     if wanted > MAX_PARTITIONS:
         return shuffle_partitions(spark)
     return max(wanted, spark.sparkContext.defaultParallelism)

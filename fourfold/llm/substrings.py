@@ -68,8 +68,11 @@ def remove_repeated_spans(
 
 def _routes(texts: DataFrame, width: int) -> DataFrame:
     n_buckets = max(partitions_of(texts, INPUT_BYTES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
+    # Which repeats a task settles by itself depends on the order of its rows. Sorted, a task that is
+    # run again after the loss of an executor sends exactly what it sent before.
     routes = (
-        texts.mapInArrow(lambda batches: parcel_windows(batches, width, n_buckets), _PARCELS)
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(lambda batches: parcel_windows(batches, width, n_buckets), _PARCELS)
         .groupBy("bucket")
         .applyInArrow(lambda parcels: parcel_routes(parcels, n_buckets), "bucket bigint, routes binary")
         .groupBy("bucket")
