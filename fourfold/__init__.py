@@ -1,3 +1,3 @@
 """Spark jobs for four kinds of work: anagrams, word graphs, sparse models and block matrices."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
