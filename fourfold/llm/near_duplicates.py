@@ -13,14 +13,13 @@ in one task.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourfold.llm.expressions import record
 from fourfold.llm.frames import document_key, ids_and_texts, other_columns
 from fourfold.llm.kernels.sketches import PARITY_WORDS, common_shingles, sign_batches
 from fourfold.operators.graph.components import connected_roots
@@ -28,7 +27,7 @@ from fourfold.plans.joins import lookup, lookup_each, narrowed
 from fourfold.plans.lineage import Snapshot, checkpoint, materialize
 from fourfold.plans.sizing import broadcast_if_small
 
-PIVOT_GROWTH = 32
+TURN_GROWTH = 32
 
 _KEY = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 _SIGNATURES = f"key {_KEY}, n_shingles bigint, digest array<bigint>, halves array<bigint>, parity array<bigint>"
@@ -122,29 +121,11 @@ class _Suspects:
         halves = nodes.select("node", F.explode("halves").alias("half"))
         holders = halves.groupBy("half").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
         shared = materialize(lookup(halves, holders.where("size > 1").drop("size"), "half"))
-        summary = record(n_shingles=F.col("n_shingles"), parity=F.col("parity"), halves=F.col("halves"))
         found = nodes.drop("halves").join(_halves_by_node(shared), "node")
-        suspects = checkpoint(found.select("node", "key", summary.alias("summary")))
+        suspects = checkpoint(found.select("node", "key", F.struct("n_shingles", "parity", "halves").alias("summary")))
         wanted = broadcast_if_small(suspects.frame.select("key", "node"), suspects.rows * _VALUES_PER_KEYED_NODE)
-        return cls(shared, suspects, materialize(texts.join(wanted, "key").drop("key").dropDuplicates(["node"])), likeness)
-
-    def first_pairs(self) -> DataFrame:
-        """Each (pivot, node) whose pivot comes first in two or more of the node's halves."""
-        counts = self.shared.where("node != pivot").groupBy("pivot", "node").count()
-        return self.described(counts.where("count > 1"), "pivot", "node").where(self.may_be_linked())
-
-    def contenders(self, roots: Snapshot) -> DataFrame:
-        """The described nodes that share two or more halves with other classes, and those `halves`."""
-        classes = _with_root(self.shared, roots).groupBy("half").agg(F.expr("min(root) < max(root) AS is_open"))
-        open_halves = lookup(self.shared, classes.where("is_open"), "half")
-        return checkpoint(self.described(_halves_by_node(open_halves), "node")).frame
-
-    def pivot_pairs(self, members: DataFrame, pivots: Snapshot) -> DataFrame:
-        """Each pivot with the members of other classes that it may be linked to, in their first common bucket."""
-        common = F.array_intersect("pivot_summary.halves", "node_summary.halves")
-        is_first_bucket = F.xxhash64(F.get(common, 0), F.get(common, 1)) == F.col("bucket")
-        met = lookup(members, self.described(pivots.frame, "pivot"), "bucket", rows=pivots.rows * self.summary_size)
-        return met.where(F.when((F.col("root") != F.col("pivot_root")) & self.may_be_linked(), is_first_bucket))
+        own_texts = texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
+        return cls(shared, suspects, materialize(own_texts), likeness)
 
     @property
     def summary_size(self) -> int:
@@ -156,61 +137,109 @@ class _Suspects:
         tables = {name: self.summaries.frame.drop("key").toDF(name, f"{name}_summary") for name in names}
         return lookup_each(rows, tables, rows=self.summaries.rows * self.summary_size)
 
-    def may_be_linked(self) -> Column:
-        """A test on the summaries of a `pivot` and a `node` that every true link passes.
+    def candidates(self, pairs: DataFrame, condition: Column) -> DataFrame:
+        """(pivot, node, n_both, slack) for the described pairs that may be linked and meet `condition`.
 
-        Each parity bit in which two sets differ proves a shingle that only one of them has.
+        Each parity bit in which two sets differ proves a shingle that only one of them has. `slack`
+        is how far that proof stays below what a link allows, so it is never negative for a true link.
         """
         differing = " + ".join(
             f"bit_count(pivot_summary.parity[{k}] ^ node_summary.parity[{k}])" for k in range(PARITY_WORDS)
         )
         a, b, percent = F.col("pivot_summary.n_shingles"), F.col("node_summary.n_shingles"), self.likeness.min_percent
-        return (100 + percent) * F.greatest(F.abs(a - b), F.expr(differing)) <= (100 - percent) * (a + b)
-
-    def verified(self, candidates: DataFrame) -> Snapshot:
-        """(src, dst) for the described (pivot, node) pairs whose full shingle sets are alike enough."""
-        n_both = F.col("pivot_summary.n_shingles") + F.col("node_summary.n_shingles")
-        ends = F.least("pivot", "node").alias("src"), F.greatest("pivot", "node").alias("dst")
-        pairs = checkpoint(candidates.select(*ends, n_both.alias("n_both")).distinct())
-        if not pairs.rows:
-            return Snapshot(pairs.frame.drop("n_both"), 0)
+        slack = (100 - percent) * (a + b) - (100 + percent) * F.greatest(F.abs(a - b), F.expr(differing))
+        possible = pairs.where(F.when(slack >= 0, condition))
+        return possible.select("pivot", "node", (a + b).alias("n_both"), slack.alias("slack"))
+
+    def first_candidates(self) -> DataFrame:
+        """The `candidates` whose pivot comes first in two or more of the node's halves."""
+        counts = self.shared.where("node != pivot").groupBy("pivot", "node").count()
+        return self.candidates(self.described(counts.where("count > 1"), "pivot", "node"), F.lit(True))
+
+    def verified(self, candidates: Snapshot) -> DataFrame:
+        """The (pivot, node) of the candidates whose full shingle sets are alike enough."""
         width, percent = self.likeness.shingle_words, self.likeness.min_percent
 
         @F.arrow_udf("bigint")
         def n_common(texts: pa.Array, others: pa.Array) -> pa.Array:
             return common_shingles(texts, others, width)
 
-        texts = {end: narrowed(self.texts.toDF(f"{end}_text", end), pairs.frame, [end], pairs.rows) for end in ("dst", "src")}
-        is_alike = (100 + percent) * n_common("src_text", "dst_text") >= percent * F.col("n_both")
-        return checkpoint(lookup_each(pairs.frame, texts).where(is_alike).select("src", "dst"))
+        texts = {
+            end: narrowed(self.texts.toDF(end, f"{end}_text"), candidates.frame, [end], candidates.rows)
+            for end in ("node", "pivot")
+        }
+        is_alike = (100 + percent) * n_common("pivot_text", "node_text") >= percent * F.col("n_both")
+        return lookup_each(candidates.frame, texts).where(is_alike).select("pivot", "node")
+
+
+class _PivotTurns:
+    """Goes through the buckets that hold several classes, until all their pairs have been met."""
+
+    def __init__(self, suspects: _Suspects, roots: Snapshot):
+        classes = _with_root(suspects.shared, roots).groupBy("half").agg(F.expr("min(root) < max(root) AS is_open"))
+        open_halves = lookup(suspects.shared, classes.where("is_open"), "half")
+        self.suspects = suspects
+        self.nodes = checkpoint(suspects.described(_halves_by_node(open_halves), "node"))
+        self.is_done = not self.nodes.rows
+        self.unfinished: DataFrame | None = None
+        self.earlier_pivots: list[DataFrame] = []
+
+    def next_candidates(self, roots: Snapshot, n_pivots: int) -> DataFrame:
+        """New pivots with the members of other classes, each pair in its first common bucket only."""
+        members = _bucket_members(_with_root(self.nodes.frame, roots))
+        buckets = _open_buckets(members, self.unfinished, n_pivots)
+        pivots = _choose_pivots(members, buckets, self.earlier_pivots)
+        self.is_done = not buckets.totals["n_unfinished"]
+        self.unfinished = buckets.frame.where("chance < 1").select("bucket")
+        self.earlier_pivots.append(pivots.frame.select("bucket", "pivot"))
+
+        described = self.suspects.described(pivots.frame, "pivot")
+        met = lookup(members, described, "bucket", rows=pivots.rows * self.suspects.summary_size)
+        common = F.array_intersect("pivot_summary.halves", "node_summary.halves")
+        is_first_bucket = F.xxhash64(F.get(common, 0), F.get(common, 1)) == F.col("bucket")
+        return self.suspects.candidates(met.where("root != pivot_root"), is_first_bucket)
 
 
 def _connect(suspects: _Suspects) -> Snapshot:
-    """(node, root) for every node with a link; two nodes share a root if links connect them."""
-    links = suspects.verified(suspects.first_pairs()).frame
-    roots = _roots(links)
-    contenders, unfinished, earlier_pivots = suspects.contenders(roots), None, []
-    for turn in count(1):
-        members = _bucket_members(_with_root(contenders, roots))
-        buckets = _open_buckets(members, unfinished, n_pivots=PIVOT_GROWTH**turn)
-        pivots = _choose_pivots(members, buckets, earlier_pivots)
-        found = suspects.verified(suspects.pivot_pairs(members, pivots))
-        if found.rows:
-            links = links.union(found.frame)
-            roots = _roots(links)
-        if not buckets.totals["n_unfinished"]:
-            return roots
-        unfinished = buckets.frame.where("chance < 1").select("bucket")
-        earlier_pivots.append(pivots.frame.select("bucket", "pivot"))
-
+    """(node, root) for every node with a link; two nodes share a root if links connect them.
 
-def _roots(links: DataFrame) -> Snapshot:
-    roots = connected_roots(links)
-    return Snapshot(roots.frame.toDF("node", "root"), roots.rows)
-
-
-def _with_root(rows: DataFrame, roots: Snapshot) -> DataFrame:
-    return lookup(rows, roots.frame, "node", "left", rows=roots.rows).withColumn("root", F.coalesce("root", "node"))
+    A turn verifies only each node's likeliest candidates. The others wait for the next turn, which
+    allows more; by then most of them lie within one class and need no verifying.
+    """
+    first = connected_roots(suspects.verified(checkpoint(suspects.first_candidates())).toDF("src", "dst"))
+    roots = Snapshot(first.frame.toDF("node", "root"), first.rows)
+    turns, waiting, allowance = _PivotTurns(suspects, roots), [], 1
+    while waiting or not turns.is_done:
+        fresh = [] if turns.is_done else [turns.next_candidates(roots, n_pivots=TURN_GROWTH * allowance)]
+        place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("slack"), "pivot"))
+        ranked = reduce(DataFrame.unionByName, waiting + fresh).withColumn("is_due", place <= 2 * allowance)
+        candidates = checkpoint(ranked, n_due="count_if(is_due)")
+        due = Snapshot(candidates.frame.where("is_due"), candidates.totals["n_due"])
+        if due.rows:
+            roots = _merged(roots, checkpoint(suspects.verified(due)))
+        waiting, allowance = [], allowance * TURN_GROWTH
+        if due.rows < candidates.rows:
+            waiting.append(_between_classes(candidates.frame.where("NOT is_due"), roots).drop("is_due", "src", "dst"))
+    return roots
+
+
+def _merged(roots: Snapshot, links: Snapshot) -> Snapshot:
+    """The roots after new links, from a search over only the classes that these join."""
+    if not links.rows:
+        return roots
+    joined = connected_roots(_between_classes(links.frame, roots))
+    moved = lookup(roots.frame, joined.frame.toDF("root", "new_root"), "root", "left", rows=joined.rows)
+    return checkpoint(moved.selectExpr("node", "coalesce(new_root, root) AS root").union(joined.frame).distinct())
+
+
+def _between_classes(pairs: DataFrame, roots: Snapshot) -> DataFrame:
+    """The pairs whose ends are in different classes, with the roots of those as `src` and `dst`."""
+    return _with_root(_with_root(pairs, roots, "pivot", "src"), roots, "node", "dst").where("src != dst")
+
+
+def _with_root(rows: DataFrame, roots: Snapshot, node: str = "node", name: str = "root") -> DataFrame:
+    found = lookup(rows, roots.frame.toDF(node, name), node, "left", rows=roots.rows)
+    return found.withColumn(name, F.coalesce(name, node))
 
 
 def _halves_by_node(rows: DataFrame) -> DataFrame:
@@ -234,7 +263,9 @@ def _open_buckets(members: DataFrame, among: DataFrame | None, n_pivots: int) ->
         F.try_divide(F.lit(float(n_pivots)), F.sum("count") - F.max("count")).alias("chance"),
     )
     still_open = buckets.where("chance IS NOT NULL")
-    return checkpoint(still_open if among is None else still_open.join(among, "bucket"), n_unfinished="count_if(chance < 1)")
+    return checkpoint(
+        still_open if among is None else still_open.join(among, "bucket"), n_unfinished="count_if(chance < 1)"
+    )
 
 
 def _choose_pivots(members: DataFrame, buckets: Snapshot, earlier_pivots: list[DataFrame]) -> Snapshot:

@@ -21,7 +21,9 @@ def all_pairs_classes(rows, width, percent):
     classes = [{k} for k in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         small, large = sorted((len(sets[a]), len(sets[b])))
-        if small and 100 * small >= percent * large and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        if small and 100 * small >= percent * large and 100 * len(
+            sets[a] & sets[b]
+        ) >= percent * len(sets[a] | sets[b]):
             for member in (joined := classes[a] | classes[b]):
                 classes[member] = joined
     least = [min((rows[k][0] for k in members if rows[k][0] is not None), default=None) for members in classes]
@@ -40,7 +42,7 @@ def test_classes_match_all_pairs(spark, corpus_dir, corpus):
 
 
 def test_no_link_is_lost_in_buckets_full_of_near_misses(spark, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "PIVOT_GROWTH", 6)
+    monkeypatch.setattr(near_duplicates, "TURN_GROWTH", 6)
     cousins = [edited(prose(0, 150), seed, 3) for seed in range(120)]
     chain = [prose(1, 150)]
     for seed in range(40):
@@ -51,6 +53,14 @@ def test_no_link_is_lost_in_buckets_full_of_near_misses(spark, no_broadcasts, mo
     assert_same_rows(tuples(found), all_pairs_classes(rows, 3, 85))
 
 
+def test_a_group_at_the_limit_is_joined_without_verifying_all_its_links(spark, monkeypatch):
+    comparisons = stop_at_call(monkeypatch, near_duplicates._Suspects, "verified", 0)
+    rows = [(k, edited(prose(0, 140), k, 2)) for k in range(400)]
+    found = near_duplicate_classes(documents(spark, rows), Likeness(3, 85))
+    assert_same_rows(tuples(found), all_pairs_classes(rows, 3, 85))
+    assert sum(candidates.rows for _, candidates in comparisons) < 5 * 400
+
+
 def test_the_limit_is_exact_and_only_a_to_z_is_folded(spark):
     words = prose(0, 100).split()
     texts = [words, words[:85], words[16:], ["É", "a"], ["é", "a"], ["é\t", "A"]]
@@ -64,12 +74,14 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     comparisons = stop_at_call(monkeypatch, near_duplicates._Suspects, "verified", 0)
     rows = [(k, edited(prose(0, 200), k % 600, 1)) for k in range(900)]
     assert {row.component_id for row in near_duplicate_classes(documents(spark, rows)).collect()} == {0}
-    assert sum(candidates.count() for _, candidates in comparisons) < 10 * 600
+    assert sum(candidates.rows for _, candidates in comparisons) < 10 * 600
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
     text, other = prose(0, 200), prose(1, 200)
-    rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (None, other), (5, ""), (6, None)]
+    rows = [
+        (5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (None, other), (5, ""), (6, None)
+    ]
     docs = with_clashing_columns(documents(spark, rows), "leader", "kept")
     kept = drop_near_duplicates(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
