@@ -1,4 +1,9 @@
-"""Masked CRC-32C of many byte strings at once, as record files store it."""
+"""Masked CRC-32C of many byte strings at once, as record files store it.
+
+The checksum is linear: it is the XOR of a string's 32-bit words, each advanced past the words that
+follow it. Neighboring words are therefore folded in groups, then the groups, and so on, which takes
+a few array passes however long the longest string is. An advance is a table per byte of a word.
+"""
 
 from collections.abc import Sequence
 
@@ -9,42 +14,49 @@ POLYNOMIAL = 0x82F63B78
 MASK_ROTATION = 15
 MASK_OFFSET = 0xA282EAD8
 
-_STRIDE = 32
+_GROUP = 8
+_MAX_LEVELS = 11
+
+
+def _look_up(tables: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each run of as many bytes as there are tables, the XOR of the bytes' entries."""
+    runs = words.view(np.uint8).reshape(-1, len(tables))
+    total = np.zeros(len(runs), dtype="<u4")
+    for table, column in zip(tables, runs.T):
+        total ^= table.take(column)
+    return total
 
 
-def _lookup_tables() -> np.ndarray:
-    """Row k gives a byte's effect on the checksum when it stands at place k of a stride."""
-    last = np.arange(256, dtype=np.uint32)
-    for _ in range(8):
-        last = (last >> 1) ^ ((last & 1) * np.uint32(POLYNOMIAL))
-    tables = [last]
-    while len(tables) < _STRIDE:
-        tables.append((tables[-1] >> 8) ^ last[tables[-1] & 0xFF])
-    return np.stack(tables[::-1])
+def _folding_tables() -> list[np.ndarray]:
+    """For each level, the advances that take the members of a group to its end."""
+    unmoved = advance = np.arange(256, dtype="<u4") << np.arange(0, 32, 8, dtype="<u4")[:, None]
+    for _ in range(32):
+        advance = (advance >> 1) ^ ((advance & 1) * np.uint32(POLYNOMIAL))
+    levels = []
+    for _ in range(_MAX_LEVELS):
+        powers = [unmoved]
+        for _ in range(_GROUP):
+            powers.append(_look_up(advance, powers[-1]).reshape(unmoved.shape))
+        advance = powers.pop()
+        levels.append(np.concatenate(powers[::-1]))
+    return levels
 
 
-_TABLES = _lookup_tables()
+_LEVELS = _folding_tables()
 
 
 def masked_checksums(pieces: Sequence[bytes]) -> np.ndarray:
-    """One checksum per piece. All pieces advance together, by single bytes and then by strides."""
-    data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-    lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-    ends = np.cumsum(lengths)
-    cursor = ends - lengths
-    state = np.full(len(pieces), 0xFFFFFFFF, dtype="<u4")
-
-    active = np.arange(len(pieces))
-    while (active := active[(ends[active] - cursor[active]) % _STRIDE > 0]).size:
-        state[active] = (state[active] >> 8) ^ _TABLES[-1][(state[active] ^ data[cursor[active]]) & 0xFF]
-        cursor[active] += 1
-
-    active, places = np.arange(len(pieces)), np.arange(_STRIDE)
-    while (active := active[cursor[active] < ends[active]]).size:
-        strides = data[cursor[active, None] + places]
-        strides[:, :4] ^= state[active].view(np.uint8).reshape(-1, 4)
-        state[active] = np.bitwise_xor.reduce(_TABLES[places, strides], axis=1)
-        cursor[active] += _STRIDE
-
-    crc = ~state
+    """One checksum per piece. Zeros in front change nothing, so they fill up each piece's first group."""
+    lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) + 4
+    padding = -lengths % (4 * _GROUP)
+    parts = (part for piece, zeros in zip(pieces, padding.tolist()) for part in (bytes(zeros), piece, bytes(4)))
+    data = np.frombuffer(bytearray().join(parts), dtype=np.uint8)
+    data[(np.cumsum(padding + lengths) - lengths)[:, None] + np.arange(4)] ^= 0xFF
+
+    words, counts = _look_up(_LEVELS[0], data), (padding + lengths) // (4 * _GROUP)
+    for tables in _LEVELS[1:]:
+        if len(words) > len(pieces):
+            filled = np.insert(words, np.repeat(np.cumsum(counts) - counts, -counts % _GROUP), 0)
+            words, counts = _look_up(tables, filled), -(-counts // _GROUP)
+    crc = ~words
     return ((crc >> MASK_ROTATION) | (crc << (32 - MASK_ROTATION))) + np.uint32(MASK_OFFSET)
