@@ -78,10 +78,14 @@ def async_update_log(
 ) -> DataFrame:
     """The changes that `async_steps` makes, as (iteration, feature, delta).
 
-    A read's changes are logged under the next multiple of `logged_every`, or else the last of `reads`.
-    The model at those iterations can thus be rebuilt without a merge at each.
+    A read's changes are logged under the next positive multiple of `logged_every`, or else the last of
+    `reads`. The model at those iterations can thus be rebuilt without a merge at each.
     """
-    iteration = f"least(turn + pmod(-turn, {logged_every}L), {reads.stop - 1}L)"
+    first, last = max(reads.start, 1), reads.stop - 1
+    if first + -first % logged_every >= last:
+        merged = lanes.merged(lanes.read(split, model, reads, wrap))
+        return checkpoint(merged.selectExpr(f"{last}L AS iteration", "*")).frame
+    iteration = f"least(greatest(turn + pmod(-turn, {logged_every}L), {logged_every}L), {last}L)"
     sums = checkpoint(lanes.read(split, model, reads, wrap, iteration))
     divisors = sums.frame.groupBy("feature").agg(F.expr(f"{MERGE_DIVISORS[lanes.merge]} AS divisor"))
     shared = lookup(sums.frame, divisors, "feature", rows=sums.rows)
