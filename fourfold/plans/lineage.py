@@ -8,13 +8,14 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fourfold.plans.actions import session_setting
 from fourfold.plans.sizing import estimated_bytes
 from fourfold.sources.folders import Folder
 
@@ -95,12 +96,6 @@ def pinned(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each write as soon as it ends, not at some later collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
