@@ -12,7 +12,8 @@ that share a bucket are either compared or found to be connected, and no bucket
 in one task.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import count
 
@@ -25,13 +26,16 @@ from fourfold.llm.kernels.sketches import PARITY_WORDS, common_shingles, sign_ba
 from fourfold.operators.graph.components import connected_roots
 from fourfold.plans.joins import lookup, lookup_each, narrowed
 from fourfold.plans.lineage import Snapshot, checkpoint, materialize
-from fourfold.plans.sizing import broadcast_if_small
+from fourfold.plans.sizing import broadcast_if_small, partitions_for
 
 TURN_GROWTH = 32
+MIN_ROWS_PER_TASK = 1000
 
 _KEY = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 _SIGNATURES = f"key {_KEY}, n_shingles bigint, digest array<bigint>, halves array<bigint>, parity array<bigint>"
 _VALUES_PER_KEYED_NODE = 6
+_PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
+_SUMMARY = ["n_shingles", "halves", *_PARITY]
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     nodes = materialize(distinct_sets.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
 
     roots = _connect(_Suspects.among(nodes, texts, likeness))
-    linked = checkpoint(lookup(nodes.select("node", "digest", "key"), roots.frame, "node", rows=roots.rows)).frame
+    linked = _saved(lookup(nodes.select("node", "digest", "key"), roots.frame, "node", rows=roots.rows)).frame
     leaders = lookup(linked, linked.groupBy("root").agg(F.min("key").alias("leader")), "root")
     by_digest = nodes.select("digest", F.col("key").alias("first_copy")).join(
         leaders.select("digest", "leader"), "digest", "left"
@@ -122,20 +126,22 @@ class _Suspects:
         holders = halves.groupBy("half").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
         shared = materialize(lookup(halves, holders.where("size > 1").drop("size"), "half"))
         found = nodes.drop("halves").join(_halves_by_node(shared), "node")
-        suspects = checkpoint(found.select("node", "key", F.struct("n_shingles", "parity", "halves").alias("summary")))
+        # As plain columns that cannot be null, the parity words compile to a tight loop in joins.
+        parity = (F.coalesce(F.get("parity", k), F.lit(0)).alias(name) for k, name in enumerate(_PARITY))
+        suspects = _saved(found.select("node", "key", "n_shingles", "halves", *parity))
         wanted = broadcast_if_small(suspects.frame.select("key", "node"), suspects.rows * _VALUES_PER_KEYED_NODE)
         own_texts = texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
         return cls(shared, suspects, materialize(own_texts), likeness)
 
-    @property
-    def summary_size(self) -> int:
-        """How many numbers a summary can hold, and so how many plain rows it weighs in a broadcast."""
-        return 1 + PARITY_WORDS + self.likeness.n_halves
+    def weigh(self, n_rows: int) -> int:
+        """As how many rows of plain numbers `n_rows` with a summary count when a broadcast is sized."""
+        return n_rows * (1 + math.ceil(self.likeness.n_halves / len(_SUMMARY)))
 
-    def described(self, rows: DataFrame, *names: str) -> DataFrame:
-        """Add `<name>_summary` for each of the node columns `names`."""
-        tables = {name: self.summaries.frame.drop("key").toDF(name, f"{name}_summary") for name in names}
-        return lookup_each(rows, tables, rows=self.summaries.rows * self.summary_size)
+    def described(self, rows: DataFrame, *ends: str) -> DataFrame:
+        """Add the summary of each of the node columns `ends`, as `<end>_n_shingles` and so on."""
+        summaries = self.summaries.frame.select("node", *_SUMMARY)
+        tables = {end: summaries.toDF(end, *(f"{end}_{name}" for name in _SUMMARY)) for end in ends}
+        return lookup_each(rows, tables, rows=self.weigh(self.summaries.rows))
 
     def candidates(self, pairs: DataFrame, condition: Column) -> DataFrame:
         """(pivot, node, n_both, slack) for the described pairs that may be linked and meet `condition`.
@@ -143,10 +149,8 @@ class _Suspects:
         Each parity bit in which two sets differ proves a shingle that only one of them has. `slack`
         is how far that proof stays below what a link allows, so it is never negative for a true link.
         """
-        differing = " + ".join(
-            f"bit_count(pivot_summary.parity[{k}] ^ node_summary.parity[{k}])" for k in range(PARITY_WORDS)
-        )
-        a, b, percent = F.col("pivot_summary.n_shingles"), F.col("node_summary.n_shingles"), self.likeness.min_percent
+        differing = " + ".join(f"bit_count(pivot_{name} ^ node_{name})" for name in _PARITY)
+        a, b, percent = F.col("pivot_n_shingles"), F.col("node_n_shingles"), self.likeness.min_percent
         slack = (100 - percent) * (a + b) - (100 + percent) * F.greatest(F.abs(a - b), F.expr(differing))
         possible = pairs.where(F.when(slack >= 0, condition))
         return possible.select("pivot", "node", (a + b).alias("n_both"), slack.alias("slack"))
@@ -179,7 +183,7 @@ class _PivotTurns:
         classes = _with_root(suspects.shared, roots).groupBy("half").agg(F.expr("min(root) < max(root) AS is_open"))
         open_halves = lookup(suspects.shared, classes.where("is_open"), "half")
         self.suspects = suspects
-        self.nodes = checkpoint(suspects.described(_halves_by_node(open_halves), "node"))
+        self.nodes = _saved(suspects.described(_halves_by_node(open_halves), "node"))
         self.is_done = not self.nodes.rows
         self.unfinished: DataFrame | None = None
         self.earlier_pivots: list[DataFrame] = []
@@ -194,9 +198,8 @@ class _PivotTurns:
         self.earlier_pivots.append(pivots.frame.select("bucket", "pivot"))
 
         described = self.suspects.described(pivots.frame, "pivot")
-        met = lookup(members, described, "bucket", rows=pivots.rows * self.suspects.summary_size)
-        common = F.array_intersect("pivot_summary.halves", "node_summary.halves")
-        is_first_bucket = F.xxhash64(F.get(common, 0), F.get(common, 1)) == F.col("bucket")
+        met = lookup(members, described, "bucket", rows=self.suspects.weigh(pivots.rows))
+        is_first_bucket = ~F.arrays_overlap("earlier_halves", "pivot_halves")
         return self.suspects.candidates(met.where("root != pivot_root"), is_first_bucket)
 
 
@@ -206,17 +209,17 @@ def _connect(suspects: _Suspects) -> Snapshot:
     A turn verifies only each node's likeliest candidates. The others wait for the next turn, which
     allows more; by then most of them lie within one class and need no verifying.
     """
-    first = connected_roots(suspects.verified(checkpoint(suspects.first_candidates())).toDF("src", "dst"))
-    roots = Snapshot(first.frame.toDF("node", "root"), first.rows)
+    first = connected_roots(suspects.verified(_saved(suspects.first_candidates())).toDF("src", "dst"))
+    roots = _compact(Snapshot(first.frame.toDF("node", "root"), first.rows))
     turns, waiting, allowance = _PivotTurns(suspects, roots), [], 1
     while waiting or not turns.is_done:
         fresh = [] if turns.is_done else [turns.next_candidates(roots, n_pivots=TURN_GROWTH * allowance)]
         place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("slack"), "pivot"))
         ranked = reduce(DataFrame.unionByName, waiting + fresh).withColumn("is_due", place <= 2 * allowance)
-        candidates = checkpoint(ranked, n_due="count_if(is_due)")
+        candidates = _saved(ranked, n_due="count_if(is_due)")
         due = Snapshot(candidates.frame.where("is_due"), candidates.totals["n_due"])
         if due.rows:
-            roots = _merged(roots, checkpoint(suspects.verified(due)))
+            roots = _merged(roots, _saved(suspects.verified(due)))
         waiting, allowance = [], allowance * TURN_GROWTH
         if due.rows < candidates.rows:
             waiting.append(_between_classes(candidates.frame.where("NOT is_due"), roots).drop("is_due", "src", "dst"))
@@ -227,9 +230,9 @@ def _merged(roots: Snapshot, links: Snapshot) -> Snapshot:
     """The roots after new links, from a search over only the classes that these join."""
     if not links.rows:
         return roots
-    joined = connected_roots(_between_classes(links.frame, roots))
+    joined = _compact(connected_roots(_between_classes(links.frame, roots)))
     moved = lookup(roots.frame, joined.frame.toDF("root", "new_root"), "root", "left", rows=joined.rows)
-    return checkpoint(moved.selectExpr("node", "coalesce(new_root, root) AS root").union(joined.frame).distinct())
+    return _saved(moved.selectExpr("node", "coalesce(new_root, root) AS root").union(joined.frame).distinct())
 
 
 def _between_classes(pairs: DataFrame, roots: Snapshot) -> DataFrame:
@@ -247,10 +250,13 @@ def _halves_by_node(rows: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """A row for each pair of a node's `halves`, with the `bucket` that they make."""
-    pairs = nodes.withColumn("first", F.explode("halves")).withColumn("second", F.explode("halves"))
-    bucket = F.xxhash64("first", "second").alias("bucket")
-    return pairs.where("first < second").select(bucket, "node", "root", "node_summary")
+    """A row for each pair of a node's sorted `halves`: their `bucket`, and its other `earlier_halves`."""
+    seconds = nodes.selectExpr("*", "posexplode(halves) AS (n_before, second)")
+    return seconds.selectExpr("*", "explode(slice(halves, 1, n_before)) AS first").selectExpr(
+        "xxhash64(first, second) AS bucket",
+        "array_remove(slice(halves, 1, n_before), first) AS earlier_halves",
+        "* EXCEPT (halves, n_before, first, second)",
+    )
 
 
 def _open_buckets(members: DataFrame, among: DataFrame | None, n_pivots: int) -> Snapshot:
@@ -263,7 +269,7 @@ def _open_buckets(members: DataFrame, among: DataFrame | None, n_pivots: int) ->
         F.try_divide(F.lit(float(n_pivots)), F.sum("count") - F.max("count")).alias("chance"),
     )
     still_open = buckets.where("chance IS NOT NULL")
-    return checkpoint(
+    return _saved(
         still_open if among is None else still_open.join(among, "bucket"), n_unfinished="count_if(chance < 1)"
     )
 
@@ -275,4 +281,14 @@ def _choose_pivots(members: DataFrame, buckets: Snapshot, earlier_pivots: list[D
     pivots = chosen.selectExpr("bucket", "node AS pivot", "root AS pivot_root")
     for earlier in earlier_pivots:
         pivots = pivots.join(earlier, ["bucket", "pivot"], "anti")
-    return checkpoint(pivots)
+    return _saved(pivots)
+
+
+def _saved(frame: DataFrame, **totals: str) -> Snapshot:
+    return _compact(checkpoint(frame, **totals))
+
+
+def _compact(saved: Snapshot) -> Snapshot:
+    """The tables shrink from turn to turn. Each is read by only as many tasks as its rows can occupy."""
+    tasks = partitions_for(saved.frame.sparkSession, saved.rows, MIN_ROWS_PER_TASK)
+    return replace(saved, frame=saved.frame.coalesce(tasks))
