@@ -2,16 +2,19 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fourfold.llm.expressions import record, whole_text
+from fourfold.plans.actions import session_setting
 from fourfold.plans.lineage import checkpoint
 from fourfold.plans.sizing import scanned_bytes, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 MAX_PARTITIONS = 1 << 23
+BATCH_BYTES = 2 << 20
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -59,6 +62,11 @@ def partitions_of(frame: DataFrame, bytes_each: int) -> int:
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 
+def small_batches(spark: SparkSession, n_bytes: int = BATCH_BYTES) -> AbstractContextManager[None]:
+    """Limit the Arrow batches of a block's actions. A task holds several copies of one, outside its heap."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(n_bytes))
+
+
 def queue_up(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Line up each `group` of rows by the 64-bit hash `lot`, and add up their `amount`.
 

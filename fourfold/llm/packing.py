@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.llm.expressions import record
-from fourfold.llm.frames import ids_and_texts, other_columns, queue_up
+from fourfold.llm.frames import ids_and_texts, other_columns, queue_up, small_batches
 from fourfold.llm.kernels.tokens import cut_batches
 from fourfold.llm.packing_layouts import Layout, choose_layouts
 from fourfold.llm.vocabulary import broadcast_tokenizer
@@ -42,13 +42,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Pieces of equal length are dealt out by a hash of their id and number, so reruns agree. A
     repeated row gets a place of its own.
     """
-    rows = materialize(
-        pieces.select(
-            F.struct(*other_columns(pieces, ("sequence_id", "offset"))).alias("row"),
-            F.col("length").cast("long").alias("group"),
-            F.xxhash64("doc_id", "piece").alias("lot"),
-        )
+    keyed = pieces.select(
+        F.struct(*other_columns(pieces, ("sequence_id", "offset"))).alias("row"),
+        F.col("length").cast("long").alias("group"),
+        F.xxhash64("doc_id", "piece").alias("lot"),
     )
+    with small_batches(pieces.sparkSession):
+        rows = materialize(keyed)
     queued, counts = queue_up(rows.withColumn("amount", F.lit(1)))
     histogram = dict(counts.limit(capacity + 1).collect())
     if not all(length is not None and 0 < length <= capacity for length in histogram):

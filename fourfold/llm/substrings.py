@@ -21,9 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.llm.expressions import WORD, occurrences, total, whole_text
-from fourfold.llm.frames import ids_and_texts, other_columns, partitions_of
+from fourfold.llm.frames import ids_and_texts, other_columns, partitions_of, small_batches
 from fourfold.llm.kernels.automaton import build_automaton, match_bundles
-from fourfold.llm.kernels.sections import cut_passages, distinct_routes, parcel_routes, parcel_windows, remove_spans
+from fourfold.llm.kernels.sections import (
+    INDEX_PORTION_BYTES,
+    cut_passages,
+    distinct_routes,
+    parcel_routes,
+    parcel_windows,
+    remove_spans,
+)
 from fourfold.plans.joins import lookup
 from fourfold.plans.lineage import checkpoint, materialize, shuffles_released
 from fourfold.plans.sizing import BYTES_PER_VALUE, broadcast_if_small, shuffle_partitions
@@ -78,7 +85,7 @@ def _routes(texts: DataFrame, width: int) -> DataFrame:
         .groupBy("bucket")
         .applyInArrow(distinct_routes, _ROUTES)
     )
-    with shuffles_released(texts.sparkSession):
+    with shuffles_released(texts.sparkSession), small_batches(texts.sparkSession, INDEX_PORTION_BYTES):
         return materialize(routes)
 
 

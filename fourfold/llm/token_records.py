@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.llm.frames import document_key, ids_and_texts, partitions_of
+from fourfold.llm.frames import document_key, ids_and_texts, partitions_of, small_batches
 from fourfold.llm.kernels.framing import TERMINATOR, frame_batches, index_files, read_entries, read_whole_files
 from fourfold.llm.vocabulary import broadcast_tokenizer
 from fourfold.plans.lineage import checkpoint, materialize
@@ -94,8 +94,9 @@ def write_token_records(
     )
     # The text writer copies a string's bytes as they are, valid UTF-8 or not.
     writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", max_records_per_file)
-    writer.text(f"{path}/records", compression="none", lineSep=TERMINATOR)
-    _write_index(dataset)
+    with small_batches(spark):
+        writer.text(f"{path}/records", compression="none", lineSep=TERMINATOR)
+        _write_index(dataset)
     return dataset
 
 
