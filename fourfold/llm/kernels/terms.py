@@ -70,7 +70,7 @@ def sparse_rows(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray) -> It
         text, term, count = term_counts(batch["text"], vocabulary)
         bounds = bounds_of(np.bincount(text, minlength=batch.num_rows))
         terms, counts = (pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (term, count))
-        columns = batch["label"], spread(batch["text"]), terms, counts
+        columns = [batch["label"], spread(batch["text"]), terms, counts]
         yield pa.record_batch(columns, names=["label", "spread", "terms", "counts"])
 
 
