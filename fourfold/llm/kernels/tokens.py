@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from fourfold.llm.kernels.texts import binaries, enumerate_runs, flat_bytes, portions
 
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 3 << 19
 MAX_CACHE_BYTES = 32 << 20
 
 # The next-to-last UTF-8 bytes of all white space characters outside ASCII.
@@ -102,6 +102,7 @@ def encoded_portions(
     for batch in portions(batches, PORTION_BYTES):
         encoder = encoder or Encoder(definition)
         yield batch["doc_id"], *encoder.encode(batch["text"], end_id)
+        pa.default_memory_pool().release_unused()
 
 
 def cut_batches(

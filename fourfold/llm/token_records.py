@@ -78,12 +78,15 @@ def write_token_records(
     tokenizer_file: str,
     end_id: int,
     input_bytes_per_file: int = 16 << 20,
-    max_records_per_file: int = 4096,
+    max_records_per_file: int = 2048,
 ) -> TokenRecords:
     """Encode each document, append `end_id`, and write a dataset to `path`, which must not hold one.
 
     Every row becomes a record; an empty text gives `end_id` alone. Null ids come last, and rows that
     share an id are in the order of a hash of their texts.
+
+    A reading task holds a few copies of one file, so the default sizes suit small executors. With
+    more memory, raise both to get fewer files.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     definition, dataset = broadcast_tokenizer(spark, tokenizer_file), TokenRecords(spark, path)
