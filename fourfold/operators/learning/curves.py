@@ -56,7 +56,7 @@ def schedule(
 def error_rate(split: ShardSplit, model: Snapshot, n: int, offset: int = 0) -> DataFrame:
     """(n, n_errors, error_pct) over `n` hold-out reads from read `offset`; no row without a hold-out."""
     points = [(Evaluation(0, "small", range(offset, offset + n)), model)] if split.holdout else []
-    return learning_curve(split, points).drop("iteration", "kind")
+    return learning_curve(split, points).select("n", "n_errors", "error_pct")
 
 
 def learning_curve(
