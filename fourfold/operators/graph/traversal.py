@@ -21,30 +21,73 @@ _PATHS_SCHEMA = "vertex_id bigint, hops bigint, via bigint"
 def shortest_hops(edges: DataFrame, start: int | None) -> DataFrame:
     """(vertex_id, hops, via) for the shortest directed paths from `start`; null if unreachable.
 
-    `via` is the least vertex that is one hop nearer and has an edge to this one. Each hop joins only
-    its frontier to the links. Whenever most vertices have been reached, the search goes on over only
-    the links into the rest, so a long thin tail does not cost a scan of the whole graph per hop.
+    `via` is the least vertex that is one hop nearer and has an edge to this one. A pass settles the
+    nearest vertices on offer, and with them the whole chains that can be entered only through them,
+    so a one-way chain or ring takes one pass however long it is.
+
+    Each pass joins only its frontier to the links. Whenever most vertices have been reached, the search
+    goes on over only the links into the rest, so a long thin tail does not cost a scan of the whole
+    graph per pass.
     """
-    frontier = Snapshot(summary_frame(edges.sparkSession, [(start, 0, None)], _PATHS_SCHEMA), 1)
-    found, ahead = [frontier.frame], edges
-    while frontier.rows:
+    chains = _chains(edges, start)
+    offers = Snapshot(summary_frame(edges.sparkSession, [(start, 0, None)], _PATHS_SCHEMA), 1, {"nearest": 0})
+    found, ahead = [], edges
+    while offers.rows:
         with laid_out(ahead, state_width=2) as links:
-            reached = frontier
-            for hop in count(1):
-                frontier = checkpoint(next_frontier(links, frontier.frame, reached))
-                reached = _extended(reached, frontier, save=hop % PASSES_PER_CHECKPOINT == 0)
-                if not frontier.rows or (hop >= PASSES_PER_CHECKPOINT and 2 * reached.rows > links.n_vertices):
+            reached = Snapshot(offers.frame.limit(0), 0)
+            for done in count(1):
+                frontier = checkpoint(_settled(offers, chains))
+                reached = _extended(reached, frontier, save=done % PASSES_PER_CHECKPOINT == 0)
+                waiting = next_frontier(links, frontier.frame, reached).union(_unreached(offers.frame, reached))
+                best = waiting.groupBy("vertex_id", "hops").agg(F.min("via").alias("via"))
+                offers = checkpoint(best, nearest="min(hops)")
+                if not offers.rows or (done >= PASSES_PER_CHECKPOINT and 2 * reached.rows > links.n_vertices):
                     break
             found.append(reached.frame)
-            if frontier.rows:
+            if offers.rows:
                 ahead = _links_ahead(links, reached)
-    return graph_from_edges(edges).vertices.join(reduce(DataFrame.union, found).distinct(), "vertex_id", "left")
+    return graph_from_edges(edges).vertices.join(reduce(DataFrame.union, found), "vertex_id", "left")
 
 
 def next_frontier(links: Links, frontier: DataFrame, reached: Snapshot) -> DataFrame:
     """The paths that are one link longer than those of `frontier` and end at a vertex not yet `reached`."""
-    offers = links.gather(frontier.select("vertex_id", "hops"), hops="min(hops) + 1", via="min(src)")
-    return offers.join(broadcast_if_small(reached.frame.select("vertex_id"), reached.rows), "vertex_id", "anti")
+    sent = links.send(frontier.selectExpr("vertex_id", "hops + 1 AS hops"))
+    return _unreached(sent.groupBy(F.expr("dst AS vertex_id"), "hops").agg(F.min("src").alias("via")), reached)
+
+
+def _chains(edges: DataFrame, start: int | None) -> DataFrame:
+    """The vertices that can be entered only `via` one other, with their `depth` below their chain's `head`.
+
+    Each jump doubles the reach. Once a jump brings no vertex to its head, those that still move hang
+    on a ring that cannot be entered.
+    """
+    entering = edges.where((F.col("src") != F.col("dst")) & ~F.col("dst").eqNullSafe(start))
+    ends = entering.groupBy(F.expr("dst AS vertex_id")).agg(F.min("src").alias("via"), F.max("src").alias("head"))
+    chains = checkpoint(ends.where("via = head").selectExpr("*", "1L AS depth"))
+    n_moving, n_before = chains.rows, None
+    while n_moving and n_moving != n_before:
+        above = chains.frame.selectExpr("vertex_id AS head", "head AS next_head", "depth AS further")
+        jumped = lookup(chains.frame, above, "head", "left", rows=chains.rows).selectExpr(
+            "vertex_id",
+            "via",
+            "coalesce(next_head, head) AS head",
+            "depth + coalesce(further, 0) AS depth",
+            "further IS NOT NULL AS has_moved",
+        )
+        chains = checkpoint(jumped, n_moving="count_if(has_moved)")
+        n_moving, n_before = chains.totals["n_moving"], n_moving
+    return chains.frame
+
+
+def _settled(offers: Snapshot, chains: DataFrame) -> DataFrame:
+    """The nearest offers, which no later one can beat, and the chains below them."""
+    nearest = offers.frame.where(F.col("hops") == offers.totals["nearest"])
+    below = lookup(chains, nearest.selectExpr("vertex_id AS head", "hops"), "head", rows=offers.rows)
+    return nearest.union(below.selectExpr("vertex_id", "hops + depth AS hops", "via"))
+
+
+def _unreached(paths: DataFrame, reached: Snapshot) -> DataFrame:
+    return paths.join(broadcast_if_small(reached.frame.select("vertex_id"), reached.rows), "vertex_id", "anti")
 
 
 def _extended(reached: Snapshot, frontier: Snapshot, save: bool) -> Snapshot:

@@ -82,6 +82,14 @@ def test_paths_have_no_depth_limit(spark, shape):
     assert_same_rows(tuples(found), _paths(edges, edges[0][0]))
 
 
+def test_long_chains_compete_with_short_cuts(spark, no_broadcasts):
+    chain = [(k, k + 1) for k in range(10, 19)]
+    tie, short_cut = [(0, 10), (12, 3), (0, 1), (1, 2), (2, 1), (2, 3)], [(19, 4), (3, 4), (4, 5)]
+    closed_ring = [(30, 31), (31, 32), (32, 30), (32, 33), (33, 4)]
+    edges = [*chain, *tie, *short_cut, *closed_ring, (19, 6), (33, 6), (15, 15), (14, 15), (5, 0)]
+    assert_same_rows(tuples(traversal.shortest_hops(spark.createDataFrame(edges, SCHEMA), 0)), _paths(edges, 0))
+
+
 def _stored_edges(data_dir):
     pairs = [(row["src"], row["dst"]) for row in stored_rows(data_dir, "graph_edges")]
     return [pair for pair in pairs if None not in pair]
