@@ -17,9 +17,14 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def scanned_bytes(frame: DataFrame) -> int:
-    """The stored size of all that a frame reads, whatever it then does with it. Runs no job."""
-    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    """The stored size of all that a frame reads, whatever it then does with it. Runs no job.
+
+    Checkpoints, whose sizes are guesses that multiply with each join, and sources of unknown size are left out.
+    """
+    found = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = (found.apply(index) for index in range(found.size()))
+    sizes = (int(leaf.stats().sizeInBytes()) for leaf in leaves if leaf.nodeName() != "LogicalRDD")
+    return sum(size for size in sizes if size < frame.sparkSession._jconf.defaultSizeInBytes())
 
 
 def broadcasts_by_itself(frame: DataFrame) -> bool:
