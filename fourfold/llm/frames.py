@@ -56,10 +56,10 @@ def partitions_of(frame: DataFrame, bytes_each: int) -> int:
     Only a frame read from files has a size to go by. Any other gets the session's shuffle width.
     """
     spark = frame.sparkSession
-    wanted = math.ceil(scanned_bytes(frame) / bytes_each) if frame.inputFiles() else math.inf
-    if wanted > MAX_PARTITIONS:
+    if not frame.inputFiles():
         return shuffle_partitions(spark)
-    return max(wanted, spark.sparkContext.defaultParallelism)
+    wanted = math.ceil(scanned_bytes(frame) / bytes_each)
+    return min(max(wanted, spark.sparkContext.defaultParallelism), MAX_PARTITIONS)
 
 
 def small_batches(spark: SparkSession, n_bytes: int = BATCH_BYTES) -> AbstractContextManager[None]:
