@@ -39,13 +39,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add to each piece its `sequence_id`, from 0, and its `offset` in that sequence.
 
     `pieces` needs `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length raises.
-    Pieces of equal length are dealt out by a hash of their id and number, so reruns agree. A
-    repeated row gets a place of its own.
+    Pieces of equal length are dealt out by a hash of their id, their number, and their `ids` or
+    `ids_crc32` if given. Reruns therefore agree, and the pieces of a null or very common id spread
+    over all tasks. A repeated row gets a place of its own.
     """
+    content = [name for name in ("ids", "ids_crc32") if name in pieces.columns]
     keyed = pieces.select(
         F.struct(*other_columns(pieces, ("sequence_id", "offset"))).alias("row"),
         F.col("length").cast("long").alias("group"),
-        F.xxhash64("doc_id", "piece").alias("lot"),
+        F.xxhash64("doc_id", "piece", *content).alias("lot"),
     )
     with small_batches(pieces.sparkSession):
         rows = materialize(keyed)

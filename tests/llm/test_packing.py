@@ -124,6 +124,11 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
 
 
+def test_pieces_that_share_an_id_are_placed_alike_in_any_order(spark):
+    rows, schema = [(None, 0, 3, crc) for crc in range(40)], "doc_id long, piece int, length long, ids_crc32 long"
+    assert_same_rows(*(tuples(pack_pieces(spark.createDataFrame(some, schema), 8)) for some in (rows, rows[::-1])))
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 8"):
