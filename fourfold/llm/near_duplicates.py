@@ -276,7 +276,7 @@ def _open_buckets(members: DataFrame, among: DataFrame | None, n_pivots: int) ->
 
 def _choose_pivots(members: DataFrame, buckets: Snapshot, earlier_pivots: list[DataFrame]) -> Snapshot:
     lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2**53
-    sized = lookup(members.drop("node_summary"), buckets.frame, "bucket", rows=buckets.rows)
+    sized = lookup(members, buckets.frame, "bucket", rows=buckets.rows)
     chosen = sized.where((F.col("root") != F.col("largest")) & (lot < F.col("chance")))
     pivots = chosen.selectExpr("bucket", "node AS pivot", "root AS pivot_root")
     for earlier in earlier_pivots:
