@@ -26,6 +26,8 @@ CUES = {
     "birth_date": "born|birth|birthday|dob|geboren|née?|nacimiento",
     "device": "mac|device|adapter|hardware",
     "secret": "password|passwd|pwd|passphrase|secret|token|(?:api|access|private).?key|bearer|passwort|contraseña",
+    "name": "(?:my|his|her|full|first|last|patient|customer) name|signed|dear",
+    "postal_address": "address|lives?|living|resides?|ship|send|deliver|wohnt|adresse|habite|dirección|vive",
 }
 KINDS = tuple(CUES)
 
@@ -36,6 +38,19 @@ HARMLESS_CUES = (
 )
 UNITS = "%|usd|eur|kg|km|ms|bytes|units|people|times"
 
+# Words that stand before a person's name; things that have names too; and words that no person's name holds.
+TITLES = "Mrs?|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Mlle|Sra?"
+NAMED_THINGS = "file|product|company|brand|project|domain|table|column|field|street|band|the"
+IMPERSONAL = "Customers?|Readers?|Users?|Friends?|Colleagues?|Members?|Sirs?|Madam|Team|Everyone|Inc|Ltd|Corp|University"
+
+# Kinds of street in English, German, French and Spanish.
+STREETS = {
+    "en": "Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Way|Court|Place",
+    "de": r"straße|strasse|str\.|weg|platz|allee|gasse",
+    "fr": "rue|avenue|boulevard|chemin|impasse",
+    "es": "Calle|Avenida|Plaza|Paseo",
+}
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]++", "")
@@ -87,6 +102,17 @@ class Generator:
 _AT = r"(?: ?[\[({]at[\])}] ?| AT )"
 _KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|xox[abp]-|[sr]k_live_|-----BEGIN "
 _KEY_BLOCK = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]++-----)?"
+_PROPER = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}++"
+_FULL_NAME = rf"{_PROPER}(?:[ -](?:\p{{Lu}}\. |(?:van|von|de|del) )?{_PROPER}){{0,3}}"
+_NAME_LEAD = "ame: |ame is |Dear |igned by "
+_ARTICLE = "(?:(?:de la|des|del|de|du) )?"
+_HOUSE = "[0-9]{1,5}+[a-z]?"
+_STREET_ADDRESS = (
+    rf"{_HOUSE} (?:{_PROPER} ){{1,3}}(?:{STREETS['en']})"
+    rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{STREETS['de']}) {_HOUSE}"
+    rf"|{_HOUSE},? (?:{STREETS['fr']}) {_ARTICLE}{_FULL_NAME}"
+    rf"|(?:{STREETS['es']}) {_ARTICLE}{_FULL_NAME},? {_HOUSE}"
+)
 
 GENERATORS = (
     Generator(
@@ -121,6 +147,13 @@ GENERATORS = (
     Generator("secret", _KEY_PREFIX, rf"{_KEY_BLOCK}|\b(?:{_KEY_PREFIX})[\w-]{{16,}}+"),
     Generator("secret", "[0-9][A-Za-z]", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
     Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;]{5,}[^\s"',;.]"""),
+    Generator("name", rf"(?=\p{{Lu}})(?:{TITLES})\.? \p{{Lu}}", rf"\b(?:(?:{TITLES})\.? ){{1,3}}{_FULL_NAME}"),
+    Generator("name", _NAME_LEAD, rf"(?=\p{{Lu}})(?<={_NAME_LEAD}){_FULL_NAME}"),
+    Generator(
+        "postal_address",
+        r"[0-9][a-z,]? \p{L}| [0-9]",
+        rf"(?=[0-9\p{{Lu}}])(?<![\p{{L}}0-9])(?:{_STREET_ADDRESS})(?![\p{{L}}0-9])",
+    ),
 )
 
 
@@ -162,12 +195,14 @@ def _features(value: Column, before: Column, after: Column, proposal: Column) ->
         occurrences(value, "[0-9][A-Za-z]|[a-z][A-Z]") / F.length(value),
         *(value.rlike(shape) for shape in (r"^[+(0]", "^[0-9a-f]++$", f"^(?:{_KEY_PREFIX})", "::", "^/")),
         *(value.rlike(shape) for shape in (r"^[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}$", "^[0-9]{3}-[0-9]{2}-[0-9]{4}$")),
+        *(value.rlike(shape) for shape in ("^(?:19|20)[0-9]{2} ", rf"\b(?:{IMPERSONAL})\b")),
         *(test(value) for test in (_is_card, _is_ip, _is_iban)),
     ]
     context = [
         follows_own_cue(0),
         follows_own_cue(3),
         before.rlike(cue(HARMLESS_CUES, 1)),
+        before.rlike(cue(f"(?:{NAMED_THINGS}) ?name", 1)),
         before.rlike(r"(?:[0-9][ .:-]?|[\w/+-])$"),
         before.rlike(r"://\S*+$"),
         after.rlike(r"^(?:[ .:-]?[0-9]|[\w/@])"),

@@ -30,6 +30,11 @@ _CODES = ("<x32>", "<x40>", "<x64>", "<a20-44>7k")
 _NUMBERS = ("<d9>", "<u1><d8>", "<d8><u1>", "<d3> <d2> <d4>")
 _CARDS = ("4<d15>", "4<d3> <d4> <d4> <d4>", "5<d3>-<d4>-<d4>-<d4>", "37<d2> <d6> <d5>")
 _GROUPED = ("<n3> <d3> <d4>", "<n3>-<d4>", "<n2> <d3> <d2> <d2>", "<n3> <d3> <d3>")
+_NAMES = ("<u1><l4-8>", "<u1><l2-7> <u1><l3-9>", "<u1><l4> <u1>. <u1><l6>", "<u1><l3>-<u1><l4> von <u1><l5>")
+_STREETS = (
+    "<n1-4> <u1><l3-8> Street", "<n1-3> <u1><l4> <u1><l5> Road", "<n2>b <u1><l3-8> Ave", "<u1><l3-8>straße <n1-3>",
+    "<u1><l5>weg <n1>a", "<n1-2> rue de la <u1><l3-8>", "<n2>, avenue <u1><l5> <u1><l4>", "Calle <u1><l4-8>, <n1-2>",
+)
 _ANYWHERE = ("", "", "(", "see ")
 
 # (kind or None for a look-alike, shapes, what may stand before the value)
@@ -67,6 +72,12 @@ TEMPLATES = (
         ("password=", "password: ", 'token = "', "DB_PASSWORD=", "api_key: '"),
     ),
     ("secret", _CODES, ("Bearer ", "the secret is ", "API key ", "token ")),
+    ("name", tuple(f"{title} {name}" for title in ("Mr.", "Mrs", "Frau Dr.") for name in _NAMES), ("", "Dear ", "by ")),
+    ("name", _NAMES, ("Name: ", "my name is ", "full name: ", "patient name: ", "Dear ", "signed by ")),
+    ("postal_address", _STREETS, ("", "at ", "lives at ", "address: ", "ship to ")),
+    (None, _NAMES, ("file name: ", "filename: ", "product name: ", "the company name is ", "Project name: ")),
+    (None, ("Customer", "Readers", "<u1><l4-8> Team", "<u1><l3-8> Inc", "Valued Member"), ("Dear ", "signed by ")),
+    (None, ("19<d2> <u1><l3-6> Street", "20<d2> <u1><l6> Court", "20<d2> <u1><l4> Way"), ("in ", "the ", "since ")),
     (None, _CARDS, (*_ANYWHERE, "order ", "tracking number ", "serial ")),
     (
         None,
@@ -98,7 +109,7 @@ TEMPLATES = (
 _FILLER = "the of and we it was for with this that please note then after all new und der le la de en".split()
 
 
-def annotated_sentences(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
+def annotated_sentences(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
     """`count` rows of a `text` and the `spans` of personal data in it."""
     rng = random.Random(seed)
     rows = F.lit(json.dumps([_sentence(rng) for _ in range(count)]))
