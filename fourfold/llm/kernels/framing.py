@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from fourfold.kernels.checksum import masked_checksums
-from fourfold.llm.kernels.texts import binaries, bounds_of
+from fourfold.llm.kernels.texts import binaries, bounds_of, flat_bytes
 from fourfold.llm.kernels.tokens import encoded_portions
 
 LENGTH, CHECKSUM, LABEL = "<Q", "<I", "<q?B"
@@ -28,11 +28,16 @@ _OVERHEAD = _HEAD + _SEAL + len(TERMINATOR)
 def frame_batches(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Encode each document and frame it as one `record`, without the terminator."""
     for doc_ids, ids, bounds in encoded_portions(batches, definition, end_id):
-        documents = list(zip(doc_ids.to_pylist(), np.split(ids, bounds[1:-1])))
-        for first in range(0, len(documents), RECORDS_PER_BATCH):
-            payloads = [_payload(*document) for document in documents[first : first + RECORDS_PER_BATCH]]
-            heads = _sealed([struct.pack(LENGTH, len(payload)) for payload in payloads])
-            yield pa.record_batch({"record": [head + body for head, body in zip(heads, _sealed(payloads))]})
+        yield from _framed(doc_ids, ids, bounds)
+
+
+def frame_sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Frame each row's 32-bit `ids` as one `record`, without the terminator."""
+    for batch in batches:
+        packed, offsets = flat_bytes(batch["ids"])
+        if (offsets % 4).any():
+            raise ValueError("ids must hold four bytes for each token")
+        yield from _framed(batch["doc_id"], packed.view("<u4"), offsets // 4)
 
 
 def index_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +88,16 @@ def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
         yield from batch.to_struct_array()
 
 
+def _framed(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    documents = list(zip(doc_ids.to_pylist(), np.split(ids, bounds[1:-1])))
+    for first in range(0, len(documents), RECORDS_PER_BATCH):
+        payloads = [_payload(*document) for document in documents[first : first + RECORDS_PER_BATCH]]
+        heads = _sealed([struct.pack(LENGTH, len(payload)) for payload in payloads])
+        yield pa.record_batch({"record": [head + body for head, body in zip(heads, _sealed(payloads))]})
+
+
 def _payload(doc_id: int | None, ids: np.ndarray) -> bytes:
-    width = 2 if ids.max() < 1 << 16 else 4
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
     return struct.pack(LABEL, doc_id or 0, doc_id is not None, width) + ids.astype(f"<u{width}").tobytes()
 
 

@@ -2,7 +2,8 @@
 
 A dataset is a folder of three parts:
 
-- `records`: files of framed records (see `kernels.framing`), one per document, ascending by `doc_id`.
+- `records`: files of framed records (see `kernels.framing`), one per document or packed sequence,
+  ascending by `doc_id`.
 - `index`: Parquet; each record's `doc_id`, `file`, byte `offset`, `n_bytes`, `n_tokens` and `start`,
   the number of ids in all records before it.
 - `files`: Parquet; each file's `n_bytes`, `n_tokens` and `start`. It is written last, so it also
@@ -18,7 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.llm.frames import document_key, ids_and_texts, partitions_of, small_batches
-from fourfold.llm.kernels.framing import TERMINATOR, frame_batches, index_files, read_entries, read_whole_files
+from fourfold.llm.kernels.framing import (
+    TERMINATOR,
+    frame_batches,
+    frame_sequences,
+    index_files,
+    read_entries,
+    read_whole_files,
+)
 from fourfold.llm.vocabulary import broadcast_tokenizer
 from fourfold.plans.lineage import checkpoint, materialize
 from fourfold.plans.ordering import with_total_before
@@ -28,6 +36,9 @@ RECORDS_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 INDEX_SCHEMA = "doc_id bigint, file string, offset bigint, n_bytes bigint, start bigint, n_tokens bigint"
 FILES_SCHEMA = "file string, n_bytes bigint, n_tokens bigint, start bigint"
 
+# A scan is told the names of the files to open if there are no more than this.
+MAX_NAMED_FILES = 1000
+
 # A row of `files`, with its name, takes the room of this many numbers.
 _VALUES_PER_FILE = 12
 
@@ -53,17 +64,21 @@ class TokenRecords:
 
     def read(self) -> DataFrame:
         """Every record, file by file. Raises if a file is missing."""
-        contents, files = self.contents(), self.files()
-        if (n_files := files.count()) != contents.count():
-            raise ValueError(f"{self.path} does not hold the {n_files} record files that were written")
-        listed = contents.join(broadcast_if_small(files, n_files * _VALUES_PER_FILE), "file", "left")
+        contents, n_files = self._all_contents()
+        listed = contents.join(broadcast_if_small(self.files(), n_files * _VALUES_PER_FILE), "file", "left")
         return listed.mapInArrow(read_whole_files, RECORDS_SCHEMA)
 
     def read_at(self, entries: DataFrame) -> DataFrame:
-        """The records of some rows of the index. No other record is decoded."""
+        """The records of some rows of the index. Raises if a file is missing.
+
+        No other record is decoded, and if the rows lie in few files, no other file is opened.
+        """
+        contents, _ = self._all_contents()
         by_file = entries.groupBy("file").agg(F.collect_list(F.struct("offset", "start")).alias("entries"))
         wanted = checkpoint(by_file, n_values=f"coalesce(sum(2 * size(entries) + {_VALUES_PER_FILE}), 0)")
-        listed = self.contents().join(broadcast_if_small(wanted.frame, wanted.totals["n_values"]), "file")
+        if wanted.rows <= MAX_NAMED_FILES:
+            contents = contents.where(F.col("file").isin([row.file for row in wanted.frame.select("file").collect()]))
+        listed = contents.join(broadcast_if_small(wanted.frame, wanted.totals["n_values"]), "file")
         return listed.mapInArrow(read_entries, RECORDS_SCHEMA)
 
     def read_shuffled(self, seed: int, reader: int = 0, n_readers: int = 1) -> DataFrame:
@@ -71,6 +86,12 @@ class TokenRecords:
         lot = F.xxhash64(F.lit(seed), "start")
         return self.read_at(self.index().where(F.pmod(lot, F.lit(n_readers)) == reader)).orderBy(lot)
 
+    def _all_contents(self) -> tuple[DataFrame, int]:
+        contents, n_files = self.contents(), self.files().count()
+        if contents.count() != n_files:
+            raise ValueError(f"{self.path} does not hold the {n_files} record files that were written")
+        return contents, n_files
+
 
 def write_token_records(
     docs: DataFrame,
@@ -89,15 +110,32 @@ def write_token_records(
     more memory, raise both to get fewer files.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
-    definition, dataset = broadcast_tokenizer(spark, tokenizer_file), TokenRecords(spark, path)
+    definition = broadcast_tokenizer(spark, tokenizer_file)
     keyed = texts.withColumn("key", document_key())
     ordered = keyed.repartitionByRange(partitions_of(docs, input_bytes_per_file), "key").sortWithinPartitions("key")
     records = ordered.drop("key").mapInArrow(
         lambda batches: frame_batches(batches, definition.value, end_id), "record binary"
     )
+    return _write(records, path, max_records_per_file)
+
+
+def write_sequence_records(sequences: DataFrame, path: str, max_records_per_file: int = 2048) -> TokenRecords:
+    """Write packed sequences, as `assemble_sequences` gives them, to `path`, which must not hold a dataset.
+
+    Every row becomes a record, whose `doc_id` is its `sequence_id`. Null numbers come last, rows that
+    share one are in the order of a hash of their `ids`, and null `ids` give a record without tokens.
+    """
+    doc_id = F.col("sequence_id").cast("long").alias("doc_id")
+    rows = sequences.select(doc_id, F.coalesce("ids", F.lit(b"")).alias("ids"))
+    ordered = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("ids"))
+    return _write(ordered.mapInArrow(frame_sequences, "record binary"), path, max_records_per_file)
+
+
+def _write(records: DataFrame, path: str, max_records_per_file: int) -> TokenRecords:
+    dataset = TokenRecords(records.sparkSession, path)
     # The text writer copies a string's bytes as they are, valid UTF-8 or not.
     writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", max_records_per_file)
-    with small_batches(spark):
+    with small_batches(dataset.spark):
         writer.text(f"{path}/records", compression="none", lineSep=TERMINATOR)
         _write_index(dataset)
     return dataset

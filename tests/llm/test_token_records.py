@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from fourfold.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from fourfold.llm.queries import RECORDS_TOKENIZER, token_record_checksums
-from fourfold.llm.token_records import write_token_records
+from fourfold.llm.token_records import write_sequence_records, write_token_records
 from fourfold.llm.vocabulary import tokenizer_path
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import record_files
@@ -62,6 +63,28 @@ def test_shuffled_readers_share_an_epoch(spark, tmp_path):
         write(spark, tmp_path)
 
 
+def test_an_indexed_read_opens_only_its_files_and_misses_none(spark, tmp_path):
+    dataset = write(spark, tmp_path)
+    last = max((tmp_path / "records").glob("part-*"))
+    # The damage is made up for the test; opening this file would fail Hadoop's own checksum.
+    last.write_bytes(bytes(last.stat().st_size))
+    assert [row.doc_id for row in dataset.read_at(dataset.index().where("doc_id = 0")).collect()] == [0]
+    assert not dataset.read_at(dataset.index().where("doc_id < 0")).collect()
+    last.unlink()
+    with pytest.raises(ValueError, match="does not hold the"):
+        dataset.read_shuffled(seed=1)
+
+
+def test_packed_sequences_come_back_in_order(spark, tmp_path):
+    pieces = cut_pieces(documents(spark, ROWS), tokenizer_path(RECORDS_TOKENIZER), 2, 64)
+    odd = spark.createDataFrame([(None, None), (-1, b"\xff" * 4), (-1, b"\xff" * 4)], "sequence_id long, ids binary")
+    sequences = assemble_sequences(pack_pieces(pieces, 64)).select(*odd.columns).union(odd)
+    dataset = write_sequence_records(with_clashing_columns(sequences, "doc_id"), f"{tmp_path}/full", 5)
+    found = [(row.doc_id, row.ids) for row in dataset.read().orderBy("start").collect()]
+    assert found == [*sorted(tuples(sequences.dropna())), (None, b"")]
+    assert not write_sequence_records(odd.limit(0), f"{tmp_path}/empty").read().collect()
+
+
 def test_damage_is_noticed(spark, tmp_path):
     dataset = write(spark, tmp_path)
     file = min((tmp_path / "records").glob("part-*"))
