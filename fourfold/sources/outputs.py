@@ -71,9 +71,14 @@ class Output:
         staged, target = self.folder / f"_staging/{attempt}", self.folder / name
         for writer in writers:
             writer.mode("append").save(staged.path)
+        replaced = self.folder / f"_previous/{attempt}"
         if target.exists():
-            target.move_to(self.folder / f"_previous/{attempt}")
-        staged.move_to(target)
+            target.move_to(replaced)
+        try:
+            staged.move_to(target)
+        finally:
+            if not target.exists() and replaced.exists():
+                replaced.move_to(target)
 
 
 def set_aside(rejects: DataFrame, name: str, quarantine: Output | None) -> None:
