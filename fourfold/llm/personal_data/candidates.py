@@ -90,6 +90,7 @@ def _is_iban(value: Column) -> Column:
 class Generator:
     """Proposes the matches of `pattern` in texts that match the cheaper `gate`.
 
+    A gate must not start at a space or at a to z: that is the bulk of prose, where no alternatives are tried.
     A match that passes `proof` is personal data by its format alone, whatever the model says.
     """
 
@@ -101,6 +102,7 @@ class Generator:
 
 _AT = r"(?: ?[\[({]at[\])}] ?| AT )"
 _KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|xox[abp]-|[sr]k_live_|-----BEGIN "
+_KEY_GATE = f"A(?:KIA|SIA|Iza)|-----BEGIN |[_-](?<={_KEY_PREFIX})"
 _KEY_BLOCK = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]++-----)?"
 _PROPER = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}++"
 _FULL_NAME = rf"{_PROPER}(?:[ -](?:\p{{Lu}}\. |(?:van|von|de|del) )?{_PROPER}){{0,3}}"
@@ -124,7 +126,11 @@ GENERATORS = (
     Generator("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip),
     Generator("card", "[0-9][ -]?[0-9]", "[0-9](?:[ -]?[0-9])++", _is_card),
     Generator("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
-    Generator("email", _AT, rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:(?:\.| ?[\[({{]dot[\])}}] ?| DOT )[\w-]++)++"),
+    Generator(
+        "email",
+        r"[\[({]at[\])}]|AT ",
+        rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:(?:\.| ?[\[({{]dot[\])}}] ?| DOT )[\w-]++)++",
+    ),
     Generator("ip", ":[0-9A-Fa-f]{0,4}:", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\w)"),
     Generator(
         "card", "[0-9]{4}", "(?<![0-9])[0-9]{4}([ -]?)(?:(?:[0-9]{4}\\1){2}[0-9]{4}|[0-9]{6}\\1[0-9]{5})(?![0-9])"
@@ -144,14 +150,14 @@ GENERATORS = (
         r"\b(?:[0-3]?[0-9][./-][0-3]?[0-9][./-][12][0-9]{3}|[12][0-9]{3}-[01][0-9]-[0-3][0-9])\b",
     ),
     Generator("device", "[:-][0-9A-Fa-f]{2}[:-]", r"\b[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}\b"),
-    Generator("secret", _KEY_PREFIX, rf"{_KEY_BLOCK}|\b(?:{_KEY_PREFIX})[\w-]{{16,}}+"),
+    Generator("secret", _KEY_GATE, rf"{_KEY_BLOCK}|\b(?:{_KEY_PREFIX})[\w-]{{16,}}+"),
     Generator("secret", "[0-9][A-Za-z]", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
     Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"',;]{5,}[^\s"',;.]"""),
     Generator("name", rf"(?=\p{{Lu}})(?:{TITLES})\.? \p{{Lu}}", rf"\b(?:(?:{TITLES})\.? ){{1,3}}{_FULL_NAME}"),
-    Generator("name", _NAME_LEAD, rf"(?=\p{{Lu}})(?<={_NAME_LEAD}){_FULL_NAME}"),
+    Generator("name", rf"(?=\p{{Lu}})(?<={_NAME_LEAD})", rf"(?=\p{{Lu}})(?<={_NAME_LEAD}){_FULL_NAME}"),
     Generator(
         "postal_address",
-        r"[0-9][a-z,]? \p{L}| [0-9]",
+        r"[0-9](?:[a-z]?,? \p{L}|(?<= [0-9]))",
         rf"(?=[0-9\p{{Lu}}])(?<![\p{{L}}0-9])(?:{_STREET_ADDRESS})(?![\p{{L}}0-9])",
     ),
 )
@@ -166,7 +172,7 @@ def propose(text: Column) -> Column:
             return record(match=match, generator=F.lit(number), kind=kind, is_proven=is_proven)
 
         found = F.filter(matches(text, F.lit(generator.pattern)), lambda match: match.end - match.start >= 5)
-        return F.when(text.rlike(generator.gate), F.transform(found, tag)).otherwise(F.array())
+        return F.when(_passes(text, generator.gate), F.transform(found, tag)).otherwise(F.array())
 
     def describe(proposal: Column) -> Column:
         match = proposal.match
@@ -178,7 +184,11 @@ def propose(text: Column) -> Column:
 
     everything = F.transform(F.concat(*(proposals_of(*each) for each in enumerate(GENERATORS))), describe)
     any_gate = "|".join(dict.fromkeys(generator.gate for generator in GENERATORS))
-    return F.when(text.rlike(any_gate), everything).otherwise(F.array())
+    return F.when(_passes(text, any_gate), everything).otherwise(F.array())
+
+
+def _passes(text: Column, gate: str) -> Column:
+    return text.rlike(f"(?=[^a-z ])(?:{gate})" if "|" in gate else gate)
 
 
 def _features(value: Column, before: Column, after: Column, proposal: Column) -> Column:
