@@ -41,7 +41,9 @@ UNITS = "%|usd|eur|kg|km|ms|bytes|units|people|times"
 # Words that stand before a person's name; things that have names too; and words that no person's name holds.
 TITLES = "Mrs?|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Mlle|Sra?"
 NAMED_THINGS = "file|product|company|brand|project|domain|table|column|field|street|band|the"
-IMPERSONAL = "Customers?|Readers?|Users?|Friends?|Colleagues?|Members?|Sirs?|Madam|Team|Everyone|Inc|Ltd|Corp|University"
+IMPERSONAL = (
+    "Customers?|Readers?|Users?|Friends?|Colleagues?|Members?|Sirs?|Madam|Team|Everyone|Inc|Ltd|Corp|University"
+)
 
 # Kinds of street in English, German, French and Spanish.
 STREETS = {
