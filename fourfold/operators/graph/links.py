@@ -1,12 +1,14 @@
 """A graph's links, laid out once for algorithms that pass values along them many times."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fourfold.operators.graph.blocks import LinkBlocks, in_blocks
 from fourfold.plans.joins import HotKeys, find_hot_keys
 from fourfold.plans.lineage import Snapshot, checkpoint, pinned
 from fourfold.plans.sizing import fits_broadcast, partitions_for, shuffle_partitions
@@ -29,20 +31,58 @@ class Links:
 
     Every vertex also has a link to itself, with no edges unless it has real self-loops. That link
     keeps vertices without incoming edges in the result and lets a pass read their earlier state
-    without a second join, so a chain of passes uses each state only once. `hot_sources` is None
-    when states are broadcast.
+    without a second join, so a chain of passes uses each state only once.
+
+    The links are cached as `rows` or as `blocks` on first use, and never move again.
     """
 
-    rows: DataFrame
-    n_vertices: int
-    hot_sources: HotKeys | None
+    distinct: Snapshot
+    state_width: int
+    caches: ExitStack
+
+    @property
+    def n_vertices(self) -> int:
+        return self.distinct.totals["n_vertices"]
+
+    @cached_property
+    def hot_sources(self) -> HotKeys | None:
+        """The sources whose `rows` are kept in slices; None when states are broadcast."""
+        links = self.distinct.frame
+        if fits_broadcast(links.sparkSession, self.n_vertices * (1 + self.state_width), MAX_STATE_BROADCAST_BYTES):
+            return None
+        return find_hot_keys(links, "src")["src"]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """A row per link, for passes of any aggregate.
+
+        If the counted vertices make a state small enough to broadcast, links are kept by destination
+        and a pass needs no shuffle; a destination has at most one link per vertex, so it is as small.
+        Otherwise links are kept sorted by source, hot sources in slices, and a pass shuffles only
+        partial aggregates.
+        """
+        links, hot = self.distinct.frame, self.hot_sources
+        spark = links.sparkSession
+        if hot is None:
+            arranged = links.repartition(partitions_for(spark, self.distinct.rows, MIN_LINKS_PER_TASK), "dst")
+        else:
+            keys = ["src", hot.salt] if hot.slices else ["src"]
+            sliced = hot.split(links) if hot.slices else links
+            arranged = sliced.repartition(shuffle_partitions(spark), *keys).sortWithinPartitions(*keys)
+        return self.caches.enter_context(pinned(arranged))
+
+    @cached_property
+    def blocks(self) -> LinkBlocks:
+        """The links packed for passes that only add up ranks."""
+        return self.caches.enter_context(in_blocks(self.distinct))
 
     def vertices(self) -> DataFrame:
         return self.rows.where("src = dst").selectExpr("dst AS vertex_id")
 
-    def out_degrees(self) -> DataFrame:
-        """(vertex_id, out_degree) of every vertex, zeros included."""
-        return self.rows.groupBy(F.expr("src AS vertex_id")).agg(F.expr("sum(forward) AS out_degree"))
+    def out_degrees(self, from_rows: bool = True) -> DataFrame:
+        """(vertex_id, out_degree) of every vertex, zeros included. Users of `blocks` need not lay out `rows` for it."""
+        links = self.rows if from_rows else self.distinct.frame
+        return links.groupBy(F.expr("src AS vertex_id")).agg(F.expr("sum(forward) AS out_degree"))
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each link with the columns that `state`, one row per `vertex_id`, has for its source."""
@@ -62,26 +102,9 @@ class Links:
 
 @contextmanager
 def laid_out(edges: DataFrame, state_width: int, both_ways: bool = False) -> Iterator[Links]:
-    """Prepare `Links` for states of `state_width` numbers per vertex; the links never move again.
-
-    If the counted vertices make a state small enough to broadcast, links are kept by destination
-    and a pass needs no shuffle; a destination has at most one link per vertex, so it is as small.
-    Otherwise links are kept sorted by source, hot sources in slices, and a pass shuffles only
-    partial aggregates.
-    """
-    spark = edges.sparkSession
-    links = _distinct_links(edges, both_ways)
-    n_vertices = links.totals["n_vertices"]
-    if fits_broadcast(spark, n_vertices * (1 + state_width), MAX_STATE_BROADCAST_BYTES):
-        hot = None
-        arranged = links.frame.repartition(partitions_for(spark, links.rows, MIN_LINKS_PER_TASK), "dst")
-    else:
-        hot = find_hot_keys(links.frame, "src")["src"]
-        keys = ["src", hot.salt] if hot.slices else ["src"]
-        sliced = hot.split(links.frame) if hot.slices else links.frame
-        arranged = sliced.repartition(shuffle_partitions(spark), *keys).sortWithinPartitions(*keys)
-    with pinned(arranged) as rows:
-        yield Links(rows, n_vertices, hot)
+    """Prepare `Links` for states of `state_width` numbers per vertex, and release their caches afterwards."""
+    with ExitStack() as caches:
+        yield Links(_distinct_links(edges, both_ways), state_width, caches)
 
 
 def _distinct_links(edges: DataFrame, both_ways: bool) -> Snapshot:

@@ -3,20 +3,21 @@
 Ranks start at 1 and are never rescaled, and a vertex without outgoing edges passes nothing on.
 """
 
-from collections.abc import Mapping
-from itertools import chain, repeat
+from itertools import batched, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fourfold.kernels.ranks import Step
 from fourfold.operators.graph.core import Graph
-from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out, own
+from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out
 from fourfold.operators.graph.words import held_words
 from fourfold.plans.actions import summary_frame
 from fourfold.plans.lineage import checkpoint
 
 RESET = 0.15
 
+_PLAIN_STEP = {"pagerank": ("pagerank", 1.0)}
 _PROGRESS_SCHEMA = (
     "iteration bigint, total_rank double, max_rank double, dead_end_rank double, "
     "total_change double"
@@ -25,7 +26,7 @@ _PROGRESS_SCHEMA = (
 
 def starting_ranks(links: Links, earlier: DataFrame | None = None) -> DataFrame:
     """(vertex_id, pagerank, out_degree), with the rank from `earlier` if it has one, else 1."""
-    vertices = links.out_degrees()
+    vertices = links.out_degrees(from_rows=False)
     if earlier is None:
         return vertices.selectExpr("vertex_id", "1D AS pagerank", "out_degree")
     known = vertices.join(earlier.select("vertex_id", "pagerank"), "vertex_id", "left")
@@ -34,7 +35,7 @@ def starting_ranks(links: Links, earlier: DataFrame | None = None) -> DataFrame:
 
 def advance(links: Links, ranks: DataFrame, iterations: int, reset: float = RESET) -> DataFrame:
     """The ranks after more iterations. Save the result before `links` is released."""
-    return _iterate(links, ranks, iterations, {"pagerank": _next_rank("pagerank", reset)})
+    return _iterate(links, ranks, iterations, _PLAIN_STEP, reset)
 
 
 def pagerank(
@@ -53,21 +54,26 @@ def converged_pagerank(edges: DataFrame, tolerance: float = 1e-3, reset: float =
     same way. So if no rank changed by more than e times its base, each is within a fraction e of
     exact, and each share within 2e / (1 - e). Unlike a limit on absolute changes, this test does
     not tighten as the hubs grow.
+
+    After the first stretch only the change is carried on. It travels in single precision for as long as
+    the most that rounding can have added, which counts towards e, stays under a quarter of the limit.
     """
-    step = {"pagerank": _next_rank("pagerank", reset), "earlier": own("earlier")}
-    stretches = chain([step | {"base": _next_rank("base", reset)}], repeat(step | {"base": own("base")}))
+    limit, rounding = tolerance / (2 + tolerance), 0.0
+    # All changes of a rank add up to at most 1 + 2 / reset times its exact value.
+    rounding_per_stretch = PASSES_PER_CHECKPOINT * 2.0**-24 * (1 + 2 / reset)
+    totals = {"change": "coalesce(max(abs(change) / base), 0D)", "total": "coalesce(sum(pagerank), 1D)"}
     with laid_out(edges, state_width=4) as links:
-        state = starting_ranks(links).withColumn("base", F.lit(0.0))
-        for stretch in stretches:
-            marked = state.withColumn("earlier", F.col("pagerank"))
-            ranks = checkpoint(
-                _iterate(links, marked, PASSES_PER_CHECKPOINT, stretch),
-                change="coalesce(max(abs(pagerank - earlier) / base), 0D)",
-                total="coalesce(sum(pagerank), 1D)",
-            )
-            if ranks.totals["change"] <= tolerance / (2 + tolerance):
-                break
-            state = ranks.frame
+        start = starting_ranks(links).withColumn("base", F.lit(0.0))
+        first = _iterate(links, start, PASSES_PER_CHECKPOINT, _PLAIN_STEP | {"base": ("base", 1.0)}, reset)
+        ranks = checkpoint(first.withColumn("change", F.col("pagerank") - 1), **totals)
+        while ranks.totals["change"] + rounding > limit:
+            precision = "float64"
+            if rounding + rounding_per_stretch < limit / 4:
+                precision, rounding = "float32", rounding + rounding_per_stretch
+            steps = [{"change": ("change", 0.0)}] * PASSES_PER_CHECKPOINT
+            changes = links.blocks.iterate(ranks.frame.drop("pagerank", "base"), steps, reset, precision)
+            both = changes.join(ranks.frame.select("vertex_id", "pagerank", "base").hint("merge"), "vertex_id")
+            ranks = checkpoint(both.withColumn("pagerank", F.expr("pagerank + change")), **totals)
     share = F.col("pagerank") / ranks.totals["total"]
     return ranks.frame.select("vertex_id", "pagerank", share.alias("rank_share"))
 
@@ -82,10 +88,7 @@ def pagerank_progress(edges: DataFrame, iterations: int, reset: float = RESET) -
         ranks = starting_ranks(links).withColumnRenamed("pagerank", "rank_0")
         while links.n_vertices and len(report) < iterations:
             passes = range(1, min(PASSES_PER_CHECKPOINT, iterations - len(report)) + 1)
-            for k in passes:
-                kept = {f"rank_{earlier}": own(f"rank_{earlier}") for earlier in range(k)}
-                newest = {f"rank_{k}": _next_rank(f"rank_{k - 1}", reset)}
-                ranks = _iterate(links, ranks, 1, kept | newest)
+            ranks = links.blocks.iterate(ranks, [{f"rank_{k}": (f"rank_{k - 1}", 1.0)} for k in passes], reset)
             saved = checkpoint(ranks, **{f"after_{k}": _summary(k) for k in passes})
             for k in passes:
                 report.append((len(report) + 1, *saved.totals[f"after_{k}"]))
@@ -99,7 +102,7 @@ def topic_pagerank(graph: Graph, n_topics: int, iterations: int, reset: float =
     The topics are the words that most linked vertices hold. All share each pass over the links.
     """
     with laid_out(graph.edges, state_width=2 * n_topics + 1) as links:
-        vertices = checkpoint(links.out_degrees().join(graph.vertices, "vertex_id", "left")).frame
+        vertices = checkpoint(links.out_degrees(from_rows=False).join(graph.vertices, "vertex_id", "left")).frame
         commonest = held_words(vertices).groupBy("word").count().orderBy(F.desc("count"), "word")
         topics = [row.word for row in commonest.take(n_topics)]
         if not topics:
@@ -109,9 +112,9 @@ def topic_pagerank(graph: Graph, n_topics: int, iterations: int, reset: float =
         for k, word in enumerate(topics):
             holds = F.when(F.array_contains("words", word), 1.0).otherwise(0.0)
             start[f"holds_{k}"] = start[f"rank_{k}"] = holds
-            step[f"holds_{k}"] = own(f"holds_{k}")
-            step[f"rank_{k}"] = _next_rank(f"rank_{k}", reset, restart=own(f"holds_{k}"))
-        ranks = _iterate(links, vertices.withColumns(start).drop("words"), iterations, step)
+            step[f"rank_{k}"] = f"rank_{k}", f"holds_{k}"
+        ranks = vertices.withColumns(start).select("vertex_id", "out_degree", *start)
+        ranks = _iterate(links, ranks, iterations, step, reset)
         ranks = checkpoint(ranks).frame
     by_topic = [
         F.struct(F.lit(word).alias("word"), "vertex_id", F.col(f"rank_{k}").alias("pagerank"))
@@ -120,11 +123,6 @@ def topic_pagerank(graph: Graph, n_topics: int, iterations: int, reset: float =
     return ranks.select(F.inline(F.array(*by_topic)))
 
 
-def _next_rank(rank: str, reset: float, restart: str = "1") -> str:
-    inflow = f"sum(if(forward > 0, forward * ({rank} / out_degree), 0D))"
-    return f"{reset}D * {restart} + {1 - reset}D * {inflow}"
-
-
 def _summary(k: int) -> str:
     return f"""struct(
         sum(rank_{k}), max(rank_{k}), sum(if(out_degree = 0, rank_{k}, 0D)),
@@ -132,11 +130,9 @@ def _summary(k: int) -> str:
     )"""
 
 
-def _iterate(links: Links, state: DataFrame, iterations: int, step: Mapping[str, str]) -> DataFrame:
+def _iterate(links: Links, state: DataFrame, iterations: int, step: Step, reset: float) -> DataFrame:
     if iterations < 0:
         raise ValueError(f"iterations must not be negative: {iterations}")
-    for done in range(iterations):
-        if done and done % PASSES_PER_CHECKPOINT == 0:
-            state = checkpoint(state).frame
-        state = links.gather(state, **step, out_degree=own("out_degree"))
+    for done, steps in enumerate(batched(repeat(step, iterations), PASSES_PER_CHECKPOINT)):
+        state = links.blocks.iterate(checkpoint(state).frame if done else state, steps, reset)
     return state

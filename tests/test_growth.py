@@ -2,8 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fourfold.operators.graph import blocks as link_blocks
+from fourfold.operators.graph import pagerank
+from fourfold.operators.graph.links import laid_out
 from fourfold.operators.learning import curves
 from fourfold.operators.learning.splits import split_shards
 from fourfold.plans.lineage import materialize
@@ -70,3 +75,32 @@ def test_more_evaluations_take_no_more_passes(spark, monkeypatch):
             assert_same_rows(tuples(curves.curve_along(split, start, log, points).drop("error_pct")), expected)
         stages.append(used.stages)
     assert stages[1] < 1.5 * stages[0]
+
+
+@pytest.mark.parametrize("tolerance", [1e-3, 1e-7])
+def test_ranks_converge_across_blocks_and_hubs(spark, monkeypatch, tolerance):
+    monkeypatch.setattr(link_blocks, "MAX_LINKS_PER_BLOCK", 250)
+    draw = random.Random(7).randrange
+    pairs = [(draw(200), draw(200)) for _ in range(400)] + [(0, k % 150) for k in range(200)]
+    pairs += [(k, 1) for k in range(0, 200, 2)] + [(1, 200), (200, 201), (201, 200)]
+    counts = np.zeros((202, 202))
+    np.add.at(counts, tuple(zip(*pairs, strict=True)), 1)
+    shares = counts.T / np.maximum(counts.sum(axis=1), 1)
+    exact = np.linalg.solve(np.eye(202) - 0.6 * shares, np.full(202, 0.4)).tolist()
+    found = pagerank.converged_pagerank(spark.createDataFrame(pairs, "src long, dst long"), tolerance, reset=0.4)
+    expected = [(vertex, exact[vertex]) for vertex in {end for pair in pairs for end in pair}]
+    assert_same_rows(tuples(found.drop("rank_share")), expected, rel=tolerance, tiny=0)
+
+
+@pytest.mark.parametrize("ends", [("0L AS src", "id AS dst"), ("id AS src", "0L AS dst")])
+def test_the_links_of_a_hub_are_spread_over_the_blocks(spark, monkeypatch, ends):
+    monkeypatch.setattr(link_blocks, "MAX_LINKS_PER_BLOCK", 8000)
+    with laid_out(spark.range(30_000).selectExpr(*ends), state_width=2) as links:
+        sizes = [row[1] for row in links.blocks.wiring.groupBy("block").agg(F.sum(F.length("slots"))).collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 6
+
+
+def test_converging_ranks_shuffle_no_row_per_link_and_pass(spark, edges, no_broadcasts):
+    with traffic(spark) as used:
+        pagerank.converged_pagerank(edges.union(spark.sql("VALUES (-1, -2), (-2, -3), (-3, -2)")))
+    assert used.shuffled < 100 * N_LINKS
