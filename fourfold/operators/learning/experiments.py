@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.operators.learning.asynchronous import Lanes, async_steps
+from fourfold.operators.learning.blocks import pinned_blocks
 from fourfold.operators.learning.curves import learning_curve, schedule
-from fourfold.operators.learning.examples import ENTRY_LISTS, N_WORKERS, WORKER_OF_SHARD, training_shards
+from fourfold.operators.learning.examples import ENTRY_LISTS, N_WORKERS, WORKER_OF_SHARD, entries, training_shards
 from fourfold.operators.learning.metrics import error_counts
 from fourfold.operators.learning.model import blank_model
 from fourfold.operators.learning.scoring import LEARNING_RATE, is_error, log_loss, sparse_margins
 from fourfold.operators.learning.splits import ShardSplit, reads_of
-from fourfold.operators.learning.synchronous import descend, stable_rate, sync_step
+from fourfold.operators.learning.synchronous import descend, descend_scored, stable_rate, sync_step
 from fourfold.plans.actions import summary_frame
-from fourfold.plans.lineage import Snapshot, materialize, pinned
-from fourfold.plans.sizing import partitions_for
-
-MIN_EXAMPLES_PER_TASK = 2_000
+from fourfold.plans.lineage import Snapshot, checkpoint, materialize
 
 _RACE_SCHEMA = (
     "trainer string, n_steps bigint, mean_step_seconds double, target_error_pct double, "
@@ -68,22 +66,21 @@ def cross_validate(examples: DataFrame, steps: int, rate: float) -> DataFrame:
         for fold in range(N_WORKERS)
     }
     models = blank_model(spark, list(rates))
-    tasks = partitions_for(spark, total, MIN_EXAMPLES_PER_TASK)
-    with pinned(folded.repartition(tasks, "example_id")) as cached:
-        for _ in range(steps):
-            models = descend(models, cached, "example_id", rates)
-
     own_margin = F.array(*(f"margin{name}" for name in rates))[F.col("fold")]
-    return (
-        sparse_margins(folded, models)
-        .withColumn("margin", own_margin)
-        .groupBy("fold")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(is_error()).alias("n_errors"),
-            F.avg(log_loss()).alias("log_loss"),
-        )
-    )
+    with pinned_blocks(folded, "example_id") as blocks:
+        for _ in range(steps):
+            models = descend_scored(models, entries(blocks.with_margins(models)), rates)
+        return checkpoint(
+            blocks.with_margins(models)
+            .select("example_id", "fold", "label", own_margin.alias("margin"))
+            .distinct()
+            .groupBy("fold")
+            .agg(
+                F.count("*").alias("n"),
+                F.count_if(is_error()).alias("n_errors"),
+                F.avg(log_loss()).alias("log_loss"),
+            )
+        ).frame
 
 
 def daily_backtest(examples: DataFrame, model: Snapshot) -> DataFrame:

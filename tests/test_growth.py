@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from fourfold.operators.graph import blocks as link_blocks
 from fourfold.operators.graph import pagerank
 from fourfold.operators.graph.links import laid_out
-from fourfold.operators.learning import curves
+from fourfold.operators.learning import blocks as example_blocks
+from fourfold.operators.learning import curves, experiments
+from fourfold.operators.learning.model import load_model
 from fourfold.operators.learning.splits import split_shards
 from fourfold.plans.lineage import materialize
 from tests.support import plain_learning as plain
@@ -104,3 +106,20 @@ def test_converging_ranks_shuffle_no_row_per_link_and_pass(spark, edges, no_broa
     with traffic(spark) as used:
         pagerank.converged_pagerank(edges.union(spark.sql("VALUES (-1, -2), (-2, -3), (-3, -2)")))
     assert used.shuffled < 100 * N_LINKS
+
+
+def test_cross_validation_shuffles_weights_and_not_entries(spark, examples, no_broadcasts):
+    common = examples.withColumn("feat_index", F.expr("transform(feat_index, f -> f % 500)"))
+    with traffic(spark) as used:
+        assert experiments.cross_validate(common, steps=3, rate=2.0).count() == 5
+    assert used.shuffled < 16 * 2 * N_FEATURES
+
+
+def test_blocks_give_the_margins_of_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(example_blocks, "MAX_ENTRIES_PER_BLOCK", 4)
+    rows, plain_examples = _few_examples()
+    stored = {0: -2.0, 3: 0.0, 7: 0.25, 99: 5.0}
+    model = load_model(spark.createDataFrame(list(stored.items()), "feature long, weight double"))
+    scored = example_blocks.in_blocks(spark.createDataFrame(rows, EXAMPLES), "example_id").with_margins(model)
+    expected = [(k, float(plain.margin(example, stored))) for k, example in enumerate(plain_examples)]
+    assert_same_rows(tuples(scored.select("example_id", "margin")), expected)
