@@ -57,7 +57,7 @@ class Lanes:
 
     def read(self, split: ShardSplit, model: Snapshot, reads: range, wrap: bool, iteration: str = "0L") -> DataFrame:
         """`run` every worker's `reads`. `iteration` is SQL for what the read `turn` is logged under."""
-        scored = with_margin(split.reads(reads, wrap), model).selectExpr(
+        scored = with_margin(split.reads(reads, wrap), model, "position").selectExpr(
             "*", f"explode(sequence({reads.start}L + read_no, {reads.stop - 1}L, period)) AS turn"
         )
         lane = f"worker * {self.per_worker}L + turn % {self.per_worker}"
@@ -95,7 +95,7 @@ def async_update_log(
 def online_updates(examples: DataFrame, model: Snapshot, key: str, lanes: Lanes) -> DataFrame:
     """(feature, delta) from one pass over a batch of examples, dealt to lanes by `key`."""
     lane = f"pmod(xxhash64({key}), {N_WORKERS * lanes.per_worker}) AS lane"
-    scored = with_margin(examples, model).selectExpr("*", lane, f"{key} AS turn", "0L AS iteration")
+    scored = with_margin(examples, model, key).selectExpr("*", lane, f"{key} AS turn", "0L AS iteration")
     return lanes.merged(lanes.run(scored))
 
 

@@ -123,3 +123,9 @@ def test_blocks_give_the_margins_of_a_plain_loop(spark, monkeypatch):
     scored = example_blocks.in_blocks(spark.createDataFrame(rows, EXAMPLES), "example_id").with_margins(model)
     expected = [(k, float(plain.margin(example, stored))) for k, example in enumerate(plain_examples)]
     assert_same_rows(tuples(scored.select("example_id", "margin")), expected)
+
+
+def test_a_backtest_does_not_collect_the_model_every_day(spark, examples, weights):
+    with traffic(spark) as used:
+        assert experiments.daily_backtest(examples, load_model(weights)).count() == 6
+    assert used.collected < 2 * MODEL_BYTES
