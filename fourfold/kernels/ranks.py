@@ -11,8 +11,11 @@ Step = Mapping[str, tuple[str, str | float]]
 WIRING_SCHEMA = "block int, sends boolean, vertices binary, sizes binary, channels binary, slots binary, weights binary"
 MESSAGE_SCHEMA = "block int, sender int, cells binary"
 
-# The sender of the message in which a block passes its other columns on to itself.
-_KEPT = -1
+# What a block records of a traced rank: its sum, its maximum, its sum over dead ends, and its absolute change.
+N_FIGURES = 4
+
+# The senders of the messages in which a block passes its figures and its other columns on to itself.
+_FIGURES, _KEPT = -2, -1
 
 
 def wire(ends: pa.Table, n_blocks: int) -> pa.Table:
@@ -35,11 +38,11 @@ def wire(ends: pa.Table, n_blocks: int) -> pa.Table:
 class Block:
     """A block's wiring. Its states are arrays by column name, in the order of its sorted `vertices`.
 
-    Sums travel as numbers of the type `precision`.
+    Sums travel as numbers of the type `precision`. A rank that a pass both keeps and computes is traced in `figures`.
     """
 
     def __init__(self, wiring: pa.Table, precision: str):
-        self.precision = precision
+        self.precision, self.figures = precision, []
         self.incoming, self.outgoing = sorted(wiring.to_pylist(), key=lambda side: side["sends"])
         self.vertices = np.frombuffer(self.incoming["vertices"], np.int64)
 
@@ -49,7 +52,10 @@ class Block:
         return {name: rows[name].to_numpy().astype(np.float64) for name in names}
 
     def rows_of(self, state: Mapping[str, np.ndarray]) -> pa.Table:
-        return pa.table({"vertex_id": self.vertices, **state})
+        """A row per vertex; the block's `figures` ride on the first."""
+        ends = np.minimum(np.arange(len(self.vertices) + 1, dtype=np.int32), 1) * len(self.figures)
+        figures = pa.ListArray.from_arrays(ends, pa.array(self.figures, pa.float64()))
+        return pa.table({"vertex_id": self.vertices, **state, "figures": figures})
 
     def send(self, state: Mapping[str, np.ndarray], step: Step, kept: Sequence[str]) -> pa.Table:
         """Rows of `MESSAGE_SCHEMA`: the sums for each linked block, and the `kept` columns."""
@@ -59,18 +65,24 @@ class Block:
         parts = np.split(sums.astype(self.precision), np.cumsum(sizes)[:-1], axis=1)
         messages = [(peer, own, part.tobytes()) for peer, part in enumerate(parts) if part.size]
         messages.append((own, _KEPT, np.array([state[name] for name in kept]).tobytes()))
+        messages.append((own, _FIGURES, np.array(self.figures).tobytes()))
         schema = pa.schema({"block": pa.int32(), "sender": pa.int32(), "cells": pa.binary()})
         return pa.table(list(map(list, zip(*messages, strict=True))), schema=schema)
 
     def receive(self, messages: pa.Table, step: Step, kept: Sequence[str], reset: float) -> dict[str, np.ndarray]:
         """The state after `step`, from what all blocks `send` to this one."""
         _, channels, slots, weights = _unpacked(self.incoming)
-        own, *parts = messages.sort_by("sender")["cells"].to_pylist()
+        figures, own, *parts = messages.sort_by("sender")["cells"].to_pylist()
+        self.figures = np.frombuffer(figures).tolist()
         state = dict(zip(kept, np.frombuffer(own).reshape(len(kept), -1), strict=True))
         sums = np.hstack([np.frombuffer(part, self.precision).reshape(len(step), -1) for part in parts or [b""]])
         for (name, (_, restart)), received in zip(step.items(), sums, strict=True):
             inflow = np.bincount(slots, weights * received[channels], len(self.vertices))
-            state[name] = reset * (state[restart] if isinstance(restart, str) else restart) + (1 - reset) * inflow
+            rank = reset * (state[restart] if isinstance(restart, str) else restart) + (1 - reset) * inflow
+            if name in kept:
+                stuck, change = rank[state["out_degree"] == 0], np.abs(rank - state[name])
+                self.figures += [rank.sum(), rank.max(), stuck.sum(), change.sum()]
+            state[name] = rank
         return state
 
 

@@ -33,16 +33,22 @@ class LinkBlocks:
     wiring: DataFrame
     count: int
 
-    def iterate(self, state: DataFrame, steps: Sequence[Step], reset: float, precision: str = "float64") -> DataFrame:
-        """`state`, a row of numbers per `vertex_id` with its `out_degree`, after one pass per step."""
+    def iterate(
+        self, state: DataFrame, steps: Sequence[Step], reset: float, precision: str = "float64", traced: bool = False
+    ) -> DataFrame:
+        """`state`, a row of numbers per `vertex_id` with its `out_degree`, after one pass per step.
+
+        If `traced`, one row of each block lists that block's `figures`, pass after pass.
+        """
         names = [name for name in state.columns if name != "vertex_id"]
         moving, arriving = state.selectExpr("*", f"{_block_of('vertex_id', self.count)} AS block"), None
         for step in steps:
-            leaving = step, [name for name in names if name not in step]
+            leaving = step, [name for name in names if traced or name not in step]
             moving = self._visit(moving, names, arriving, leaving, reset, precision)
             names, arriving = list(dict.fromkeys([*names, *step])), leaving
         rows = self._visit(moving, names, arriving, None, reset, precision)
-        return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in state.schema})
+        rows = rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in state.schema})
+        return rows if traced else rows.drop("figures")
 
     def _visit(
         self,
@@ -60,7 +66,7 @@ class LinkBlocks:
             state = block.receive(rows, *arriving, reset) if arriving else block.state_of(rows, names)
             return block.send(state, *leaving) if leaving else block.rows_of({name: state[name] for name in names})
 
-        plain = ", ".join(["vertex_id bigint", *(f"{name} double" for name in names)])
+        plain = ", ".join(["vertex_id bigint", *(f"{name} double" for name in names), "figures array<double>"])
         arrived = moving.withColumnRenamed("block", "receiver").repartitionById(self.count, "receiver")
         met = self.wiring.groupBy("block").cogroup(arrived.groupBy("receiver"))
         return met.applyInArrow(visit, ranks.MESSAGE_SCHEMA if leaving else plain)

@@ -8,7 +8,7 @@ from itertools import batched, repeat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.kernels.ranks import Step
+from fourfold.kernels.ranks import N_FIGURES, Step
 from fourfold.operators.graph.core import Graph
 from fourfold.operators.graph.links import PASSES_PER_CHECKPOINT, Links, laid_out
 from fourfold.operators.graph.words import held_words
@@ -81,18 +81,18 @@ def converged_pagerank(edges: DataFrame, tolerance: float = 1e-3, reset: float =
 def pagerank_progress(edges: DataFrame, iterations: int, reset: float = RESET) -> DataFrame:
     """One row per iteration: total and greatest rank, rank in dead ends, and total change.
 
-    The ranks since the last checkpoint ride along as columns and are summed as it is written.
+    Each block's figures since the last checkpoint ride along, and are combined as it is written.
     """
     report = []
-    with laid_out(edges, state_width=PASSES_PER_CHECKPOINT + 2) as links:
-        ranks = starting_ranks(links).withColumnRenamed("pagerank", "rank_0")
+    with laid_out(edges, state_width=2) as links:
+        ranks = starting_ranks(links)
         while links.n_vertices and len(report) < iterations:
-            passes = range(1, min(PASSES_PER_CHECKPOINT, iterations - len(report)) + 1)
-            ranks = links.blocks.iterate(ranks, [{f"rank_{k}": (f"rank_{k - 1}", 1.0)} for k in passes], reset)
+            passes = range(min(PASSES_PER_CHECKPOINT, iterations - len(report)))
+            ranks = links.blocks.iterate(ranks, [_PLAIN_STEP] * len(passes), reset, traced=True)
             saved = checkpoint(ranks, **{f"after_{k}": _summary(k) for k in passes})
             for k in passes:
                 report.append((len(report) + 1, *saved.totals[f"after_{k}"]))
-            ranks = saved.frame.selectExpr("vertex_id", f"rank_{passes[-1]} AS rank_0", "out_degree")
+            ranks = saved.frame.drop("figures")
     return summary_frame(edges.sparkSession, report, _PROGRESS_SCHEMA)
 
 
@@ -124,10 +124,8 @@ def topic_pagerank(graph: Graph, n_topics: int, iterations: int, reset: float =
 
 
 def _summary(k: int) -> str:
-    return f"""struct(
-        sum(rank_{k}), max(rank_{k}), sum(if(out_degree = 0, rank_{k}, 0D)),
-        sum(abs(rank_{k} - rank_{k - 1}))
-    )"""
+    figures = (f"get(figures, {N_FIGURES * k + place})" for place in range(N_FIGURES))
+    return "struct(sum({}), max({}), sum({}), sum({}))".format(*figures)
 
 
 def _iterate(links: Links, state: DataFrame, iterations: int, step: Step, reset: float) -> DataFrame:

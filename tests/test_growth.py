@@ -129,3 +129,9 @@ def test_a_backtest_does_not_collect_the_model_every_day(spark, examples, weight
     with traffic(spark) as used:
         assert experiments.daily_backtest(examples, load_model(weights)).count() == 6
     assert used.collected < 2 * MODEL_BYTES
+
+
+def test_traced_ranks_shuffle_no_row_per_link_and_pass(spark, edges, no_broadcasts):
+    with traffic(spark) as used:
+        assert pagerank.pagerank_progress(edges, 20).count() == 20
+    assert used.shuffled < 70 * N_LINKS
