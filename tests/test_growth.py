@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fourfold.operators.graph import blocks as link_blocks
 from fourfold.operators.graph import pagerank
+from fourfold.operators.graph.core import Graph
 from fourfold.operators.graph.links import laid_out
 from fourfold.operators.learning import blocks as example_blocks
 from fourfold.operators.learning import curves, experiments
@@ -135,3 +136,10 @@ def test_traced_ranks_shuffle_no_row_per_link_and_pass(spark, edges, no_broadcas
     with traffic(spark) as used:
         assert pagerank.pagerank_progress(edges, 20).count() == 20
     assert used.shuffled < 70 * N_LINKS
+
+
+def test_topic_ranks_shuffle_no_row_per_link_and_pass(spark, edges, no_broadcasts):
+    vertices = spark.range(5000).selectExpr("id AS vertex_id", "array(string(id % 3)) AS words")
+    with traffic(spark) as used:
+        assert pagerank.topic_pagerank(Graph(vertices, edges), 3, 10).count() == 15_000
+    assert used.shuffled < 70 * N_LINKS
