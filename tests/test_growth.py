@@ -11,12 +11,12 @@ from fourfold.operators.graph import pagerank
 from fourfold.operators.graph.core import Graph
 from fourfold.operators.graph.links import laid_out
 from fourfold.operators.learning import blocks as example_blocks
-from fourfold.operators.learning import curves, experiments
+from fourfold.operators.learning import curves, experiments, scoring
 from fourfold.operators.learning.model import load_model
 from fourfold.operators.learning.splits import split_shards
 from fourfold.plans.lineage import materialize
 from tests.support import plain_learning as plain
-from tests.support.checks import assert_same_rows, tuples
+from tests.support.checks import assert_same_rows, settings, tuples
 from tests.support.traffic import traffic
 
 EXAMPLES = "example_id long, shard int, label long, feat_index array<long>, feat_value array<float>"
@@ -143,3 +143,12 @@ def test_topic_ranks_shuffle_no_row_per_link_and_pass(spark, edges, no_broadcast
     with traffic(spark) as used:
         assert pagerank.topic_pagerank(Graph(vertices, edges), 3, 10).count() == 15_000
     assert used.shuffled < 70 * N_LINKS
+
+
+@pytest.mark.parametrize("n_weights", [100, N_FEATURES])
+def test_the_updates_of_a_task_do_not_depend_on_the_shuffle_width(spark, examples, weights, monkeypatch, n_weights):
+    monkeypatch.setattr(scoring, "MAX_UPDATES_PER_TASK", 20_000, raising=False)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        updates = scoring.logistic_updates(examples, load_model(weights.where(F.col("feature") < n_weights)))
+        sizes = [row[1] for row in updates.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2 * N_FEATURES - 50 and max(sizes) < 30_000
