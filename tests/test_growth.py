@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fourfold.jobs import training
 from fourfold.operators.graph import blocks as link_blocks
 from fourfold.operators.graph import pagerank
 from fourfold.operators.graph.core import Graph
@@ -15,6 +16,7 @@ from fourfold.operators.learning import curves, experiments, scoring
 from fourfold.operators.learning.model import load_model
 from fourfold.operators.learning.splits import split_shards
 from fourfold.plans.lineage import materialize
+from fourfold.sources.outputs import Output
 from tests.support import plain_learning as plain
 from tests.support.checks import assert_same_rows, settings, tuples
 from tests.support.traffic import traffic
@@ -152,3 +154,9 @@ def test_the_updates_of_a_task_do_not_depend_on_the_shuffle_width(spark, example
         updates = scoring.logistic_updates(examples, load_model(weights.where(F.col("feature") < n_weights)))
         sizes = [row[1] for row in updates.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2 * N_FEATURES - 50 and max(sizes) < 30_000
+
+
+def test_a_warm_start_does_not_collect_the_model_at_every_step(spark, examples, weights, tmp_path):
+    with traffic(spark) as used:
+        assert training.continue_training(examples, weights, 10, Output(spark, tmp_path)).count() == N_FEATURES
+    assert used.collected < 2 * MODEL_BYTES
