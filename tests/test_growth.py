@@ -13,7 +13,7 @@ from fourfold.operators.graph.core import Graph
 from fourfold.operators.graph.links import laid_out
 from fourfold.operators.learning import blocks as example_blocks
 from fourfold.operators.learning import curves, experiments, scoring
-from fourfold.operators.learning.model import load_model
+from fourfold.operators.learning.model import blank_model, load_model
 from fourfold.operators.learning.splits import split_shards
 from fourfold.plans.lineage import materialize
 from fourfold.sources.outputs import Output
@@ -160,3 +160,10 @@ def test_a_warm_start_does_not_collect_the_model_at_every_step(spark, examples,
     with traffic(spark) as used:
         assert training.continue_training(examples, weights, 10, Output(spark, tmp_path)).count() == N_FEATURES
     assert used.collected < 2 * MODEL_BYTES
+
+
+def test_a_growing_model_is_not_collected_at_every_step(spark, examples, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_STEP_BROADCAST_BYTES", 100_000, raising=False)
+    with traffic(spark) as used:
+        training.continue_training(examples, blank_model(spark).frame, 12, Output(spark, tmp_path))
+    assert used.collected < MODEL_BYTES
