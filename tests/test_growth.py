@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fourfold.jobs import training
+from fourfold.jobs import ranking, training
 from fourfold.operators.graph import blocks as link_blocks
 from fourfold.operators.graph import pagerank
 from fourfold.operators.graph.core import Graph
@@ -17,6 +17,8 @@ from fourfold.operators.learning.model import blank_model, load_model
 from fourfold.operators.learning.splits import split_shards
 from fourfold.plans.lineage import materialize
 from fourfold.sources.outputs import Output
+from fourfold.sources.store import Store
+from fourfold.sources.tables import LINES_SCHEMA
 from tests.support import plain_learning as plain
 from tests.support.checks import assert_same_rows, settings, tuples
 from tests.support.traffic import traffic
@@ -167,3 +169,11 @@ def test_a_growing_model_is_not_collected_at_every_step(spark, examples, tmp_pat
     with traffic(spark) as used:
         training.continue_training(examples, blank_model(spark).frame, 12, Output(spark, tmp_path))
     assert used.collected < MODEL_BYTES
+
+
+def test_a_refresh_shuffles_no_row_per_link_and_pass(spark, edges, tmp_path, no_broadcasts):
+    store, lines = Store(spark, tmp_path), spark.createDataFrame([(1, "f", "2 5000")], LINES_SCHEMA)
+    ranking.store_ranks(edges, 1, store)
+    with traffic(spark) as used:
+        assert ranking.refresh_ranks(lines, 15, store, "monday").count() == 5001
+    assert used.shuffled < 70 * N_LINKS
