@@ -177,3 +177,10 @@ def test_a_refresh_shuffles_no_row_per_link_and_pass(spark, edges, tmp_path, no_
     with traffic(spark) as used:
         assert ranking.refresh_ranks(lines, 15, store, "monday").count() == 5001
     assert used.shuffled < 70 * N_LINKS
+
+
+def test_neither_racing_trainer_collects_its_model_at_every_step(spark, examples, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_STEP_BROADCAST_BYTES", 100_000, raising=False)
+    with traffic(spark) as used:
+        assert experiments.time_to_error(split_shards(examples), 4).count() == 2
+    assert used.collected < MODEL_BYTES
