@@ -12,14 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.operators.learning.examples import ENTRY_LISTS, feature_support
-from fourfold.operators.learning.scoring import entry_margins
-from fourfold.plans.lineage import Snapshot, checkpoint, pinned
-from fourfold.plans.sizing import partitions_for
+from fourfold.operators.learning.blocks import ExampleBlocks, pinned_blocks
+from fourfold.operators.learning.examples import ENTRY_LISTS, entries, feature_support
+from fourfold.plans.lineage import Snapshot, checkpoint
 
 HISTORY = 6
 MAX_PASSES = 500
-MIN_EXAMPLES_PER_TASK = 2_000
 
 # Features that occur together all move at once, so a first step at full length would overshoot.
 _FIRST_STEP = 0.1
@@ -34,9 +32,8 @@ def fit_ridge(examples: DataFrame, penalty: float, tolerance: float = 0.01) -> D
     """
     examples = examples.select("example_id", "label", *ENTRY_LISTS)
     n_examples = examples.count()
-    tasks = partitions_for(examples.sparkSession, n_examples, MIN_EXAMPLES_PER_TASK)
-    with pinned(examples.repartition(tasks, "example_id")) as cached:
-        start = checkpoint(feature_support(cached).withColumn("weight", F.lit(0.0)))
+    with pinned_blocks(examples, "example_id") as cached:
+        start = checkpoint(feature_support(cached.examples).withColumn("weight", F.lit(0.0)))
         if not start.rows:
             return start.frame
         point = _measure(cached, n_examples, penalty, start, n_pairs=0)
@@ -54,7 +51,7 @@ def fit_ridge(examples: DataFrame, penalty: float, tolerance: float = 0.01) -> D
 
 
 def _measure(
-    examples: DataFrame, n_examples: int, penalty: float, point: Snapshot, n_pairs: int
+    blocks: ExampleBlocks, n_examples: int, penalty: float, point: Snapshot, n_pairs: int
 ) -> Snapshot:
     """One pass: add `gradient` and `curvature` at the point's weights, and total the products.
 
@@ -64,7 +61,7 @@ def _measure(
     model = Snapshot(point.frame.select("feature", "weight"), point.rows)
     loss = "greatest(-label * margin, 0D) + log1p(exp(-abs(margin)))"
     sums = (
-        entry_margins(examples, model, "example_id")
+        entries(blocks.with_margins(model))
         .selectExpr("*", "1 / (1 + exp(label * margin)) AS miss")
         .groupBy("feature")
         .agg(

@@ -14,6 +14,7 @@ from fourfold.operators.graph.links import laid_out
 from fourfold.operators.learning import blocks as example_blocks
 from fourfold.operators.learning import curves, experiments, scoring
 from fourfold.operators.learning.model import blank_model, load_model
+from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.operators.learning.splits import split_shards
 from fourfold.plans.lineage import materialize
 from fourfold.sources.outputs import Output
@@ -184,3 +185,9 @@ def test_neither_racing_trainer_collects_its_model_at_every_step(spark, examples
     with traffic(spark) as used:
         assert experiments.time_to_error(split_shards(examples), 4).count() == 2
     assert used.collected < MODEL_BYTES
+
+
+def test_a_ridge_fit_does_not_collect_its_weights(spark, examples):
+    with traffic(spark) as used:
+        assert fit_ridge(examples, 0.01).count() == N_FEATURES
+    assert used.collected < MODEL_BYTES / 2
