@@ -16,6 +16,7 @@ from fourfold.operators.learning import curves, experiments, scoring
 from fourfold.operators.learning.model import blank_model, load_model
 from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.operators.learning.splits import split_shards
+from fourfold.operators.learning.synchronous import train_sync_sgd
 from fourfold.plans.lineage import materialize
 from fourfold.sources.outputs import Output
 from fourfold.sources.store import Store
@@ -191,3 +192,10 @@ def test_a_ridge_fit_does_not_collect_its_weights(spark, examples):
     with traffic(spark) as used:
         assert fit_ridge(examples, 0.01).count() == N_FEATURES
     assert used.collected < MODEL_BYTES / 2
+
+
+def test_synchronous_steps_collect_only_tiny_models(spark, examples):
+    split = split_shards(examples)
+    with traffic(spark) as used:
+        train_sync_sgd(split, 5, split.batch_size_for(2))
+    assert used.collected < MODEL_BYTES
