@@ -17,6 +17,7 @@ from fourfold.operators.learning.model import blank_model, load_model
 from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.operators.learning.splits import split_shards
 from fourfold.operators.learning.synchronous import train_sync_sgd
+from fourfold.operators.matrix import tiles
 from fourfold.plans.lineage import materialize
 from fourfold.sources.outputs import Output
 from fourfold.sources.store import Store
@@ -199,3 +200,12 @@ def test_synchronous_steps_collect_only_tiny_models(spark, examples):
     with traffic(spark) as used:
         train_sync_sgd(split, 5, split.batch_size_for(2))
     assert used.collected < MODEL_BYTES
+
+
+def test_a_task_of_a_product_reads_only_a_few_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_SIDE", 40)
+    cells = "transform(sequence(1, 1600), k -> sin(id * 1600 + k)) AS cells"
+    tiled = tiles.tile(spark.range(64).selectExpr("id DIV 8 AS bi", "id % 8 AS bj", cells), 40)
+    with traffic(spark) as used:
+        assert tiles.dense_product(tiled, tiled).count() == 64
+    assert used.largest_read < 20 * 1600 * 8
