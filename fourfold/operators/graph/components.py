@@ -18,6 +18,9 @@ from fourfold.operators.graph.structure import degrees
 from fourfold.plans.joins import lookup, lookup_each
 from fourfold.plans.lineage import Snapshot, checkpoint
 
+# Between two tables of vertices a broadcast saves little, and every jump and level would send one through the driver.
+MAX_NAME_BROADCAST_BYTES = 1 << 20
+
 # One level: each vertex's `merged` name, and the (src, dst) links still to resolve, if any.
 _Level = Callable[[Links, int], tuple[Snapshot, DataFrame | None]]
 
@@ -89,7 +92,8 @@ def _find_roots(edges: DataFrame, level: _Level) -> Snapshot:
 def _follow(merges: DataFrame, roots: Snapshot) -> DataFrame:
     """Give each vertex the root of its `merged` name; a name without one is a root itself."""
     names = merges.select("vertex_id", "merged")
-    found = lookup(names, roots.frame.toDF("merged", "root"), "merged", "left", rows=roots.rows)
+    by_name = {"merged": roots.frame.toDF("merged", "root")}
+    found = lookup_each(names, by_name, "left", rows=roots.rows, limit=MAX_NAME_BROADCAST_BYTES)
     return found.selectExpr("vertex_id", "coalesce(root, merged) AS root")
 
 
@@ -137,7 +141,8 @@ def _jump(labels: Snapshot) -> DataFrame:
     """Skip ahead: an ancestor's ancestor is an ancestor too, and likewise for descendants."""
     names = "ancestor", "descendant"
     further = {x: labels.frame.selectExpr(f"vertex_id AS {x}", f"{x} AS next_{x}") for x in names}
-    jumped = lookup_each(labels.frame.select("vertex_id", *names), further, rows=labels.rows)
+    known = labels.frame.select("vertex_id", *names)
+    jumped = lookup_each(known, further, rows=labels.rows, limit=MAX_NAME_BROADCAST_BYTES)
     return jumped.selectExpr("vertex_id", "next_ancestor AS ancestor", "next_descendant AS descendant")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fourfold.jobs import ranking, training
 from fourfold.operators.graph import blocks as link_blocks
-from fourfold.operators.graph import pagerank
+from fourfold.operators.graph import components, pagerank
 from fourfold.operators.graph.core import Graph
 from fourfold.operators.graph.links import laid_out
 from fourfold.operators.learning import blocks as example_blocks
@@ -18,7 +18,7 @@ from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.operators.learning.splits import split_shards
 from fourfold.operators.learning.synchronous import train_sync_sgd
 from fourfold.operators.matrix import tiles
-from fourfold.plans.lineage import materialize
+from fourfold.plans.lineage import checkpoint, materialize
 from fourfold.sources.outputs import Output
 from fourfold.sources.store import Store
 from fourfold.sources.tables import LINES_SCHEMA
@@ -209,3 +209,15 @@ def test_a_task_of_a_product_reads_only_a_few_tiles(spark, monkeypatch):
     with traffic(spark) as used:
         assert tiles.dense_product(tiled, tiled).count() == 64
     assert used.largest_read < 20 * 1600 * 8
+
+
+def test_component_labels_are_followed_without_the_driver(spark):
+    ends = "xxhash64(id) AS vertex_id", "xxhash64(id DIV 2) AS ancestor", "xxhash64(0L) AS descendant"
+    labels = checkpoint(spark.range(100_000).selectExpr(*ends))
+    roots = checkpoint(labels.frame.select("vertex_id", "ancestor"))
+    with traffic(spark) as used:
+        jumped = checkpoint(components._jump(labels)).frame
+        followed = checkpoint(components._follow(labels.frame.withColumnRenamed("ancestor", "merged"), roots)).frame
+    expected = sorted(tuples(spark.range(100_000).selectExpr("xxhash64(id)", "xxhash64(id DIV 4)")))
+    assert sorted(tuples(jumped.drop("descendant"))) == sorted(tuples(followed)) == expected
+    assert used.collected < 8 * labels.rows
