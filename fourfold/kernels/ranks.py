@@ -38,11 +38,12 @@ def wire(ends: pa.Table, n_blocks: int) -> pa.Table:
 class Block:
     """A block's wiring. Its states are arrays by column name, in the order of its sorted `vertices`.
 
-    Sums travel as numbers of the type `precision`. A rank that a pass both keeps and computes is traced in `figures`.
+    Sums travel as multiples of `grain`, unless that is 0. A rank that a pass both keeps and computes is
+    traced in `figures`.
     """
 
-    def __init__(self, wiring: pa.Table, precision: str):
-        self.precision, self.figures = precision, []
+    def __init__(self, wiring: pa.Table, grain: float):
+        self.grain, self.figures = grain, []
         self.incoming, self.outgoing = sorted(wiring.to_pylist(), key=lambda side: side["sends"])
         self.vertices = np.frombuffer(self.incoming["vertices"], np.int64)
 
@@ -62,8 +63,10 @@ class Block:
         sizes, channels, slots, weights = _unpacked(self.outgoing)
         degrees, own = np.maximum(state["out_degree"], 1), self.outgoing["block"]
         sums = np.array([np.bincount(channels, weights * (state[rank] / degrees)[slots]) for rank, _ in step.values()])
-        parts = np.split(sums.astype(self.precision), np.cumsum(sizes)[:-1], axis=1)
-        messages = [(peer, own, part.tobytes()) for peer, part in enumerate(parts) if part.size]
+        if self.grain:
+            sums = np.rint(sums / self.grain) * self.grain
+        parts = np.split(sums, np.cumsum(sizes)[:-1], axis=1)
+        messages = [(peer, own, _to_planes(part)) for peer, part in enumerate(parts) if part.size]
         messages.append((own, _KEPT, np.array([state[name] for name in kept]).tobytes()))
         messages.append((own, _FIGURES, np.array(self.figures).tobytes()))
         schema = pa.schema({"block": pa.int32(), "sender": pa.int32(), "cells": pa.binary()})
@@ -75,7 +78,7 @@ class Block:
         figures, own, *parts = messages.sort_by("sender")["cells"].to_pylist()
         self.figures = np.frombuffer(figures).tolist()
         state = dict(zip(kept, np.frombuffer(own).reshape(len(kept), -1), strict=True))
-        sums = np.hstack([np.frombuffer(part, self.precision).reshape(len(step), -1) for part in parts or [b""]])
+        sums = np.hstack([_from_planes(part).reshape(len(step), -1) for part in parts or [b""]])
         for (name, (_, restart)), received in zip(step.items(), sums, strict=True):
             inflow = np.bincount(slots, weights * received[channels], len(self.vertices))
             rank = reset * (state[restart] if isinstance(restart, str) else restart) + (1 - reset) * inflow
@@ -89,3 +92,12 @@ class Block:
 def _unpacked(side: Mapping[str, bytes]) -> list[np.ndarray]:
     kinds = {"sizes": np.int64, "channels": np.int32, "slots": np.int32, "weights": np.float64}
     return [np.frombuffer(side[name], kind) for name, kind in kinds.items()]
+
+
+def _to_planes(values: np.ndarray) -> bytes:
+    """The first bytes of all doubles, then the second and so on: compression then drops the digits they lack."""
+    return values.flatten().view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(8, -1).T.tobytes())

@@ -34,19 +34,20 @@ class LinkBlocks:
     count: int
 
     def iterate(
-        self, state: DataFrame, steps: Sequence[Step], reset: float, precision: str = "float64", traced: bool = False
+        self, state: DataFrame, steps: Sequence[Step], reset: float, grain: float = 0.0, traced: bool = False
     ) -> DataFrame:
         """`state`, a row of numbers per `vertex_id` with its `out_degree`, after one pass per step.
 
-        If `traced`, one row of each block lists that block's `figures`, pass after pass.
+        Given a `grain`, the sums between blocks are rounded to multiples of it. If `traced`, one row of each
+        block lists that block's `figures`, pass after pass.
         """
         names = [name for name in state.columns if name != "vertex_id"]
         moving, arriving = state.selectExpr("*", f"{_block_of('vertex_id', self.count)} AS block"), None
         for step in steps:
             leaving = step, [name for name in names if traced or name not in step]
-            moving = self._visit(moving, names, arriving, leaving, reset, precision)
+            moving = self._visit(moving, names, arriving, leaving, reset, grain)
             names, arriving = list(dict.fromkeys([*names, *step])), leaving
-        rows = self._visit(moving, names, arriving, None, reset, precision)
+        rows = self._visit(moving, names, arriving, None, reset, grain)
         rows = rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in state.schema})
         return rows if traced else rows.drop("figures")
 
@@ -57,12 +58,12 @@ class LinkBlocks:
         arriving: _Pass | None,
         leaving: _Pass | None,
         reset: float,
-        precision: str,
+        grain: float,
     ) -> DataFrame:
         """Have each block finish one pass and begin the next. Without either, it takes or gives plain rows."""
 
         def visit(wiring: pa.Table, rows: pa.Table) -> pa.Table:
-            block = ranks.Block(wiring, precision)
+            block = ranks.Block(wiring, grain)
             state = block.receive(rows, *arriving, reset) if arriving else block.state_of(rows, names)
             return block.send(state, *leaving) if leaving else block.rows_of({name: state[name] for name in names})
 

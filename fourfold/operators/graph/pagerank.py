@@ -3,6 +3,7 @@
 Ranks start at 1 and are never rescaled, and a vertex without outgoing edges passes nothing on.
 """
 
+import math
 from itertools import batched, repeat
 
 from pyspark.sql import DataFrame
@@ -55,23 +56,19 @@ def converged_pagerank(edges: DataFrame, tolerance: float = 1e-3, reset: float =
     exact, and each share within 2e / (1 - e). Unlike a limit on absolute changes, this test does
     not tighten as the hubs grow.
 
-    After the first stretch only the change is carried on. It travels in single precision for as long as
-    the most that rounding can have added, which counts towards e, stays under a quarter of the limit.
+    After the first stretch only the change is carried on, without its digits below about 1e-10 of the
+    tolerance, so messages shrink as the ranks settle.
     """
-    limit, rounding = tolerance / (2 + tolerance), 0.0
-    # All changes of a rank add up to at most 1 + 2 / reset times its exact value.
-    rounding_per_stretch = PASSES_PER_CHECKPOINT * 2.0**-24 * (1 + 2 / reset)
+    limit = tolerance / (2 + tolerance)
+    grain = 2.0 ** math.floor(math.log2(tolerance * 1e-10))
+    carried_on = [{"change": ("change", 0.0)}] * PASSES_PER_CHECKPOINT
     totals = {"change": "coalesce(max(abs(change) / base), 0D)", "total": "coalesce(sum(pagerank), 1D)"}
     with laid_out(edges, state_width=4) as links:
         start = starting_ranks(links).withColumn("base", F.lit(0.0))
         first = _iterate(links, start, PASSES_PER_CHECKPOINT, _PLAIN_STEP | {"base": ("base", 1.0)}, reset)
         ranks = checkpoint(first.withColumn("change", F.col("pagerank") - 1), **totals)
-        while ranks.totals["change"] + rounding > limit:
-            precision = "float64"
-            if rounding + rounding_per_stretch < limit / 4:
-                precision, rounding = "float32", rounding + rounding_per_stretch
-            steps = [{"change": ("change", 0.0)}] * PASSES_PER_CHECKPOINT
-            changes = links.blocks.iterate(ranks.frame.drop("pagerank", "base"), steps, reset, precision)
+        while ranks.totals["change"] > limit:
+            changes = links.blocks.iterate(ranks.frame.drop("pagerank", "base"), carried_on, reset, grain)
             both = changes.join(ranks.frame.select("vertex_id", "pagerank", "base").hint("merge"), "vertex_id")
             ranks = checkpoint(both.withColumn("pagerank", F.expr("pagerank + change")), **totals)
     share = F.col("pagerank") / ranks.totals["total"]
