@@ -8,31 +8,41 @@ import pyarrow as pa
 # The ranks that a pass computes, each from an earlier rank and a restart weight: a column, or one number for all.
 Step = Mapping[str, tuple[str, str | float]]
 
-WIRING_SCHEMA = "block int, sends boolean, vertices binary, sizes binary, channels binary, slots binary, weights binary"
-MESSAGE_SCHEMA = "block int, sender int, cells binary"
+# A block has two routes to each peer: number `peer` for ordinary links, and `n_blocks + peer` for those of hubs.
+WIRING_SCHEMA = "block int, route int, vertices binary, sizes binary, opens binary, slots binary, weights binary"
+MESSAGE_SCHEMA = "block int, route int, cells binary"
 
 # What a block records of a traced rank: its sum, its maximum, its sum over dead ends, and its absolute change.
 N_FIGURES = 4
 
-# The senders of the messages in which a block passes its figures and its other columns on to itself.
+# The routes on which a block passes its figures, and whatever else it keeps, on to itself.
 _FIGURES, _KEPT = -2, -1
 
+# The channels on each route; and of each link, whether it opens a channel, its vertex's place, and its edges.
+_LINK_ARRAYS = {"sizes": np.int64, "opens": np.bool_, "slots": np.int32, "weights": np.float64}
 
-def wire(ends: pa.Table, n_blocks: int) -> pa.Table:
-    """Pack the sending or receiving ends of a block into one row of `WIRING_SCHEMA`.
 
-    Both sides number the channels between them in the same order, so messages need no vertex ids.
+def wire(links: pa.Table, n_blocks: int) -> pa.Table:
+    """Pack a block's links into rows of `WIRING_SCHEMA`: one that it keeps, and one for the far end of each route.
+
+    The latter lists the vertices at which the route's channels end, in order, so messages need no vertex ids.
     """
-    vertices, slots = np.unique(ends["vertex_id"].to_numpy().astype(np.int64), return_inverse=True)
-    has_edges = ends["weight"].to_numpy() > 0
-    peer, is_hub, via, weights = (ends[name].to_numpy()[has_edges] for name in ("peer", "is_hub", "via", "weight"))
-    vias, via_no = np.unique(via, return_inverse=True)
-    codes, channels = np.unique((2 * peer.astype(np.int64) + is_hub) * len(vias) + via_no, return_inverse=True)
-    sizes = np.bincount(codes // (2 * len(vias)), minlength=n_blocks)
-    packed = vertices, sizes, channels.astype(np.int32), slots[has_edges].astype(np.int32), weights
-    names = "vertices", "sizes", "channels", "slots", "weights"
-    columns = {name: [values.tobytes()] for name, values in zip(names, packed, strict=True)}
-    return pa.table({"block": ends["block"][:1], "sends": ends["sends"][:1], **columns})
+    if links["vertex_id"].null_count or links["via"].null_count:
+        raise ValueError("an edge must have both its ends")
+    own = links["block"][0].as_py()
+    vertices, slots = np.unique(links["vertex_id"].to_numpy(), return_inverse=True)
+    routes, vias, weights = (links[name].to_numpy() for name in ("route", "via", "weight"))
+    order = np.lexsort((slots, vias, routes))
+    order = order[weights[order] > 0]
+    routes, vias, weights, slots = routes[order], vias[order], weights[order], slots[order]
+    opens = (np.diff(routes, prepend=-1) != 0) | (np.diff(vias, prepend=0) != 0)
+    sizes = np.bincount(routes[opens], minlength=2 * n_blocks)
+    arrays = zip(_LINK_ARRAYS.items(), (sizes, opens, slots, weights), strict=True)
+    packed = {name: values.astype(kind).tobytes() for (name, kind), values in arrays}
+    rows = [{"block": own, "route": _KEPT, "vertices": _to_gaps(vertices), **packed}]
+    for route, ends in _by_route(vias[opens], sizes).items():
+        rows.append({**_far_end(route, own, n_blocks), "vertices": _to_gaps(ends)})
+    return _addressed(rows, "vertices", *_LINK_ARRAYS)
 
 
 class Block:
@@ -44,8 +54,16 @@ class Block:
 
     def __init__(self, wiring: pa.Table, grain: float):
         self.grain, self.figures = grain, []
-        self.incoming, self.outgoing = sorted(wiring.to_pylist(), key=lambda side: side["sends"])
-        self.vertices = np.frombuffer(self.incoming["vertices"], np.int64)
+        kept, *far_ends = wiring.sort_by("route").to_pylist()
+        sizes, opens, slots, weights = (np.frombuffer(kept[name], kind) for name, kind in _LINK_ARRAYS.items())
+        self.own, self.n_blocks, self.vertices = kept["block"], len(sizes) // 2, _from_gaps(kept["vertices"])
+        self.sizes, channels = sizes[: self.n_blocks], np.cumsum(opens) - 1
+        n_ordinary = np.searchsorted(channels, self.sizes.sum())
+        self.outgoing = channels[:n_ordinary], slots[:n_ordinary], weights[:n_ordinary]
+        self.from_hubs = channels[n_ordinary:] - self.sizes.sum(), slots[n_ordinary:], weights[n_ordinary:]
+        ends = {row["route"]: np.searchsorted(self.vertices, _from_gaps(row["vertices"])) for row in far_ends}
+        self.targets = np.concatenate([slots[:0], *(ends[route] for route in ends if route < self.n_blocks)])
+        self.hubs = {route: ends[route] for route in ends if route >= self.n_blocks}
 
     def state_of(self, rows: pa.Table, names: Sequence[str]) -> dict[str, np.ndarray]:
         if not np.array_equal((rows := rows.sort_by("vertex_id"))["vertex_id"].to_numpy(), self.vertices):
@@ -60,27 +78,28 @@ class Block:
 
     def send(self, state: Mapping[str, np.ndarray], step: Step, kept: Sequence[str]) -> pa.Table:
         """Rows of `MESSAGE_SCHEMA`: the sums for each linked block, and the `kept` columns."""
-        sizes, channels, slots, weights = _unpacked(self.outgoing)
-        degrees, own = np.maximum(state["out_degree"], 1), self.outgoing["block"]
-        sums = np.array([np.bincount(channels, weights * (state[rank] / degrees)[slots]) for rank, _ in step.values()])
+        channels, slots, weights = self.outgoing
+        shares = np.array([state[rank] for rank, _ in step.values()]) / np.maximum(state["out_degree"], 1)
+        sums = np.array([np.bincount(channels, weights * share[slots]) for share in shares])
+        parts = _by_route(sums, self.sizes) | {route: shares[:, hubs] for route, hubs in self.hubs.items()}
         if self.grain:
-            sums = np.rint(sums / self.grain) * self.grain
-        parts = np.split(sums, np.cumsum(sizes)[:-1], axis=1)
-        messages = [(peer, own, _to_planes(part)) for peer, part in enumerate(parts) if part.size]
-        messages.append((own, _KEPT, np.array([state[name] for name in kept]).tobytes()))
-        messages.append((own, _FIGURES, np.array(self.figures).tobytes()))
-        schema = pa.schema({"block": pa.int32(), "sender": pa.int32(), "cells": pa.binary()})
-        return pa.table(list(map(list, zip(*messages, strict=True))), schema=schema)
+            parts = {route: np.rint(part / self.grain) * self.grain for route, part in parts.items()}
+        messages = [{**_far_end(route, self.own, self.n_blocks), "cells": _to_planes(parts[route])} for route in parts]
+        for route, cells in ((_KEPT, [state[name] for name in kept]), (_FIGURES, self.figures)):
+            messages.append({"block": self.own, "route": route, "cells": np.array(cells).tobytes()})
+        return _addressed(messages, "cells")
 
     def receive(self, messages: pa.Table, step: Step, kept: Sequence[str], reset: float) -> dict[str, np.ndarray]:
         """The state after `step`, from what all blocks `send` to this one."""
-        _, channels, slots, weights = _unpacked(self.incoming)
-        figures, own, *parts = messages.sort_by("sender")["cells"].to_pylist()
+        channels, slots, weights = self.from_hubs
+        figures, own, *parts = messages.sort_by("route")["cells"].to_pylist()
         self.figures = np.frombuffer(figures).tolist()
         state = dict(zip(kept, np.frombuffer(own).reshape(len(kept), -1), strict=True))
         sums = np.hstack([_from_planes(part).reshape(len(step), -1) for part in parts or [b""]])
         for (name, (_, restart)), received in zip(step.items(), sums, strict=True):
-            inflow = np.bincount(slots, weights * received[channels], len(self.vertices))
+            ordinary, hub_shares = np.split(received, [len(self.targets)])
+            from_hubs = np.bincount(slots, weights * hub_shares[channels], len(self.vertices))
+            inflow = np.bincount(self.targets, ordinary, len(self.vertices)) + from_hubs
             rank = reset * (state[restart] if isinstance(restart, str) else restart) + (1 - reset) * inflow
             if name in kept:
                 stuck, change = rank[state["out_degree"] == 0], np.abs(rank - state[name])
@@ -89,13 +108,33 @@ class Block:
         return state
 
 
-def _unpacked(side: Mapping[str, bytes]) -> list[np.ndarray]:
-    kinds = {"sizes": np.int64, "channels": np.int32, "slots": np.int32, "weights": np.float64}
-    return [np.frombuffer(side[name], kind) for name, kind in kinds.items()]
+def _by_route(channels: np.ndarray, sizes: np.ndarray) -> dict[int, np.ndarray]:
+    """Cut values per channel into those of each route that has any."""
+    return {route: part for route, part in enumerate(np.split(channels, np.cumsum(sizes)[:-1], axis=-1)) if part.size}
+
+
+def _far_end(route: int, own: int, n_blocks: int) -> dict[str, int]:
+    """The block that a route of block `own` leads to, and that block's number for the route."""
+    peer = route % n_blocks
+    return {"block": peer, "route": route - peer + own}
+
+
+def _addressed(rows: Sequence[Mapping[str, int | bytes]], *packed: str) -> pa.Table:
+    kinds = {"block": pa.int32(), "route": pa.int32()} | dict.fromkeys(packed, pa.binary())
+    return pa.Table.from_pylist(rows, pa.schema(kinds))
+
+
+def _to_gaps(ids: np.ndarray) -> bytes:
+    """Sorted ids as their differences, which have fewer digits."""
+    return _to_planes(np.diff(ids, prepend=0))
+
+
+def _from_gaps(gaps: bytes) -> np.ndarray:
+    return np.cumsum(_from_planes(gaps).view(np.int64))
 
 
 def _to_planes(values: np.ndarray) -> bytes:
-    """The first bytes of all doubles, then the second and so on: compression then drops the digits they lack."""
+    """The first bytes of all numbers, then the second and so on: compression then drops the digits they lack."""
     return values.flatten().view(np.uint8).reshape(-1, 8).T.tobytes()
 
 

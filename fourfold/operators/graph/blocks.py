@@ -28,7 +28,7 @@ _Pass = tuple[Step, Sequence[str]]
 
 @dataclass(frozen=True)
 class LinkBlocks:
-    """The cached `wiring` of each block: a row for what it sends, and one for what it receives."""
+    """The cached `wiring` of each block: a row for its own links, and rows for the channels that end in it."""
 
     wiring: DataFrame
     count: int
@@ -75,24 +75,23 @@ class LinkBlocks:
 
 @contextmanager
 def in_blocks(links: Snapshot) -> Iterator[LinkBlocks]:
-    """Wire distinct (src, dst, forward) links, among which every vertex has one to itself."""
+    """Wire distinct (src, dst, forward) links, among which every vertex has one to itself.
+
+    A link is shuffled as a row only once. Its block then tells the others, in packed lists, where its channels end.
+    """
     count = blocks_for(links.frame.sparkSession, links.rows, MIN_LINKS_PER_BLOCK, MAX_LINKS_PER_BLOCK)
     hubs = list(find_hot_keys(links.frame, "src")["src"].slices) if count > 1 else []
-    placed = links.frame.withColumn("is_hub", F.xxhash64("src").isin(hubs)).selectExpr(
-        "if(is_hub, dst, src) AS vertex_id",
-        "if(is_hub, src, dst) AS via",
-        f"{_block_of('vertex_id', count)} AS block",
-        f"{_block_of('via', count)} AS peer",
-        "is_hub",
-        "NOT is_hub AS sends",
+    is_hub = F.xxhash64("src").isin(hubs)
+    home = F.when(is_hub, F.expr(_block_of("dst", count))).otherwise(F.expr(_block_of("src", count)))
+    dealt = links.frame.select("src", "dst", "forward", home.alias("block")).repartitionById(count, "block")
+    placed = dealt.withColumn("is_hub", is_hub).selectExpr(
+        "block",
+        "bigint(if(is_hub, dst, src)) AS vertex_id",
+        "bigint(if(is_hub, src, dst)) AS via",
+        f"{_block_of('via', count)} + if(is_hub, {count}, 0) AS route",
         "double(forward) AS weight",
     )
-    channels = placed.groupBy("block", "peer", "is_hub", "via").agg(F.expr("signum(max(weight)) AS weight"))
-    far_ends = channels.selectExpr(
-        "via AS vertex_id", "via", "peer AS block", "block AS peer", "is_hub", "is_hub AS sends", "weight"
-    )
-    sides = placed.union(far_ends).repartitionById(count, "block").groupBy("block", "sends")
-    wiring = sides.applyInArrow(lambda ends: ranks.wire(ends, count), ranks.WIRING_SCHEMA)
+    wiring = placed.groupBy("block").applyInArrow(lambda own: ranks.wire(own, count), ranks.WIRING_SCHEMA)
     with pinned(wiring.repartitionById(count, "block").sortWithinPartitions("block")) as cached:
         yield LinkBlocks(cached, count)
 

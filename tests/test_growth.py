@@ -221,3 +221,28 @@ def test_component_labels_are_followed_without_the_driver(spark):
     expected = sorted(tuples(spark.range(100_000).selectExpr("xxhash64(id)", "xxhash64(id DIV 4)")))
     assert sorted(tuples(jumped.drop("descendant"))) == sorted(tuples(followed)) == expected
     assert used.collected < 8 * labels.rows
+
+
+def test_wiring_many_blocks_shuffles_one_row_per_link(spark, edges, monkeypatch):
+    monkeypatch.setattr(link_blocks, "MAX_LINKS_PER_BLOCK", 7000)
+    with laid_out(edges, state_width=2) as links, traffic(spark) as used:
+        assert links.blocks.count == 15
+    assert used.shuffled < 20 * N_LINKS
+
+
+def test_topic_ranks_cross_blocks_and_hubs_whatever_the_ids(spark, monkeypatch):
+    monkeypatch.setattr(link_blocks, "MAX_LINKS_PER_BLOCK", 250)
+    draw = random.Random(8).randrange
+    ids = [-(1 << 63), (1 << 63) - 1, *(draw(1 << 64) - (1 << 63) for _ in range(198))]
+    pairs = [(draw(190), draw(200)) for _ in range(400)] + [(hub, k % 200) for hub in (0, 1) for k in range(230)]
+    counts = np.zeros((200, 200))
+    np.add.at(counts, tuple(zip(*pairs, strict=True)), 1)
+    exact = holds = np.eye(3)[np.arange(200) % 3]
+    for _ in range(3):
+        exact = 0.15 * holds + 0.85 * (counts.T / np.maximum(counts.sum(axis=1), 1)) @ exact
+    graph = Graph(
+        spark.createDataFrame([(ids[k], [str(k % 3)]) for k in range(200)], "vertex_id long, words array<string>"),
+        spark.createDataFrame([(ids[src], ids[dst]) for src, dst in pairs], "src long, dst long"),
+    )
+    expected = [(str(topic), ids[k], float(rank)) for (k, topic), rank in np.ndenumerate(exact)]
+    assert_same_rows(tuples(pagerank.topic_pagerank(graph, 3, 3)), expected, rel=1e-12, tiny=0)
