@@ -13,7 +13,7 @@ from fourfold.operators.graph.core import Graph
 from fourfold.operators.graph.links import laid_out
 from fourfold.operators.learning import blocks as example_blocks
 from fourfold.operators.learning import curves, experiments, scoring
-from fourfold.operators.learning.model import blank_model, load_model
+from fourfold.operators.learning.model import blank_model, load_model, overlaid, working_set
 from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.operators.learning.splits import split_shards
 from fourfold.operators.learning.synchronous import train_sync_sgd
@@ -246,3 +246,12 @@ def test_topic_ranks_cross_blocks_and_hubs_whatever_the_ids(spark, monkeypatch):
     )
     expected = [(str(topic), ids[k], float(rank)) for (k, topic), rank in np.ndenumerate(exact)]
     assert_same_rows(tuples(pagerank.topic_pagerank(graph, 3, 3)), expected, rel=1e-12, tiny=0)
+
+
+def test_a_large_working_set_is_cut_out_and_put_back_without_the_driver(spark, examples):
+    model = load_model(spark.range(10, 2 * N_FEATURES).selectExpr("id AS feature", "double(id) AS weight"))
+    with traffic(spark) as used:
+        active = working_set(examples, model)
+        whole = overlaid(model, checkpoint(active.frame.withColumn("weight", -F.col("weight"))))
+    assert sorted(tuples(whole.frame)) == [(k, -k if k < N_FEATURES else k) for k in range(10, 2 * N_FEATURES)]
+    assert used.collected < MODEL_BYTES / 50
