@@ -49,6 +49,6 @@ def score(examples: DataFrame, weights: DataFrame, output: Output, absent_weight
     A feature that the model lacks weighs `absent_weight`; ridge and lasso models need 0.
     """
     output.quarantine("examples", invalid_examples(examples).where(F.col("status") != BAD_LABEL))
-    sound = examples.where(example_status().isin(VALID, BAD_LABEL))
-    scores = predict(sound.select("example_id", "label", *ENTRY_LISTS), load_model(weights), absent_weight)
+    sound = examples.where(example_status().isin(VALID, BAD_LABEL)).select("example_id", "label", *ENTRY_LISTS)
+    scores = predict(sound, load_model(weights), absent_weight, key="example_id")
     return output.write_table("scores", scores.drop("label"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fourfold.jobs import ranking, training
+from fourfold.jobs.examples import score
 from fourfold.operators.graph import blocks as link_blocks
 from fourfold.operators.graph import components, pagerank
 from fourfold.operators.graph.core import Graph
@@ -255,3 +256,15 @@ def test_a_large_working_set_is_cut_out_and_put_back_without_the_driver(spark, e
         whole = overlaid(model, checkpoint(active.frame.withColumn("weight", -F.col("weight"))))
     assert sorted(tuples(whole.frame)) == [(k, -k if k < N_FEATURES else k) for k in range(10, 2 * N_FEATURES)]
     assert used.collected < MODEL_BYTES / 50
+
+
+@pytest.mark.parametrize("absent", [1.0, 0.0])
+def test_a_large_saved_model_scores_without_the_driver(spark, examples, weights, tmp_path, absent):
+    awkward = [(-1, 0, None, [], []), (-2, 0, 0, [N_FEATURES, 7, 7], [2.0, 0.5, 0.25])]
+    awkward += [(key, 0, label, [3, N_FEATURES], [1.0, -4.0]) for key in (-3, None) for label in (1, 1, -1)]
+    rows = examples.drop("logged_at").union(spark.createDataFrame(awkward, EXAMPLES))
+    with traffic(spark) as used:
+        scores = score(rows, weights, Output(spark, tmp_path), absent)
+    joined = scoring.predict(rows.drop("shard"), load_model(weights), absent)
+    assert_same_rows(tuples(scores), tuples(joined.drop("label")))
+    assert used.collected < MODEL_BYTES / 50
