@@ -26,6 +26,7 @@ def wire(links: pa.Table, n_blocks: int) -> pa.Table:
     """Pack a block's links into rows of `WIRING_SCHEMA`: one that it keeps, and one for the far end of each route.
 
     The latter lists the vertices at which the route's channels end, in order, so messages need no vertex ids.
+    If those are hubs, it also counts their edges into this block.
     """
     if links["vertex_id"].null_count or links["via"].null_count:
         raise ValueError("an edge must have both its ends")
@@ -40,8 +41,10 @@ def wire(links: pa.Table, n_blocks: int) -> pa.Table:
     arrays = zip(_LINK_ARRAYS.items(), (sizes, opens, slots, weights), strict=True)
     packed = {name: values.astype(kind).tobytes() for (name, kind), values in arrays}
     rows = [{"block": own, "route": _KEPT, "vertices": _to_gaps(vertices), **packed}]
+    n_edges = _by_route(np.bincount(np.cumsum(opens) - 1, weights), sizes)
     for route, ends in _by_route(vias[opens], sizes).items():
-        rows.append({**_far_end(route, own, n_blocks), "vertices": _to_gaps(ends)})
+        hub_edges = n_edges[route].tobytes() if route >= n_blocks else b""
+        rows.append({**_far_end(route, own, n_blocks), "vertices": _to_gaps(ends), "weights": hub_edges})
     return _addressed(rows, "vertices", *_LINK_ARRAYS)
 
 
@@ -52,7 +55,7 @@ class Block:
     traced in `figures`.
     """
 
-    def __init__(self, wiring: pa.Table, grain: float):
+    def __init__(self, wiring: pa.Table, grain: float = 0.0):
         self.grain, self.figures = grain, []
         kept, *far_ends = wiring.sort_by("route").to_pylist()
         sizes, opens, slots, weights = (np.frombuffer(kept[name], kind) for name, kind in _LINK_ARRAYS.items())
@@ -64,6 +67,14 @@ class Block:
         ends = {row["route"]: np.searchsorted(self.vertices, _from_gaps(row["vertices"])) for row in far_ends}
         self.targets = np.concatenate([slots[:0], *(ends[route] for route in ends if route < self.n_blocks)])
         self.hubs = {route: ends[route] for route in ends if route >= self.n_blocks}
+        self.hub_edges = np.frombuffer(b"".join(row["weights"] for row in far_ends))
+
+    def out_degrees(self) -> pa.Table:
+        """(vertex_id, out_degree) of the block's vertices, zeros included."""
+        _, slots, weights = self.outgoing
+        sources, n_edges = np.concatenate([slots, *self.hubs.values()]), np.concatenate([weights, self.hub_edges])
+        degrees = np.bincount(sources, n_edges, len(self.vertices))
+        return pa.table({"vertex_id": self.vertices, "out_degree": degrees.astype(np.int64)})
 
     def state_of(self, rows: pa.Table, names: Sequence[str]) -> dict[str, np.ndarray]:
         if not np.array_equal((rows := rows.sort_by("vertex_id"))["vertex_id"].to_numpy(), self.vertices):

@@ -33,6 +33,11 @@ class LinkBlocks:
     wiring: DataFrame
     count: int
 
+    def out_degrees(self) -> DataFrame:
+        """(vertex_id, out_degree) of every vertex, which each block reads off its wiring without a shuffle."""
+        schema = "vertex_id bigint, out_degree bigint"
+        return self.wiring.groupBy("block").applyInArrow(lambda wiring: ranks.Block(wiring).out_degrees(), schema)
+
     def iterate(
         self, state: DataFrame, steps: Sequence[Step], reset: float, grain: float = 0.0, traced: bool = False
     ) -> DataFrame:

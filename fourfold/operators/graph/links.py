@@ -81,8 +81,10 @@ class Links:
 
     def out_degrees(self, from_rows: bool = True) -> DataFrame:
         """(vertex_id, out_degree) of every vertex, zeros included. Users of `blocks` need not lay out `rows` for it."""
-        links = self.rows if from_rows else self.distinct.frame
-        return links.groupBy(F.expr("src AS vertex_id")).agg(F.expr("sum(forward) AS out_degree"))
+        if not from_rows:
+            id_type = self.distinct.frame.schema["src"].dataType
+            return self.blocks.out_degrees().withColumn("vertex_id", F.col("vertex_id").cast(id_type))
+        return self.rows.groupBy(F.expr("src AS vertex_id")).agg(F.expr("sum(forward) AS out_degree"))
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each link with the columns that `state`, one row per `vertex_id`, has for its source."""

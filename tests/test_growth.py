@@ -268,3 +268,16 @@ def test_a_large_saved_model_scores_without_the_driver(spark, examples, weights,
     joined = scoring.predict(rows.drop("shard"), load_model(weights), absent)
     assert_same_rows(tuples(scores), tuples(joined.drop("label")))
     assert used.collected < MODEL_BYTES / 50
+
+
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_starting_ranks_get_their_degrees_without_a_shuffle(spark, edges, kind):
+    hub = spark.range(9000).selectExpr("0L AS src", "id % 6000 AS dst")
+    with laid_out(edges.union(hub).selectExpr(f"{kind}(src) AS src", f"{kind}(dst) AS dst"), state_width=2) as links:
+        assert links.blocks.count > 1
+        with traffic(spark) as used:
+            start = pagerank.starting_ranks(links)
+            found = sorted(tuples(start))
+    assert start.dtypes == [("vertex_id", kind), ("pagerank", "double"), ("out_degree", "bigint")]
+    assert found == [(k, 1.0, 20 * (k < 5000) + 9000 * (k == 0)) for k in range(6000)]
+    assert used.shuffled == 0
