@@ -10,9 +10,10 @@ _TASK_REPORT_BYTES = 20_000
 
 @dataclass
 class Traffic:
-    """How many stages ran, and the bytes shuffled, sent to the driver, and fetched by the largest task."""
+    """How many stages and tasks ran, and the bytes shuffled, sent to the driver, and fetched by the largest task."""
 
     stages: int = 0
+    tasks: int = 0
     shuffled: int = 0
     collected: int = 0
     largest_read: int = 0
@@ -32,6 +33,7 @@ def traffic(spark):
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         tasks = store.taskList(stage, 0, 1 << 20)
         used.stages += tasks.nonEmpty()
+        used.tasks += tasks.size()
         for found in (tasks.apply(index).taskMetrics() for index in range(tasks.size())):
             if found.isDefined():
                 metrics = found.get()

@@ -19,11 +19,15 @@ from fourfold.operators.learning.ridge import fit_ridge
 from fourfold.operators.learning.splits import split_shards
 from fourfold.operators.learning.synchronous import train_sync_sgd
 from fourfold.operators.matrix import tiles
+from fourfold.plans.actions import fingerprint
 from fourfold.plans.lineage import checkpoint, materialize
+from fourfold.sources.folders import list_files, read_files
 from fourfold.sources.outputs import Output
+from fourfold.sources.records import read_records
 from fourfold.sources.store import Store
 from fourfold.sources.tables import LINES_SCHEMA
 from tests.support import plain_learning as plain
+from tests.support import record_files
 from tests.support.checks import assert_same_rows, settings, tuples
 from tests.support.traffic import traffic
 
@@ -281,3 +285,16 @@ def test_starting_ranks_get_their_degrees_without_a_shuffle(spark, edges, kind):
     assert start.dtypes == [("vertex_id", kind), ("pagerank", "double"), ("out_degree", "bigint")]
     assert found == [(k, 1.0, 20 * (k < 5000) + 9000 * (k == 0)) for k in range(6000)]
     assert used.shuffled == 0
+
+
+def test_more_record_files_send_no_more_task_reports_to_the_driver(spark, tmp_path):
+    tasks, cores = [], spark.sparkContext.defaultParallelism
+    for n_files in (2 * cores, 8 * cores):
+        for k in range(n_files):
+            (tmp_path / f"records01-{k}").write_bytes(record_files.example(1, [k], [1.0]))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), traffic(spark) as used:
+            assert read_records(spark, str(tmp_path)).count() == n_files
+            run = fingerprint([list_files(spark, str(tmp_path))])
+        assert run == fingerprint([read_files(spark, str(tmp_path)).drop("content")])
+        tasks.append(used.tasks)
+    assert tasks[0] == tasks[1]
