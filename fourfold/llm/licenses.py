Spend less CPU on texts that no license rule matches

Symptom: The license scan (license_labels) took 230 JVM CPU seconds per GB, though few texts name a license.
Evidence: Timed piece by piece, the cost lay in ruling texts out: a word pattern made of ranges, translate on every text, a keyword set and a walk over all rules per row, and a lookbehind at every character.
Fix: List the separators, use lower on ASCII texts, look rules up by the keywords present, and join words and locate matches only where a rule needs it. Results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 473 -> 230 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3219 -> 1181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 74 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 261 -> 207 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,7 @@ Thus "GNU Lesser General Public License, version 2.1" is that, and neither GPL 2
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,10 @@ from fourfold.llm.license_rules import CONFIDENCE, FIRM_PHRASES, NAME, RULES, Ru
 
 SCAN_COLUMNS = ("n_words", "firm_detections", "detections", "labels", "score")
 
-# Runs of ASCII letters and digits, and of all characters outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters and digits, and of all characters outside ASCII. The separators are listed one by one:
+# Java looks such a list up in a table, but tests each character against ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RULES_SCHEMA = "array<struct<label: string, keywords: array<string>, pattern: string, priority: int, order: int>>"
 _FIRM_RULES = [Rule(label, phrase.split(), phrase, NAME) for phrase, label in FIRM_PHRASES.items()]
@@ -43,31 +46,54 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     keywords = sorted({word for rule in (*_FIRM_RULES, *rules) for word in rule.keywords})
 
     def report(tokens: Column) -> Column:
-        present = F.array_intersect(tokens, _literal(keywords, "array<string>"))
-        searched = record(text=F.concat(F.array_join(tokens, " "), F.lit(" ")), keywords=present)
-        found = bind(searched, lambda it: record(firm=_detect(it, _FIRM_RULES), others=_resolve(_detect(it, rules))))
+        def search(present: Column) -> Column:
+            return record(firm=_detect(tokens, present, _FIRM_RULES), others=_resolve(_detect(tokens, present, rules)))
+
+        found = bind(F.array_distinct(F.filter(tokens, lambda token: token.isin(keywords))), search)
         return bind(found, lambda it: _summary(F.size(tokens).cast("long"), _public(it.firm), _public(it.others)))
 
-    lowered = F.translate(whole_text(), _CAPITALS, _CAPITALS.lower())
-    return with_fields(docs, bind(words(lowered, _WORD), report), SCAN_COLUMNS)
+    return with_fields(docs, bind(words(_lower_ascii(whole_text()), _WORD), report), SCAN_COLUMNS)
+
+
+def _lower_ascii(text: Column) -> Column:
+    """The text with only A to Z in lower case. `lower` is far cheaper, but would change other capitals too."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
 
 
-def _literal(value: list, schema: str) -> Column:
+def _literal(value: list | dict, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def _detect(searched: Column, rules: Sequence[Rule]) -> Column:
+def _gated_in(rules: Sequence[Rule], present: Column) -> Column:
+    """The rules whose keywords are all among the distinct words `present`.
+
+    Each rule is filed under its longest keyword, or the empty word if it has none, so most are never looked at.
+    """
+    filed = defaultdict(list)
+    for k, rule in enumerate(rules):
+        entry = rule._asdict() | {"pattern": f"(?:{rule.pattern}) ", "order": k}
+        filed[max(rule.keywords, key=len, default="")].append(entry)
+    index = _literal(filed, f"map<string, {_RULES_SCHEMA}>")
+    candidates = F.transform(F.array_append(present, ""), lambda keyword: F.try_element_at(index, keyword))
+    return F.filter(
+        F.flatten(F.array_compact(candidates)),
+        lambda rule: F.forall(rule.keywords, lambda keyword: F.array_contains(present, keyword)),
+    )
+
+
+def _detect(tokens: Column, present: Column, rules: Sequence[Rule]) -> Column:
     """The matches of all rules whose keywords are present, sorted so that a match follows any that holds it."""
-    entries = [
-        rule._asdict() | {"pattern": f"(?<![^ ])(?:{rule.pattern}) ", "order": k} for k, rule in enumerate(rules)
-    ]
 
     def n_words(text: Column) -> Column:
         return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
-    def matches_of(rule: Column) -> Column:
+    def after(prefix: str, rule: Column) -> Column:
+        return F.concat(F.lit(prefix), rule.pattern)
+
+    def matches_of(rule: Column, text: Column) -> Column:
         return F.transform(
-            matches(searched.text, rule.pattern, n_words),
+            matches(text, after("(?<![^ ])", rule), n_words),
             lambda match: record(
                 start=match.start,
                 width=match.start - match.end,
@@ -78,10 +104,15 @@ def _detect(searched: Column, rules: Sequence[Rule]) -> Column:
             ),
         )
 
-    def is_gated_in(rule: Column) -> Column:
-        return F.forall(rule.keywords, lambda keyword: F.array_contains(searched.keywords, keyword))
+    def matches_of_each(gated: Column) -> Column:
+        def search(text: Column) -> Column:
+            # Most rules match nowhere, which is far cheaper to learn without looking behind every character.
+            hits = F.filter(gated, lambda rule: F.rlike(text, after(" ", rule)) | F.rlike(text, after("^", rule)))
+            return F.transform(hits, lambda rule: matches_of(rule, text))
+
+        return bind(F.when(F.size(gated) > 0, F.concat(F.array_join(tokens, " "), F.lit(" "))), search)
 
-    return F.sort_array(F.flatten(F.transform(F.filter(_literal(entries, _RULES_SCHEMA), is_gated_in), matches_of)))
+    return F.sort_array(F.flatten(bind(_gated_in(rules, present), matches_of_each)))
 
 
 def _resolve(detections: Column) -> Column:

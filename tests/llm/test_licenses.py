@@ -99,3 +99,46 @@ def test_a_text_of_thousands_of_notices(spark):
 def test_the_scan_stays_in_the_jvm_without_a_shuffle(spark, data_root):
     plan = plan_of(scan_licenses(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")))
     assert not re.search("EvalPython|InArrow|Exchange", plan) and len(RULES) > 400
+
+
+def test_words_end_at_the_ascii_characters_that_are_no_letters_or_digits(spark):
+    between = [chr(code) for code in (*range(0x180), 0x2003, 0x212A, 0x1F600)]
+    scanned = scan_licenses(documents(spark, [(k, f"{it}a{it}{it}B{it}") for k, it in enumerate(between)]))
+    expected = [(k, 2 if it.isascii() and not it.isalnum() else 1) for k, it in enumerate(between)]
+    assert_same_rows(tuples(scanned.select("doc_id", "n_words")), expected)
+
+
+def test_odd_rows_and_capitals_outside_ascii(spark):
+    # The texts, damaged bytes included, are made up for this test.
+    rows = [
+        (None, None, 0, []),
+        (1, b"", 0, []),
+        (1, b" ... ", 0, []),
+        (2, b"GPLv2", 1, ["gpl-2"]),
+        (2, b"GPLv2", 1, ["gpl-2"]),
+        (3, "TOUS DROITS RéSERVéS".encode(), 3, ["all-rights-reserved"]),
+        (4, "TOUS DROITS RÉSERVÉS".encode(), 3, []),
+        (5, "Public Domain Mar\N{KELVIN SIGN}".encode(), 3, []),
+        (6, b"\x80\xff MIT License \xc3", 4, ["mit"]),
+    ]
+    stored = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text binary")
+    scanned = scan_licenses(stored.selectExpr("doc_id", "string(text) AS text")).select("doc_id", "n_words", "labels")
+    assert [tuple(row) for row in scanned.collect()] == [(doc_id, *found) for doc_id, _, *found in rows]
+
+
+def test_a_rule_runs_once_if_all_its_keywords_are_there(spark):
+    rules = [
+        Rule("ungated", [], "a", 1),
+        Rule("anchored", ["b"], "^b", 1),
+        Rule("repeated", ["c", "c"], "c", 1),
+        Rule("lacking", ["long", "z"], "long", 1),
+    ]
+    docs = documents(spark, [(1, "B a a, b c long c")])
+    found = [(it.start, it.label) for it in scan_licenses(docs, rules).first().detections]
+    assert found == [(0, "anchored"), (1, "ungated"), (2, "ungated"), (4, "repeated"), (6, "repeated")]
+    assert scan_licenses(docs, []).first().detections == []
+
+
+def test_the_scan_neither_translates_ascii_nor_builds_a_keyword_set_per_row(spark):
+    plan = plan_of(scan_licenses(spark.range(1).selectExpr("string(id) AS text")))
+    assert re.search(r"THEN lower\(.*ELSE translate\(", plan) and "INSET" in plan and "array_intersect" not in plan
