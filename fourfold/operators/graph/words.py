Count a neighborhood's words at the destination

Symptom: neighborhood_top_word shuffled 246 MB for 0.03 GB of input.
Evidence: 134 MB were 9.7 million (vertex, word) rows that hardly combined before the shuffle, and 33 MB more brought each vertex's scattered counts together again. Edges and vertices were each shuffled twice.
Fix: Send one row per link, with its words as text where that loses nothing, and pick the winner where they arrive; hubs are counted in slices. Vertices are shuffled once, and so are edges unless a source is hot.
Effect: at 1 GB of input CPU 712 -> 671 s, shuffle 3.01 -> 1.54 GB, spill 0.02 -> 0.00 GB, read 0.42 -> 0.58 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 944 -> 306 MB; at 6 GB of input CPU 3127 -> 2458 s, shuffle 22.08 -> 9.10 GB, spill 8.95 -> 0.00 GB, read 2.51 -> 3.45 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 1585 -> 679 MB; with hot keys, at 1 GB of input CPU 610 -> 588 s, shuffle 2.39 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.54 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 810 -> 273 MB.

@@ -4,12 +4,19 @@ A vertex's word count is the length of its list. The words it holds are the dist
 ones. Lists are cut down to whichever of the two is needed before they meet the edges.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.functions.text import joined_words, word_count, word_set
 from fourfold.operators.graph.core import Graph, aggregate_messages, out_degrees, triplets
+from fourfold.plans.joins import HotKeys, find_hot_keys
 from fourfold.plans.ordering import top_per_group
+from fourfold.plans.sizing import MIN_BYTES_PER_TASK, estimated_bytes, partitions_for
+
+# Each link brings several words, so they are counted in more tasks than the links alone would need.
+VOTE_TASKS_PER_PARTITION = 3
 
 
 def held_words(vertices: DataFrame) -> DataFrame:
@@ -84,17 +91,21 @@ def word_overlap(graph: Graph) -> DataFrame:
 
 
 def neighborhood_top_word(graph: Graph) -> DataFrame:
-    """The word held by most of the other vertices that link to a vertex; ties go to the least."""
-    linked = _with_word_sets(graph.simple())
-    votes = (
-        triplets(linked, ends=("src",))
-        .selectExpr("dst AS vertex_id", "explode(src_words) AS word")
-        .groupBy("vertex_id", "word")
-        .agg(F.count("*").alias("n_sources"))
-    )
-    winners = top_per_group(votes, "vertex_id", [F.desc("n_sources"), "word"], 1)
-    return winners.join(linked.vertices, "vertex_id", "left").selectExpr(
-        "vertex_id", "word", "n_sources", "coalesce(array_contains(words, word), false) AS is_own"
+    """The word held by most of the other vertices that link to a vertex; ties go to the least.
+
+    Words are shuffled as one row per link and counted at the destination. Only those that can win go further.
+    """
+    hot = find_hot_keys(graph.edges, "src", "dst")
+    simple = graph.simple() if hot["src"].slices else _simple_by_source(graph)
+    linked = _with_words_as_text(_with_word_sets(simple))
+    size = estimated_bytes(graph.edges) + estimated_bytes(graph.vertices)
+    tasks = VOTE_TASKS_PER_PARTITION * partitions_for(graph.edges.sparkSession, size, MIN_BYTES_PER_TASK)
+    votes = _leading_votes(triplets(linked, ends=("src",)), hot["dst"], tasks)
+    winners = top_per_group(votes, "dst", [F.desc("n_sources"), "word"], 1)
+    own = linked.vertices.toDF("dst", "dst_text", "dst_words")
+    is_own = F.coalesce(F.array_contains(_words_from_text("dst"), F.col("word")), F.lit(False))
+    return winners.join(own, "dst", "left").select(
+        F.col("dst").alias("vertex_id"), "word", "n_sources", is_own.alias("is_own")
     )
 
 
@@ -130,6 +141,41 @@ def _with_word_sets(graph: Graph) -> Graph:
     return graph.with_attributes(words=word_set("words"))
 
 
+def _with_words_as_text(graph: Graph) -> Graph:
+    """Turn each word list into `text`, which shuffles at half the size, if splitting that gives the list back."""
+    text = joined_words("words")
+    is_lossless = F.split(text, ",") == F.col("words")
+    return graph.with_attributes(text=F.when(is_lossless, text), words=F.when(~is_lossless, F.col("words")))
+
+
+def _words_from_text(end: str) -> Column:
+    return F.coalesce(F.split(f"{end}_text", ","), f"{end}_words")
+
+
+def _simple_by_source(graph: Graph) -> Graph:
+    """`graph.simple()` by the one shuffle that a join on `src` needs anyway. Each source goes to a single task."""
+    by_source = replace(graph, edges=graph.edges.repartition("src"))
+    return replace(by_source.simple(), raw_edges=graph.edges)
+
+
+def _leading_votes(links: DataFrame, hot: HotKeys, tasks: int) -> DataFrame:
+    """(dst, word, n_sources) of each destination's best word, or of all its words if it is `hot`.
+
+    A hot destination is counted in slices, none of which can tell the winner alone.
+    """
+    counts = (
+        hot.split(links)
+        .where("src_text IS NOT NULL OR size(src_words) > 0")
+        .repartition(tasks, "dst", hot.salt)
+        .select("dst", hot.salt, F.explode(_words_from_text("src")).alias("word"))
+        .groupBy("dst", hot.salt, "word")
+        .count()
+    )
+    contests = counts.groupBy("dst", hot.salt, F.when(hot.is_hot(), F.col("word")))
+    leading = contests.agg(F.expr("min(struct(-count, word, count)) AS best")).select("dst", "best.word", "best.count")
+    return leading.groupBy("dst", "word").agg(F.expr("coalesce(sum(count), 0) AS n_sources"))
+
+
 def _source_is_larger() -> Column:
     return F.col("src_n_words") > F.col("dst_n_words")
 

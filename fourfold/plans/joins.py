@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -43,6 +43,10 @@ class HotKeys:
         """Repeat each row once for every slice of its key."""
         return frame.withColumn(self.salt, F.expr(f"explode(sequence(0, {self._slice_count()} - 1))"))
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is cut into slices."""
+        return F.xxhash64(f"`{self.key}`").isin(*self.slices)
+
     def _slice_count(self) -> str:
         if not self.slices:
             return "1"
