@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.operators.graph.core import Graph, count_links, triplets, with_both_ends
-from fourfold.plans.lineage import checkpoint, materialize
+from fourfold.plans.lineage import Snapshot, checkpoint, materialize
+from fourfold.plans.ordering import number_rows
 from fourfold.plans.sizing import partitions_for
 
 MIN_LINKS_PER_TASK = 25_000
@@ -103,9 +104,9 @@ def mutual_links(edges: DataFrame) -> DataFrame:
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """Per vertex, ignoring direction: n_neighbors, n_triangles and its clustering coefficient.
 
-    Each link is pointed at its end of higher degree. However large a hub is, no vertex then
-    points at more than sqrt(2E) others, and each triangle is found once, by intersecting the
-    lists at the two ends of a link.
+    Vertices are numbered by rising degree, and each link is pointed at its higher end. However
+    large a hub is, no vertex then points at more than sqrt(2E) others. Each triangle is found once,
+    at its middle corner, which needs only the part of the lowest corner's list that lies above it.
     """
     pairs = checkpoint(
         edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
@@ -115,19 +116,27 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         .groupBy("vertex_id")
         .agg(F.count_if("is_proper").alias("n_neighbors"))
     )
-    upward = with_both_ends(pairs.frame.where("src != dst"), vertices, "n_neighbors").selectExpr(
-        "if(src_n_neighbors <= dst_n_neighbors, src, dst) AS src",
-        "if(src_n_neighbors <= dst_n_neighbors, dst, src) AS dst",
+    numbered = Snapshot(number_rows(vertices.frame, ["n_neighbors", "vertex_id"]).all(), vertices.rows)
+    upward = with_both_ends(pairs.frame.where("src != dst"), numbered, "position").selectExpr(
+        "least(src_position, dst_position) AS src", "greatest(src_position, dst_position) AS dst"
     )
     tasks = partitions_for(edges.sparkSession, pairs.rows, MIN_LINKS_PER_TASK)
-    upward = materialize(upward.repartition(tasks, "src"))
-    higher = upward.groupBy(F.expr("src AS vertex_id")).agg(F.collect_list("dst").alias("higher"))
+    higher = materialize(
+        upward.repartition(tasks, "src")
+        .groupBy(F.expr("src AS vertex_id"))
+        .agg(F.expr("sort_array(collect_list(dst)) AS higher"))
+    )
+    onward = (
+        higher.selectExpr("vertex_id AS src", "higher", "posexplode(higher) AS (k, dst)")
+        .where("k + 1 < size(higher)")
+        .selectExpr("src", "dst", "slice(higher, k + 2, size(higher)) AS above")
+    )
     corners = (
-        triplets(Graph(higher, upward))
-        .selectExpr("src", "dst", "explode(array_intersect(src_higher, dst_higher)) AS apex")
-        .selectExpr("explode(array(src, dst, apex)) AS vertex_id")
+        triplets(Graph(higher, onward), ends=("dst",))
+        .selectExpr("src", "dst", "explode(array_intersect(dst_higher, above)) AS apex")
+        .selectExpr("explode(array(src, dst, apex)) AS position")
     )
-    triangles = corners.groupBy("vertex_id").agg(F.count("*").alias("n_triangles"))
-    counted = vertices.frame.join(triangles, "vertex_id", "left").fillna(0, "n_triangles")
+    triangles = corners.groupBy("position").agg(F.count("*").alias("n_triangles"))
+    counted = numbered.frame.join(triangles, "position", "left").drop("position").fillna(0, "n_triangles")
     clustering = "if(n_neighbors < 2, 0D, n_triangles / (n_neighbors * (n_neighbors - 1D) / 2))"
     return counted.withColumn("clustering", F.expr(clustering))

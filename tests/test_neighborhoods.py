@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from fourfold.operators.graph.core import Graph
+from fourfold.operators.graph.structure import triangle_counts
 from fourfold.operators.graph.words import neighborhood_top_word
 from fourfold.plans.lineage import materialize
+from tests.support.checks import assert_same_rows, settings, tuples
 from tests.support.traffic import traffic
 
 EDGES = "src long, dst long"
@@ -73,3 +75,31 @@ def test_the_words_sent_to_a_hub_are_spread(spark, no_broadcasts):
     with traffic(spark) as used:
         materialize(neighborhood_top_word(graph))
     assert used.largest_read < used.shuffled / 5
+
+
+@pytest.mark.parametrize(("kind", "threshold"), [(int, "-1"), (int, "10m"), (str, "-1")])
+def test_triangles_match_a_plain_count(spark, kind, threshold):
+    clique = [(src, dst) for src in range(600, 612) for dst in range(600, 612)]
+    edges = [tuple(end if end is None else kind(end) for end in edge) for edge in _odd_edges("dst") + clique]
+    neighbors = defaultdict(set)
+    for edge in edges:
+        ends = set(edge) - {None} or {None}
+        for end in ends:
+            neighbors[end] |= ends - {end}
+    expected = []
+    for vertex, near in neighbors.items():
+        closed = sum(len(near & neighbors[other]) for other in near)
+        expected.append((vertex, len(near), closed // 2, closed / max(1, len(near) * (len(near) - 1))))
+
+    frame = spark.createDataFrame(edges, ["src", "dst"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same_rows(tuples(triangle_counts(frame)), expected)
+        assert triangle_counts(frame.where("false")).collect() == []
+
+
+def test_triangles_shuffle_only_the_upper_part_of_each_list(spark, no_broadcasts):
+    edges = _many_edges(spark)
+    # In a narrow shuffle, the copies of a list would lie side by side and be compressed away.
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}), traffic(spark) as used:
+        materialize(triangle_counts(edges))
+    assert used.shuffled < 130 * N_LINKS
